@@ -1,0 +1,30 @@
+"""Python values as Spark SQL literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+Value = str | int | date | datetime
+
+
+def literal(value: Value) -> str:
+    """The SQL literal for `value`. Datetimes become TIMESTAMP_NTZ, so no time zone ever shifts them."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def is_in(expression: str, values: Iterable[Value]) -> str:
+    """Whether `expression` equals one of `values`; false if there are none."""
+    listed = ", ".join(literal(value) for value in values)
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def between(expression: str, first: Value, last: Value) -> str:
+    """Whether `expression` lies from `first` to `last`, both included."""
+    return f"({expression} >= {literal(first)} AND {expression} <= {literal(last)})"

@@ -1,0 +1,70 @@
+"""The clean layer as reports read it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
+from tallyhouse.plans.clean import accept, with_parents
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Release
+
+
+class Book:
+    """Clean customers, plans, subscriptions and payments, each row with the columns of all its parents.
+
+    Catalyst prunes the columns that a report leaves unused, so the width costs nothing, and no
+    report joins a parent again that was already joined to validate the row.
+    """
+
+    def __init__(self, build: Callable[[Entity, EntityReader], DataFrame]) -> None:
+        self._build = build
+        self._built: dict[Entity, DataFrame] = {}
+
+    @classmethod
+    def from_raw(cls, raw: EntityReader) -> Book:
+        """What a first load of these raw records would accept, without storing anything."""
+        return cls(lambda entity, clean: accept(entity, raw(entity), clean))
+
+    @classmethod
+    def from_release(cls, release: Release) -> Book:
+        """The stored clean tables of a warehouse."""
+        return cls(lambda entity, clean: with_parents(entity, release.read(entity.clean), clean))
+
+    def reusing_subscriptions(self, *inherited: str) -> Book:
+        """A book whose subscriptions are computed once, with just these columns of their parents."""
+        own = SUBSCRIPTIONS.clean.columns_except("source_updated_at", "created_at", "updated_at")
+        book = Book(self._build)
+        book._built[SUBSCRIPTIONS] = materialize(self.clean(SUBSCRIPTIONS).select(*own, *inherited))
+        return book
+
+    def clean(self, entity: Entity) -> DataFrame:
+        """The rows under the clean layer's names: `sub_id` is a surrogate and `source_sub_id` the CRM's id."""
+        if entity not in self._built:
+            self._built[entity] = self._build(entity, self.clean)
+        return self._built[entity]
+
+    @property
+    def customers(self) -> DataFrame:
+        return by_source_ids(self.clean(CUSTOMERS))
+
+    @property
+    def plans(self) -> DataFrame:
+        return by_source_ids(self.clean(PLANS))
+
+    @property
+    def subscriptions(self) -> DataFrame:
+        return by_source_ids(self.clean(SUBSCRIPTIONS))
+
+    @property
+    def payments(self) -> DataFrame:
+        return by_source_ids(self.clean(TRANSACTIONS))
+
+
+def by_source_ids(rows: DataFrame) -> DataFrame:
+    """Clean rows without surrogates, and with the CRM's ids under their original names."""
+    return rows.drop(*(entity.id for entity in ENTITIES)).withColumnsRenamed(
+        {entity.source_id: entity.id for entity in ENTITIES}
+    )
