@@ -29,3 +29,14 @@ def date_key(day: str) -> str:
 def key_date(key: str) -> str:
     """The date that a calendar key stands for, without a join to the calendar."""
     return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
+
+
+def month_gap(first: str, last: str) -> str:
+    """How many calendar months `last` lies after `first`, whatever their days."""
+    return f"((year({last}) - year({first})) * 12 + month({last}) - month({first}))"
+
+
+def whole_months(first: str, last: str) -> str:
+    """The most months that can be added to `first` without passing `last`; a missing day is the month's last."""
+    gap = month_gap(first, last)
+    return f"({gap} - int(add_months({first}, {gap}) > {last}))"

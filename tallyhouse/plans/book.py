@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.plans.clean import accept, with_parents
+from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release
 
@@ -28,6 +29,11 @@ class Book:
         """What a first load of these raw records would accept, without storing anything."""
         return cls(lambda entity, clean: accept(entity, raw(entity), clean))
 
+    @classmethod
+    def from_export(cls, spark: SparkSession, folder: str) -> Book:
+        """What a first load of the exported records would accept; edits are not applied."""
+        return cls.from_raw(Feed(spark, folder).records)
+
     @classmethod
     def from_release(cls, release: Release) -> Book:
         """The stored clean tables of a warehouse."""

@@ -64,17 +64,17 @@ def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription in every calendar month in which it is active."""
-    return mart.subscription_months(Book.from_raw(Feed(spark, data_dir).records))
+    return mart.subscription_months(Book.from_export(spark, data_dir))
 
 
 def payment_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments per subscription and month, marking the money that the mart leaves out."""
-    return mart.payment_months(Book.from_raw(Feed(spark, data_dir).records))
+    return mart.payment_months(Book.from_export(spark, data_dir))
 
 
 def dm_sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales mart: active, new and churned subscriptions, contract value and collections by month."""
-    rows = mart.mart_from_book(Book.from_raw(Feed(spark, data_dir).records))
+    rows = mart.mart_from_book(Book.from_export(spark, data_dir))
     return Warehouse.temporary(spark).replace(tables.SALES_MART, rows)
 
 
@@ -242,12 +242,12 @@ def _readable(table: Table, *also_hidden: str) -> list[str]:
 
 
 def _first_clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    book = Book.from_raw(Feed(spark, data_dir).records)
+    book = Book.from_export(spark, data_dir)
     return book.clean(entity).select(*_readable(entity.clean, "created_at", "updated_at"))
 
 
 def _first_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    book = Book.from_raw(Feed(spark, data_dir).records).reusing_subscriptions()
+    book = Book.from_export(spark, data_dir).reusing_subscriptions()
     no_versions = empty_table(spark, tables.DIM_CUSTOMER)
     versions = star.customer_versions(no_versions, book.clean(CUSTOMERS), literal(utc_now()))
     payments = book.clean(TRANSACTIONS)

@@ -40,3 +40,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The braces make the path a pattern, which may match a file, a folder or, so far, nothing.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
+    def stream_images(self, entity: Entity) -> DataFrame:
+        """The entity's `images` as they arrive."""
+        return union_all([self.stream(entity.export), self.stream(entity.changes)])

@@ -19,12 +19,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared).create_temporary("tallyhouse")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and read them back from Parquet, in their own session or in `spark`.
 
     Unlike a checkpoint, the result tells the planner its true size and lets each reader prune columns.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
