@@ -2,87 +2,92 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.analytics.revenue import COLLECTED, REFUNDED
-from tallyhouse.functions.dates import month_label, month_start, whole_months
-from tallyhouse.functions.literals import literal
-from tallyhouse.operators.frames import aggregate
-from tallyhouse.plans.book import Book
+from tallyhouse.functions.billing import (
+    billing_period,
+    is_charge,
+    is_failure,
+    is_refund,
+    is_success,
+    period_start,
+    ratio,
+)
+from tallyhouse.functions.columns import sum_if
+from tallyhouse.functions.dates import month_label, month_start
+from tallyhouse.operators.ordered import up_to_row
+from tallyhouse.plans.clean import CleanLayer
 
 
-def failure_rates(book: Book) -> DataFrame:
+def failure_rates(clean: CleanLayer) -> DataFrame:
     """Counts by status and the failure and refund rates per month, country and billing type."""
-    counts = aggregate(
-        book.payments,
-        [f"{month_start('tx_date')} AS month", "country", "plan_type"],
-        "count_if(status = 'Success') AS success_count",
-        "count_if(status = 'Failed') AS failed_count",
-        "count_if(status = 'Refunded') AS refunded_count",
-        f"try_divide(double({REFUNDED}), double({COLLECTED})) AS refund_rate",
-    )
-    return counts.selectExpr(
-        f"{month_label('month')} AS calendar_month",
-        "country",
-        "plan_type",
-        "success_count",
-        "failed_count",
-        "refunded_count",
-        "try_divide(failed_count, success_count + failed_count) AS failure_rate",
-        "refund_rate",
+    return (
+        clean.payments.groupBy(month_start("tx_date").alias("calendar_month"), "country", "plan_type")
+        .agg(
+            F.count_if(is_success()).alias("success_count"),
+            F.count_if(is_failure()).alias("failed_count"),
+            F.count_if(is_refund()).alias("refunded_count"),
+            ratio(F.count_if(is_failure()), F.count_if(is_charge())).alias("failure_rate"),
+            ratio(sum_if(is_refund(), "amount"), sum_if(is_success(), "amount")).alias("refund_rate"),
+        )
+        .withColumn("calendar_month", month_label("calendar_month"))
     )
 
 
-def failure_recoveries(book: Book, within_days: int = 30) -> DataFrame:
+def failure_recoveries(clean: CleanLayer, within_days: int = 30) -> DataFrame:
     """Each failed payment with the subscription's first success from that day on, if it came in time.
 
-    A clean subscription has one payment per day and status, so the calendar bounds each window.
+    Walking each subscription backwards in time finds it without pairing failures with successes. A clean
+    subscription has one payment per day and status, so the calendar bounds each walk.
     """
-    next_success = """last(IF(status = 'Success', struct(tx_id, tx_date, amount), NULL), true) OVER (
-                          PARTITION BY sub_id ORDER BY tx_date DESC, status = 'Failed', tx_id DESC
-                          ROWS UNBOUNDED PRECEDING)"""
-    charges = book.payments.where("status != 'Refunded'")
-    failures = charges.selectExpr("tx_id", "sub_id", "tx_date", "status", f"{next_success} AS next").where("status = 'Failed'")
-    in_time = failures.selectExpr("*", f"IF(datediff(next.tx_date, tx_date) <= {within_days}, next, NULL) AS recovery")
-    return in_time.selectExpr(
-        "tx_id",
-        "sub_id",
-        "tx_date",
-        "recovery.tx_id AS recovery_tx_id",
-        "datediff(recovery.tx_date, tx_date) AS days_to_recover",
-        "recovery.amount AS recovered_amount",
+    backwards = up_to_row(Window.partitionBy("sub_id").orderBy(F.desc("tx_date"), is_failure(), F.desc("tx_id")))
+    success = F.when(is_success(), F.struct("tx_id", "tx_date", "amount"))
+    days_to_recover = F.datediff("recovery.tx_date", "tx_date")
+    return (
+        clean.payments.where(is_charge())
+        .withColumn("recovery", F.last(success, ignorenulls=True).over(backwards))
+        .where(is_failure())
+        .withColumn("recovery", F.when(days_to_recover <= within_days, F.col("recovery")))
+        .select(
+            "tx_id",
+            "sub_id",
+            "tx_date",
+            F.col("recovery.tx_id").alias("recovery_tx_id"),
+            days_to_recover.alias("days_to_recover"),
+            F.col("recovery.amount").alias("recovered_amount"),
+        )
     )
 
 
-def unpaid_periods(book: Book, report_date: date) -> DataFrame:
+def unpaid_periods(clean: CleanLayer, report_date: date) -> DataFrame:
     """Billing periods that were over by `report_date` and saw no successful payment.
 
     A payment's period is computed from its date, so periods and payments meet in an equi-join.
     """
-    book, today = book.reusing_subscriptions("billing_cycle_months"), literal(report_date)
-
-    def period_of(day: str) -> str:
-        return f"int({whole_months('start_date', day)} div billing_cycle_months)"
-
-    last_period = f"least({period_of(f'date_add({today}, 1)')} - 1, {period_of('end_date')})"
+    clean, period = clean.reusing_subscriptions("billing_cycle_months"), F.col("period")
+    last_finished = billing_period(F.lit(report_date + timedelta(days=1))) - 1
     periods = (
-        book.subscriptions.selectExpr("*", f"{last_period} AS last_period")
-        .where("last_period >= 0")
-        .selectExpr("*", "explode(sequence(0, last_period)) AS period")
+        clean.subscriptions.withColumn("last_period", F.least(last_finished, billing_period("end_date")))
+        .where(F.col("last_period") >= 0)
+        .withColumn("period", F.explode(F.sequence(F.lit(0), "last_period")))
+    )
+    attempts = (
+        clean.payments.where(is_charge())
+        .groupBy("sub_id", billing_period("tx_date").alias("period"))
+        .agg(F.count_if(is_success()).alias("successes"), F.count_if(is_failure()).alias("failures"))
     )
-    attempts = aggregate(
-        book.payments.where("status != 'Refunded' AND tx_date >= start_date"),
-        ["sub_id", f"{period_of('tx_date')} AS period"],
-        "bool_or(status = 'Success') AS is_paid",
-        "count_if(status = 'Failed') AS failures",
+    return (
+        periods.join(attempts, ["sub_id", "period"], "left")
+        .where(F.zeroifnull("successes") == 0)
+        .select(
+            "sub_id",
+            period_start(period).alias("period_start"),
+            F.date_sub(period_start(period + 1), 1).alias("period_end"),
+            "amount",
+            F.zeroifnull("failures").alias("failed_attempts"),
+            F.datediff(F.lit(report_date), period_start(period)).alias("days_overdue"),
+        )
     )
-    unpaid = periods.join(attempts, ["sub_id", "period"], "left").where("is_paid IS NOT TRUE")
-    return unpaid.selectExpr(
-        "sub_id",
-        "add_months(start_date, period * billing_cycle_months) AS period_start",
-        "date_sub(add_months(start_date, (period + 1) * billing_cycle_months), 1) AS period_end",
-        "amount",
-        "nvl(failures, 0) AS failed_attempts",
-    ).selectExpr("*", f"datediff({today}, period_start) AS days_overdue")

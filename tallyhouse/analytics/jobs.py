@@ -1,4 +1,4 @@
-"""The reports over what a first load of the export would accept."""
+"""The business reports, over what a first load of the export would accept."""
 
 from __future__ import annotations
 
@@ -7,84 +7,102 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import dunning, retention, revenue, subscriptions
-from tallyhouse.plans.book import Book
+from tallyhouse.plans.clean import CleanLayer
+
+# The day on which the reports that age or date anything are drawn up, unless they are given another.
+REPORT_DATE = date(2026, 6, 30)
 
 
 def churn_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening, new, churned and closing subscriptions with the churn rate, per month, category and billing type."""
-    return retention.monthly_churn(Book.from_export(spark, data_dir))
+    """Opening, new, churned and closing subscriptions with the churn rate, per month, category and billing type.
+
+    Subscriptions that start and end within one month are counted, but don't affect the rate.
+    """
+    return retention.monthly_churn(CleanLayer.from_export(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer retention by the month of first subscription."""
-    return retention.cohort_retention(Book.from_export(spark, data_dir))
+    """Customer retention by the month of first subscription, to see whether newer customers stay longer.
+
+    A customer who returns after a pause counts again.
+    """
+    return retention.cohort_retention(CleanLayer.from_export(spark, data_dir))
 
 
 def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in recurring revenue as new, returned, expanded, contracted and churned revenue."""
-    return retention.revenue_movements(Book.from_export(spark, data_dir))
+    """Each month's change in recurring revenue as new, returned, expanded, contracted and churned revenue.
+
+    Changes are judged per customer, so a switch of plans is neither churn nor new business.
+    """
+    return retention.revenue_movements(CleanLayer.from_export(spark, data_dir))
 
 
 def daily_active_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active subscriptions and their contract value for every day and category."""
-    return retention.daily_active(Book.from_export(spark, data_dir))
+    """Active subscriptions and their contract value for every day and category, quiet days included."""
+    return retention.daily_active(CleanLayer.from_export(spark, data_dir))
 
 
 def subscription_renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions linked to those that they renew, back to the first contract."""
-    return subscriptions.renewal_chains(Book.from_export(spark, data_dir))
+    """Subscriptions linked to those that they renew, back to the first contract.
+
+    The CRM enters a renewal as an unrelated subscription; the chains show how long a contract has really run.
+    """
+    return subscriptions.renewal_chains(CleanLayer.from_export(spark, data_dir))
 
 
 def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renewals, upgrades and downgrades between plan categories."""
-    return subscriptions.plan_migrations(Book.from_export(spark, data_dir))
+    """Renewals, upgrades and downgrades between plan categories, with their effect on monthly revenue."""
+    return subscriptions.plan_migrations(CleanLayer.from_export(spark, data_dir))
 
 
 def overlapping_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions that begin while the same customer still holds the same plan."""
-    return subscriptions.overlaps(Book.from_export(spark, data_dir))
+    """Subscriptions that begin while the same customer still holds the same plan, and may be billed twice."""
+    return subscriptions.overlaps(CleanLayer.from_export(spark, data_dir))
 
 
 def plan_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreed amounts against the list price, per plan."""
-    return subscriptions.price_realisation(Book.from_export(spark, data_dir))
+    """Agreed amounts against the list price, to see which plans only sell at a discount."""
+    return subscriptions.price_realisation(CleanLayer.from_export(spark, data_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's subscriptions, payments and net money so far."""
-    return revenue.lifetime_value(Book.from_export(spark, data_dir))
+    """Each customer's subscriptions, payments and money so far, net of refunds."""
+    return revenue.lifetime_value(CleanLayer.from_export(spark, data_dir))
 
 
 def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers who paid most in each country and year."""
-    return revenue.top_customers(Book.from_export(spark, data_dir))
+    """The ten customers who paid most in each country and year, to see how far a market depends on them."""
+    return revenue.top_customers(CleanLayer.from_export(spark, data_dir))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected, refunded and net money with subtotals by year, quarter, category and country."""
-    return revenue.sales_rollup(Book.from_export(spark, data_dir))
+    return revenue.sales_rollup(CleanLayer.from_export(spark, data_dir))
 
 
 def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct paying customers per month and over the trailing twelve months."""
-    return revenue.paying_customers(Book.from_export(spark, data_dir))
+    """Estimated distinct paying customers per month and category, and over the trailing twelve months."""
+    return revenue.paying_customers(CleanLayer.from_export(spark, data_dir))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper quantiles of successful payments per year, category and billing type."""
-    return revenue.payment_quantiles(Book.from_export(spark, data_dir))
+    return revenue.payment_quantiles(CleanLayer.from_export(spark, data_dir))
 
 
 def payment_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success, failure and refund rates by month, country and billing type."""
-    return dunning.failure_rates(Book.from_export(spark, data_dir))
+    """Success, failure and refund rates by month, country and billing type.
+
+    Every retry counts, and refunds count in their own month, so a refund rate can exceed 1.
+    """
+    return dunning.failure_rates(CleanLayer.from_export(spark, data_dir))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and when the money came in within 30 days of each failed payment."""
-    return dunning.failure_recoveries(Book.from_export(spark, data_dir))
+    """Whether and when the money came in within 30 days of each failed payment: how well retries work."""
+    return dunning.failure_recoveries(CleanLayer.from_export(spark, data_dir))
 
 
-def unpaid_billing_periods(spark: SparkSession, data_dir: str, report_date: date = date(2026, 6, 30)) -> DataFrame:
+def unpaid_billing_periods(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Finished billing periods without a successful payment, aged for collection."""
-    return dunning.unpaid_periods(Book.from_export(spark, data_dir), report_date)
+    return dunning.unpaid_periods(CleanLayer.from_export(spark, data_dir), report_date)

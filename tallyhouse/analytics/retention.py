@@ -6,144 +6,153 @@ expand the counts, so the work beyond one pass grows with the calendar only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import money, monthly_revenue, ratio
+from tallyhouse.functions.columns import one_row_each, sum_if
 from tallyhouse.functions.dates import each_day, each_month, month_gap, month_label, month_start
-from tallyhouse.functions.literals import literal
 from tallyhouse.model.policy import LAST_DAY
-from tallyhouse.operators.frames import aggregate, union_all, unpack
-from tallyhouse.plans.book import Book
-from tallyhouse.plans.mart import START_MONTH, cap, cap_month, grouped_months
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.ordered import before_row, up_to_row
+from tallyhouse.plans.clean import CleanLayer
+from tallyhouse.plans.mart import cap, grouped_months
 
-MONTHLY_REVENUE = "round(amount / billing_cycle_months, 2)"
 
-
-def monthly_churn(book: Book) -> DataFrame:
+def monthly_churn(clean: CleanLayer) -> DataFrame:
     """The roll-forward of the base per month, category and billing type.
 
     The churn rate is the share of the opening subscriptions that end in the month.
     """
     segment = ["category", "plan_type"]
-    counts = aggregate(
-        grouped_months(book.reusing_subscriptions(*segment).subscriptions, segment),
-        ["month", *segment],
-        "sum(IF(month > start_month, n, 0)) AS opening_count",
-        "sum(IF(month = start_month, n, 0)) AS new_count",
-        "sum(IF(month = end_month, n, 0)) AS churned_count",
-        "sum(IF(month > start_month AND month = end_month, n, 0)) AS opening_lost",
-    )
-    return counts.selectExpr(
-        f"{month_label('month')} AS calendar_month",
-        "category AS plan_category",
-        "plan_type",
-        "opening_count",
-        "new_count",
-        "churned_count",
-        "opening_count + new_count - churned_count AS closing_count",
-        "try_divide(opening_lost, opening_count) AS churn_rate",
+    subscriptions = clean.reusing_subscriptions(*segment).subscriptions
+    starts, ends = F.col("month") == F.col("start_month"), F.col("month").eqNullSafe(F.col("end_month"))
+    return (
+        grouped_months(subscriptions, segment, cap(subscriptions))
+        .groupBy(month_label("month").alias("calendar_month"), F.col("category").alias("plan_category"), "plan_type")
+        .agg(
+            sum_if(~starts, "n").alias("opening_count"),
+            sum_if(starts, "n").alias("new_count"),
+            sum_if(ends, "n").alias("churned_count"),
+            sum_if(~ends, "n").alias("closing_count"),
+            ratio(sum_if(~starts & ends, "n"), sum_if(~starts, "n")).alias("churn_rate"),
+        )
     )
 
 
-def cohort_retention(book: Book) -> DataFrame:
+def cohort_retention(clean: CleanLayer) -> DataFrame:
     """For each month of first subscription, the share of its customers who are active in each later month."""
-    subscriptions = book.reusing_subscriptions().subscriptions
-    last_month = month_start(f"max(nvl(end_date, {literal(LAST_DAY)}))")
-    spans = aggregate(subscriptions, ["customer_id", START_MONTH], f"{last_month} AS last_month")
+    subscriptions = clean.reusing_subscriptions().subscriptions
+    spans = subscriptions.groupBy("customer_id", month_start("start_date").alias("start_month")).agg(
+        month_start(F.max(F.coalesce("end_date", F.lit(LAST_DAY)))).alias("last_month")
+    )
     # Cut off what the customer's earlier spans cover already, so that no month counts twice.
-    in_order = "PARTITION BY customer_id ORDER BY start_month"
-    covered = f"max(last_month) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    disjoint = spans.selectExpr(
-        f"min(start_month) OVER ({in_order}) AS cohort",
-        f"greatest(start_month, add_months({covered}, 1)) AS first_month",
+    in_order = Window.partitionBy("customer_id").orderBy("start_month")
+    covered_until = F.max("last_month").over(before_row(in_order))
+    disjoint = spans.select(
+        F.min("start_month").over(up_to_row(in_order)).alias("cohort"),
+        F.greatest("start_month", F.add_months(covered_until, 1)).alias("first_month"),
         "last_month",
     )
-    groups = aggregate(disjoint, disjoint.columns, "count(*) AS n").withColumn("cap", cap_month(subscriptions))
     # A customer's first span is followed up to the cap, which gives the cohort's size in every month.
-    months = each_month("first_month", "IF(first_month = cohort, cap, least(last_month, cap))")
-    counts = aggregate(
-        groups.selectExpr("*", f"{months} AS month"),
-        ["cohort", "month"],
-        "sum(IF(first_month = cohort, n, 0)) AS cohort_size",
-        "sum(IF(month <= last_month, n, 0)) AS active_customers",
-    )
-    return counts.selectExpr(
-        f"{month_label('cohort')} AS cohort_month",
-        f"{month_gap('cohort', 'month')} AS months_since",
-        "cohort_size",
-        "active_customers",
-        "active_customers / cohort_size AS retention",
+    is_first_span = F.col("first_month") == F.col("cohort")
+    followed_until = F.when(is_first_span, F.col("cap")).otherwise(F.least("last_month", "cap"))
+    return (
+        disjoint.groupBy(*disjoint.columns)
+        .count()
+        .withColumn("cap", month_start(cap(subscriptions)))
+        .withColumn("month", each_month("first_month", followed_until))
+        .groupBy(month_label("cohort").alias("cohort_month"), month_gap("cohort", "month").alias("months_since"))
+        .agg(
+            sum_if(is_first_span, "count").alias("cohort_size"),
+            sum_if(F.col("month") <= F.col("last_month"), "count").alias("active_customers"),
+        )
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
 
 
-def revenue_movements(book: Book) -> DataFrame:
+def revenue_movements(clean: CleanLayer) -> DataFrame:
     """Each month's change in recurring revenue, split by what happened to the customer's total."""
-    subscriptions = book.reusing_subscriptions("billing_cycle_months").subscriptions
-    steps = subscriptions.selectExpr(
-        "customer_id",
-        unpack(
-            [
-                {"since": month_start("start_date"), "change": MONTHLY_REVENUE},
-                {"since": f"add_months({month_start('end_date')}, 1)", "change": f"-{MONTHLY_REVENUE}"},
-            ]
-        ),
+    subscriptions = clean.reusing_subscriptions("billing_cycle_months").subscriptions
+    change, level = F.col("change"), F.col("level")
+    is_first_rise = F.count_if(change > 0).over(up_to_row(Window.partitionBy("customer_id").orderBy("since"))) == 1
+    movement = (
+        F.when((change > 0) & (level == change), F.when(is_first_rise, "new").otherwise("returned"))
+        .when(change > 0, "expansion")
+        .when(level == 0, "churned")
+        .otherwise("contraction")
     )
-    changes = aggregate(steps.where("since IS NOT NULL"), ["customer_id", "since"], "sum(change) AS change")
-    in_order = "PARTITION BY customer_id ORDER BY since"
-    levels = changes.selectExpr(
-        "since",
-        "change",
-        f"sum(change) OVER ({in_order}) AS level",
-        f"count_if(change > 0) OVER ({in_order}) AS rises",
+    movements = (
+        _revenue_levels(subscriptions)
+        .withColumn("movement", movement)
+        .groupBy("since", "movement")
+        .agg(F.sum(change).alias("change"))
     )
-    movement = """CASE WHEN change > 0 AND level = change THEN IF(rises = 1, 'new', 'returned')
-                       WHEN change > 0 THEN 'expansion'
-                       WHEN level = 0 THEN 'churned'
-                       ELSE 'contraction' END"""
-    movements = aggregate(levels, ["since", f"{movement} AS movement"], "sum(change) AS change")
-    lasting = movements.withColumn("cap", cap_month(subscriptions)).selectExpr("*", f"{each_month('since', 'cap')} AS month")
-
-    def total(amount: str, condition: str, name: str) -> str:
-        return f"CAST(sum(IF({condition}, {amount}, 0)) AS decimal(22,2)) AS {name}_revenue"
-
-    kinds = ("new", "returned", "expansion", "contraction", "churned")
-    return aggregate(
-        lasting,
-        [f"{month_label('month')} AS calendar_month"],
-        total("change", "since < month", "opening"),
-        *(total("abs(change)", f"since = month AND movement = '{kind}'", kind) for kind in kinds),
-        total("change", "true", "closing"),
+    is_this_month = F.col("since") == F.col("month")
+    by_kind = (
+        money(sum_if(is_this_month & (F.col("movement") == kind), F.abs(change))).alias(f"{kind}_revenue")
+        for kind in ("new", "returned", "expansion", "contraction", "churned")
+    )
+    # A change lasts through all later months, whose balances are the sums of the changes so far.
+    return (
+        movements.withColumn("cap", month_start(cap(subscriptions)))
+        .withColumn("month", each_month("since", "cap"))
+        .groupBy(month_label("month").alias("calendar_month"))
+        .agg(
+            money(sum_if(~is_this_month, change)).alias("opening_revenue"),
+            *by_kind,
+            money(F.sum(change)).alias("closing_revenue"),
+        )
     )
 
 
-def daily_active(book: Book) -> DataFrame:
+def daily_active(clean: CleanLayer) -> DataFrame:
     """Active, started and ended subscriptions and the active contract value, for every day and category."""
-    subscriptions = book.reusing_subscriptions("category").subscriptions
-    events = subscriptions.selectExpr(
-        "category",
-        unpack(
-            [
-                {"full_date": "start_date", "started": "amount", "ended": "NULL"},
-                {"full_date": "end_date", "started": "NULL", "ended": "amount"},
-            ]
-        ),
-    ).where("full_date IS NOT NULL")
-    bounds = {"first_day": subscriptions.selectExpr("min(start_date)").scalar(), "last_day": cap(subscriptions)}
-    categories = subscriptions.select("category").distinct().withColumns(bounds)
-    every_day = categories.selectExpr("category", f"{each_day('first_day', 'last_day')} AS full_date")
-    days = aggregate(
-        union_all([events, every_day]),
-        ["category", "full_date"],
-        "count(started) AS started_count",
-        "count(ended) AS ended_count",
-        "nvl(sum(started), 0) AS started_value",
-        "nvl(sum(ended), 0) AS ended_value",
+    subscriptions = clean.reusing_subscriptions("category").subscriptions
+    start = {"full_date": F.col("start_date"), "started": F.col("amount"), "ended": F.lit(None)}
+    end = {"full_date": F.col("end_date"), "started": F.lit(None), "ended": F.col("amount")}
+    events = subscriptions.select("category", one_row_each([start, end])).where(F.isnotnull("full_date"))
+    every_day = (
+        subscriptions.select("category")
+        .distinct()
+        .withColumns({"first_day": subscriptions.select(F.min("start_date")).scalar(), "last_day": cap(subscriptions)})
+        .select("category", each_day("first_day", "last_day").alias("full_date"))
+    )
+    days = (
+        union_all([events, every_day])
+        .groupBy("category", "full_date")
+        .agg(
+            F.count("started").alias("started_count"),
+            F.count("ended").alias("ended_count"),
+            money(F.sum("started")).alias("started_value"),
+            money(F.sum("ended")).alias("ended_value"),
+        )
+    )
+    # A subscription is still active on its last day.
+    timeline = Window.partitionBy("category").orderBy("full_date")
+    active_count, active_value = (
+        F.sum(f"started_{measure}").over(up_to_row(timeline))
+        - F.zeroifnull(F.sum(f"ended_{measure}").over(before_row(timeline)))
+        for measure in ("count", "value")
     )
-    so_far = "OVER (PARTITION BY category ORDER BY full_date)"
-    return days.selectExpr(
+    return days.select(
         "full_date",
-        "category AS plan_category",
-        f"sum(started_count - ended_count) {so_far} + ended_count AS active_count",
+        F.col("category").alias("plan_category"),
+        active_count.alias("active_count"),
         "started_count",
         "ended_count",
-        f"CAST(sum(started_value - ended_value) {so_far} + ended_value AS decimal(22,2)) AS contract_value",
+        money(active_value).alias("contract_value"),
+    )
+
+
+def _revenue_levels(subscriptions: DataFrame) -> DataFrame:
+    """A customer's monthly revenue as steps: in the month `since` it moves by `change` to `level`."""
+    begins = {"since": month_start("start_date"), "change": monthly_revenue()}
+    lapses = {"since": F.add_months(month_start("end_date"), 1), "change": -monthly_revenue()}
+    return (
+        subscriptions.select("customer_id", one_row_each([begins, lapses]))
+        .where(F.isnotnull("since"))
+        .groupBy("customer_id", "since")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", F.sum("change").over(up_to_row(Window.partitionBy("customer_id").orderBy("since"))))
     )

@@ -2,136 +2,137 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_failure, is_refund, is_success, money, ratio
+from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import each_month, month_label, month_start
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.plans.book import Book
-
-COLLECTED = "sum(IF(status = 'Success', amount, 0))"
-REFUNDED = "sum(IF(status = 'Refunded', amount, 0))"
-
+from tallyhouse.model.table import PAYMENT_AMOUNT
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
 
-def _money(amount: str, name: str) -> str:
-    return f"CAST(nvl({amount}, 0) AS decimal(22,2)) AS {name}"
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def lifetime_value(book: Book) -> DataFrame:
+def lifetime_value(clean: CleanLayer) -> DataFrame:
     """One row per customer with its subscriptions and the money collected and refunded so far."""
-    book = book.reusing_subscriptions()
-    activity = union_all(
-        [
-            book.subscriptions.select("customer_id", "start_date", "end_date"),
-            book.payments.select("customer_id", "tx_date", "status", "amount"),
-        ]
+    clean = clean.reusing_subscriptions()
+    subscriptions = clean.subscriptions.select("customer_id", "start_date", "end_date")
+    payments = clean.payments.select("customer_id", "tx_date", "status", "amount")
+    totals = (
+        union_all([subscriptions, payments])
+        .groupBy("customer_id")
+        .agg(
+            F.count("start_date").alias("started"),
+            F.count("end_date").alias("ended"),
+            F.min("start_date").alias("first_start_date"),
+            sum_if(is_success(), "amount").alias("paid_in"),
+            sum_if(is_refund(), "amount").alias("paid_back"),
+            F.count_if(is_failure()).alias("failures"),
+            F.max(F.when(is_success(), F.col("tx_date"))).alias("last_payment_date"),
+        )
     )
-    totals = aggregate(
-        activity,
-        ["customer_id"],
-        "count(start_date) AS subscription_count",
-        "count(start_date) - count(end_date) AS open_count",
-        "min(start_date) AS first_start_date",
-        f"{COLLECTED} AS collected",
-        f"{REFUNDED} AS refunded",
-        "count_if(status = 'Failed') AS failed_count",
-        "max(IF(status = 'Success', tx_date, NULL)) AS last_payment_date",
-    )
-    return book.customers.join(totals, "customer_id", "left").selectExpr(
+    return clean.customers.join(totals, "customer_id", "left").select(
         "customer_id",
         "country",
-        "nvl(subscription_count, 0) AS subscription_count",
-        "nvl(open_count, 0) AS open_count",
+        F.zeroifnull("started").alias("subscription_count"),
+        F.zeroifnull(F.col("started") - F.col("ended")).alias("open_count"),
         "first_start_date",
-        _money("collected", "collected"),
-        _money("refunded", "refunded"),
-        _money("collected - refunded", "net_value"),
-        "nvl(failed_count, 0) AS failed_count",
+        money("paid_in").alias("collected"),
+        money("paid_back").alias("refunded"),
+        money(F.col("paid_in") - F.col("paid_back")).alias("net_value"),
+        F.zeroifnull("failures").alias("failed_count"),
         "last_payment_date",
     )
 
 
-def top_customers(book: Book, top: int = 10) -> DataFrame:
+def top_customers(clean: CleanLayer, top: int = 10) -> DataFrame:
     """The customers who paid most in each country and year, with their share of its collections."""
     market = ["tx_year", "country"]
-    paid = aggregate(
-        book.payments.where("status = 'Success' AND amount > 0"),
-        ["year(tx_date) AS tx_year", "country", "customer_id", "company_name"],
-        "sum(amount) AS collected",
+    paid = (
+        clean.payments.where(is_success() & (F.col("amount") > 0))
+        .groupBy(F.year("tx_date").alias("tx_year"), "country", "customer_id", "company_name")
+        .agg(money(F.sum("amount")).alias("collected"))
     )
+    totals = paid.groupBy(*market).agg(F.sum("collected").alias("total"))
     # Spark keeps each task's best rows before it shuffles for a limited rank, so a large country is safe.
-    rank = F.expr("row_number() OVER (PARTITION BY tx_year, country ORDER BY collected DESC, customer_id)")
-    best = paid.withColumn("rank_no", rank).where(f"rank_no <= {top}")
-    return best.join(aggregate(paid, market, "sum(collected) AS total"), market).selectExpr(
-        *market,
-        "rank_no",
-        "customer_id",
-        "company_name",
-        _money("collected", "collected"),
-        "double(collected) / double(total) AS share",
+    rank = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("collected"), "customer_id"))
+    return (
+        paid.withColumn("rank_no", rank)
+        .where(F.col("rank_no") <= top)
+        .join(totals, market)
+        .withColumn("share", ratio(F.col("collected"), F.col("total")))
+        .select(*market, "rank_no", "customer_id", "company_name", "collected", "share")
     )
 
 
-def sales_rollup(book: Book) -> DataFrame:
+def sales_rollup(clean: CleanLayer) -> DataFrame:
     """Money and paying customers with subtotals: level 4 is year, quarter, category and country, 0 the total."""
-    levels = ["tx_year", "tx_quarter", "plan_category", "country"]
+    levels = {
+        "tx_year": F.year("tx_date"),
+        "tx_quarter": F.quarter("tx_date"),
+        "plan_category": F.col("category"),
+        "country": F.col("country"),
+    }
     # Summing per customer first spares the roll-up from copying every payment five times.
-    per_customer = aggregate(
-        book.payments,
-        ["year(tx_date) AS tx_year", "quarter(tx_date) AS tx_quarter", "category AS plan_category", "country", "customer_id"],
-        f"{COLLECTED} AS paid_in",
-        f"{REFUNDED} AS paid_back",
-        "bool_or(status = 'Success') AS has_paid",
+    per_customer = (
+        clean.payments.withColumns(levels)
+        .groupBy(*levels, "customer_id")
+        .agg(
+            sum_if(is_success(), "amount").alias("paid_in"),
+            sum_if(is_refund(), "amount").alias("paid_back"),
+            F.bool_or(is_success()).alias("has_paid"),
+        )
     )
-    measures = (
-        f"{len(levels)} - bit_count(grouping_id()) AS level_no",
-        _money("sum(paid_in)", "collected"),
-        _money("sum(paid_back)", "refunded"),
-        _money("sum(paid_in) - sum(paid_back)", "net_collected"),
-        "count(DISTINCT IF(has_paid, customer_id, NULL)) AS paying_customers",
+    totals = per_customer.rollup(*levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("level_no"),
+        money(F.sum("paid_in")).alias("collected"),
+        money(F.sum("paid_back")).alias("refunded"),
+        money(F.sum("paid_in") - F.sum("paid_back")).alias("net_collected"),
+        F.count_distinct(F.when(F.col("has_paid"), F.col("customer_id"))).alias("paying_customers"),
     )
-    totals = per_customer.rollup(*levels).agg(*map(F.expr, measures))
     return totals.select("level_no", *levels, "collected", "refunded", "net_collected", "paying_customers")
 
 
-def paying_customers(book: Book) -> DataFrame:
+def paying_customers(clean: CleanLayer) -> DataFrame:
     """Estimated distinct paying customers per month and category, and over the twelve months up to it.
 
     Payments are read once; the trailing year merges the monthly sketches.
     """
-    monthly = aggregate(
-        book.payments.where("status = 'Success'"),
-        [f"{month_start('tx_date')} AS paid_in", "category"],
-        "count(*) AS payment_count",
-        f"{distinct_sketch('customer_id')} AS customers",
-    )
-    trailing = aggregate(
-        monthly.selectExpr("*", f"{each_month('paid_in', 'add_months(paid_in, 11)')} AS month"),
-        ["month", "category"],
-        "sum(IF(paid_in = month, payment_count, NULL)) AS payment_count",
-        "max(IF(paid_in = month, hll_sketch_estimate(customers), NULL)) AS month_customers",
-        "hll_sketch_estimate(hll_union_agg(customers)) AS year_customers",
+    monthly = (
+        clean.payments.where(is_success())
+        .groupBy(month_start("tx_date").alias("paid_in"), "category")
+        .agg(F.count("*").alias("payments"), distinct_sketch("customer_id").alias("customers"))
     )
-    return trailing.where("payment_count IS NOT NULL").selectExpr(
-        f"{month_label('month')} AS calendar_month",
-        "category AS plan_category",
-        "payment_count",
-        "month_customers",
-        "greatest(year_customers, month_customers) AS year_customers",
+    is_own_month = F.col("paid_in") == F.col("month")
+    return (
+        monthly.withColumn("month", each_month("paid_in", F.add_months("paid_in", 11)))
+        .groupBy(month_label("month").alias("calendar_month"), F.col("category").alias("plan_category"))
+        .agg(
+            sum_if(is_own_month, "payments").alias("payment_count"),
+            sum_if(is_own_month, F.hll_sketch_estimate("customers")).alias("month_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("year_customers"),
+        )
+        .where(F.col("payment_count") > 0)
+        .withColumn("year_customers", F.greatest("year_customers", "month_customers"))
     )
 
 
-def payment_quantiles(book: Book, accuracy: int = 2000) -> DataFrame:
+def payment_quantiles(clean: CleanLayer, accuracy: int = 2000) -> DataFrame:
     """The median and upper quantiles of successful payments, each within 1 / `accuracy` of its true rank."""
     # The sketch holds doubles, which represent whole cents exactly.
-    summary = aggregate(
-        book.payments.where("status = 'Success'"),
-        ["year(tx_date) AS tx_year", "category AS plan_category", "plan_type"],
-        "count(*) AS payment_count",
-        "min(amount) AS min_amount",
-        f"percentile_approx(bigint(amount * 100), array(0.5, 0.9, 0.99), {accuracy}) AS cents",
-        "max(amount) AS max_amount",
+    cents = F.percentile_approx((F.col("amount") * 100).cast("long"), list(_QUANTILES.values()), accuracy)
+    return (
+        clean.payments.where(is_success())
+        .groupBy(F.year("tx_date").alias("tx_year"), F.col("category").alias("plan_category"), "plan_type")
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.min("amount").alias("min_amount"),
+            *((cents[i] * Decimal("0.01")).cast(PAYMENT_AMOUNT).alias(name) for i, name in enumerate(_QUANTILES)),
+            F.max("amount").alias("max_amount"),
+        )
     )
-    quantiles = (f"CAST(cents[{i}] * 0.01 AS decimal(10,2)) AS {name}" for i, name in enumerate(["p50", "p90", "p99"]))
-    return summary.selectExpr("tx_year", "plan_category", "plan_type", "payment_count", "min_amount", *quantiles, "max_amount")

@@ -2,144 +2,145 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.retention import MONTHLY_REVENUE
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.billing import money, monthly_revenue, ratio
+from tallyhouse.functions.columns import ColumnOrName, named, one_row_each
 from tallyhouse.model.policy import OPEN_END, PLAN_CATEGORIES
 from tallyhouse.operators.dedup import keep_lowest_id
-from tallyhouse.operators.frames import aggregate, unpack
-from tallyhouse.operators.ordered import as_of_join, with_preceding
-from tallyhouse.plans.book import Book
+from tallyhouse.operators.ordered import before_row, events_as_of, with_sum_before
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.sources.scratch import materialize
 
 # A subscription renews the customer's last one that ended at most this many days before it starts.
 RENEWAL_DAYS = 31
 
+_TRACED_ENDINGS = "array<struct<end_date date, sub_id bigint, root_id bigint, depth int, chain_start date>>"
 
-def renewal_chains(book: Book) -> DataFrame:
+
+def renewal_chains(clean: CleanLayer) -> DataFrame:
     """Each subscription with the one that it renews, the root of that chain, and the chain's size."""
-    subscriptions = book.reusing_subscriptions().subscriptions
+    subscriptions = clean.reusing_subscriptions().subscriptions
     renewals = _with_predecessor(subscriptions, _trace_to_roots(_endings(subscriptions, "start_date")))
-    chains = materialize(
-        renewals.selectExpr(
-            "sub_id",
-            "previous.sub_id AS predecessor_id",
-            "nvl(previous.root_id, sub_id) AS root_id",
-            "nvl(previous.depth + 1, 0) AS depth",
-            "nvl(previous.chain_start, start_date) AS chain_start",
-        )
-    )
-    sizes = aggregate(chains, ["root_id"], "count(*) AS chain_size")
+    place = _place_in_chain(F.col("sub_id"), F.col("start_date"), F.col("previous"))
+    chains = materialize(renewals.select("sub_id", F.col("previous.sub_id").alias("predecessor_id"), *named(place)))
+    sizes = chains.groupBy("root_id").agg(F.count("*").alias("chain_size"))
     return chains.join(sizes, "root_id").select(*chains.columns, "chain_size")
 
 
-def plan_migrations(book: Book) -> DataFrame:
+def plan_migrations(clean: CleanLayer) -> DataFrame:
     """Renewals per year by the categories that they leave and enter, with their effect on monthly revenue."""
-    subscriptions = book.reusing_subscriptions("category", "billing_cycle_months").subscriptions
-    priced = subscriptions.withColumn("revenue", F.expr(MONTHLY_REVENUE))
-    moves = _with_predecessor(priced, _endings(priced, "plan_id", "category", "revenue")).where("previous IS NOT NULL")
-    tiers = f"array({', '.join(map(literal, PLAN_CATEGORIES))})"
-    direction = f"""CASE sign(array_position({tiers}, category) - array_position({tiers}, previous.category))
-                    WHEN 1 THEN 'UPGRADE' WHEN -1 THEN 'DOWNGRADE' ELSE 'SAME' END"""
-    return aggregate(
-        moves,
-        [
-            "year(start_date) AS move_year",
-            "previous.category AS from_category",
-            "category AS to_category",
-            f"{direction} AS direction",
-        ],
-        "count(*) AS move_count",
-        "count_if(plan_id = previous.plan_id) AS same_plan_count",
-        "CAST(sum(revenue - previous.revenue) AS decimal(22,2)) AS revenue_change",
+    subscriptions = clean.reusing_subscriptions("category", "billing_cycle_months").subscriptions
+    priced = subscriptions.withColumn("revenue", monthly_revenue())
+    tiers = F.lit(list(PLAN_CATEGORIES))
+    steps_up = F.array_position(tiers, F.col("category")) - F.array_position(tiers, F.col("previous.category"))
+    return (
+        _with_predecessor(priced, _endings(priced, "plan_id", "category", "revenue"))
+        .where(F.isnotnull("previous"))
+        .groupBy(
+            F.year("start_date").alias("move_year"),
+            F.col("previous.category").alias("from_category"),
+            F.col("category").alias("to_category"),
+            F.when(steps_up > 0, "UPGRADE").when(steps_up < 0, "DOWNGRADE").otherwise("SAME").alias("direction"),
+        )
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count_if(F.col("plan_id") == F.col("previous.plan_id")).alias("same_plan_count"),
+            money(F.sum(F.col("revenue") - F.col("previous.revenue"))).alias("revenue_change"),
+        )
     )
 
 
-def overlaps(book: Book) -> DataFrame:
+def overlaps(clean: CleanLayer) -> DataFrame:
     """Subscriptions that begin while the customer still holds the same plan, a sign of double billing.
 
     A sweep over starts and ends counts the running ones without pairing them. A customer starts a
     plan at most once a day, so the calendar bounds each sweep.
     """
-    start = {"day": "start_date", "step": "1", "until": f"nvl(end_date, {literal(OPEN_END)})"}
-    end = {"day": "date_add(end_date, 1)", "step": "-1", "until": "NULL"}
-    events = book.subscriptions.selectExpr("sub_id", "customer_id", "plan_id", unpack([start, end]))
-    earlier = """OVER (PARTITION BY customer_id, plan_id ORDER BY day, step, sub_id
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    swept = events.where("day IS NOT NULL").selectExpr(
-        "sub_id",
-        "customer_id",
-        "plan_id",
-        "day AS start_date",
-        "step",
-        f"sum(step) {earlier} AS running_count",
-        f"max(until) {earlier} AS covered_until",
+    start = {"day": F.col("start_date"), "step": F.lit(1), "until": F.coalesce("end_date", F.lit(OPEN_END))}
+    end = {"day": F.date_add("end_date", 1), "step": F.lit(-1), "until": F.lit(None)}
+    earlier = before_row(Window.partitionBy("customer_id", "plan_id").orderBy("day", "step", "sub_id"))
+    return (
+        clean.subscriptions.select("sub_id", "customer_id", "plan_id", one_row_each([start, end]))
+        .where(F.isnotnull("day"))
+        .withColumns({"running_count": F.sum("step").over(earlier), "covered_until": F.max("until").over(earlier)})
+        .where((F.col("step") == 1) & (F.col("running_count") > 0))
+        .select("sub_id", "customer_id", "plan_id", F.col("day").alias("start_date"), "running_count", "covered_until")
     )
-    return swept.where("step = 1 AND running_count > 0").drop("step")
 
 
-def price_realisation(book: Book) -> DataFrame:
+def price_realisation(clean: CleanLayer) -> DataFrame:
     """Per plan, how the agreed amounts compare with the list price, including their exact lower median."""
-    subscriptions = book.reusing_subscriptions("base_price").subscriptions
-    totals = aggregate(
-        subscriptions,
-        ["plan_id"],
-        "count(*) AS subscription_count",
-        "count(DISTINCT customer_id) AS customer_count",
-        "count_if(amount < base_price) AS discounted_count",
-        "sum(amount) AS amount_sum",
-    )
-    # The median comes from cumulative counts per amount, so a dominant plan is never sorted in one task.
-    amounts = aggregate(subscriptions, ["plan_id", "amount"], "count(*) AS n")
-    ranked = with_preceding(amounts, "cheaper", "sum", "n", key=["plan_id"], order=["amount"], chunk="amount div 1000")
-    medians = ranked.join(totals, "plan_id").where(
-        "2 * cheaper < subscription_count AND 2 * (cheaper + n) >= subscription_count"
+    subscriptions = clean.reusing_subscriptions("base_price").subscriptions
+    size = F.col("subscription_count")
+    totals = subscriptions.groupBy("plan_id").agg(
+        F.count("*").alias("subscription_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_if(F.col("amount") < F.col("base_price")).alias("discounted_count"),
+        F.sum("amount").alias("amount_sum"),
     )
-    return book.plans.join(medians, "plan_id", "left").selectExpr(
-        "plan_id AS source_plan_id",
+    # The median comes from cumulative counts per amount, of which a chunk holds 100,000 at most.
+    amounts = subscriptions.groupBy("plan_id", "amount").count().withColumn("chunk", F.floor(F.col("amount") / 1000))
+    ranked = with_sum_before(amounts, "cheaper", F.col("count"), key=["plan_id"], order=["amount"])
+    holds_middle = (2 * F.col("cheaper") < size) & (2 * (F.col("cheaper") + F.col("count")) >= size)
+    medians = ranked.join(totals, "plan_id").where(holds_middle)
+    return clean.plans.join(medians, "plan_id", "left").select(
+        F.col("plan_id").alias("source_plan_id"),
         "category",
         "base_price",
-        "nvl(subscription_count, 0) AS subscription_count",
-        "nvl(customer_count, 0) AS customer_count",
-        "nvl(discounted_count, 0) AS discounted_count",
-        "CAST(nvl(amount_sum, 0) AS decimal(22,2)) AS amount_sum",
-        "double(amount_sum) / double(subscription_count * base_price) AS realisation",
-        "amount AS median_amount",
+        *(F.zeroifnull(count).alias(count) for count in ("subscription_count", "customer_count", "discounted_count")),
+        money("amount_sum").alias("amount_sum"),
+        ratio(F.col("amount_sum"), size * F.col("base_price")).alias("realisation"),
+        F.col("amount").alias("median_amount"),
     )
 
 
 def _endings(subscriptions: DataFrame, *carried: str) -> DataFrame:
     """The subscriptions that can be renewed: per customer and last day, the one with the lowest id."""
-    ended = subscriptions.where("end_date IS NOT NULL").select("customer_id", "end_date", "sub_id", *carried)
+    ended = subscriptions.where(F.isnotnull("end_date")).select("customer_id", "end_date", "sub_id", *carried)
     return keep_lowest_id(ended, ["customer_id", "end_date"], "sub_id")
 
 
-def _renews(start_date: str, end_date: str) -> str:
-    return f"datediff({start_date}, {end_date}) BETWEEN 1 AND {RENEWAL_DAYS}"
+def _renews(start_date: ColumnOrName, end_date: ColumnOrName) -> Column:
+    return F.datediff(start_date, end_date).between(1, RENEWAL_DAYS)
 
 
 def _with_predecessor(subscriptions: DataFrame, endings: DataFrame) -> DataFrame:
     """Add `previous`, a struct of the ending that the subscription renews, or null."""
-    events = endings.selectExpr("customer_id", "struct(*) AS previous")
-    latest = as_of_join(subscriptions, events, "customer_id", "start_date", "date_add(previous.end_date, 1)")
-    return latest.withColumn("previous", F.expr(f"IF({_renews('start_date', 'previous.end_date')}, previous, NULL)"))
+    events = endings.select("customer_id", F.struct("*").alias("previous"))
+    latest = events_as_of(subscriptions, events, "customer_id", "start_date", F.date_add("previous.end_date", 1))
+    renewed = latest.where(_renews("start_date", "previous.end_date"))
+    return subscriptions.join(renewed, ["customer_id", "start_date"], "left")
+
+
+def _place_in_chain(sub_id: Column, start_date: Column, previous: Column) -> dict[str, Column]:
+    """A subscription's place follows from its predecessor's; without one it is a root."""
+    return {
+        "root_id": F.coalesce(previous["root_id"], sub_id),
+        "depth": F.zeroifnull(previous["depth"] + 1),
+        "chain_start": F.coalesce(previous["chain_start"], start_date),
+    }
 
 
 def _trace_to_roots(endings: DataFrame) -> DataFrame:
-    """The endings with their chain's `root_id` and `chain_start` and their own `depth` in it.
+    """The endings with their places in their chains.
 
-    A predecessor always ends earlier, so one pass in date order resolves chains of any length. A
-    customer has at most one ending per calendar day, which bounds the list.
+    A predecessor always ends earlier, so one pass in date order resolves chains of any length without
+    repeated joins. A customer has at most one ending per calendar day, however many subscriptions it
+    holds, which bounds the list.
     """
-    listed = aggregate(endings, ["customer_id"], "array_sort(collect_list(struct(end_date, sub_id, start_date))) AS endings")
-    nothing_traced = "CAST(array() AS array<struct<end_date date, sub_id long, root_id long, chain_start date, depth int>>)"
-    predecessor = f"try_element_at(filter(traced, earlier -> {_renews('ending.start_date', 'earlier.end_date')}), -1)"
-    link = """named_struct('end_date', ending.end_date,
-                           'sub_id', ending.sub_id,
-                           'root_id', nvl(previous.root_id, ending.sub_id),
-                           'chain_start', nvl(previous.chain_start, ending.start_date),
-                           'depth', nvl(previous.depth + 1, 0))"""
-    extend = f"(traced, ending) -> concat(traced, transform(array({predecessor}), previous -> {link}))"
-    return listed.selectExpr("customer_id", f"inline(aggregate(endings, {nothing_traced}, {extend}))")
+
+    def extend(traced: Column, ending: Column) -> Column:
+        renewable = F.filter(traced, lambda earlier: _renews(ending["start_date"], earlier["end_date"]))
+
+        def link(previous: Column) -> Column:
+            place = _place_in_chain(ending["sub_id"], ending["start_date"], previous)
+            return F.struct(*named({"end_date": ending["end_date"], "sub_id": ending["sub_id"], **place}))
+
+        # Mapping over a one-element array searches for the predecessor once instead of once per field.
+        return F.concat(traced, F.transform(F.array(F.try_element_at(renewable, F.lit(-1))), link))
+
+    in_order = F.sort_array(F.collect_list(F.struct("end_date", "sub_id", "start_date")))
+    listed = endings.groupBy("customer_id").agg(in_order.alias("endings"))
+    return listed.select("customer_id", F.inline(F.aggregate("endings", F.array().cast(_TRACED_ENDINGS), extend)))

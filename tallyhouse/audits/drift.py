@@ -8,30 +8,33 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.billing import money
+from tallyhouse.functions.columns import any_of, named, one_row_each, sum_if
+from tallyhouse.ingest.raw import ingested_between
 from tallyhouse.model.crm import ENTITIES, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from tallyhouse.model.policy import NEVER_LOADED
 from tallyhouse.model.tables import SALES_MART
 from tallyhouse.operators.dedup import with_first_id
-from tallyhouse.operators.frames import aggregate, union_all, unpack
-from tallyhouse.plans.book import Book, by_source_ids
-from tallyhouse.plans.clean import accept
-from tallyhouse.plans.mart import mart_from_book
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import differs, new, old
+from tallyhouse.plans.clean import CleanLayer, accept, by_source_ids
+from tallyhouse.plans.mart import mart_from_clean
 from tallyhouse.sources.warehouse import Release
 
 
 def cross_batch_duplicates(release: Release) -> DataFrame:
     """Clean rows that repeat the natural key of a lower id, because the copies arrived in different runs."""
     return union_all(
-        with_first_id(_stored(release, entity), entity.natural_key, entity.id)
-        .where(f"{entity.id} > first_id")
-        .selectExpr(
-            f"{literal(entity.clean.name)} AS table_name",
-            f"{entity.id} AS record_id",
-            "first_id AS duplicate_of",
+        with_first_id(_stored(release, entity), entity.natural_key(), entity.id)
+        .where(F.col(entity.id) > F.col("first_id"))
+        .select(
+            F.lit(entity.clean.name).alias("table_name"),
+            F.col(entity.id).alias("record_id"),
+            F.col("first_id").alias("duplicate_of"),
             "created_at",
-            f"{entity.amount} AS amount",
+            entity.amount(),
         )
         for entity in ENTITIES
     )
@@ -42,18 +45,15 @@ def late_parent_losses(release: Release, ingested_until: datetime) -> DataFrame:
 
     def losses(entity: Entity) -> DataFrame:
         stored = _stored(release, entity)
-        old = release.raw(entity).where(f"ingested_at > {literal(NEVER_LOADED)} AND ingested_at <= {literal(ingested_until)}")
-        acceptable = accept(entity, old.join(stored, entity.id, "left_anti"), lambda parent: release.read(parent.clean))
-        return (
-            by_source_ids(acceptable)
-            .join(stored, list(entity.natural_key), "left_anti")
-            .selectExpr(
-                f"{literal(entity.raw.name)} AS table_name",
-                f"{entity.id} AS record_id",
-                f"{entity.parents[0].id} AS parent_id",
-                f"{entity.amount} AS amount",
-                "ingested_at",
-            )
+        earlier = release.raw(entity).where(ingested_between(NEVER_LOADED, ingested_until))
+        refused = earlier.join(stored, entity.id, "left_anti")
+        acceptable = by_source_ids(accept(entity, refused, lambda parent: release.read(parent.clean)))
+        return acceptable.join(stored, list(entity.identified_by), "left_anti").select(
+            F.lit(entity.raw.name).alias("table_name"),
+            F.col(entity.id).alias("record_id"),
+            F.col(entity.parents[0].id).alias("parent_id"),
+            entity.amount(),
+            "ingested_at",
         )
 
     return union_all(map(losses, (SUBSCRIPTIONS, TRANSACTIONS)))
@@ -63,49 +63,60 @@ def stale_clean_rows(release: Release) -> DataFrame:
     """One row per clean value that differs from the raw layer's, because a later edit was refused or ignored."""
 
     def stale(entity: Entity) -> DataFrame:
-        pairs = _stored(release, entity).alias("clean").join(release.raw(entity).alias("raw"), entity.id)
-        differing = pairs.where(" OR ".join(f"clean.{name} IS DISTINCT FROM raw.{name}" for name in entity.value_columns))
-        values = unpack(
-            {"column_name": literal(name), "clean_value": f"string(clean.{name})", "raw_value": f"string(raw.{name})"}
+        values = one_row_each(
+            {"column_name": F.lit(name), "clean_value": old(name).cast("string"), "raw_value": new(name).cast("string")}
             for name in entity.value_columns
         )
-        listed = differing.selectExpr(f"{literal(entity.clean.name)} AS table_name", f"{entity.id} AS record_id", values)
-        return listed.where("clean_value IS DISTINCT FROM raw_value")
+        return (
+            _stored(release, entity)
+            .alias("old")
+            .join(release.raw(entity).alias("new"), entity.id)
+            .where(differs(entity.value_columns))
+            .select(F.lit(entity.clean.name).alias("table_name"), F.col(entity.id).alias("record_id"), values)
+            .where(~F.col("clean_value").eqNullSafe(F.col("raw_value")))
+        )
 
     return union_all(map(stale, ENTITIES))
 
 
 def mart_restatement(before: DataFrame, after: DataFrame, first_open_month: str) -> DataFrame:
     """The rows of months before `first_open_month` (yyyy-MM) in which two marts differ, as after minus before."""
+    sign = F.col("sign")
     deltas = {
-        "active_delta": "sum(sign * active_subscriptions)",
-        "new_delta": "sum(sign * new_subscriptions)",
-        "churned_delta": "sum(sign * churned_subscriptions)",
-        "contract_value_delta": "CAST(sum(sign * total_contract_value) AS decimal(30,2))",
-        "collected_delta": "CAST(sum(sign * total_collected) AS decimal(30,2))",
+        "active_delta": F.sum(sign * F.col("active_subscriptions")),
+        "new_delta": F.sum(sign * F.col("new_subscriptions")),
+        "churned_delta": F.sum(sign * F.col("churned_subscriptions")),
+        "contract_value_delta": money(F.sum(sign * F.col("total_contract_value")), digits=30),
+        "collected_delta": money(F.sum(sign * F.col("total_collected")), digits=30),
     }
-    signed = union_all([before.selectExpr("*", "-1Y AS sign"), after.selectExpr("*", "1Y AS sign")])
-    compared = aggregate(
-        signed.where(f"calendar_month < {literal(first_open_month)}"),
-        SALES_MART.key,
-        "CASE sum(sign) WHEN 1 THEN 'ADDED' WHEN -1 THEN 'REMOVED' ELSE 'CHANGED' END AS change_kind",
-        *(f"{delta} AS {name}" for name, delta in deltas.items()),
+    change_kind = F.when(F.sum(sign) > 0, "ADDED").when(F.sum(sign) < 0, "REMOVED").otherwise("CHANGED")
+    return (
+        union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        .where(F.col("calendar_month") < first_open_month)
+        .groupBy(*SALES_MART.key)
+        .agg(change_kind.alias("change_kind"), *named(deltas))
+        .where((F.col("change_kind") != "CHANGED") | any_of(F.col(name) != 0 for name in deltas))
     )
-    return compared.where(" OR ".join(["change_kind != 'CHANGED'", *(f"{name} != 0" for name in deltas)]))
 
 
 def incremental_vs_rebuild(release: Release) -> DataFrame:
     """Per month and category, the stored mart beside one rebuilt from scratch on the same raw layer."""
-    rebuilt = mart_from_book(Book.from_raw(release.raw))
-    both = union_all([release.read(SALES_MART).selectExpr("*", "true AS stored"), rebuilt.selectExpr("*", "false AS stored")])
-    return aggregate(
-        both,
-        ["calendar_month", "plan_category"],
-        "sum(IF(stored, active_subscriptions, 0)) AS incremental_active",
-        "sum(IF(stored, 0, active_subscriptions)) AS rebuild_active",
-        "CAST(sum(IF(stored, total_collected, 0)) AS decimal(30,2)) AS incremental_collected",
-        "CAST(sum(IF(stored, 0, total_collected)) AS decimal(30,2)) AS rebuild_collected",
-    ).selectExpr("*", "incremental_active = rebuild_active AND incremental_collected = rebuild_collected AS is_equal")
+    stored = release.read(SALES_MART).withColumn("is_stored", F.lit(True))
+    rebuilt = mart_from_clean(CleanLayer.from_raw(release.raw)).withColumn("is_stored", F.lit(False))
+    is_stored = F.col("is_stored")
+    same_count = F.col("incremental_active") == F.col("rebuild_active")
+    same_money = F.col("incremental_collected") == F.col("rebuild_collected")
+    return (
+        union_all([stored, rebuilt])
+        .groupBy("calendar_month", "plan_category")
+        .agg(
+            sum_if(is_stored, "active_subscriptions").alias("incremental_active"),
+            sum_if(~is_stored, "active_subscriptions").alias("rebuild_active"),
+            money(sum_if(is_stored, "total_collected"), digits=30).alias("incremental_collected"),
+            money(sum_if(~is_stored, "total_collected"), digits=30).alias("rebuild_collected"),
+        )
+        .withColumn("is_equal", same_count & same_money)
+    )
 
 
 def _stored(release: Release, entity: Entity) -> DataFrame:

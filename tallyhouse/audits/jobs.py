@@ -11,17 +11,23 @@ from tallyhouse.sources.feed import Feed
 
 
 def silent_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported rows that a load drops without logging an issue, and why."""
+    """Exported rows that a load drops without logging an issue, and why.
+
+    With this list every raw row is accounted for: it is clean, in the issue log, or here.
+    """
     return losses.silent_rejects(Feed(spark, data_dir).records)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful payments from the export to the mart, month by month, to the cent."""
+    """Successful payments from the export to the mart, month by month, to the cent.
+
+    It explains why the mart shows less money than the payment provider does.
+    """
     return losses.payment_reconciliation(Feed(spark, data_dir).records)
 
 
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicates that entered the clean layer because their copies arrived in different runs."""
+    """Duplicates that entered the clean layer because a run only compares the rows of its own window."""
     return drift.cross_batch_duplicates(two_runs(Feed(spark, data_dir), CLEAN_TABLES)[-1].release)
 
 
@@ -31,16 +37,19 @@ def late_parent_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean values that no longer match the source."""
+    """Clean values that no longer match the source, because a later edit was refused or ignored."""
     return drift.stale_clean_rows(two_runs(Feed(spark, data_dir), CLEAN_TABLES)[-1].release)
 
 
 def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the incremental run changed the months that the first run had already reported."""
+    """How the incremental run changed the months that the first run had already reported.
+
+    Late payments, back-dated cancellations and a plan's new category all rewrite the past.
+    """
     before, after = (outcome.release.read(SALES_MART) for outcome in two_runs(Feed(spark, data_dir), [SALES_MART]))
     return drift.mart_restatement(before, after, f"{FIRST_CLOCK:%Y-%m}")
 
 
 def incremental_vs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the incrementally maintained mart has drifted from a full rebuild."""
+    """How far the incrementally maintained mart has drifted from a full rebuild, to decide when one is due."""
     return drift.incremental_vs_rebuild(two_runs(Feed(spark, data_dir), [SALES_MART])[-1].release)

@@ -3,45 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_success, money
+from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.literals import literal
-from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.plans.book import Book
-from tallyhouse.plans.mart import with_in_mart
+from tallyhouse.model.crm import PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
+from tallyhouse.plans.mart import cap, is_in_mart
 from tallyhouse.quality.checks import with_issue_count
 
-# The clean layer's demands that no quality rule covers. A row without issues is dropped only for these.
-_UNLOGGED_REASONS = {
-    PLANS: {"ZERO_PRICE": "base_price = 0"},
-    SUBSCRIPTIONS: {
-        "NULL_AMOUNT": "amount IS NULL",
-        "CUSTOMER_REJECTED": f"{CUSTOMERS.name}_is_clean IS NULL",
-        "PLAN_REJECTED": f"{PLANS.name}_is_clean IS NULL",
-    },
-    TRANSACTIONS: {"SUBSCRIPTION_REJECTED": f"{SUBSCRIPTIONS.name}_is_clean IS NULL"},
-}
-
 
 def silent_rejects(raw: EntityReader) -> DataFrame:
-    """Raw rows that reach neither the clean layer nor the issue log, with the reason."""
-    book = Book.from_raw(raw)
+    """Raw rows that reach neither the clean layer nor the issue log, with the reason.
+
+    A row without issues is dropped only for one of the clean layer's demands that no quality rule
+    covers, or because its parent was. Such rows repeat no natural key, so no parent dominates the joins.
+    """
+    clean = CleanLayer.from_raw(raw)
+    unlogged_faults = {
+        PLANS: {"ZERO_PRICE": F.col("base_price") == 0},
+        SUBSCRIPTIONS: {"NULL_AMOUNT": F.isnull("amount")},
+        TRANSACTIONS: {},
+    }
 
     def rejects(entity: Entity) -> DataFrame:
-        rows = with_issue_count(entity, raw).where("issue_count = 0")
+        rows, reasons = with_issue_count(entity, raw).where(F.col("issue_count") == 0), dict(unlogged_faults[entity])
         for parent in entity.parents:
-            kept = book.clean(parent).selectExpr(f"{parent.source_id} AS {parent.id}", f"true AS {parent.name}_is_clean")
-            rows = rows.join(kept, parent.id, "left")
-        reasons = " ".join(f"WHEN {holds} THEN '{reason}'" for reason, holds in _UNLOGGED_REASONS[entity].items())
-        return rows.selectExpr(
-            f"{literal(entity.raw.name)} AS table_name",
-            f"{entity.id} AS record_id",
-            f"CASE {reasons} END AS reason",
-            f"{entity.amount} AS amount",
-        ).where("reason IS NOT NULL")
+            kept = clean.table(parent).select(parent.source_id)
+            rows = rows.join(kept, F.col(parent.id) == F.col(parent.source_id), "left")
+            reasons[f"{parent.name.upper()}_REJECTED"] = F.isnull(parent.source_id)
+        return rows.select(
+            F.lit(entity.raw.name).alias("table_name"),
+            F.col(entity.id).alias("record_id"),
+            first_label(reasons).alias("reason"),
+            entity.amount(),
+        )
 
-    return union_all(map(rejects, _UNLOGGED_REASONS))
+    return union_all(map(rejects, unlogged_faults)).where(F.isnotnull("reason"))
 
 
 def payment_reconciliation(raw: EntityReader) -> DataFrame:
@@ -49,19 +49,21 @@ def payment_reconciliation(raw: EntityReader) -> DataFrame:
 
     def successes(entity: Entity) -> DataFrame:
         # The status is part of the natural key, so no other payment affects a successful one.
-        return raw(entity).where("status = 'Success'") if entity is TRANSACTIONS else raw(entity)
+        return raw(entity).where(is_success()) if entity is TRANSACTIONS else raw(entity)
 
-    book = Book.from_raw(successes).reusing_subscriptions()
-    kept = with_in_mart(book.payments, book.subscriptions).select("tx_id", "in_mart")
-    outcome = """CASE WHEN in_mart THEN 'IN_MART'
-                      WHEN NOT in_mart THEN 'BEYOND_CAP'
-                      WHEN is_duplicate AND issue_count = 1 THEN 'DUPLICATE'
-                      WHEN issue_count > 0 THEN 'INVALID'
-                      ELSE 'SILENT' END"""
-    totals = aggregate(
-        with_issue_count(TRANSACTIONS, successes).join(kept, "tx_id", "left"),
-        [f"{month_start('tx_date')} AS month", f"{outcome} AS outcome"],
-        "count(*) AS payment_count",
-        "CAST(nvl(sum(amount), 0) AS decimal(22,2)) AS amount_sum",
+    clean = CleanLayer.from_raw(successes).reusing_subscriptions()
+    kept = clean.payments.select("tx_id", is_in_mart(cap(clean.subscriptions)).alias("in_mart"))
+    outcome = (
+        F.when(F.col("in_mart"), "IN_MART")
+        .when(~F.col("in_mart"), "BEYOND_CAP")
+        .when(F.col("is_duplicate") & (F.col("issue_count") == 1), "DUPLICATE")
+        .when(F.col("issue_count") > 0, "INVALID")
+        .otherwise("SILENT")
+    )
+    return (
+        with_issue_count(TRANSACTIONS, successes)
+        .join(kept, "tx_id", "left")
+        .groupBy(month_start("tx_date").alias("tx_month"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("payment_count"), money(F.sum("amount")).alias("amount_sum"))
+        .withColumn("tx_month", F.coalesce(month_label("tx_month"), F.lit("unknown")))
     )
-    return totals.selectExpr(f"nvl({month_label('month')}, 'unknown') AS tx_month", "outcome", "payment_count", "amount_sum")

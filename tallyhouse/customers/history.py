@@ -10,82 +10,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.raw import IMAGE_ORDER
-from tallyhouse.model.crm import CUSTOMERS, TRACKED_CUSTOMER_VALUES
-from tallyhouse.model.table import Field, Table, id_blocks
+from tallyhouse.model.crm import CUSTOMERS, TRACKED_CUSTOMER_COLUMNS
+from tallyhouse.model.table import BIGINT, BOOLEAN, DATE, INT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.dedup import keep_latest
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.history import tracked_values, versions_from_days
-from tallyhouse.operators.ordered import as_of_join, with_preceding
-from tallyhouse.plans.clean import IS_VALID
+from tallyhouse.operators.history import versions_from_days
+from tallyhouse.operators.ordered import events_as_of, in_ordered_chunks, with_max_before
+from tallyhouse.operators.skew import hot_keys, salted_lookup
+from tallyhouse.plans.clean import is_valid
 from tallyhouse.sources.scratch import materialize
 
 CUSTOMER_HISTORY = Table(
     "dimensional",
     "customer_history",
     (
-        Field("customer_id", "bigint"),
-        Field("version_no", "int"),
-        Field("company_name", "string"),
-        Field("country", "string"),
-        Field("industry", "string"),
-        Field("valid_from", "date"),
-        Field("valid_to", "date", not_before="valid_from"),
-        Field("is_current", "boolean"),
+        Field("customer_id", BIGINT),
+        Field("version_no", INT),
+        Field("company_name", TEXT),
+        Field("country", TEXT),
+        Field("industry", TEXT),
+        Field("valid_from", DATE),
+        Field("valid_to", DATE, not_before="valid_from"),
+        Field("is_current", BOOLEAN),
     ),
     key=("customer_id", "version_no"),
-    partition=id_blocks("customer_id"),
+    partition=by_id_block("customer_id"),
 )
 
 
 def daily_states(images: DataFrame) -> DataFrame:
     """Per customer and `day` of effect, the valid image that arrived last."""
-    dated = images.where(IS_VALID[CUSTOMERS]).withColumn("day", F.expr("to_date(source_updated_at)"))
+    dated = images.where(is_valid(CUSTOMERS)).withColumn("day", F.to_date("source_updated_at"))
     return keep_latest(dated, ["customer_id", "day"], IMAGE_ORDER)
 
 
 def versions(states: DataFrame) -> DataFrame:
     """Gapless versions from `daily_states`; the first reaches back to the signup."""
-    found = versions_from_days(states, "customer_id", "day", TRACKED_CUSTOMER_VALUES, "least(day, signup_date)")
+    tracked = CUSTOMERS.comparable(TRACKED_CUSTOMER_COLUMNS)
+    found = versions_from_days(states, "customer_id", "day", tracked, first_day=F.least("day", "signup_date"))
     return found.select(*CUSTOMER_HISTORY.columns)
 
 
 def pin_versions(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
     """Each subscription with the customer version of its start date and the customer's current country."""
-    at_start = history.selectExpr(
-        "customer_id", "valid_from", "version_no", "country AS country_at_start", "industry AS industry_at_start"
+    versions_begun = history.select(
+        "customer_id",
+        "valid_from",
+        "version_no",
+        F.col("country").alias("country_at_start"),
+        F.col("industry").alias("industry_at_start"),
     )
-    current = history.where("is_current").selectExpr("customer_id", "country AS current_country")
     # Versions have no gaps, so the latest one that has begun is the valid one.
-    pinned = as_of_join(subscriptions, at_start, "customer_id", "start_date", "valid_from")
-    return pinned.join(current, "customer_id", "left").selectExpr(
+    at_start = events_as_of(subscriptions, versions_begun, "customer_id", "start_date", "valid_from")
+    current = history.where("is_current").select("customer_id", F.col("country").alias("current_country"))
+    pinned = salted_lookup(subscriptions, at_start, ["customer_id", "start_date"], spread_by=["sub_id"])
+    big_customers = hot_keys(subscriptions, ["customer_id"])
+    return salted_lookup(pinned, current, ["customer_id"], spread_by=["sub_id"], hot=big_customers).select(
         "sub_id",
         "version_no",
         "country_at_start",
         "industry_at_start",
         "current_country",
-        "upper(country_at_start) != upper(current_country) AS has_moved",
+        (F.upper("country_at_start") != F.upper("current_country")).alias("has_moved"),
     )
 
 
 def backdated_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Images that, taken in order of arrival, would open a version no later than an earlier one began."""
-    edits = changes.where(IS_VALID[CUSTOMERS])
-    edited = records.where(IS_VALID[CUSTOMERS]).join(edits, "customer_id", "left_semi")
-    images = union_all([edited, edits]).selectExpr(
+    edits = changes.where(is_valid(CUSTOMERS))
+    edited = records.where(is_valid(CUSTOMERS)).join(edits.select("customer_id").distinct(), "customer_id")
+    images = union_all([edited, edits]).select(
         "customer_id",
         *IMAGE_ORDER,
         "signup_date",
-        "to_date(source_updated_at) AS day",
-        f"{tracked_values(TRACKED_CUSTOMER_VALUES)} AS tracked",
+        F.to_date("source_updated_at").alias("day"),
+        F.struct(*CUSTOMERS.comparable(TRACKED_CUSTOMER_COLUMNS)).alias("tracked"),
     )
-    by_arrival = {"key": ["customer_id"], "order": IMAGE_ORDER, "chunk": "to_date(ingested_at)"}
+    chunked = in_ordered_chunks(images.distinct(), ["customer_id", *IMAGE_ORDER])
 
-    latest_image = f"struct({', '.join(IMAGE_ORDER)}, tracked)"
-    compared = with_preceding(materialize(images.distinct()), "previous", "max", latest_image, **by_arrival)
-    openings = compared.where("previous.tracked IS DISTINCT FROM tracked").selectExpr(
-        "customer_id", *IMAGE_ORDER, "IF(previous IS NULL, signup_date, day) AS effective_date"
+    compared = with_max_before(chunked, "previous", F.struct(*IMAGE_ORDER, "tracked"), ["customer_id"], IMAGE_ORDER)
+    start_day = F.when(F.isnull("previous"), F.col("signup_date")).otherwise(F.col("day"))
+    openings = compared.where(~F.col("tracked").eqNullSafe(F.col("previous.tracked"))).select(
+        "customer_id", "chunk", *IMAGE_ORDER, start_day.alias("effective_date")
     )
-    blocked = with_preceding(materialize(openings), "blocking_date", "max", "effective_date", **by_arrival)
-    return blocked.where("effective_date <= blocking_date").selectExpr(
-        "customer_id", "change_id", "effective_date", "blocking_date", "datediff(blocking_date, effective_date) AS days_back"
+    return (
+        with_max_before(materialize(openings), "blocking_date", F.col("effective_date"), ["customer_id"], IMAGE_ORDER)
+        .withColumn("days_back", F.datediff("blocking_date", "effective_date"))
+        .where(F.col("days_back") >= 0)
+        .select("customer_id", "change_id", "effective_date", "blocking_date", "days_back")
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_present
 from tallyhouse.model.crm import CUSTOMERS
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.dedup import all_present, with_first_id
-from tallyhouse.operators.frames import aggregate, union_all
+from tallyhouse.operators.dedup import with_first_id
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.similarity import close_pairs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.skew import salted_lookup
 
 
 def near_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -17,13 +19,13 @@ def near_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
 
     Exact copies count as one company, under their lowest id.
     """
-    companies = aggregate(
-        customers.where(all_present(["company_name", "country", "signup_date"])),
-        ["upper(company_name) AS name", "upper(country) AS country", "signup_date"],
-        "min(customer_id) AS customer_id",
+    companies = (
+        customers.where(all_present(CUSTOMERS.identified_by))
+        .groupBy(F.upper("company_name").alias("name"), F.upper("country").alias("country"), "signup_date")
+        .agg(F.min("customer_id").alias("customer_id"))
     )
     pairs = close_pairs(companies, "customer_id", "name", ["country", "signup_date"], max_edits)
-    return pairs.selectExpr("id AS customer_id", "other_id AS other_customer_id", "edits")
+    return pairs.withColumnsRenamed({"id": "customer_id", "other_id": "other_customer_id"})
 
 
 def identity_groups(images: DataFrame) -> DataFrame:
@@ -32,11 +34,15 @@ def identity_groups(images: DataFrame) -> DataFrame:
     Ids are linked if they ever had the same natural key, so a group follows renames and moves. Each
     image is linked to the first id with its key only, never to all of them.
     """
-    links = with_first_id(images, CUSTOMERS.natural_key, "customer_id").where("customer_id > first_id")
+    links = with_first_id(images, CUSTOMERS.natural_key(), "customer_id").where(F.isnotnull("first_id"))
     members = connected_components(links, "customer_id", "first_id")
-    sizes = materialize(aggregate(members, ["root"], "count(*) + 1 AS group_size"))
-    grouped = union_all([members.join(sizes, "root"), sizes.selectExpr("*", "root AS node")])
+    sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    grouped = union_all(
+        [salted_lookup(members, sizes, ["root"], spread_by=["node"]), sizes.withColumn("node", F.col("root"))]
+    )
     ids = images.select("customer_id").distinct()
-    return ids.join(grouped.withColumnRenamed("node", "customer_id"), "customer_id", "left").selectExpr(
-        "customer_id", "nvl(root, customer_id) AS group_id", "nvl(group_size, 1) AS group_size"
+    return ids.join(grouped.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("root", "customer_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )

@@ -16,15 +16,18 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_pin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each subscription's customer was when it started, and whether the customer has moved since."""
+    """Where each subscription's customer was when it started, and whether the customer has moved since.
+
+    Every exported subscription gets exactly one row, with nulls where no version matches.
+    """
     versions = materialize(dim_customer_history(spark, data_dir))
     return history.pin_versions(Feed(spark, data_dir).records(SUBSCRIPTIONS), versions)
 
 
 def scd2_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Same-day and back-dated edits, which can make a load refuse to publish."""
+    """Same-day and back-dated customer edits, so that they can be corrected before they void a run."""
     feed = Feed(spark, data_dir)
-    return history.backdated_changes(feed.records(CUSTOMERS), feed.read(CUSTOMERS.changes))
+    return history.backdated_changes(feed.records(CUSTOMERS), feed.edits(CUSTOMERS))
 
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1 @@
-"""Builders of Spark SQL expressions.
-
-They return text, so rules and table declarations can be module constants that need no session.
-"""
+"""Column expressions shared by the jobs. All are built from Spark's own functions; there are no UDFs."""

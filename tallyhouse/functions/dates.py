@@ -1,42 +1,62 @@
 """Calendar expressions."""
 
+from __future__ import annotations
 
-def month_start(day: str) -> str:
-    """The first day of the month of a date."""
-    return f"trunc({day}, 'MM')"
+from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def month_label(day: str) -> str:
+from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.model.policy import FIRST_DAY, LAST_DAY
+
+
+def instant(moment: datetime) -> Column:
+    """A TIMESTAMP_NTZ literal. `lit(moment)` would read it in the local time zone and shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def in_calendar(day: ColumnOrName) -> Column:
+    """Whether a business date lies in the range that the warehouse accepts."""
+    return as_column(day).between(FIRST_DAY, LAST_DAY)
+
+
+def month_start(day: ColumnOrName) -> Column:
+    return F.trunc(day, "month")
+
+
+def month_label(day: ColumnOrName) -> Column:
     """The month of a date as yyyy-MM. Formatting is slow, so apply it after aggregating."""
-    return f"date_format({day}, 'yyyy-MM')"
+    return F.date_format(day, "yyyy-MM")
 
 
-def each_month(first: str, last: str) -> str:
+def each_month(first: ColumnOrName, last: ColumnOrName) -> Column:
     """A generator of one row per month start from `first` to `last`; none if `last` is earlier or null."""
-    return f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}, INTERVAL 1 MONTH) END)"
+    return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
 
 
-def each_day(first: str, last: str) -> str:
+def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     """A generator of one row per day from `first` to `last`; none if `last` is earlier or null."""
-    return f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END)"
+    return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last)))
 
 
-def date_key(day: str) -> str:
+def date_key(day: ColumnOrName) -> Column:
     """A date as the integer yyyyMMdd, the key of the calendar dimension."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
-def key_date(key: str) -> str:
+def key_date(key: ColumnOrName) -> Column:
     """The date that a calendar key stands for, without a join to the calendar."""
-    return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
+    key = as_column(key)
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
-def month_gap(first: str, last: str) -> str:
+def month_gap(first: ColumnOrName, last: ColumnOrName) -> Column:
     """How many calendar months `last` lies after `first`, whatever their days."""
-    return f"((year({last}) - year({first})) * 12 + month({last}) - month({first}))"
+    return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
 
 
-def whole_months(first: str, last: str) -> str:
+def whole_months(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The most months that can be added to `first` without passing `last`; a missing day is the month's last."""
     gap = month_gap(first, last)
-    return f"({gap} - int(add_months({first}, {gap}) > {last}))"
+    return gap - (F.add_months(first, gap) > as_column(last)).cast("int")

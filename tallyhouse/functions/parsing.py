@@ -6,19 +6,21 @@ only the plain spelling and give null for everything else.
 
 from __future__ import annotations
 
-from tallyhouse.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
 
+# The accepted spelling of each type, as a regular expression.
 _SPELLINGS = {
-    "int": r"-?[0-9]+",
-    "bigint": r"-?[0-9]+",
-    "decimal": r"-?[0-9]+(\.[0-9]+)?",
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    IntegerType: r"-?[0-9]+",
+    LongType: r"-?[0-9]+",
+    DecimalType: r"-?[0-9]+(\.[0-9]+)?",
+    DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 
-def parse_strictly(text: str, data_type: str, max_length: int | None = None) -> str:
+def parse_strictly(text: Column, data_type: DataType, max_length: int | None = None) -> Column:
     """`text` as `data_type`, or null if it does not fit. Amounts round half away from zero."""
-    if data_type == "string":
-        return text if max_length is None else f"CASE WHEN length({text}) <= {max_length} THEN {text} END"
-    spelling = literal(rf"\A{_SPELLINGS[data_type.partition('(')[0]]}\z")
-    return f"CASE WHEN {text} RLIKE {spelling} THEN try_cast({text} AS {data_type}) END"
+    if isinstance(data_type, StringType):
+        return text if max_length is None else F.when(F.length(text) <= max_length, text)
+    return F.when(text.rlike(rf"\A{_SPELLINGS[type(data_type)]}\z"), text.try_cast(data_type))

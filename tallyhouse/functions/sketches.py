@@ -1,12 +1,28 @@
-"""Mergeable sketches."""
+"""Mergeable summaries of a fixed size. Aggregating them shuffles sketches, never rows."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error below 0.9%.
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(column: str) -> str:
+def distinct_sketch(column: str) -> Column:
     """An aggregate that sketches the distinct non-null values of a column of any type.
 
     Values are hashed first, as Spark's sketch takes few types and skips empty text.
     """
-    return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_LOG_REGISTERS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG_REGISTERS)
+
+
+def frequent_values(values: Column, min_share: float, counters: int) -> Column:
+    """An aggregate that lists, as `item` and `count`, the values that make up `min_share` or more.
+
+    `values` has no nulls. Counts are estimates; they are off by less than 7 / `counters` of all values.
+    """
+    candidates = F.call_function("approx_top_k", values, F.lit(math.ceil(1 / min_share)), F.lit(counters))
+    return F.filter(candidates, lambda candidate: candidate["count"] >= min_share * F.count(values))

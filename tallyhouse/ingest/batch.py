@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import is_in, literal
+from tallyhouse.functions.columns import first_label, is_true, named
+from tallyhouse.functions.dates import instant
 from tallyhouse.functions.parsing import parse_strictly
 from tallyhouse.ingest.raw import with_raw_columns
 from tallyhouse.model.crm import BATCH_LINES, ENTITIES, Entity
-from tallyhouse.model.table import Field, Table
+from tallyhouse.model.table import PRICE, TEXT, Field, Table
 from tallyhouse.operators.frames import union_all
-from tallyhouse.session import concurrently
+from tallyhouse.operators.ordered import in_ordered_chunks, with_sum_before
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release, Warehouse
 
 REFUSED_LINES = Table(
     "raw",
     "refused_lines",
-    (*BATCH_LINES.fields, Field("outcome", "string"), Field("bad_column", "string", required=False)),
+    (*BATCH_LINES.fields, Field("outcome", TEXT), Field("bad_column", TEXT, required=False)),
     key=("line_id",),
 )
 
@@ -31,69 +35,62 @@ def insert_batch(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) ->
     Returns the lines with their `outcome`, `bad_column`, stored `amount` and `new_id`.
     """
     draft = warehouse.draft()
-    offsets = _id_offsets(draft, lines)
-    new_id = _per_target(lambda entity: f"line_id + {offsets[entity.export.name]}L")
-    verdicts = materialize(check_lines(lines).selectExpr("*", f"IF(outcome = 'LOADED', {new_id}, NULL) AS new_id"))
-
-    def typed_records(entity: Entity) -> DataFrame:
-        records = verdicts.where(f"outcome = 'LOADED' AND target = {literal(entity.export.name)}").selectExpr(
-            f"new_id AS {entity.id}",
-            *(f"{value} AS {column}" for column, value in _typed_values(entity).items()),
-            *(f"{literal(loaded_at)} AS {field.name}" for field in entity.timestamps),
+    checked = in_ordered_chunks(check_lines(lines), ["line_id"])
+    refused = checked.where(F.col("outcome") != "LOADED")
+    loaded = materialize(_with_new_ids(checked.where(F.col("outcome") == "LOADED"), draft))
+
+    def append(entity: Entity) -> None:
+        records = loaded.where(F.col("target") == entity.export.name).select(
+            F.col("new_id").alias(entity.id),
+            *named(_typed_values(entity)),
+            *(instant(loaded_at).alias(field.name) for field in entity.timestamps),
         )
-        return with_raw_columns(records, entity)
+        draft.append(entity.raw, with_raw_columns(records, entity))
 
-    appends = {entity.raw: typed_records(entity) for entity in ENTITIES}
-    appends[REFUSED_LINES] = verdicts.where("outcome != 'LOADED'")
-    concurrently(warehouse.spark, lambda table: draft.append(table, appends[table]), appends)
+    quarantine = partial(draft.append, REFUSED_LINES, refused)
+    side_by_side(warehouse.spark, [quarantine, *(partial(append, entity) for entity in ENTITIES)])
     draft.publish()
-    return verdicts
+    return union_all([loaded, refused]).drop("chunk")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome`, its first column that doesn't fit, and the `amount` that would be stored."""
-
-    def first_misfit(entity: Entity) -> str:
-        misfits = (
-            f"WHEN get(literals, {position}) IS NOT NULL AND ({value}) IS NULL THEN '{column}'"
-            for position, (column, value) in enumerate(_typed_values(entity).items())
-        )
-        return f"CASE {' '.join(misfits)} END"
-
-    has_all_values = _per_target(lambda entity: f"array_size(literals) = {len(entity.values)}")
-    amount = _per_target(lambda entity: _typed_values(entity).get(entity.money, "NULL"))
+    typed = {entity: _typed_values(entity) for entity in ENTITIES}
+
+    def first_misfit(entity: Entity) -> Column:
+        values = enumerate(typed[entity].items())
+        return first_label({name: F.get("literals", i).isNotNull() & value.isNull() for i, (name, value) in values})
+
+    expected_count = _per_target(lambda entity: F.lit(len(entity.values)))
+    has_all_values = is_true(F.array_size("literals") == expected_count)
+    outcome = (
+        F.when(expected_count.isNull(), "UNKNOWN_TARGET")
+        .when(~has_all_values, "WRONG_COUNT")
+        .when(F.isnotnull("bad_column"), "BAD_VALUE")
+        .otherwise("LOADED")
+    )
+    amount = _per_target(lambda entity: typed[entity].get(entity.money, F.lit(None)).cast(PRICE))
     return (
-        lines.selectExpr("*", f"IF({has_all_values}, {_per_target(first_misfit)}, NULL) AS bad_column")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN ({is_in("target", [entity.export.name for entity in ENTITIES])}) IS NOT TRUE
-                          THEN 'UNKNOWN_TARGET'
-                     WHEN ({has_all_values}) IS NOT TRUE THEN 'WRONG_COUNT'
-                     WHEN bad_column IS NOT NULL THEN 'BAD_VALUE'
-                     ELSE 'LOADED' END AS outcome""",
-        )
-        .selectExpr("*", f"CAST(IF(outcome = 'LOADED', {amount}, NULL) AS decimal(12,2)) AS amount")
+        lines.withColumn("bad_column", F.when(has_all_values, _per_target(first_misfit)))
+        .withColumn("outcome", outcome)
+        .withColumn("amount", F.when(F.col("outcome") == "LOADED", amount))
     )
 
 
-def _typed_values(entity: Entity) -> dict[str, str]:
+def _typed_values(entity: Entity) -> dict[str, Column]:
     return {
-        field.name: parse_strictly(f"get(literals, {position})", field.type, field.max_length)
+        field.name: parse_strictly(F.get("literals", position), field.type, field.max_length)
         for position, field in enumerate(entity.values)
     }
 
 
-def _per_target(expression: Callable[[Entity], str]) -> str:
-    cases = (f"WHEN {literal(entity.export.name)} THEN {expression(entity)}" for entity in ENTITIES)
-    return f"CASE target {' '.join(cases)} END"
-
+def _per_target(expression: Callable[[Entity], Column]) -> Column:
+    """The expression for the entity that a line is meant for; null if its target is unknown."""
+    return F.coalesce(*(F.when(F.col("target") == entity.export.name, expression(entity)) for entity in ENTITIES))
 
-def _id_offsets(release: Release, lines: DataFrame) -> dict[str, int]:
-    """Per raw table, what to add to a line's id to get an unused id.
 
-    Shifting keeps the order of the lines without sorting them; like a sequence, it leaves gaps.
-    """
-    highest = [release.raw(e).selectExpr(f"{literal(e.export.name)} AS name", f"max({e.id}) AS id") for e in ENTITIES]
-    first_line = lines.selectExpr("'line' AS name", "min(line_id) AS id")
-    ids = {name: value or 0 for name, value in union_all([*highest, first_line]).collect()}
-    return {entity.export.name: ids[entity.export.name] + 1 - ids["line"] for entity in ENTITIES}
+def _with_new_ids(lines: DataFrame, release: Release) -> DataFrame:
+    """Number each table's lines consecutively after its highest id, without sorting them all in one task."""
+    highest_id = _per_target(lambda entity: release.raw(entity).select(F.max(entity.id)).scalar())
+    numbered = with_sum_before(lines, "position", F.lit(1), key=["target"], order=["line_id"])
+    return numbered.withColumn("new_id", F.zeroifnull(highest_id) + F.col("position") + 1).drop("position")

@@ -4,30 +4,36 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
 from tallyhouse.ingest.batch import insert_batch
 from tallyhouse.ingest.raw import IMAGE_ORDER, column_profile, image_counts, ingest, load_export
 from tallyhouse.model.crm import BATCH_LINES, CUSTOMERS, ENTITIES, SUBSCRIPTIONS, TRANSACTIONS, Entity
-from tallyhouse.model.table import Field
+from tallyhouse.model.table import TEXT, Field
 from tallyhouse.operators.dedup import keep_earliest, keep_latest
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.operators.merge import ALWAYS, NEVER, AmbiguousSource, differs, merge, require_unique
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import AmbiguousSource, differs, merge, require_unique
 from tallyhouse.plans.runs import utc_now
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def raw_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the four exported tables unchanged, and profile every column of the stored copy."""
+    """Load the four exported tables unchanged, and profile every column of the stored copy.
+
+    The raw layer keeps bad values, so that the quality log can point at them. Only a missing or
+    repeated id or a missing timestamp fails the load.
+    """
     release = load_export(Warehouse.temporary(spark), Feed(spark, data_dir))
     return union_all(column_profile(release.raw(entity), entity) for entity in ENTITIES)
 
 
 def raw_insert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-check a batch of text records, append the good ones, and say what became of each line."""
+    """Type-check a batch of text records, append the good ones, and say what became of each line.
+
+    A malformed line is quarantined with its reason instead of failing the batch or turning into nulls.
+    """
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     load_export(warehouse, feed)
     verdicts = insert_batch(warehouse, feed.read(BATCH_LINES), utc_now())
@@ -35,50 +41,63 @@ def raw_insert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all edits to the raw layer, and list for each record which of its images won."""
+    """Apply all edits to the raw layer, and list for each record which of its images won.
+
+    The image that arrived last replaces the whole row; `change_id` is null if that is the first delivery.
+    """
     feed = Feed(spark, data_dir)
     release = ingest(Warehouse.temporary(spark), feed)
     return union_all(
         release.raw(entity)
         .join(image_counts(feed, entity), entity.id, "left")
-        .selectExpr(
-            f"{literal(entity.raw.name)} AS table_name",
-            f"{entity.id} AS record_id",
+        .select(
+            F.lit(entity.raw.name).alias("table_name"),
+            F.col(entity.id).alias("record_id"),
             "change_id",
             "ingested_at",
-            "nvl(image_count, 1) AS image_count",
+            F.coalesce("image_count", F.lit(1)).alias("image_count"),
         )
         for entity in ENTITIES
     )
 
 
 def merge_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each payment's latest edit, rewriting a row only if a business value differs."""
+    """Upsert each payment's latest edit, rewriting a row only if a business value differs.
+
+    An edit that changes nothing keeps the old `ingested_at`, so later steps don't take the row for new.
+    """
     feed = Feed(spark, data_dir)
-    edits = keep_latest(feed.read(TRANSACTIONS.changes), ["tx_id"], IMAGE_ORDER)
-    return _merge_and_store(feed, TRANSACTIONS, edits, differs(TRANSACTIONS.value_columns))
+    edits = keep_latest(feed.edits(TRANSACTIONS), ["tx_id"], IMAGE_ORDER)
+    return _merge_and_store(feed, TRANSACTIONS, edits, replace_when=differs(TRANSACTIONS.value_columns))
 
 
 def merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each subscription's latest edit, always replacing the stored row."""
+    """Upsert each subscription's latest edit, always replacing the stored row.
+
+    Nulls overwrite values too, which is how a closed subscription is reopened.
+    """
     feed = Feed(spark, data_dir)
-    edits = keep_latest(feed.read(SUBSCRIPTIONS.changes), ["sub_id"], IMAGE_ORDER)
-    return _merge_and_store(feed, SUBSCRIPTIONS, edits, ALWAYS).replace("UPDATED", "REPLACED", "action")
+    edits = keep_latest(feed.edits(SUBSCRIPTIONS), ["sub_id"], IMAGE_ORDER)
+    return _merge_and_store(feed, SUBSCRIPTIONS, edits, replace_when=True).replace("UPDATED", "REPLACED", "action")
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the customers that only the edits know, in their earliest state, and leave stored rows alone."""
     feed = Feed(spark, data_dir)
-    edits = keep_earliest(feed.read(CUSTOMERS.changes), ["customer_id"], IMAGE_ORDER)
-    return _merge_and_store(feed, CUSTOMERS, edits, NEVER).replace("UNCHANGED", "SKIPPED", "action")
+    edits = keep_earliest(feed.edits(CUSTOMERS), ["customer_id"], IMAGE_ORDER)
+    return _merge_and_store(feed, CUSTOMERS, edits, replace_when=False).replace("UNCHANGED", "SKIPPED", "action")
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to upsert the subscription edits as delivered; if ids repeat, refuse and describe those ids."""
+    """Try to upsert the subscription edits as delivered; if ids repeat, refuse and describe those ids.
+
+    Picking one of two source rows silently would make the result depend on their order. The report
+    tells repeated deliveries from edits that really disagree, and is empty if the merge went through.
+    """
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     table = replace(SUBSCRIPTIONS.export, layer="raw")
     target = warehouse.replace(table, feed.records(SUBSCRIPTIONS))
-    edits = feed.read(SUBSCRIPTIONS.changes)
+    edits = feed.edits(SUBSCRIPTIONS)
     try:
         require_unique(edits, table.key)
     except AmbiguousSource:
@@ -87,18 +106,20 @@ def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe_conflicts(edits.limit(0), target, SUBSCRIPTIONS)
 
 
-def _merge_and_store(feed: Feed, entity: Entity, source: DataFrame, replace_when: str) -> DataFrame:
-    table = replace(entity.export, layer="raw", fields=(*entity.export.fields, Field("action", "string")))
+def _merge_and_store(feed: Feed, entity: Entity, source: DataFrame, replace_when: Column | bool) -> DataFrame:
+    table = replace(entity.export, layer="raw", fields=(*entity.export.fields, Field("action", TEXT)))
     return Warehouse.temporary(feed.spark).replace(table, merge(feed.records(entity), source, table.key, replace_when))
 
 
 def _describe_conflicts(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
-    conflicts = aggregate(
-        source,
-        [entity.id],
-        "count(*) AS source_rows",
-        "count(DISTINCT change_id) AS distinct_changes",
-        f"count(DISTINCT struct({', '.join(entity.value_columns)})) AS distinct_values",
-    ).where("source_rows > 1")
-    stored = target.selectExpr(entity.id, "true AS in_target")
-    return conflicts.join(stored, entity.id, "left").withColumn("in_target", F.expr("in_target IS NOT NULL"))
+    conflicts = (
+        source.groupBy(entity.id)
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.count_distinct("change_id").alias("distinct_changes"),
+            F.count_distinct(F.struct(*entity.value_columns)).alias("distinct_values"),
+        )
+        .where(F.col("source_rows") > 1)
+    )
+    stored = target.select(entity.id, F.lit(True).alias("in_target"))
+    return conflicts.join(stored, entity.id, "left").fillna({"in_target": False})

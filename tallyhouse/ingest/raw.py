@@ -4,22 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.columns import one_row_each
+from tallyhouse.functions.dates import instant
 from tallyhouse.model.crm import ENTITIES, Entity
+from tallyhouse.model.table import TEXT
 from tallyhouse.operators.dedup import keep_latest
-from tallyhouse.operators.frames import aggregate, union_all, unpack
-from tallyhouse.operators.merge import NEVER, merge
-from tallyhouse.session import concurrently
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import merge, new, old
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Draft, Release, Warehouse, empty_table
+from tallyhouse.sources.warehouse import Draft, Release, Warehouse
 
 # Later images win. At the same instant an edit beats the first delivery, whose change_id is null.
 IMAGE_ORDER = ("ingested_at", "change_id")
 
 
+def ingested_between(after: datetime | None, until: datetime | None) -> Column:
+    """Whether a row arrived after one instant, up to and including another; None sets no limit.
+
+    The bounds are literals, so the condition is pushed down to the Parquet scan.
+    """
+    arrival, always = F.col("ingested_at"), F.lit(True)
+    return (arrival > instant(after) if after else always) & (arrival <= instant(until) if until else always)
+
+
 def load_export(warehouse: Warehouse, feed: Feed, entities: Sequence[Entity] = ENTITIES) -> Release:
     """Set up the layers and copy the exported records whose ids are not stored yet.
 
@@ -30,9 +43,9 @@ def load_export(warehouse: Warehouse, feed: Feed, entities: Sequence[Entity] = E
 
     def load(entity: Entity) -> None:
         records = with_raw_columns(feed.records(entity), entity)
-        draft.update(entity.raw, records, lambda stored, new: merge(stored, new, [entity.id], NEVER))
+        draft.update(entity.raw, records, partial(merge, key=[entity.id], replace_when=False))
 
-    concurrently(warehouse.spark, load, entities)
+    side_by_side(warehouse.spark, (partial(load, entity) for entity in entities))
     draft.check_keys([entity.raw for entity in entities])
     return draft.publish()
 
@@ -47,55 +60,67 @@ def ingest(
     draft = warehouse.draft()
 
     def catch_up(entity: Entity) -> None:
-        images, mark = feed.images(entity), f"{entity.raw.name} ingested until"
-        if mark in draft.progress:
-            images = images.where(f"ingested_at > {literal(datetime.fromisoformat(draft.progress[mark]))}")
+        mark = f"{entity.raw.name} ingested until"
+        after = datetime.fromisoformat(draft.progress[mark]) if mark in draft.progress else None
+        is_new = ingested_between(after, until)
+        # Records are unique already, so only the much smaller table of edits has to be reduced.
+        records = with_raw_columns(feed.records(entity).where(is_new), entity)
+        edits = _latest_images(feed.edits(entity).where(is_new), entity)
+        draft.update(entity.raw, _overlay(records, edits, entity), partial(_overlay, entity=entity))
         if until:
-            images = images.where(f"ingested_at <= {literal(until)}")
-            draft.progress[mark] = max(until.isoformat(), draft.progress.get(mark, ""))
-        apply_images(draft, entity, images)
+            draft.progress[mark] = max(until, after or until).isoformat()
 
-    concurrently(warehouse.spark, catch_up, entities)
+    side_by_side(warehouse.spark, (partial(catch_up, entity) for entity in entities))
     return draft.publish()
 
 
 def apply_images(draft: Draft, entity: Entity, images: DataFrame) -> None:
     """Let each image replace its stored record if it is later. Order and repetition don't matter."""
-    # An image that is delivered again keeps its first delivery, so it doesn't look new.
-    order = [*IMAGE_ORDER, "-delivery_id"]
-    draft.update(entity.raw, images, lambda stored, new: keep_latest(union_all([stored, new]), [entity.id], order))
+    draft.update(entity.raw, _latest_images(images, entity), partial(_overlay, entity=entity))
 
 
 def with_raw_columns(rows: DataFrame, entity: Entity) -> DataFrame:
-    """`rows` with exactly the columns of the raw table, null where they lack one."""
-    return union_all([empty_table(rows.sparkSession, entity.raw), rows]).select(*entity.raw.columns)
+    """`rows` with nulls for the columns of the raw table that they lack."""
+    present = rows.columns
+    missing = (field for field in entity.raw.fields if field.name not in present)
+    return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in missing})
 
 
 def last_arrivals(feed: Feed, entity: Entity, until: datetime) -> DataFrame:
     """Each id known at `until` with the `ingested_at` of its image at that time."""
-    images = feed.images(entity).where(f"ingested_at <= {literal(until)}")
-    return aggregate(images, [entity.id], "max(ingested_at) AS ingested_at")
+    images = feed.images(entity).where(ingested_between(None, until))
+    return images.groupBy(entity.id).agg(F.max("ingested_at").alias("ingested_at"))
 
 
 def image_counts(feed: Feed, entity: Entity) -> DataFrame:
     """For each edited id, its `image_count`: its distinct edits, plus one if it was first delivered as a record."""
-    edits = aggregate(feed.read(entity.changes), [entity.id], "count(DISTINCT change_id) AS image_count")
-    first = feed.records(entity).join(edits, entity.id, "left_semi").selectExpr(entity.id, "1L AS image_count")
-    return aggregate(union_all([edits, first]), [entity.id], "sum(image_count) AS image_count")
+    edits = feed.edits(entity).groupBy(entity.id).agg(F.count_distinct("change_id").alias("images"))
+    records = feed.records(entity).join(edits, entity.id, "left_semi").select(entity.id, F.lit(1).alias("images"))
+    return union_all([edits, records]).groupBy(entity.id).agg(F.sum("images").alias("image_count"))
 
 
 def column_profile(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per exported column with the table's size, the column's nulls and its longest text."""
-    return rows.selectExpr(
-        unpack(
+    """One row per exported column with the table's size, the column's nulls and its longest text, in one scan."""
+    return rows.select(
+        one_row_each(
             {
-                "table_name": literal(entity.export.name),
-                "column_name": literal(field.name),
-                "column_position": str(position),
-                "row_count": "count(*)",
-                "null_count": f"count_if({field.name} IS NULL)",
-                "max_length": f"max(length({field.name}))" if field.type == "string" else "int(NULL)",
+                "table_name": F.lit(entity.export.name),
+                "column_name": F.lit(field.name),
+                "column_position": F.lit(position),
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(field.name)),
+                "max_length": F.max(F.length(field.name)) if field.type == TEXT else F.lit(None).cast("int"),
             }
             for position, field in enumerate(entity.export.fields, start=1)
         )
     )
+
+
+def _latest_images(images: DataFrame, entity: Entity) -> DataFrame:
+    return keep_latest(with_raw_columns(images, entity), [entity.id], IMAGE_ORDER)
+
+
+def _overlay(state: DataFrame, images: DataFrame, entity: Entity) -> DataFrame:
+    """Per id the later of two images. One that is delivered again leaves the row alone, so it doesn't look new."""
+    is_later = F.struct(*map(new, IMAGE_ORDER)) > F.struct(*map(old, IMAGE_ORDER))
+    return merge(state, images, [entity.id], is_later).drop("action")

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions.columns import named
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 _FEATURE_SLOTS = 2048
 
 
-def score_risk(examples: DataFrame, id_column: str, label: str, features: Mapping[str, str], is_past: str) -> DataFrame:
+def score_risk(
+    examples: DataFrame, id_column: str, label: str, features: Mapping[str, Column], is_past: Column
+) -> DataFrame:
     """Learn the boolean `label` from the rows that meet `is_past`; return id, label and `risk` of the others.
 
-    `features` maps names to SQL. Text and booleans are categories; they are hashed, so the model has a
-    fixed size and copes with values that it has never seen.
+    Features that are text or boolean are categories. They are hashed, so the model has a fixed size
+    and copes with values that it has never seen.
     """
-    named = (f"{expression} AS {name}" for name, expression in features.items())
-    rows = materialize(examples.selectExpr(id_column, label, f"{is_past} AS is_past", *named))
-    past, future = rows.where("is_past"), rows.where("NOT is_past")
+    rows = materialize(examples.select(id_column, label, is_past.alias("is_past"), *named(features)))
+    past, future = rows.where("is_past"), rows.where(~F.col("is_past"))
 
-    [(total, positives)] = past.selectExpr("count(*)", f"count_if({label})").collect()
+    total, positives = past.select(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
         # With one outcome or none there is nothing to tell apart.
         return future.select(id_column, label, F.lit((positives + 1) / (total + 2)).alias("risk"))
@@ -33,11 +35,17 @@ def score_risk(examples: DataFrame, id_column: str, label: str, features: Mappin
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     # The penalty is a fixed prior on the weights: it steadies rare categories and fades as data grows.
     regression = LogisticRegression(family="binomial", regParam=3 / total, standardization=False, maxIter=25, tol=1e-4)
-    model = regression.fit(hasher.transform(past).selectExpr("features", f"double({label}) AS label"))
-    scored = model.transform(hasher.transform(future))
+    fitted = regression.fit(hasher.transform(past).select("features", F.col(label).cast("double").alias("label")))
+
+    # A freshly fitted model holds on to its session, which Spark cannot send to executors once it has
+    # observed a write. The saved copy is just the weights.
+    location = f"{scratch_folder(rows.sparkSession)}/model"
+    fitted.save(location)
+    scored = LogisticRegressionModel.load(location).transform(hasher.transform(future))
     return scored.select(id_column, label, vector_to_array("probability")[1].alias("risk"))
 
 
-def log_odds(hits: str, trials: str, usual: float, weight: int = 4) -> str:
+def log_odds(hits: str, trials: str, usual: float, weight: int = 4) -> Column:
     """The log odds of a rate, pulled towards the `usual` one as if `weight` more trials had shown it."""
-    return f"ln((nvl({hits}, 0) + {usual * weight}D) / (nvl({trials} - {hits}, 0) + {(1 - usual) * weight}D))"
+    misses = F.col(trials) - F.col(hits)
+    return F.ln((F.zeroifnull(hits) + usual * weight) / (F.zeroifnull(misses) + (1 - usual) * weight))

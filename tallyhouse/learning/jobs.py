@@ -7,25 +7,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import risk, trends
-from tallyhouse.plans.book import Book
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.sources.feed import Feed
 
 
 def learn_churn_risk(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
-    """How likely each running subscription is to end within 180 days."""
-    return risk.churn_risk(Book.from_export(spark, data_dir), as_of)
+    """How likely each running subscription is to end within 180 days, to decide whom to contact first."""
+    return risk.churn_risk(CleanLayer.from_export(spark, data_dir), as_of)
 
 
 def learn_payment_failure(spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 1)) -> DataFrame:
-    """How likely each charge is to be declined, learned from the charges before `first_day`."""
-    return risk.payment_failure_risk(Book.from_export(spark, data_dir), first_day)
+    """How likely each charge of the current year is to be declined, learned from the years before."""
+    return risk.payment_failure_risk(CleanLayer.from_export(spark, data_dir), first_day)
 
 
 def learn_collections_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2026, 1, 1)) -> DataFrame:
-    """Six months of collections per plan category, forecast and actual."""
-    return trends.collections_forecast(Book.from_export(spark, data_dir), first_month)
+    """Six months of collections per plan category, as forecast for cash planning and as they came in."""
+    return trends.collections_forecast(CleanLayer.from_export(spark, data_dir), first_month)
 
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily volume and issue rate of each feed, with the days that depart from the usual flagged."""
+    """The daily volume and issue rate of each feed, with the days that depart from the usual flagged.
+
+    It catches what no row-level rule can: an outage, a flood of rows, or a sudden rise in faults.
+    """
     return trends.feed_anomalies(Feed(spark, data_dir).records)

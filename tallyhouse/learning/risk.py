@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import whole_months
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.billing import billing_period, is_charge, is_failure, is_success, ratio
+from tallyhouse.functions.columns import is_true
 from tallyhouse.learning.classifier import log_odds, score_risk
-from tallyhouse.operators.frames import aggregate
-from tallyhouse.plans.book import Book
+from tallyhouse.plans.clean import CleanLayer
 
 # Only a starting point for subscriptions with few charges; the models fit their own intercepts.
 _USUAL_FAILURE_RATE = 0.1
@@ -18,68 +18,72 @@ _USUAL_FAILURE_RATE = 0.1
 _RETRY_DAYS = 10
 
 
-def churn_risk(book: Book, as_of: date, horizon_days: int = 180, past_periods: int = 3) -> DataFrame:
+def churn_risk(clean: CleanLayer, as_of: date, horizon_days: int = 180, past_periods: int = 3) -> DataFrame:
     """For each subscription that is live on `as_of`: whether it `churned` within the horizon, and its `risk`.
 
     The model learns from the subscriptions that were live one, two, ... horizons earlier, as they
     looked then. All those outcomes were known on `as_of`.
     """
-    book = book.reusing_subscriptions("category", "plan_type", "billing_cycle_months", "base_price", "industry")
-    days = ", ".join(literal(as_of - timedelta(horizon_days * back)) for back in range(past_periods + 1))
+    clean = clean.reusing_subscriptions("category", "plan_type", "billing_cycle_months", "base_price", "industry")
+    days, day = [as_of - timedelta(horizon_days * back) for back in range(past_periods + 1)], F.col("day")
 
     def while_live(rows: DataFrame) -> DataFrame:
-        dated = rows.selectExpr("*", f"explode(array({days})) AS day")
-        return dated.where("start_date <= day AND (end_date IS NULL OR end_date > day)")
+        dated = rows.withColumn("day", F.explode(F.lit(days)))
+        return dated.where((F.col("start_date") <= day) & ~is_true(F.col("end_date") <= day))
 
-    charges = aggregate(
-        while_live(book.payments.where(f"status != 'Refunded' AND tx_date <= {literal(as_of)}")).where("tx_date <= day"),
-        ["sub_id", "day"],
-        "count(*) AS charges",
-        "count_if(status = 'Failed') AS failures",
+    charges = (
+        while_live(clean.payments.where(is_charge() & (F.col("tx_date") <= as_of)))
+        .where(F.col("tx_date") <= day)
+        .groupBy("sub_id", "day")
+        .agg(F.count("*").alias("charges"), F.count_if(is_failure()).alias("failures"))
     )
-    cycles_begun = f"{whole_months('start_date', 'date_add(day, 1)')} div billing_cycle_months"
-    cycles_by_horizon = f"{whole_months('start_date', f'date_add(day, {horizon_days + 1})')} div billing_cycle_months"
     examples = (
-        while_live(book.subscriptions)
+        while_live(clean.subscriptions)
         .join(charges, ["sub_id", "day"], "left")
-        .selectExpr("*", f"(datediff(end_date, day) <= {horizon_days}) IS TRUE AS churned")
+        .withColumn("churned", is_true(F.datediff("end_date", day) <= horizon_days))
     )
+    period = billing_period(F.date_add(day, 1))
     features = {
         # Customers leave when a billing cycle ends, so an annual plan is only at risk near its anniversary.
-        "renewal": f"concat(plan_type, IF({cycles_by_horizon} > {cycles_begun}, ' due', ' not due'))",
-        "tenure": "ln(1 + datediff(day, start_date) / 90D)",
-        "cycles_done": f"concat(plan_type, least({cycles_begun}, 3))",
-        "tier": "category",
-        "sector": "industry",
-        "price_level": "least(double(amount / base_price), 2D) * 5",
+        "renewal_due": F.concat_ws(" ", "plan_type", billing_period(F.date_add(day, horizon_days + 1)) > period),
+        "cycles_done": F.concat_ws(" ", "plan_type", F.least(period, F.lit(3))),
+        "tenure": F.log1p(F.datediff(day, "start_date") / 90),
+        "tier": F.col("category"),
+        "sector": F.col("industry"),
+        "price_level": F.least(ratio(F.col("amount"), F.col("base_price")), F.lit(2)) * 5,
         "failure_odds": log_odds("failures", "charges", _USUAL_FAILURE_RATE),
     }
-    return score_risk(examples, "sub_id", "churned", features, is_past=f"day < {literal(as_of)}")
+    return score_risk(examples, "sub_id", "churned", features, is_past=day < as_of)
 
 
-def payment_failure_risk(book: Book, first_day: date) -> DataFrame:
+def payment_failure_risk(clean: CleanLayer, first_day: date) -> DataFrame:
     """For each charge from `first_day` on: whether it `failed`, and the `risk` that the days before it gave.
 
     A clean subscription has at most two charges a day, so the calendar bounds each window.
     """
-    earlier_days = "OVER (PARTITION BY sub_id ORDER BY tx_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    examples = book.payments.where("status != 'Refunded'").selectExpr(
-        "*",
-        "status = 'Failed' AS failed",
-        f"count(*) {earlier_days} AS charges",
-        f"count_if(status = 'Failed') {earlier_days} AS failures",
-        f"max(IF(status = 'Failed', tx_date, NULL)) {earlier_days} AS last_failure",
-        f"max(IF(status = 'Success', tx_date, NULL)) {earlier_days} AS last_success",
+    by_day = Window.partitionBy("sub_id").orderBy(F.unix_date("tx_date"))
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    examples = clean.payments.where(is_charge()).withColumns(
+        {
+            "failed": is_failure(),
+            "charges": F.count("*").over(earlier_days),
+            "failures": F.count_if(is_failure()).over(earlier_days),
+            "last_failure": F.max(F.when(is_failure(), F.col("tx_date"))).over(earlier_days),
+            "last_success": F.max(F.when(is_success(), F.col("tx_date"))).over(earlier_days),
+        }
+    )
+    situation = (
+        F.when(F.col("charges") == 0, "first charge")
+        .when(F.isnull("last_failure") | (F.col("last_success") > F.col("last_failure")), "paid up")
+        .when(F.datediff("tx_date", "last_failure") <= _RETRY_DAYS, "retry")
+        .otherwise("in arrears")
     )
     features = {
-        "situation": f"""CASE WHEN charges = 0 THEN 'first charge'
-                              WHEN last_failure IS NULL OR last_success > last_failure THEN 'paid up'
-                              WHEN datediff(tx_date, last_failure) <= {_RETRY_DAYS} THEN 'retry'
-                              ELSE 'in arrears' END""",
+        "situation": situation,
         "failure_odds": log_odds("failures", "charges", _USUAL_FAILURE_RATE),
-        "market": "upper(country)",
-        "tier": "category",
-        "sector": "industry",
-        "is_weekend": "weekday(tx_date) >= 5",
+        "market": F.upper("country"),
+        "tier": F.col("category"),
+        "sector": F.col("industry"),
+        "is_weekend": F.weekday("tx_date") >= 5,
     }
-    return score_risk(examples, "tx_id", "failed", features, is_past=f"tx_date < {literal(first_day)}")
+    return score_risk(examples, "tx_id", "failed", features, is_past=F.col("tx_date") < first_day)

@@ -4,46 +4,50 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_success, money, ratio
 from tallyhouse.functions.dates import each_day, month_gap, month_label
-from tallyhouse.functions.literals import literal
 from tallyhouse.model.crm import ENTITIES, EntityReader
 from tallyhouse.model.policy import PLAN_CATEGORIES
-from tallyhouse.operators.frames import aggregate, union_all, unpack
-from tallyhouse.plans.book import Book
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.quality.checks import with_issue_count
 
 # Scales a median absolute deviation to the standard deviation of normal noise.
 _MAD_TO_SIGMA = 1.4826
+# No day is judged before its feed has this much history.
+_MIN_HISTORY_DAYS = 28
 
 
-def collections_forecast(book: Book, first_month: date, months: int = 6, history_months: int = 18) -> DataFrame:
+def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6, history_months: int = 18) -> DataFrame:
     """Collections per category for `months` months from `first_month`: forecast from earlier ones, and actual.
 
     The trend is a straight line through the square roots. Revenue builds up from sign-ups, so it
     grows with the square of time when they grow steadily; it is also never negative.
     """
-    origin = literal(first_month)
-    successes = book.payments.where("status = 'Success'").selectExpr(
-        "category", f"{month_gap(origin, 'tx_date')} AS step", "amount"
+    origin, step = F.lit(first_month), F.col("step")
+    successes = clean.payments.where(is_success()).select("category", month_gap(origin, "tx_date").alias("step"), "amount")
+    every_month = successes.sparkSession.range(-history_months, months, numPartitions=1).select(
+        F.col("id").cast("int").alias("step"), F.explode(F.lit(list(PLAN_CATEGORIES))).alias("category")
     )
-    every_month = (
-        successes.sparkSession.range(-history_months, months, numPartitions=1)
-        .selectExpr("int(id) AS step", unpack({"category": literal(category)} for category in PLAN_CATEGORIES))
+    totals = (
+        union_all([successes.where(step.between(-history_months, months - 1)), every_month])
+        .groupBy("category", "step")
+        .agg(money(F.sum("amount")).alias("actual_collected"))
     )
-    totals = aggregate(
-        union_all([successes.where(f"step >= {-history_months} AND step < {months}"), every_month]),
-        ["category", "step"],
-        "CAST(nvl(sum(amount), 0) AS decimal(22,2)) AS actual_collected",
-    )
-    fit = "(IF(step < 0, sqrt(actual_collected), NULL), step) OVER (PARTITION BY category)"
-    forecast = totals.selectExpr("*", f"pow(greatest(regr_intercept{fit} + step * regr_slope{fit}, 0), 2) AS forecast")
-    return forecast.where("step >= 0").selectExpr(
-        f"{month_label(f'add_months({origin}, step)')} AS calendar_month",
-        "category AS plan_category",
-        "actual_collected",
-        "forecast AS forecast_collected",
+    known, per_category = F.when(step < 0, F.sqrt("actual_collected")), Window.partitionBy("category")
+    trend = F.regr_intercept(known, step).over(per_category) + step * F.regr_slope(known, step).over(per_category)
+    return (
+        totals.withColumn("forecast_collected", F.greatest(trend, F.lit(0)) ** 2)
+        .where(step >= 0)
+        .select(
+            month_label(F.add_months(origin, step)).alias("calendar_month"),
+            F.col("category").alias("plan_category"),
+            "actual_collected",
+            "forecast_collected",
+        )
     )
 
 
@@ -55,51 +59,55 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     below what chance alone gives. Days without rows are included, since an outage is an anomaly too.
     `anomaly` is null on ordinary days and during a feed's first four weeks.
     """
-    earlier_days = f"OVER (PARTITION BY table_name ORDER BY ingest_date ROWS BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING)"
-    earlier_weeks = f"""OVER (PARTITION BY table_name, weekday(ingest_date) ORDER BY ingest_date
-                              ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING)"""
-    expected = _daily_counts(raw).selectExpr(
-        "*",
-        "try_divide(flagged_rows, row_count) AS issue_rate",
-        f"percentile(row_count, 0.5) {earlier_weeks} AS expected_rows",
-        f"(sum(flagged_rows) {earlier_days} + 1) / (sum(row_count) {earlier_days} + 2) AS expected_issue_rate",
-        f"count(*) {earlier_days} >= 28 AS has_history",
+    earlier_days = Window.partitionBy("table_name").orderBy("ingest_date").rowsBetween(-7 * weeks, -1)
+    same_weekdays = Window.partitionBy("table_name", F.weekday("ingest_date")).orderBy("ingest_date")
+    rows, usual_rows, usual_rate = F.col("row_count"), F.col("expected_rows"), F.col("expected_issue_rate")
+    expected = _daily_counts(raw).withColumns(
+        {
+            "issue_rate": ratio(F.col("flagged_rows"), rows),
+            "expected_rows": F.percentile(rows, 0.5).over(same_weekdays.rowsBetween(-weeks, -1)),
+            "expected_issue_rate": (F.sum("flagged_rows").over(earlier_days) + 1) / (F.sum(rows).over(earlier_days) + 2),
+            "has_history": F.count("*").over(earlier_days) >= _MIN_HISTORY_DAYS,
+        }
     )
 
-    def score(miss: str, chance: str) -> str:
-        spread = f"greatest({_MAD_TO_SIGMA} * percentile(abs({miss}), 0.5) {earlier_days}, {chance})"
-        return f"IF(has_history, ({miss}) / {spread}, NULL)"
+    def score(miss: Column, chance: Column) -> Column:
+        spread = _MAD_TO_SIGMA * F.percentile(F.abs(miss), 0.5).over(earlier_days)
+        return F.when(F.col("has_history"), miss / F.greatest(spread, chance))
 
-    issue_chance = "sqrt(row_count * expected_issue_rate * (1 - expected_issue_rate) + 1) / nullif(row_count, 0)"
-    scored = expected.selectExpr(
+    rate_by_chance = ratio(F.sqrt(rows * usual_rate * (1 - usual_rate) + 1), rows)
+    scored = expected.select(
         "table_name",
         "ingest_date",
-        "row_count",
-        "expected_rows",
-        f"{score('row_count - expected_rows', 'sqrt(expected_rows + 1)')} AS volume_score",
+        rows,
+        usual_rows,
+        score(rows - usual_rows, F.sqrt(usual_rows + 1)).alias("volume_score"),
         "issue_rate",
-        "expected_issue_rate",
-        f"{score('issue_rate - expected_issue_rate', issue_chance)} AS issue_score",
+        usual_rate,
+        score(F.col("issue_rate") - usual_rate, rate_by_chance).alias("issue_score"),
     )
-    return scored.selectExpr(
-        "*",
-        f"""CASE WHEN volume_score > {threshold} THEN 'VOLUME_SPIKE'
-                 WHEN volume_score < -{threshold} THEN 'VOLUME_DROP'
-                 WHEN issue_score > {threshold} THEN 'ISSUE_SPIKE' END AS anomaly""",
+    anomaly = (
+        F.when(F.col("volume_score") > threshold, "VOLUME_SPIKE")
+        .when(F.col("volume_score") < -threshold, "VOLUME_DROP")
+        .when(F.col("issue_score") > threshold, "ISSUE_SPIKE")
     )
+    return scored.withColumn("anomaly", anomaly)
 
 
 def _daily_counts(raw: EntityReader) -> DataFrame:
     """Rows and flagged rows per feed and day, from its first day to its last."""
     rows = union_all(
-        with_issue_count(entity, raw).selectExpr(f"{literal(entity.raw.name)} AS table_name", "ingested_at", "issue_count")
+        with_issue_count(entity, raw).select(F.lit(entity.raw.name).alias("table_name"), "ingested_at", "issue_count")
         for entity in ENTITIES
     )
-    busy_days = aggregate(
-        rows, ["table_name", "to_date(ingested_at) AS day"], "count(*) AS n", "count_if(issue_count > 0) AS flagged"
+    busy_days = rows.groupBy("table_name", F.to_date("ingested_at").alias("day")).agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("issue_count") > 0).alias("flagged_rows")
     )
-    until = "nvl(date_sub(lead(day) OVER (PARTITION BY table_name ORDER BY day), 1), day) AS until"
-    days = busy_days.selectExpr("*", until).selectExpr("*", f"{each_day('day', 'until')} AS ingest_date")
-    return days.selectExpr(
-        "table_name", "ingest_date", "IF(ingest_date = day, n, 0) AS row_count", "IF(ingest_date = day, flagged, 0) AS flagged_rows"
+    next_busy_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
+    is_busy = F.col("ingest_date") == F.col("day")
+    return (
+        busy_days.withColumn("quiet_until", F.coalesce(F.date_sub(next_busy_day, 1), "day"))
+        .withColumn("ingest_date", each_day("day", "quiet_until"))
+        .withColumns({count: F.when(is_busy, F.col(count)).otherwise(0) for count in ("row_count", "flagged_rows")})
+        .drop("day", "quiet_until")
     )

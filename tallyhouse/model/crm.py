@@ -2,68 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.model import tables
-from tallyhouse.model.table import Field, Table, id_blocks
+from tallyhouse.model.table import BIGINT, DATE, INT, PAYMENT_AMOUNT, PRICE, TEXT, TIMESTAMP, Field, Table, by_id_block
 
-_INGESTED_AT = Field("ingested_at", "timestamp_ntz")
-_TIMESTAMPS = (Field("source_updated_at", "timestamp_ntz"), _INGESTED_AT)
+_INGESTED_AT = Field("ingested_at", TIMESTAMP)
+_TIMESTAMPS = (Field("source_updated_at", TIMESTAMP), _INGESTED_AT)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, repr=False)
 class Entity:
     """One kind of CRM record.
 
-    `values` are its business columns, any of which may be null as delivered. `natural_key` lists
-    the SQL expressions on which two records count as the same thing. A record refers to each of its
-    `parents` by a column named like the parent's id.
+    `values` are its business columns, any of which may be null as delivered. Two records are the same
+    thing if they agree in the `identified_by` columns, of which the `caseless` ones ignore case. A
+    record refers to each of its `parents` by a column named like the parent's id.
     """
 
     name: str
     id: str
     values: tuple[Field, ...]
     timestamps: tuple[Field, ...]
-    natural_key: tuple[str, ...]
+    identified_by: tuple[str, ...]
     clean: Table
+    caseless: tuple[str, ...] = ()
     money: str | None = None
     parents: tuple[Entity, ...] = ()
 
+    def __repr__(self) -> str:
+        return self.name
+
     @property
     def source_id(self) -> str:
         """What the clean layer calls the CRM's id."""
         return f"source_{self.id}"
 
-    @property
-    def amount(self) -> str:
-        """The SQL for the record's money, in one type for all entities; null if it has none."""
-        return f"CAST({self.money or 'NULL'} AS decimal(12,2))"
-
     @property
     def value_columns(self) -> list[str]:
         return [field.name for field in self.values]
 
+    def comparable(self, columns: Iterable[str]) -> list[Column | str]:
+        """The columns in the form in which they are compared: upper-cased where case doesn't matter."""
+        return [F.upper(column) if column in self.caseless else column for column in columns]
+
+    def natural_key(self) -> list[Column | str]:
+        return self.comparable(self.identified_by)
+
+    def amount(self) -> Column:
+        """The record's money as `amount`, in one type for all entities; null if it has none."""
+        return (F.col(self.money) if self.money else F.lit(None)).cast(PRICE).alias("amount")
+
     @cached_property
     def export(self) -> Table:
         """The records as first delivered."""
         values = (Field(field.name, field.type, required=False) for field in self.values)
-        return Table("feed", f"raw_{self.name}s", (Field(self.id, "bigint"), *values, *self.timestamps), (self.id,))
+        return Table("feed", f"raw_{self.name}s", (Field(self.id, BIGINT), *values, *self.timestamps), (self.id,))
 
     @cached_property
     def changes(self) -> Table:
         """Full images of records after an edit, numbered in the order of the edits."""
-        return Table("feed", f"{self.name}_changes", (Field("change_id", "bigint"), *self.export.fields), ("change_id",))
+        return Table("feed", f"{self.name}_changes", (Field("change_id", BIGINT), *self.export.fields), ("change_id",))
 
     @cached_property
     def raw(self) -> Table:
         """The latest image per id, with the edit and the streamed delivery that brought it, if any."""
-        origin = (Field("change_id", "bigint", required=False), Field("delivery_id", "bigint", required=False))
+        origin = (Field("change_id", BIGINT, required=False), Field("delivery_id", BIGINT, required=False))
         fields = (*self.export.fields, *origin)
-        return Table("raw", self.export.name, fields, (self.id,), partition=id_blocks(self.id))
+        return Table("raw", self.export.name, fields, (self.id,), partition=by_id_block(self.id))
 
 
 # Gives the rows of an entity in one layer, such as the CRM's export or the warehouse's raw tables.
@@ -73,13 +85,14 @@ CUSTOMERS = Entity(
     "customer",
     "customer_id",
     (
-        Field("company_name", "string", max_length=100),
-        Field("country", "string", max_length=100),
-        Field("industry", "string", max_length=100),
-        Field("signup_date", "date"),
+        Field("company_name", TEXT, max_length=100),
+        Field("country", TEXT, max_length=100),
+        Field("industry", TEXT, max_length=100),
+        Field("signup_date", DATE),
     ),
     _TIMESTAMPS,
-    natural_key=("upper(company_name)", "upper(country)", "signup_date"),
+    identified_by=("company_name", "country", "signup_date"),
+    caseless=("company_name", "country"),
     clean=tables.CLEAN_CUSTOMERS,
 )
 
@@ -87,14 +100,15 @@ PLANS = Entity(
     "plan",
     "plan_id",
     (
-        Field("plan_name", "string", max_length=100),
-        Field("plan_type", "string", max_length=50),
-        Field("billing_cycle_months", "int"),
-        Field("category", "string", max_length=50),
-        Field("base_price", "decimal(12,2)"),
+        Field("plan_name", TEXT, max_length=100),
+        Field("plan_type", TEXT, max_length=50),
+        Field("billing_cycle_months", INT),
+        Field("category", TEXT, max_length=50),
+        Field("base_price", PRICE),
     ),
     _TIMESTAMPS,
-    natural_key=("upper(plan_name)", "plan_type"),
+    identified_by=("plan_name", "plan_type"),
+    caseless=("plan_name",),
     clean=tables.CLEAN_PLANS,
     money="base_price",
 )
@@ -103,14 +117,14 @@ SUBSCRIPTIONS = Entity(
     "subscription",
     "sub_id",
     (
-        Field("customer_id", "bigint"),
-        Field("plan_id", "bigint"),
-        Field("start_date", "date"),
-        Field("end_date", "date"),
-        Field("amount", "decimal(12,2)"),
+        Field("customer_id", BIGINT),
+        Field("plan_id", BIGINT),
+        Field("start_date", DATE),
+        Field("end_date", DATE),
+        Field("amount", PRICE),
     ),
     _TIMESTAMPS,
-    natural_key=("customer_id", "plan_id", "start_date"),
+    identified_by=("customer_id", "plan_id", "start_date"),
     clean=tables.CLEAN_SUBSCRIPTIONS,
     money="amount",
     parents=(CUSTOMERS, PLANS),
@@ -120,13 +134,13 @@ TRANSACTIONS = Entity(
     "transaction",
     "tx_id",
     (
-        Field("sub_id", "bigint"),
-        Field("tx_date", "date"),
-        Field("status", "string", max_length=100),
-        Field("amount", "decimal(10,2)"),
+        Field("sub_id", BIGINT),
+        Field("tx_date", DATE),
+        Field("status", TEXT, max_length=100),
+        Field("amount", PAYMENT_AMOUNT),
     ),
     (_INGESTED_AT,),
-    natural_key=("sub_id", "tx_date", "status"),
+    identified_by=("sub_id", "tx_date", "status"),
     clean=tables.CLEAN_TRANSACTIONS,
     money="amount",
     parents=(SUBSCRIPTIONS,),
@@ -134,17 +148,17 @@ TRANSACTIONS = Entity(
 
 ENTITIES = (CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS)
 
-# A change in one of these opens a new customer version. Name and country ignore case.
-TRACKED_CUSTOMER_VALUES = ("upper(company_name)", "upper(country)", "industry")
+# A change in one of these opens a new customer version.
+TRACKED_CUSTOMER_COLUMNS = ("company_name", "country", "industry")
 
 BATCH_LINES = Table(
     "feed",
     "crm_batch_lines",
     (
-        Field("line_id", "bigint"),
-        Field("target", "string", required=False),
-        Field("literals", "array<string>", required=False),
-        Field("received_at", "timestamp_ntz"),
+        Field("line_id", BIGINT),
+        Field("target", TEXT, required=False),
+        Field("literals", ArrayType(TEXT), required=False),
+        Field("received_at", TIMESTAMP),
     ),
     key=("line_id",),
 )

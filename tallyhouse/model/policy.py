@@ -5,7 +5,13 @@ from datetime import date, datetime
 PLAN_TYPES = ("Monthly", "Annual")
 # From the cheapest tier to the dearest.
 PLAN_CATEGORIES = ("Starter", "Professional", "Enterprise")
-PAYMENT_STATUSES = ("Success", "Failed", "Refunded")
+
+SUCCESS = "Success"
+FAILED = "Failed"
+REFUNDED = "Refunded"
+PAYMENT_STATUSES = (SUCCESS, FAILED, REFUNDED)
+
+# The kinds of issue that the quality log records.
 ISSUE_TYPES = (
     "NULL_VALUE",
     "INVALID_CATEGORY",

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from tallyhouse.functions.literals import is_in
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-@dataclass(frozen=True)
-class Constraint:
-    """A rule on single rows; `broken` is the SQL condition that a violating row meets."""
-
-    column: str
-    kind: str
-    broken: str
+BIGINT = T.LongType()
+BOOLEAN = T.BooleanType()
+DATE = T.DateType()
+INT = T.IntegerType()
+TEXT = T.StringType()
+TIMESTAMP = T.TimestampNTZType()
+PAYMENT_AMOUNT = T.DecimalType(10, 2)
+PRICE = T.DecimalType(12, 2)
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its Spark SQL type and the rules that its values obey."""
+    """A column with its type and the rules that its values obey."""
 
     name: str
-    type: str
+    type: T.DataType
     required: bool = True
     max_length: int | None = None
     allowed: tuple[str, ...] = ()
@@ -30,27 +32,14 @@ class Field:
     not_before: str | None = None
     references: Table | None = None
 
-    def constraints(self) -> Iterator[Constraint]:
-        name = self.name
-        if self.required:
-            yield Constraint(name, "NOT_NULL", f"{name} IS NULL")
-        if self.max_length:
-            yield Constraint(name, "LENGTH", f"length({name}) > {self.max_length}")
-        if self.allowed:
-            yield Constraint(name, "DOMAIN", f"NOT {is_in(name, self.allowed)}")
-        if self.positive:
-            yield Constraint(name, "POSITIVE", f"{name} <= 0")
-        if self.not_before:
-            yield Constraint(name, "RANGE", f"{name} < {self.not_before}")
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table of one layer.
 
-    `key` identifies a row and is what merges match on; its first column is an integer. `surrogate`
-    names the generated key, if there is one. `partition` is an integer SQL expression over columns
-    of the key: as a row never moves, an update only rewrites the partitions that its batch touches.
+    `key` identifies a row and is what merges match on. `surrogate` names the generated key, if there
+    is one. `partition` builds an integer expression over columns of the key: as a row never moves,
+    an update only has to rewrite the partitions that its batch touches.
     """
 
     layer: str
@@ -58,7 +47,7 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     surrogate: str | None = None
-    partition: str | None = None
+    partition: Callable[[], Column] | None = None
 
     def __repr__(self) -> str:
         return self.full_name
@@ -72,26 +61,28 @@ class Table:
         return [field.name for field in self.fields]
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+    def schema(self) -> T.StructType:
+        """Every column is nullable here, as Parquet reads it; required ones are checked when written."""
+        return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
     @property
     def primary_key(self) -> str:
         """The column that other tables refer to."""
         return self.surrogate or self.key[0]
 
-    @property
-    def constraints(self) -> list[Constraint]:
-        return [constraint for field in self.fields for constraint in field.constraints()]
-
-    def columns_except(self, *names: str) -> list[str]:
+    def columns_except(self, *names: str | None) -> list[str]:
         return [column for column in self.columns if column not in names]
 
 
-def id_blocks(column: str) -> str:
-    """A partition expression that keeps each 2^28 consecutive ids, a few gigabytes of rows, together.
+def by_id_block(column: str) -> Callable[[], Column]:
+    """A partitioning that keeps each 2^28 consecutive ids, a few gigabytes of rows, together.
 
-    Ids rise with arrival, so a load touches the newest blocks only. Block numbers wrap around to
+    Ids rise with arrival, so a load touches mostly the newest blocks. Block numbers wrap around to
     bound the number of folders whatever the ids look like.
     """
-    return f"pmod(shiftright({column}, 28), 4096)"
+    return lambda: F.pmod(F.shiftright(column, 28), F.lit(4096))
+
+
+def by_month(column: str) -> Callable[[], Column]:
+    """A partitioning by the calendar month of a date, as yyyyMM."""
+    return lambda: F.year(column) * 100 + F.month(column)

@@ -4,43 +4,60 @@ Child tables keep their parents' source ids beside the surrogate keys. That save
 join back to the parent, which for payments would be a shuffle of the largest table.
 """
 
+from pyspark.sql.types import DecimalType
+
 from tallyhouse.model.policy import ISSUE_TYPES, PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
-from tallyhouse.model.table import Field, Table, id_blocks
+from tallyhouse.model.table import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    PAYMENT_AMOUNT,
+    PRICE,
+    TEXT,
+    TIMESTAMP,
+    Field,
+    Table,
+    by_id_block,
+)
 
 LAYERS = ("raw", "clean", "dimensional", "mart", "etl")
 
-_AUDIT = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
-_SOURCE_UPDATED_AT = Field("source_updated_at", "timestamp_ntz", required=False)
+# The clocks of the runs that inserted a row and that last changed it.
+AUDIT_COLUMNS = ("created_at", "updated_at")
+
+_AUDIT = tuple(Field(column, TIMESTAMP) for column in AUDIT_COLUMNS)
+_SOURCE_UPDATED_AT = Field("source_updated_at", TIMESTAMP, required=False)
 _CUSTOMER = (
-    Field("customer_id", "bigint"),
-    Field("source_customer_id", "bigint"),
-    Field("company_name", "string", max_length=100),
-    Field("country", "string", max_length=100),
-    Field("industry", "string", max_length=100),
-    Field("signup_date", "date"),
+    Field("customer_id", BIGINT),
+    Field("source_customer_id", BIGINT),
+    Field("company_name", TEXT, max_length=100),
+    Field("country", TEXT, max_length=100),
+    Field("industry", TEXT, max_length=100),
+    Field("signup_date", DATE),
     _SOURCE_UPDATED_AT,
 )
 _PLAN = (
-    Field("plan_id", "bigint"),
-    Field("source_plan_id", "bigint"),
-    Field("plan_name", "string", max_length=100),
-    Field("plan_type", "string", max_length=50, allowed=PLAN_TYPES),
-    Field("billing_cycle_months", "int", positive=True),
-    Field("category", "string", max_length=50, allowed=PLAN_CATEGORIES),
-    Field("base_price", "decimal(12,2)", positive=True),
+    Field("plan_id", BIGINT),
+    Field("source_plan_id", BIGINT),
+    Field("plan_name", TEXT, max_length=100),
+    Field("plan_type", TEXT, max_length=50, allowed=PLAN_TYPES),
+    Field("billing_cycle_months", INT, positive=True),
+    Field("category", TEXT, max_length=50, allowed=PLAN_CATEGORIES),
+    Field("base_price", PRICE, positive=True),
 )
 
 ETL_RUNS = Table(
     "etl",
     "etl_runs",
     (
-        Field("run_id", "bigint"),
-        Field("started_at", "timestamp_ntz"),
-        Field("ended_at", "timestamp_ntz", required=False),
-        Field("status", "string"),
-        Field("batch_effective_date", "date"),
-        Field("watermark_lower_bound", "timestamp_ntz", required=False),
-        Field("watermark_upper_bound", "timestamp_ntz", required=False),
+        Field("run_id", BIGINT),
+        Field("started_at", TIMESTAMP),
+        Field("ended_at", TIMESTAMP, required=False),
+        Field("status", TEXT),
+        Field("batch_effective_date", DATE),
+        Field("watermark_lower_bound", TIMESTAMP, required=False),
+        Field("watermark_upper_bound", TIMESTAMP, required=False),
     ),
     key=("run_id",),
 )
@@ -49,15 +66,15 @@ DQ_LOG = Table(
     "etl",
     "dq_log",
     (
-        Field("log_id", "bigint"),
-        Field("run_id", "bigint", references=ETL_RUNS),
-        Field("last_seen_run_id", "bigint", references=ETL_RUNS),
-        Field("table_name", "string", max_length=100),
-        Field("record_id", "bigint"),
-        Field("issue_type", "string", allowed=ISSUE_TYPES),
-        Field("detail_key", "string", max_length=100),
-        Field("detail", "string", required=False),
-        Field("detected_at", "timestamp_ntz"),
+        Field("log_id", BIGINT),
+        Field("run_id", BIGINT, references=ETL_RUNS),
+        Field("last_seen_run_id", BIGINT, references=ETL_RUNS),
+        Field("table_name", TEXT, max_length=100),
+        Field("record_id", BIGINT),
+        Field("issue_type", TEXT, allowed=ISSUE_TYPES),
+        Field("detail_key", TEXT, max_length=100),
+        Field("detail", TEXT, required=False),
+        Field("detected_at", TIMESTAMP),
     ),
     key=("record_id", "table_name", "issue_type", "detail_key"),
     surrogate="log_id",
@@ -75,15 +92,15 @@ CLEAN_SUBSCRIPTIONS = Table(
     "clean",
     "clean_subscriptions",
     (
-        Field("sub_id", "bigint"),
-        Field("source_sub_id", "bigint"),
-        Field("customer_id", "bigint", references=CLEAN_CUSTOMERS),
-        Field("plan_id", "bigint", references=CLEAN_PLANS),
-        Field("source_customer_id", "bigint"),
-        Field("source_plan_id", "bigint"),
-        Field("start_date", "date"),
-        Field("end_date", "date", required=False, not_before="start_date"),
-        Field("amount", "decimal(12,2)"),
+        Field("sub_id", BIGINT),
+        Field("source_sub_id", BIGINT),
+        Field("customer_id", BIGINT, references=CLEAN_CUSTOMERS),
+        Field("plan_id", BIGINT, references=CLEAN_PLANS),
+        Field("source_customer_id", BIGINT),
+        Field("source_plan_id", BIGINT),
+        Field("start_date", DATE),
+        Field("end_date", DATE, required=False, not_before="start_date"),
+        Field("amount", PRICE),
         _SOURCE_UPDATED_AT,
         *_AUDIT,
     ),
@@ -95,35 +112,35 @@ CLEAN_TRANSACTIONS = Table(
     "clean",
     "clean_transactions",
     (
-        Field("tx_id", "bigint"),
-        Field("source_tx_id", "bigint"),
-        Field("sub_id", "bigint", references=CLEAN_SUBSCRIPTIONS),
-        Field("source_sub_id", "bigint"),
-        Field("tx_date", "date"),
-        Field("status", "string", max_length=100, allowed=PAYMENT_STATUSES),
-        Field("amount", "decimal(10,2)"),
+        Field("tx_id", BIGINT),
+        Field("source_tx_id", BIGINT),
+        Field("sub_id", BIGINT, references=CLEAN_SUBSCRIPTIONS),
+        Field("source_sub_id", BIGINT),
+        Field("tx_date", DATE),
+        Field("status", TEXT, max_length=100, allowed=PAYMENT_STATUSES),
+        Field("amount", PAYMENT_AMOUNT),
         *_AUDIT,
     ),
     key=("source_tx_id",),
     surrogate="tx_id",
-    partition=id_blocks("source_tx_id"),
+    partition=by_id_block("source_tx_id"),
 )
 
 DIM_DATE = Table(
     "dimensional",
     "dim_date",
     (
-        Field("date_key", "int"),
-        Field("full_date", "date"),
-        Field("year", "int"),
-        Field("quarter", "int"),
-        Field("month", "int"),
-        Field("month_name", "string"),
-        Field("day_of_month", "int"),
-        Field("day_of_week", "int"),
-        Field("day_name", "string"),
-        Field("is_weekend", "boolean"),
-        Field("week_of_year", "int"),
+        Field("date_key", INT),
+        Field("full_date", DATE),
+        Field("year", INT),
+        Field("quarter", INT),
+        Field("month", INT),
+        Field("month_name", TEXT),
+        Field("day_of_month", INT),
+        Field("day_of_week", INT),
+        Field("day_name", TEXT),
+        Field("is_weekend", BOOLEAN),
+        Field("week_of_year", INT),
     ),
     key=("date_key",),
 )
@@ -133,9 +150,9 @@ DIM_CUSTOMER = Table(
     "dim_customer",
     (
         *_CUSTOMER,
-        Field("valid_from", "date"),
-        Field("valid_to", "date", not_before="valid_from"),
-        Field("is_current", "boolean"),
+        Field("valid_from", DATE),
+        Field("valid_to", DATE, not_before="valid_from"),
+        Field("is_current", BOOLEAN),
         *_AUDIT,
     ),
     key=("source_customer_id", "valid_from"),
@@ -145,28 +162,28 @@ DIM_CUSTOMER = Table(
 DIM_PLAN = Table("dimensional", "dim_plan", (*_PLAN, *_AUDIT), key=("source_plan_id",), surrogate="plan_id")
 
 _DIMENSION_KEYS = (
-    Field("customer_id", "bigint", references=DIM_CUSTOMER),
-    Field("plan_id", "bigint", references=DIM_PLAN),
-    Field("source_customer_id", "bigint"),
-    Field("customer_valid_from", "date"),
-    Field("source_plan_id", "bigint"),
+    Field("customer_id", BIGINT, references=DIM_CUSTOMER),
+    Field("plan_id", BIGINT, references=DIM_PLAN),
+    Field("source_customer_id", BIGINT),
+    Field("customer_valid_from", DATE),
+    Field("source_plan_id", BIGINT),
 )
 
 FACT_SUBSCRIPTION = Table(
     "dimensional",
     "fact_subscription",
     (
-        Field("sub_id", "bigint"),
+        Field("sub_id", BIGINT),
         *_DIMENSION_KEYS,
-        Field("start_date_key", "int", references=DIM_DATE),
-        Field("end_date_key", "int", required=False, references=DIM_DATE),
-        Field("amount", "decimal(12,2)"),
-        Field("subscription_duration_days", "int", required=False),
-        Field("is_active", "boolean"),
-        Field("total_successful_payments", "int"),
-        Field("total_failed_payments", "int"),
-        Field("total_refunded_payments", "int"),
-        Field("sum_successful_payments", "decimal(12,2)"),
+        Field("start_date_key", INT, references=DIM_DATE),
+        Field("end_date_key", INT, required=False, references=DIM_DATE),
+        Field("amount", PRICE),
+        Field("subscription_duration_days", INT, required=False),
+        Field("is_active", BOOLEAN),
+        Field("total_successful_payments", INT),
+        Field("total_failed_payments", INT),
+        Field("total_refunded_payments", INT),
+        Field("sum_successful_payments", PRICE),
     ),
     key=("sub_id",),
 )
@@ -175,32 +192,32 @@ FACT_TRANSACTION = Table(
     "dimensional",
     "fact_transaction",
     (
-        Field("tx_id", "bigint"),
-        Field("sub_id", "bigint"),
+        Field("tx_id", BIGINT),
+        Field("sub_id", BIGINT),
         *_DIMENSION_KEYS,
-        Field("date_key", "int", references=DIM_DATE),
-        Field("amount", "decimal(10,2)"),
-        Field("is_success", "boolean"),
-        Field("is_failed", "boolean"),
-        Field("is_refunded", "boolean"),
+        Field("date_key", INT, references=DIM_DATE),
+        Field("amount", PAYMENT_AMOUNT),
+        Field("is_success", BOOLEAN),
+        Field("is_failed", BOOLEAN),
+        Field("is_refunded", BOOLEAN),
         *_AUDIT,
     ),
     key=("tx_id",),
-    partition=id_blocks("tx_id"),
+    partition=by_id_block("tx_id"),
 )
 
 SALES_MART = Table(
     "mart",
     "dm_sales_performance",
     (
-        Field("calendar_month", "string"),
-        Field("plan_category", "string"),
-        Field("country", "string"),
-        Field("active_subscriptions", "bigint"),
-        Field("new_subscriptions", "bigint"),
-        Field("churned_subscriptions", "bigint"),
-        Field("total_contract_value", "decimal(22,2)"),
-        Field("total_collected", "decimal(30,2)"),
+        Field("calendar_month", TEXT),
+        Field("plan_category", TEXT),
+        Field("country", TEXT),
+        Field("active_subscriptions", BIGINT),
+        Field("new_subscriptions", BIGINT),
+        Field("churned_subscriptions", BIGINT),
+        Field("total_contract_value", DecimalType(22, 2)),
+        Field("total_collected", DecimalType(30, 2)),
     ),
     key=("calendar_month", "plan_category", "country"),
 )

@@ -7,40 +7,46 @@ with the logarithm of a component's size, not with the length of its chains, and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import one_row_each
 from tallyhouse.operators.dedup import with_first_id
-from tallyhouse.operators.frames import aggregate, unpack
 from tallyhouse.sources.scratch import materialize
 
-_BOTH_WAYS = unpack([{"node": "high", "neighbour": "low"}, {"node": "low", "neighbour": "high"}])
-
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """`node` and `root`, the lowest node that it is connected to, for every linked node but the roots."""
-    edges = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
-    edges = materialize(_simple(edges))
+    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = materialize(_without_loops_or_repeats(edges))
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS root")
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to the lowest node that it knows."""
-    around = with_first_id(edges.selectExpr(_BOTH_WAYS), ["node"], "neighbour").where("neighbour > node")
-    return _simple(around.selectExpr("neighbour AS high", "least(node, first_id) AS low"))
+    higher = with_first_id(_both_ways(edges), ["node"], "neighbour").where(F.col("neighbour") > F.col("node"))
+    handed_over = higher.select(F.col("neighbour").alias("high"), F.least("node", "first_id").alias("low"))
+    return _without_loops_or_repeats(handed_over)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node joins its lower neighbours, and itself, to the lowest of them."""
-    lowest = "nvl(first_id, low)"
-    below = with_first_id(edges, ["high"], "low")
-    return _simple(below.selectExpr(unpack([{"high": "high", "low": lowest}, {"high": "low", "low": lowest}])))
+    lowest = F.coalesce("first_id", "low")
+    relinked = one_row_each([{"high": F.col("high"), "low": lowest}, {"high": F.col("low"), "low": lowest}])
+    return _without_loops_or_repeats(with_first_id(edges, ["high"], "low").select(relinked))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("high != low").distinct()
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    degrees = aggregate(edges.selectExpr(_BOTH_WAYS), ["node"], "count(*) AS degree", "min(neighbour) AS lowest")
-    return degrees.where("lowest < node AND degree > 1").isEmpty()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    high, low = F.col("high"), F.col("low")
+    return edges.select(one_row_each([{"node": high, "neighbour": low}, {"node": low, "neighbour": high}]))
+
+
+def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("high") != F.col("low")).distinct()

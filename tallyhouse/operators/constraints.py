@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
-from tallyhouse.model.table import Constraint, Table
-from tallyhouse.operators.frames import aggregate, union_all, unpack
+from tallyhouse.functions.columns import named, one_row_each, single_bit
+from tallyhouse.model.table import Field, Table
+from tallyhouse.operators.frames import union_all
+
+
+class Constraint(NamedTuple):
+    """A rule on single rows; `broken` is the condition that a violating row meets."""
+
+    column: str
+    kind: str
+    broken: Column
 
 
 class Breach(NamedTuple):
@@ -22,89 +30,110 @@ class Breach(NamedTuple):
 
 
 class ConstraintViolation(Exception):
-    """Rows break declared constraints. `counts` says how many break each."""
+    """Declared constraints are broken. `counts` says how often each one is."""
 
     def __init__(self, counts: Mapping[Breach, int]) -> None:
-        super().__init__(
-            "; ".join(f"{kind} on {table}({column}) is broken {n} times" for (table, column, kind), n in counts.items())
-        )
+        described = (f"{kind} on {table}({column}) is broken {n} times" for (table, column, kind), n in counts.items())
+        super().__init__("; ".join(described))
         self.counts = dict(counts)
 
 
-def watch_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, Callable[[], None]]:
-    """Count violations of the table's row constraints while `rows` is written, at no extra scan.
+def row_constraints(fields: Iterable[Field]) -> Iterator[Constraint]:
+    """The not-null, domain and range constraints that the fields declare."""
+    for field in fields:
+        value = F.col(field.name)
+        if field.required:
+            yield Constraint(field.name, "NOT_NULL", value.isNull())
+        if field.allowed:
+            yield Constraint(field.name, "DOMAIN", ~value.isin(*field.allowed))
+        if field.positive:
+            yield Constraint(field.name, "POSITIVE", value <= 0)
+        if field.not_before:
+            yield Constraint(field.name, "RANGE", value < F.col(field.not_before))
 
-    Returns the frame to write, and a function to call afterwards that raises `ConstraintViolation`.
-    Lengths are left to intake and reports: Parquet stores any text, so a long name stops no load.
-    """
-    constraints = [constraint for constraint in table.constraints if constraint.kind != "LENGTH"]
-    observation = Observation()
-    counters = ", ".join(f"count_if({constraint.broken})" for constraint in constraints)
-
-    def check() -> None:
-        counted = zip(constraints, observation.get["violations"])
-        broken = {Breach(table.full_name, constraint.column, constraint.kind): n for constraint, n in counted if n}
-        if broken:
-            raise ConstraintViolation(broken)
 
-    return rows.observe(observation, F.expr(f"array({counters}) AS violations")), check
+def length_constraints(fields: Iterable[Field]) -> Iterator[Constraint]:
+    """The declared text lengths. They are reported but stop no load, as Parquet stores text of any length."""
+    for field in fields:
+        if field.max_length:
+            yield Constraint(field.name, "LENGTH", F.length(field.name) > field.max_length)
 
 
-def count_violations(rows: DataFrame, constraints: Sequence[Constraint], id_column: str) -> DataFrame:
+def count_violations(rows: DataFrame, constraints: Iterable[Constraint], id_column: str) -> DataFrame:
     """One row per constraint, with its `violations` and the lowest violating id, from a single scan."""
-    return rows.selectExpr(
-        unpack(
+    return rows.select(
+        one_row_each(
             {
-                "column_name": literal(constraint.column),
-                "kind": literal(constraint.kind),
-                "violations": f"count_if({constraint.broken})",
-                "first_record_id": f"min(IF({constraint.broken}, {id_column}, NULL))",
+                "column_name": F.lit(constraint.column),
+                "kind": F.lit(constraint.kind),
+                "violations": F.count_if(constraint.broken),
+                "first_record_id": F.min(F.when(constraint.broken, F.col(id_column))),
             }
             for constraint in constraints
         )
     )
 
 
-def check_keys(written: Mapping[Table, DataFrame], read: Callable[[Table], DataFrame]) -> None:
-    """Raise `ConstraintViolation` if a written table repeats a key or refers to a row that doesn't exist.
+def write_checked(rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> None:
+    """Call `write` on the rows, then raise `ConstraintViolation` if any broke one of the table's row constraints.
 
-    `written` holds the partitions that were rewritten, `read` gives whole tables. All keys and
-    references of all tables are counted in one aggregation: a key value must be defined once, and
-    at least once if anything refers to it. Popular parents collapse on the map side.
+    Violations are counted while the rows are written, so the check costs no scan of its own.
     """
-    parents = {field.references for table in written for field in table.fields if field.references}
-    checks: list[Breach] = []
-    spaces: dict[tuple[Table, tuple[str, ...]], int] = {}
-
-    def mention(owner: Table, key: tuple[str, ...], columns: Sequence[str], check: Breach) -> dict[str, str]:
-        checks.append(check)
-        defines = check.kind == "UNIQUE"
-        rest = ", ".join(f"string({column})" for column in columns[1:])
-        return {
-            "space": str(spaces.setdefault((owner, key), len(spaces))),
-            "value": f"bigint({columns[0]})",
-            "rest": f"concat_ws('|', {rest})" if rest else "''",
-            "defined_by": str(len(checks) - 1) if defines else "int(NULL)",
-            "wanted_by": "int(NULL)" if defines else str(len(checks) - 1),
-        }
-
-    mentions = []
-    for table in sorted({*written, *parents}, key=repr):
-        keys = {(table.primary_key,)} if table in parents else set()
-        keys |= {table.key} if table in written else set()
-        records = [mention(table, key, key, Breach(table.full_name, ", ".join(key), "UNIQUE")) for key in sorted(keys)]
-        for field in table.fields if table in written else ():
-            if parent := field.references:
-                check = Breach(table.full_name, field.name, "REFERENCE")
-                records.append(mention(parent, (parent.primary_key,), [field.name], check))
-        mentions.append((read(table) if table in parents else written[table]).selectExpr(unpack(records)))
-
-    values = aggregate(
-        union_all(mentions).where("value IS NOT NULL"),
-        ["space", "value", "rest"],
-        "count(defined_by) AS definitions",
-        "coalesce(min(defined_by), min(wanted_by)) AS position",
-    )
-    broken = aggregate(values.where("definitions != 1"), ["position"], "count(*)").collect()
+    constraints, observation = list(row_constraints(table.fields)), Observation()
+    counters = F.array(*(F.count_if(constraint.broken) for constraint in constraints))
+    write(rows.observe(observation, counters.alias("violations")))
+    counted = zip(constraints, observation.get["violations"], strict=True)
+    broken = {Breach(table.full_name, constraint.column, constraint.kind): n for constraint, n in counted if n}
+    if broken:
+        raise ConstraintViolation(broken)
+
+
+def check_unique_keys(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise `ConstraintViolation` if one of the tables, whose keys start with an id, repeats a key.
+
+    Each 64 consecutive ids share a bitmap, which has fewer bits than rows exactly if an id repeats.
+    Neighbouring ids are stored together, so this shuffles a small fraction of the rows.
+    """
+    checks, keys = [], []
+    for table, rows in tables.items():
+        # The surrogate of a single id is a permutation of it; only numbered ones need a check of their own.
+        is_numbered = table.surrogate and len(table.key) > 1
+        for id_column, *others in [table.key, [table.surrogate]] if is_numbered else [table.key]:
+            row_id, rest = F.col(id_column).cast("long"), F.concat_ws("|", *others)
+            keys.append(rows.select(F.lit(len(checks)).alias("check"), row_id.alias("id"), rest.alias("rest")))
+            checks.append(Breach(table.full_name, ", ".join([id_column, *others]), "UNIQUE"))
+
+    distinct_ids = F.bit_count(F.bit_or(single_bit(F.col("id").bitwiseAND(63))))
+    bitmaps = union_all(keys).groupBy("check", "rest", F.shiftright("id", 6))
+    _raise_if_any(bitmaps.agg((F.count("*") - distinct_ids).alias("violations")), checks)
+
+
+def check_references(tables: Mapping[Table, DataFrame], read: Callable[[Table], DataFrame]) -> None:
+    """Raise `ConstraintViolation` if the tables refer to keys that the parents, as given by `read`, don't have.
+
+    All references are checked in one join, of their distinct values: a popular parent is asked for once.
+    """
+    references = [(table, field) for table in tables for field in table.fields if field.references]
+    if not references:
+        return
+    parents = list(dict.fromkeys(field.references for _, field in references))
+
+    def key_of(parent: Table, column: str) -> dict[str, Column]:
+        return {"parent": F.lit(parents.index(parent)), "key": F.col(column).cast("long")}
+
+    asked: dict[Table, list[dict[str, Column]]] = {}
+    for check, (table, field) in enumerate(references):
+        asked.setdefault(table, []).append({"check": F.lit(check), **key_of(field.references, field.name)})
+    wanted = union_all(tables[table].select(one_row_each(keys)) for table, keys in asked.items())
+    known = union_all(read(parent).select(*named(key_of(parent, parent.primary_key))) for parent in parents)
+
+    missing = wanted.where(F.col("key").isNotNull()).distinct().join(known, ["parent", "key"], "left_anti")
+    checks = [Breach(table.full_name, field.name, "REFERENCE") for table, field in references]
+    _raise_if_any(missing.withColumn("violations", F.lit(1)), checks)
+
+
+def _raise_if_any(findings: DataFrame, checks: Sequence[Breach]) -> None:
+    """`findings` have `violations` and `check`, a position in `checks`; at most one row per check is collected."""
+    broken = findings.where(F.col("violations") > 0).groupBy("check").sum("violations").collect()
     if broken:
         raise ConstraintViolation({checks[position]: count for position, count in broken})

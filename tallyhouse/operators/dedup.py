@@ -6,72 +6,72 @@ first, so a key with billions of rows reaches its reducer as one row per map tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import aggregate
+from tallyhouse.functions.columns import ColumnOrName, all_present, as_column, single_bit
 
 # The salts in use by a key are kept as the bits of one BIGINT.
 _SALTS = 64
 
 
-def keep_lowest_id(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """Per value of the `key` expressions, the row with the lowest id. Ids must be unique.
+def keep_lowest_id(rows: DataFrame, key: Sequence[ColumnOrName], id_column: str) -> DataFrame:
+    """Per value of `key`, the row with the lowest id. Ids must be unique.
 
     Columns are picked one by one: unused ones can be pruned, and fixed-width ones aggregate without sorting.
     """
-    picked = [f"min_by({column}, {id_column}) AS {column}" for column in rows.columns if column not in (*key, id_column)]
-    return aggregate(rows, key, f"min({id_column}) AS {id_column}", *picked).select(*rows.columns)
+    row_id = F.col(id_column)
+    known = {id_column, *(part for part in key if isinstance(part, str))}
+    picked = [F.min_by(column, row_id).alias(column) for column in rows.columns if column not in known]
+    return rows.groupBy(*key).agg(F.min(row_id).alias(id_column), *picked).select(*rows.columns)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per value of the `key` columns, the row that sorts last by `order`; nulls sort first."""
-    return _keep(rows, key, order, "max_by")
+    return _keep(rows, key, order, F.max_by)
 
 
 def keep_earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per value of the `key` columns, the row that sorts first by `order`; nulls sort first."""
-    return _keep(rows, key, order, "min_by")
+    return _keep(rows, key, order, F.min_by)
 
 
-def _keep(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = ", ".join(column for column in rows.columns if column not in key)
-    winners = aggregate(rows, key, f"{pick}(struct({values}), struct({', '.join(order)})) AS _winner")
-    return winners.select(*(column if column in key else f"_winner.{column}" for column in rows.columns))
+def _keep(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+    values = F.struct(*(column for column in rows.columns if column not in key))
+    return rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_winner")).select(*key, "_winner.*")
 
 
-def with_first_id(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+def with_first_id(
+    rows: DataFrame, key: Sequence[ColumnOrName], id_column: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Add `first_id`: the lowest id among the rows with this row's `key`.
 
-    It is null unless the key is free of nulls and shared with another id. The join back to the rows
-    is salted by id, so a huge group spreads over many tasks; a group is copied only to the salts
-    that its rows really use.
+    It is null unless the key is free of nulls and shared with another id. The join back to the rows is
+    salted by id, so a huge group spreads over many tasks; a group is copied only to the salts that its
+    rows really use. `origin` may give the same rows from before costly joins, to find the groups in.
     """
-    parts = [f"_key{position}" for position in range(len(key))]
-    keyed = rows.selectExpr(
-        "*",
-        *(f"{expression} AS {part}" for expression, part in zip(key, parts)),
-        f"pmod(hash({id_column}), {_SALTS}) AS _salt",
+    parts = {f"_key{position}": as_column(part) for position, part in enumerate(key)}
+    join_columns = {**parts, "_salt": F.pmod(F.hash(id_column), F.lit(_SALTS))}
+    groups = (
+        (rows if origin is None else origin)
+        .withColumns(join_columns)
+        .where(all_present(parts))
+        .groupBy(*parts)
+        .agg(
+            F.min(id_column).alias("first_id"),
+            F.max(id_column).alias("last_id"),
+            F.bit_or(single_bit(F.col("_salt"))).alias("salts"),
+        )
+        .where(F.col("first_id") < F.col("last_id"))
     )
-    groups = aggregate(
-        keyed.where(all_present(parts)),
-        parts,
-        f"min({id_column}) AS first_id",
-        f"max({id_column}) AS _last_id",
-        "bit_or(shiftleft(1L, _salt)) AS _salts",
-    ).where("first_id < _last_id")
-    salted = groups.selectExpr(*parts, "first_id", "_salts", f"explode(sequence(0, {_SALTS - 1})) AS _salt").where(
-        "getbit(_salts, _salt) = 1"
-    )
-    return keyed.join(salted.drop("_salts"), [*parts, "_salt"], "left").drop(*parts, "_salt")
+    salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    in_use = salted.where(F.getbit("salts", "_salt") == 1).drop("last_id", "salts")
+    return rows.withColumns(join_columns).join(in_use, list(join_columns), "left").drop(*join_columns)
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: Sequence[ColumnOrName], *measures: Column) -> DataFrame:
     """One row per null-free `key` that occurs more than once, with `row_count` and the given aggregates."""
-    return aggregate(rows.where(all_present(key)), key, "count(*) AS row_count", *measures).where("row_count > 1")
-
-
-def all_present(expressions: Sequence[str]) -> str:
-    """The condition that none of the expressions is null."""
-    return " AND ".join(f"{expression} IS NOT NULL" for expression in expressions)
+    groups = rows.where(all_present(key)).groupBy(*key).agg(F.count("*").alias("row_count"), *measures)
+    return groups.where(F.col("row_count") > 1)

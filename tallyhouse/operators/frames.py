@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
-    """Group by SQL expressions and compute SQL aggregates; either may end in `AS name`."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,7 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def unpack(records: Iterable[dict[str, str]]) -> str:
-    """A generator that turns one row into one row per record, a mapping of column names to SQL."""
-    structs = (", ".join(f"'{name}', {value}" for name, value in record.items()) for record in records)
-    return "inline(array(" + ", ".join(f"named_struct({struct})" for struct in structs) + "))"
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame. The limit lets Catalyst see that it is empty and drop joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A frame of literal expressions. Unlike a list of Python rows, it needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -4,66 +4,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.columns import ColumnOrName, one_row_each
 from tallyhouse.model.policy import OPEN_END
-from tallyhouse.operators.frames import union_all, unpack
-
-
-def tracked_values(tracked: Sequence[str]) -> str:
-    """The `tracked` expressions as one comparable value, in which null equals null."""
-    return "named_struct(" + ", ".join(f"'v{position}', {value}" for position, value in enumerate(tracked)) + ")"
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import new, old
 
 
 def advance_versions(
-    dimension: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], first_day: str, change_day: str, now: str
+    dimension: DataFrame,
+    source: DataFrame,
+    key: str,
+    tracked: Sequence[ColumnOrName],
+    first_day: Column,
+    change_day: Column,
+    now: Column,
 ) -> DataFrame:
     """The dimension after comparing its current versions with `source`, which has one row per key.
 
-    A new key opens a version on `first_day`. Where a `tracked` expression differs, the current
-    version closes the day before `change_day` and the next opens on that day. Other differences
-    change nothing. A back-dated change leaves a version that ends before it begins, which the
-    caller's constraints are expected to refuse. Columns that the source lacks are null in new versions.
+    A new key opens a version on `first_day`. Where a `tracked` value differs, the current version
+    closes the day before `change_day` and the next opens on that day. Other differences change
+    nothing. A back-dated change leaves a version that ends before it begins, which the caller's
+    constraints are expected to refuse. Columns that the source lacks are null in new versions.
     """
-    opened = {"valid_to": literal(OPEN_END), "is_current": "true", "created_at": now, "updated_at": now}
-    opened["valid_from"] = "IF(old._tracked IS NULL, new._first_day, new._change_day)"
-    opened |= {column: f"new.{column}" for column in source.columns if column not in opened}
-    closed = {"valid_to": "date_sub(new._change_day, 1)", "is_current": "false", "updated_at": now}
-    changed = "old._tracked != new._tracked"
+    compared = {"_tracked": F.struct(*tracked)}
+    current = dimension.where("is_current").withColumns(compared).alias("old")
+    offered = source.withColumns({**compared, "_first_day": first_day, "_change_day": change_day}).alias("new")
+    is_known, has_changed = old("_tracked").isNotNull(), old("_tracked") != new("_tracked")
 
-    carried_version = {
-        column: f"IF({changed}, {closed[column]}, old.{column})" if column in closed else f"old.{column}"
-        for column in dimension.columns
+    closing = {"valid_to": F.date_sub(new("_change_day"), 1), "is_current": F.lit(False), "updated_at": now}
+    carried = {column: old(column) for column in dimension.columns}
+    carried |= {column: F.when(has_changed, value).otherwise(old(column)) for column, value in closing.items()}
+
+    opened = {column: new(column) if column in source.columns else F.lit(None) for column in dimension.columns}
+    opened |= {
+        "valid_from": F.when(is_known, new("_change_day")).otherwise(new("_first_day")),
+        "valid_to": F.lit(OPEN_END),
+        "is_current": F.lit(True),
+        "created_at": now,
+        "updated_at": now,
     }
-    new_version = {column: opened.get(column, "NULL") for column in dimension.columns}
-    versions = [
-        {**carried_version, key: key, "_exists": "old._tracked IS NOT NULL"},
-        {**new_version, key: key, "_exists": f"old._tracked IS NULL OR {changed}"},
-    ]
 
-    compared = f"{tracked_values(tracked)} AS _tracked"
-    old = dimension.where("is_current").selectExpr("*", compared).alias("old")
-    new = source.selectExpr("*", compared, f"{first_day} AS _first_day", f"{change_day} AS _change_day").alias("new")
-    advanced = old.join(new, key, "full").selectExpr(unpack(versions)).where("_exists").drop("_exists")
-    return union_all([dimension.where("NOT is_current"), advanced])
+    # One join serves both steps: each key yields its old version, its new one, or both.
+    versions = one_row_each([{**carried, "_exists": is_known}, {**opened, "_exists": ~is_known | has_changed}])
+    advanced = current.join(offered, old(key) == new(key), "full").select(versions).where("_exists").drop("_exists")
+    return union_all([dimension.where(~F.col("is_current")), advanced])
 
 
-def versions_from_days(days: DataFrame, key: str, day: str, tracked: Sequence[str], first_day: str) -> DataFrame:
+def versions_from_days(
+    days: DataFrame, key: str, day: str, tracked: Sequence[ColumnOrName], first_day: Column
+) -> DataFrame:
     """Versions from the state of each key on each day on which it was edited.
 
     Adds `version_no`, `valid_from`, `valid_to` and `is_current` to the rows that open a version;
     the first one is valid from `first_day`. With one row per key and day, the calendar bounds each window.
     """
-    in_order = f"OVER (PARTITION BY {key} ORDER BY {day})"
-    values = tracked_values(tracked)
-    openings = days.withColumn("_opens", F.expr(f"{values} IS DISTINCT FROM lag({values}) {in_order}")).where("_opens")
-    numbered = openings.selectExpr("*", f"row_number() {in_order} AS version_no", f"lead({day}) {in_order} AS _next")
-    return numbered.selectExpr(
-        *days.columns,
-        "version_no",
-        f"IF(version_no = 1, {first_day}, {day}) AS valid_from",
-        f"coalesce(date_sub(_next, 1), {literal(OPEN_END)}) AS valid_to",
-        "_next IS NULL AS is_current",
+    in_order = Window.partitionBy(key).orderBy(day)
+    values, version_no, next_day = F.struct(*tracked), F.col("version_no"), F.col("_next_day")
+    return (
+        days.withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        .where("_opens")
+        .withColumns({"version_no": F.row_number().over(in_order), "_next_day": F.lead(day).over(in_order)})
+        .select(
+            *days.columns,
+            version_no,
+            F.when(version_no == 1, first_day).otherwise(F.col(day)).alias("valid_from"),
+            F.coalesce(F.date_sub(next_day, 1), F.lit(OPEN_END)).alias("valid_to"),
+            next_day.isNull().alias("is_current"),
+        )
     )

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def surrogate_of(source_id: str) -> str:
+def surrogate_of(source_id: str) -> Column:
     """The surrogate key for a BIGINT source id.
 
     XXH64 of a single 64-bit value is a permutation, so these keys never collide, and every run
     derives the same one without a lookup.
     """
-    return f"xxhash64({source_id})"
+    return F.xxhash64(source_id)
 
 
 def number_new_rows(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
     """Fill the nulls in `column` with unique numbers above all those in `stored`.
 
-    For rows identified by several columns, whose hashes would collide in a table of billions. The
-    numbers have gaps and depend on the partitioning, so store the result before referring to them.
+    For rows identified by several columns, whose hashes would collide in a table of billions. Each task
+    numbers from a range of its own, so a retried task cannot collide with another. The numbers have gaps
+    and depend on the partitioning: store the result before anything refers to them.
     """
-    next_free = stored.selectExpr(f"coalesce(max({column}), 0) + 1").scalar()
+    next_free = stored.select(F.zeroifnull(F.max(column)) + 1).scalar()
     return rows.withColumn(column, F.coalesce(column, next_free + F.monotonically_increasing_id()))

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.dedup import repeated_keys
 
-ALWAYS = "true"
-NEVER = "false"
-
 
 class AmbiguousSource(ValueError):
     """The source of a merge holds a key more than once. `keys` lists those keys with their row counts."""
@@ -21,43 +19,60 @@ class AmbiguousSource(ValueError):
         self.keys = keys
 
 
-def differs(columns: Sequence[str], ignore_case: Sequence[str] = ()) -> str:
-    """A merge condition: the old and the new row differ in one of `columns`. Null equals only null."""
-    return " OR ".join(
-        f"upper(old.{column}) IS DISTINCT FROM upper(new.{column})"
-        if column in ignore_case
-        else f"old.{column} IS DISTINCT FROM new.{column}"
-        for column in columns
-    )
+def old(column: str) -> Column:
+    """A column of the stored row, for use in a merge condition."""
+    return F.col(f"old.{column}")
+
+
+def new(column: str) -> Column:
+    """A column of the source row, for use in a merge condition."""
+    return F.col(f"new.{column}")
+
+
+def differs(columns: Sequence[str], ignore_case: Sequence[str] = ()) -> Column:
+    """A merge condition: the stored and the source row differ in one of `columns`. Null equals only null."""
+
+    def same(column: str) -> Column:
+        if column in ignore_case:
+            return F.upper(old(column)).eqNullSafe(F.upper(new(column)))
+        return old(column).eqNullSafe(new(column))
+
+    return any_of(~same(column) for column in columns)
 
 
 def merge(
-    target: DataFrame, source: DataFrame, key: Sequence[str], replace_when: str = ALWAYS, keep: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    replace_when: Column | bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The target after upserting the source, with an `action` column that says what happened to each row.
 
     A source row with a new key is INSERTED. One with a known key replaces the stored row (UPDATED)
-    if `replace_when`, a condition on `old.*` and `new.*`, holds, except for the columns in `keep`;
-    otherwise the stored row stays UNCHANGED. Rows that the source lacks are UNTOUCHED.
+    if `replace_when` holds, except for the columns in `keep`; otherwise the stored row stays
+    UNCHANGED. Rows that the source lacks are UNTOUCHED.
 
-    Both sides must have unique keys. Nothing is picked silently if they don't: the key then comes
-    out more than once. `require_unique` refuses such a source beforehand.
+    Both sides must have unique keys, so the join cannot be skewed. Nothing is picked silently if they
+    don't: the key then comes out more than once. `require_unique` refuses such a source beforehand.
     """
-    old = target.selectExpr("*", "true AS _present").alias("old")
-    new = source.selectExpr(*target.columns, "true AS _present").alias("new")
-    action = f"""CASE WHEN old._present IS NULL THEN 'INSERTED'
-                      WHEN new._present IS NULL THEN 'UNTOUCHED'
-                      WHEN {replace_when} THEN 'UPDATED'
-                      ELSE 'UNCHANGED' END"""
-
-    def value(column: str) -> str:
+    stored = target.withColumn("_present", F.lit(True)).alias("old")
+    offered = source.withColumn("_present", F.lit(True)).alias("new")
+    action = (
+        F.when(old("_present").isNull(), "INSERTED")
+        .when(new("_present").isNull(), "UNTOUCHED")
+        .when(F.lit(replace_when), "UPDATED")
+        .otherwise("UNCHANGED")
+    )
+    is_inserted, is_written = F.col("action") == "INSERTED", F.col("action").isin("INSERTED", "UPDATED")
+
+    def value(column: str) -> Column | str:
         if column in key:
             return column
-        takes_new = "action = 'INSERTED'" if column in keep else "action IN ('INSERTED', 'UPDATED')"
-        return f"IF({takes_new}, new.{column}, old.{column}) AS {column}"
+        return F.when(is_inserted if column in keep else is_written, new(column)).otherwise(old(column)).alias(column)
 
-    paired = old.join(new, list(key), "full").withColumn("action", F.expr(action))
-    return paired.selectExpr(*map(value, target.columns), "action")
+    paired = stored.join(offered, list(key), "full").withColumn("action", action)
+    return paired.select(*map(value, target.columns), "action")
 
 
 def require_unique(source: DataFrame, key: Sequence[str]) -> None:

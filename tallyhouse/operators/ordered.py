@@ -2,56 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import all_present
-from tallyhouse.operators.frames import aggregate, union_all
+from tallyhouse.functions.columns import ColumnOrName, all_present, as_column
+from tallyhouse.operators.frames import union_all
+from tallyhouse.sources.scratch import materialize
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def up_to_row(window: WindowSpec) -> WindowSpec:
+    """The frame from the start of an ordered window through the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def as_of_join(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: str) -> DataFrame:
-    """Add to each row the columns of its key's latest event on or before its `day`, or nulls.
 
-    `events` has at most one row per key and day. Only the distinct days of a key are sorted together,
-    so the calendar bounds that window, and the rows of a busy key meet their answers day by day.
+def before_row(window: WindowSpec) -> WindowSpec:
+    """The frame of the rows before the current one in an ordered window."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def events_as_of(rows: DataFrame, events: DataFrame, key: str, day: str, event_day: ColumnOrName) -> DataFrame:
+    """For each `key` and `day` that occur in `rows`, the columns of the key's latest event up to that day.
+
+    Joining the result back on those two columns makes an as-of join without a range condition. `events`
+    has at most one row per key and day, and only the distinct days of a key are sorted together, so the
+    calendar bounds each window however many rows the key has.
     """
-    carried = [column for column in events.columns if column != key]
-    asked = rows.where(all_present([key, day])).select(key, day).distinct()
-    known = events.selectExpr(key, f"{event_day} AS {day}", f"struct({', '.join(carried)}) AS _event")
-    answers = union_all([asked, known]).selectExpr(
-        key,
-        day,
-        "_event IS NULL AS _asked",
-        f"""last(_event, true) OVER (
-                PARTITION BY {key} ORDER BY {day}, _event IS NULL ROWS UNBOUNDED PRECEDING) AS _latest""",
+    asked = rows.select(key, day).where(all_present([key, day])).distinct()
+    carried = F.struct(*(column for column in events.columns if column != key))
+    known = events.select(key, as_column(event_day).alias(day), carried.alias("_event"))
+    is_question = F.col("_event").isNull()
+    timeline = up_to_row(Window.partitionBy(key).orderBy(day, is_question))
+    return (
+        union_all([asked, known])
+        .withColumn("_latest", F.last("_event", ignorenulls=True).over(timeline))
+        .where(is_question & F.col("_latest").isNotNull())
+        .select(key, day, "_latest.*")
     )
-    return rows.join(answers.where("_asked AND _latest IS NOT NULL").select(key, day, "_latest.*"), [key, day], "left")
 
 
-def with_preceding(
-    rows: DataFrame,
-    name: str,
-    function: Literal["sum", "max"],
-    value: str,
-    key: Sequence[str],
-    order: Sequence[str],
-    chunk: str,
-) -> DataFrame:
-    """Add `name`: the sum or the maximum of `value` over the key's earlier rows; 0 or null if there are none.
+def in_ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `chunk`: numbered ranges of `order` of about a task's worth of rows each, whatever the values.
 
-    `chunk` is an expression that never falls as `order` rises, such as the day of a timestamp. Rows
-    are only sorted within their chunk; what earlier chunks contribute is carried in from their totals.
+    The result is stored, because Spark would choose other bounds each time it computed them.
     """
-    chunked = rows.withColumn("_chunk", F.expr(chunk))
-    group = [*key, "_chunk"]
-    carried = aggregate(chunked, group, f"{function}({value}) AS _total").selectExpr(
-        *group, f"{function}(_total) OVER (PARTITION BY {', '.join(key)} ORDER BY _chunk {_EARLIER_ROWS}) AS _carried"
-    )
-    within = f"{function}({value}) OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
-    combined = f"greatest(_carried, {within})" if function == "max" else f"nvl(_carried, 0) + nvl({within}, 0)"
-    return chunked.join(carried, group).selectExpr(*rows.columns, f"{combined} AS {name}")
+    return materialize(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
+
+
+def with_max_before(rows: DataFrame, name: str, value: Column, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `name`: the maximum of `value` over the key's earlier rows, or null if there are none.
+
+    `rows` have a column `chunk` that never falls as `order` rises. Rows are only sorted within their
+    chunk; what earlier chunks contribute is carried in from their totals.
+    """
+    parts = _with_earlier_parts(rows, F.max, value, key, order)
+    return parts.select(*rows.columns, F.greatest("_earlier_chunks", "_own_chunk").alias(name))
+
+
+def with_sum_before(rows: DataFrame, name: str, value: Column, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `with_max_before`, for the sum; it is 0 for a key's first row."""
+    parts = _with_earlier_parts(rows, F.sum, value, key, order)
+    return parts.select(*rows.columns, (F.zeroifnull("_earlier_chunks") + F.zeroifnull("_own_chunk")).alias(name))
+
+
+def _with_earlier_parts(
+    rows: DataFrame, total: Callable[[ColumnOrName], Column], value: Column, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    chunk = [*key, "chunk"]
+    earlier_chunks = total("_total").over(before_row(Window.partitionBy(*key).orderBy("chunk")))
+    own_chunk = total(value).over(before_row(Window.partitionBy(*chunk).orderBy(*order)))
+    carried = rows.groupBy(*chunk).agg(total(value).alias("_total")).withColumn("_earlier_chunks", earlier_chunks)
+    return rows.join(carried, chunk).withColumn("_own_chunk", own_chunk)

@@ -1,50 +1,50 @@
 """Declarative data-quality rules.
 
 All rules of a table are evaluated in one pass: the rows are joined once to each parent and once to
-their duplicate groups, and every rule is then a plain expression.
+their duplicate groups, and every rule is then a plain expression. Both kinds of join are salted, since
+unchecked data is where a single parent or a single repeated row may make up much of a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import between, is_in, literal
+from tallyhouse.functions.columns import ColumnOrName, any_of, is_true, one_row_each
 from tallyhouse.operators.dedup import repeated_keys, with_first_id
-from tallyhouse.operators.frames import aggregate, union_all, unpack
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import hot_keys, salted_lookup
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
-    """A row has the issue where the SQL condition `broken` is true; `detail` is the SQL for its wording."""
+    """A row has the issue where `broken` is true; `detail` words it."""
 
     issue_type: str
-    broken: str
-    detail: str
+    broken: Column
+    detail: Column
     detail_key: str = ""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Parent:
     """A reference from `column` to the unique `key` of the table `name`, whose `attributes` rules may use."""
 
     column: str
     name: str
+    rows: DataFrame
     key: str
-    attributes: tuple[str, ...] = ()
+    attributes: Sequence[str] = ()
     detail_key: str = ""
 
-    @property
-    def must_exist(self) -> Rule:
-        missing = f"{self.column} IS NOT NULL AND _found_{self.column} IS NULL"
-        detail = f"concat({_shown(self.column)}, {literal(f' not found in {self.name}')})"
-        return Rule("MISSING_FK", missing, detail, self.detail_key)
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RuleSet:
     """Everything that is checked on one table.
 
@@ -52,142 +52,145 @@ class RuleSet:
     it. Every parent must exist, and all but the first row with the same `natural_key` are duplicates.
     """
 
-    rules: tuple[Rule, ...]
-    natural_key: tuple[str, ...]
-    parents: tuple[Parent, ...] = ()
-
-
-ParentReader = Callable[[str], DataFrame]
+    rules: Sequence[Rule]
+    natural_key: Sequence[ColumnOrName]
+    parents: Sequence[Parent] = ()
 
 
-def _shown(column: str) -> str:
-    return f"concat('{column} = ', string({column}))"
+def wording(*parts: str | Column) -> Column:
+    """Fixed text and column values joined into an issue's detail."""
+    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
 
 
 def listing(*rules: Rule) -> Rule:
     """Rules of one type as a single issue that lists every broken one."""
-    details = ", ".join(f"IF({rule.broken}, {rule.detail}, NULL)" for rule in rules)
-    return Rule(rules[0].issue_type, _any_broken(rules), f"concat_ws(', ', {details})")
+    details = F.concat_ws(", ", *(F.when(rule.broken, rule.detail) for rule in rules))
+    return Rule(rules[0].issue_type, any_of(rule.broken for rule in rules), details)
 
 
 def not_null(*columns: str) -> Rule:
-    return listing(*(Rule("NULL_VALUE", f"{column} IS NULL", f"'{column} IS NULL'") for column in columns))
+    return listing(*(Rule("NULL_VALUE", F.isnull(column), F.lit(f"{column} IS NULL")) for column in columns))
 
 
 def one_of(column: str, allowed: Sequence[str]) -> Rule:
-    return Rule("INVALID_CATEGORY", f"NOT {is_in(column, allowed)}", _shown(column))
+    return Rule("INVALID_CATEGORY", ~F.col(column).isin(*allowed), _shown(column))
 
 
-def in_range(columns: Sequence[str], first: date, last: date) -> Rule:
-    return listing(
-        *(Rule("DATE_OUT_OF_RANGE", f"NOT {between(column, first, last)}", _shown(column)) for column in columns)
-    )
+def in_range(column: str, first: date, last: date) -> Rule:
+    return Rule("DATE_OUT_OF_RANGE", ~F.col(column).between(first, last), _shown(column))
 
 
 def not_negative(column: str) -> Rule:
-    return Rule("NEGATIVE_NUMBER", f"{column} < 0", _shown(column))
+    return Rule("NEGATIVE_NUMBER", F.col(column) < 0, _shown(column))
 
 
 def positive(column: str) -> Rule:
-    return Rule("NEGATIVE_NUMBER", f"{column} <= 0", _shown(column))
+    return Rule("NEGATIVE_NUMBER", F.col(column) <= 0, _shown(column))
 
 
 def not_before(column: str, other: str, issue_type: str = "DATE_LOGIC_ERROR_DATES") -> Rule:
-    return _out_of_order(column, "<", other, issue_type)
+    return Rule(issue_type, F.col(column) < F.col(other), _compared(column, "<", other))
 
 
 def not_after(column: str, other: str, issue_type: str = "DATE_LOGIC_ERROR_DATES") -> Rule:
-    return _out_of_order(column, ">", other, issue_type)
-
+    return Rule(issue_type, F.col(column) > F.col(other), _compared(column, ">", other))
 
-def _out_of_order(column: str, relation: str, other: str, issue_type: str) -> Rule:
-    detail = f"concat('{column} (', string({column}), ') {relation} {other} (', string({other}), ')')"
-    return Rule(issue_type, f"{column} {relation} {other}", detail)
 
-
-def find_issues(rows: DataFrame, id_column: str, checks: RuleSet, read_parent: ParentReader) -> DataFrame:
+def find_issues(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame:
     """One row per issue: `record_id`, `issue_type`, `detail_key` and `detail`."""
-    rules = _all_rules(checks, id_column)
-    issues = unpack(
+    rules = [*_one_rule_per_issue(checks), _duplicate(id_column)]
+    issues = one_row_each(
         {
-            "issue_type": literal(issue_type),
-            "detail_key": literal(detail_key),
-            "detail": "CASE " + " ".join(f"WHEN {rule.broken} THEN {rule.detail}" for rule in rivals) + " END",
+            "issue_type": F.lit(rule.issue_type),
+            "detail_key": F.lit(rule.detail_key),
+            "detail": F.when(rule.broken, rule.detail),
         }
-        for (issue_type, detail_key), rivals in _by_issue(rules).items()
+        for rule in rules
     )
-    flagged = _with_context(rows, id_column, checks, read_parent).where(_any_broken(rules))
-    return flagged.selectExpr(f"{id_column} AS record_id", issues).where("detail IS NOT NULL")
+    flagged = _with_context(rows, id_column, checks).where(any_of(rule.broken for rule in rules))
+    return flagged.select(F.col(id_column).alias("record_id"), issues).where(F.col("detail").isNotNull())
 
 
-def with_issue_count(rows: DataFrame, id_column: str, checks: RuleSet, read_parent: ParentReader) -> DataFrame:
+def with_issue_count(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame:
     """The rows with `issue_count`, the number of issues that `find_issues` reports, and `is_duplicate`."""
-    issues = _by_issue(_all_rules(checks, id_column)).values()
-    return _with_context(rows, id_column, checks, read_parent).selectExpr(
+    duplicate = _duplicate(id_column)
+    counts = (is_true(rule.broken).cast("int") for rule in [*_one_rule_per_issue(checks), duplicate])
+    return _with_context(rows, id_column, checks).select(
         *rows.columns,
-        " + ".join(f"IF({_any_broken(rivals)}, 1, 0)" for rivals in issues) + " AS issue_count",
-        f"({_duplicate(id_column).broken}) IS TRUE AS is_duplicate",
+        reduce(operator.add, counts).alias("issue_count"),
+        is_true(duplicate.broken).alias("is_duplicate"),
     )
 
 
-def summarize_issues(rows: DataFrame, locator: str, checks: RuleSet, read_parent: ParentReader) -> DataFrame:
-    """One row per issue with its `violations` and the `lowest` and `highest` `locator` among them.
+def summarize_issues(rows: DataFrame, locator: str, checks: RuleSet) -> DataFrame:
+    """One row per issue type with its `violations` and the `lowest` and `highest` `locator` among them.
 
     For tables without a row id. `locator` must be part of the natural key, as it is then the same
     whichever copy of a row counts as the original.
     """
-    totals = _with_parents(rows, checks, read_parent).selectExpr(
-        unpack(
+    totals = _with_parents(rows, checks.parents, spread_by=rows.columns).select(
+        one_row_each(
             {
-                "issue_type": literal(issue_type),
-                "violations": f"count_if({_any_broken(rivals)})",
-                "lowest": f"min(IF({_any_broken(rivals)}, {locator}, NULL))",
-                "highest": f"max(IF({_any_broken(rivals)}, {locator}, NULL))",
+                "issue_type": F.lit(rule.issue_type),
+                "violations": F.count_if(rule.broken),
+                "lowest": F.min(F.when(rule.broken, F.col(locator))),
+                "highest": F.max(F.when(rule.broken, F.col(locator))),
             }
-            for (issue_type, _), rivals in _by_issue(_all_rules(checks)).items()
+            for rule in _one_rule_per_issue(checks)
         )
     )
-    duplicates = aggregate(
-        repeated_keys(rows, checks.natural_key),
-        [],
-        "'DUPLICATE' AS issue_type",
-        "nvl(sum(row_count - 1), 0) AS violations",
-        f"min({locator}) AS lowest",
-        f"max({locator}) AS highest",
+    duplicates = repeated_keys(rows, checks.natural_key).select(
+        F.lit("DUPLICATE").alias("issue_type"),
+        F.zeroifnull(F.sum(F.col("row_count") - 1)).alias("violations"),
+        F.min(locator).alias("lowest"),
+        F.max(locator).alias("highest"),
     )
     return union_all([totals, duplicates])
 
 
+def _shown(column: str) -> Column:
+    return wording(f"{column} = ", F.col(column))
+
+
+def _compared(column: str, relation: str, other: str) -> Column:
+    return wording(f"{column} (", F.col(column), f") {relation} {other} (", F.col(other), ")")
+
+
 def _duplicate(id_column: str) -> Rule:
-    return Rule("DUPLICATE", f"{id_column} > first_id", f"concat('duplicate of {id_column} = ', string(first_id))")
+    first_id = F.col("first_id")
+    return Rule("DUPLICATE", F.col(id_column) > first_id, wording(f"duplicate of {id_column} = ", first_id))
 
 
-def _all_rules(checks: RuleSet, id_column: str | None = None) -> list[Rule]:
-    duplicate = [_duplicate(id_column)] if id_column else []
-    return [*checks.rules, *(parent.must_exist for parent in checks.parents), *duplicate]
+def _must_exist(parent: Parent) -> Rule:
+    is_missing = F.isnotnull(parent.column) & F.isnull(f"_found_{parent.column}")
+    detail = wording(_shown(parent.column), f" not found in {parent.name}")
+    return Rule("MISSING_FK", is_missing, detail, parent.detail_key)
 
 
-def _by_issue(rules: Sequence[Rule]) -> dict[tuple[str, str], list[Rule]]:
+def _one_rule_per_issue(checks: RuleSet) -> list[Rule]:
+    """The row and parent rules, with those that share type and detail key folded into one."""
     grouped: dict[tuple[str, str], list[Rule]] = {}
-    for rule in rules:
+    for rule in [*checks.rules, *map(_must_exist, checks.parents)]:
         grouped.setdefault((rule.issue_type, rule.detail_key), []).append(rule)
-    return grouped
+    return [reduce(_first_broken, rivals) for rivals in grouped.values()]
 
 
-def _any_broken(rules: Sequence[Rule]) -> str:
-    return "(" + " OR ".join(f"({rule.broken})" for rule in rules) + ")"
+def _first_broken(rule: Rule, fallback: Rule) -> Rule:
+    detail = F.when(rule.broken, rule.detail).otherwise(fallback.detail)
+    return Rule(rule.issue_type, rule.broken | fallback.broken, detail, rule.detail_key)
 
 
-def _with_context(rows: DataFrame, id_column: str, checks: RuleSet, read_parent: ParentReader) -> DataFrame:
-    return _with_parents(with_first_id(rows, checks.natural_key, id_column), checks, read_parent)
+def _with_context(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame:
+    with_parents = _with_parents(rows, checks.parents, spread_by=[id_column])
+    return with_first_id(with_parents, checks.natural_key, id_column, origin=rows)
 
 
-def _with_parents(rows: DataFrame, checks: RuleSet, read_parent: ParentReader) -> DataFrame:
-    # Both sides of these joins come straight from a shuffle and nothing reuses their partitioning,
-    # which is what adaptive execution needs to split the rows of a dominant or null parent.
-    for parent in checks.parents:
-        known = read_parent(parent.name).selectExpr(
-            f"{parent.key} AS {parent.column}", f"true AS _found_{parent.column}", *parent.attributes
+def _with_parents(rows: DataFrame, parents: Iterable[Parent], spread_by: Sequence[str]) -> DataFrame:
+    joined = rows
+    for parent in parents:
+        key = [parent.column]
+        known = parent.rows.select(
+            F.col(parent.key).alias(parent.column), F.lit(True).alias(f"_found_{parent.column}"), *parent.attributes
         )
-        rows = rows.join(known, parent.column, "left")
-    return rows
+        joined = salted_lookup(joined, known, key, spread_by, hot_keys(rows, key))
+    return joined

@@ -8,56 +8,69 @@ legal suffix, that piece is removed and what remains of those texts is cut again
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import aggregate, union_all, unpack
+from tallyhouse.functions.columns import one_row_each
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.scratch import materialize
 
 
+class _Cut(NamedTuple):
+    """The place of piece number `piece` in a text that is `gap` characters shorter, moved by `shift`."""
+
+    gap: int
+    piece: int
+    shift: int
+
+
 def close_pairs(
     rows: DataFrame, id_column: str, text: str, block: Sequence[str], max_edits: int, crowd: int = 64
 ) -> DataFrame:
     """`id`, a higher `other_id` and `edits` for all pairs in a block whose texts are 1 to `max_edits` apart.
 
-    Texts must be distinct within a block. `crowd` only steers the work: a piece that more texts share
-    is refined instead of compared.
+    Texts must be distinct within a block. `crowd` steers the work but never the result: a piece that
+    more texts share is refined instead of compared.
     """
-    texts = materialize(rows.selectExpr(f"{id_column} AS id", f"{text} AS text", f"struct({', '.join(block)}) AS block"))
-    shorter = longer = texts.selectExpr("*", "xxhash64(block) AS bucket", "text AS rest")
-    own_pieces = [(0, piece, 0) for piece in range(max_edits + 1)]
+    texts = rows.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.struct(*block).alias("block"))
+    shorter = longer = materialize(texts).withColumns({"bucket": F.xxhash64("block"), "rest": F.col("text")})
+    own_pieces = [_Cut(0, piece, 0) for piece in range(max_edits + 1)]
     candidates = []
     while True:
         pieces = _cut(shorter, own_pieces, max_edits)
         probes = _cut(longer, _places_to_look(max_edits), max_edits)
-        # Texts that agree in all but `max_edits` characters are all pairs anyway; refining stops there.
-        sizes = aggregate(pieces.where(f"length(rest) > {max_edits}"), ["bucket"], "count(*) AS size")
-        crowded = materialize(sizes.where(f"size > {crowd}").select("bucket"))
-        others = probes.selectExpr("bucket", "id AS other_id", "text AS other_text", "block AS other_block")
+        # Texts that agree in all but `max_edits` characters are all results anyway; refining stops there.
+        sizes = pieces.where(F.length("rest") > max_edits).groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).select("bucket"))
+        others = probes.select("bucket", F.struct("id", "text", "block").alias("other"))
         candidates.append(pieces.join(crowded, "bucket", "left_anti").join(others, "bucket"))
         if crowded.isEmpty():
             break
-        shorter, longer = (materialize(side.join(crowded, "bucket", "left_semi").distinct()) for side in (pieces, probes))
+        shorter = materialize(pieces.join(crowded, "bucket", "left_semi").distinct())
+        longer = materialize(probes.join(crowded, "bucket", "left_semi").distinct())
 
-    compared = union_all(candidates).where("id != other_id AND block = other_block")
     return (
-        compared.selectExpr(
-            "least(id, other_id) AS id",
-            "greatest(id, other_id) AS other_id",
-            f"levenshtein(text, other_text, {max_edits}) AS edits",
+        union_all(candidates)
+        .where((F.col("id") != F.col("other.id")) & (F.col("block") == F.col("other.block")))
+        .select(
+            F.least("id", "other.id").alias("id"),
+            F.greatest("id", "other.id").alias("other_id"),
+            F.levenshtein("text", "other.text", max_edits).alias("edits"),
         )
-        .where("edits > 0")
+        .where(F.col("edits") > 0)
         .distinct()
     )
 
 
-def _places_to_look(max_edits: int) -> list[tuple[int, int, int]]:
-    """Where a piece of a text that is shorter by `gap` can turn up, as (gap, piece, shift).
+def _places_to_look(max_edits: int) -> list[_Cut]:
+    """Where the pieces of an equally long or shorter text can turn up in a text that is close to it.
 
     Some intact piece has at most as many edits before it as there are pieces before it, and likewise after it.
     """
     return [
-        (gap, piece, shift)
+        _Cut(gap, piece, shift)
         for gap in range(max_edits + 1)
         for piece in range(max_edits + 1)
         for shift in range(-piece, piece + 1)
@@ -65,20 +78,20 @@ def _places_to_look(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _cut(texts: DataFrame, cuts: Sequence[tuple[int, int, int]], max_edits: int) -> DataFrame:
+def _cut(texts: DataFrame, cuts: Sequence[_Cut], max_edits: int) -> DataFrame:
     """One row per cut, in the bucket of that piece, with the piece taken out of `rest`."""
-    places = unpack(
-        {"whole": f"length(rest) - {gap}", "piece": str(piece), "shift": str(shift)} for gap, piece, shift in cuts
-    )
-    bounds = texts.selectExpr("*", places).selectExpr(
-        "*",
-        f"int(whole * piece div {max_edits + 1}) + shift AS first",
-        f"int(whole * (piece + 1) div {max_edits + 1}) + shift AS beyond",
-    )
-    return bounds.where("whole >= 0 AND first >= 0 AND beyond <= length(rest)").selectExpr(
-        "id",
-        "text",
-        "block",
-        "xxhash64(bucket, whole, piece, substr(rest, first + 1, beyond - first)) AS bucket",
-        "concat(left(rest, first), substr(rest, beyond + 1)) AS rest",
+    places = one_row_each({name: F.lit(value) for name, value in cut._asdict().items()} for cut in cuts)
+    length, piece, shift = F.length("rest") - F.col("gap"), F.col("piece"), F.col("shift")
+    first = (length * piece / (max_edits + 1)).cast("int") + shift
+    beyond = (length * (piece + 1) / (max_edits + 1)).cast("int") + shift
+    return (
+        texts.select("*", places)
+        .where((length >= 0) & (first >= 0) & (beyond <= F.length("rest")))
+        .select(
+            "id",
+            "text",
+            "block",
+            F.xxhash64("bucket", length, piece, F.substr("rest", first + 1, beyond - first)).alias("bucket"),
+            F.concat(F.left("rest", first), F.substr("rest", beyond + 1)).alias("rest"),
+        )
     )

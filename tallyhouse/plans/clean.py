@@ -1,39 +1,47 @@
-"""Which raw records the clean layer accepts."""
+"""Which raw records the clean layer accepts, and that layer as reports read it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import between, is_in
-from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
-from tallyhouse.model.policy import FIRST_DAY, LAST_DAY, PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
-from tallyhouse.operators.dedup import all_present, keep_lowest_id
+from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.dates import in_calendar
+from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
+from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
+from tallyhouse.model.tables import AUDIT_COLUMNS
+from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.keys import surrogate_of
+from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Release
 
-
-def in_calendar(column: str) -> str:
-    return between(column, FIRST_DAY, LAST_DAY)
+_TIMESTAMPS = ("source_updated_at", "ingested_at", *AUDIT_COLUMNS)
 
 
-# What a record must meet by itself. A null fails every comparison, as it should.
-IS_VALID = {
-    CUSTOMERS: f"{all_present(['company_name', 'country', 'industry'])} AND {in_calendar('signup_date')}",
-    PLANS: f"""plan_name IS NOT NULL AND {is_in("plan_type", PLAN_TYPES)} AND {is_in("category", PLAN_CATEGORIES)}
-               AND base_price > 0 AND billing_cycle_months > 0""",
-    SUBSCRIPTIONS: f"""{all_present(["customer_id", "plan_id"])} AND amount > 0 AND {in_calendar("start_date")}
-                       AND (end_date IS NULL OR end_date >= start_date AND {in_calendar("end_date")})""",
-    TRANSACTIONS: f"""sub_id IS NOT NULL AND {is_in("status", PAYMENT_STATUSES)} AND amount >= 0
-                      AND {in_calendar("tx_date")}""",
-}
+def is_valid(entity: Entity) -> Column:
+    """What a raw record must meet by itself. A null fails every comparison, as it should."""
+    is_identified = all_present(entity.identified_by)
+    if entity is CUSTOMERS:
+        return is_identified & F.isnotnull("industry") & in_calendar("signup_date")
+    if entity is PLANS:
+        is_known_kind = F.col("plan_type").isin(*PLAN_TYPES) & F.col("category").isin(*PLAN_CATEGORIES)
+        return is_identified & is_known_kind & (F.col("base_price") > 0) & (F.col("billing_cycle_months") > 0)
+    if entity is SUBSCRIPTIONS:
+        ends_well = F.isnull("end_date") | (in_calendar("end_date") & (F.col("end_date") >= F.col("start_date")))
+        return is_identified & (F.col("amount") > 0) & in_calendar("start_date") & ends_well
+    return is_identified & F.col("status").isin(*PAYMENT_STATUSES) & (F.col("amount") >= 0) & in_calendar("tx_date")
 
-# What it must meet against its clean parents.
-FITS_PARENTS = {
-    SUBSCRIPTIONS: "signup_date <= start_date",
-    TRANSACTIONS: "tx_date >= start_date AND (end_date IS NULL OR tx_date <= end_date)",
-}
 
-_NOT_INHERITED = ("source_updated_at", "ingested_at", "created_at", "updated_at")
+def fits_parents(entity: Entity) -> Column:
+    """What a record must meet against the columns of its clean parents."""
+    if entity is SUBSCRIPTIONS:
+        return F.col("start_date") >= F.col("signup_date")
+    if entity is TRANSACTIONS:
+        return F.col("tx_date").between(F.col("start_date"), F.coalesce("end_date", "tx_date"))
+    return F.lit(True)
 
 
 def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
@@ -41,19 +49,81 @@ def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame
 
     Whether a record fits its parents depends on its natural key alone, so copies can be dropped
     before the parents are joined. That is what tames a dominant parent: a subscription keeps at most
-    one payment per day and status, however many it has sent.
+    one payment per day and status, and a customer one subscription per day and plan.
     """
-    valid = records.select(*entity.export.columns).where(IS_VALID[entity])
-    kept = keep_lowest_id(valid, entity.natural_key, entity.id)
+    valid = records.select(*entity.export.columns).where(is_valid(entity))
+    kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
     renamed = kept.withColumnsRenamed({each.id: each.source_id for each in (entity, *entity.parents)})
-    keyed = renamed.withColumn(entity.id, F.expr(surrogate_of(entity.source_id)))
-    return with_parents(entity, keyed, clean).where(FITS_PARENTS.get(entity, "true"))
+    keyed = renamed.withColumn(entity.id, surrogate_of(entity.source_id))
+    return with_parents(entity, keyed, clean).where(fits_parents(entity))
 
 
 def with_parents(entity: Entity, rows: DataFrame, clean: EntityReader) -> DataFrame:
     """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix."""
     for parent in entity.parents:
         known = clean(parent).withColumnRenamed("amount", f"{parent.name}_amount")
-        inherited = [column for column in known.columns if column not in (*rows.columns, *_NOT_INHERITED)]
-        rows = rows.join(known.select(parent.source_id, *inherited), parent.source_id)
+        not_inherited = {*rows.columns, *_TIMESTAMPS} - {parent.source_id}
+        rows = rows.join(known.drop(*not_inherited), parent.source_id)
     return rows
+
+
+def by_source_ids(rows: DataFrame) -> DataFrame:
+    """Clean rows without surrogates, and with the CRM's ids under their original names."""
+    without_surrogates = rows.drop(*(entity.id for entity in ENTITIES))
+    return without_surrogates.withColumnsRenamed({entity.source_id: entity.id for entity in ENTITIES})
+
+
+class CleanLayer:
+    """Clean customers, plans, subscriptions and payments, each row with the columns of all its parents.
+
+    Catalyst prunes the columns that a report leaves unused, so the width costs nothing, and no
+    report joins a parent again that was already joined to validate the row.
+    """
+
+    def __init__(self, build: Callable[[Entity, EntityReader], DataFrame]) -> None:
+        self._build = build
+        self._tables: dict[Entity, DataFrame] = {}
+
+    @classmethod
+    def from_raw(cls, raw: EntityReader) -> CleanLayer:
+        """What a first load of these raw records would accept, without storing anything."""
+        return cls(lambda entity, clean: accept(entity, raw(entity), clean))
+
+    @classmethod
+    def from_export(cls, spark: SparkSession, folder: str) -> CleanLayer:
+        """What a first load of the exported records would accept; edits are not applied."""
+        return cls.from_raw(Feed(spark, folder).records)
+
+    @classmethod
+    def from_release(cls, release: Release) -> CleanLayer:
+        """The stored clean tables of a warehouse."""
+        return cls(lambda entity, clean: with_parents(entity, release.read(entity.clean), clean))
+
+    def reusing_subscriptions(self, *inherited: str) -> CleanLayer:
+        """The same layer with its subscriptions computed once, keeping just these columns of their parents."""
+        own = SUBSCRIPTIONS.clean.columns_except(*_TIMESTAMPS)
+        layer = CleanLayer(self._build)
+        layer._tables[SUBSCRIPTIONS] = materialize(self.table(SUBSCRIPTIONS).select(*own, *inherited))
+        return layer
+
+    def table(self, entity: Entity) -> DataFrame:
+        """The rows under the clean tables' names: `sub_id` is a surrogate and `source_sub_id` the CRM's id."""
+        if entity not in self._tables:
+            self._tables[entity] = self._build(entity, self.table)
+        return self._tables[entity]
+
+    @property
+    def customers(self) -> DataFrame:
+        return by_source_ids(self.table(CUSTOMERS))
+
+    @property
+    def plans(self) -> DataFrame:
+        return by_source_ids(self.table(PLANS))
+
+    @property
+    def subscriptions(self) -> DataFrame:
+        return by_source_ids(self.table(SUBSCRIPTIONS))
+
+    @property
+    def payments(self) -> DataFrame:
+        return by_source_ids(self.table(TRANSACTIONS))

@@ -1,37 +1,40 @@
 """Jobs that build the warehouse's tables, and jobs that report on runs.
 
-Three kinds: tables as a first load of the export gives them, computed in a single plan; tables as
-stored after a first and an incremental run; and drills that show how runs rerun, stop and abort.
+Three kinds: tables as a first load of the export gives them, computed without storing the layers
+below; tables as stored after a first and an incremental run; and whole loads, including the drills
+that show how runs rerun, stop and abort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
-from tallyhouse.ingest.raw import last_arrivals
+from tallyhouse.functions.dates import instant
 from tallyhouse.model import tables
-from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity
+from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import Breach
-from tallyhouse.operators.frames import union_all
-from tallyhouse.plans import mart, star
-from tallyhouse.plans.book import Book
+from tallyhouse.operators.frames import no_rows
+from tallyhouse.plans import mart, run_reports, star
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, Outcome, backfill, finish, start_at, two_runs
-from tallyhouse.plans.run_reports import Figure, figures_after, recoveries, table_changes, window_volumes
 from tallyhouse.plans.runs import start_run, utc_now
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Warehouse, empty_table
+from tallyhouse.sources.warehouse import Release, Warehouse
 
 _RUN_COLUMNS = ("run_id", "status", "watermark_lower_bound", "watermark_upper_bound")
-_TOTAL_COLLECTED = {"total_collected": Figure(tables.SALES_MART, "total_collected", "decimal(30,2)")}
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete customers with a plausible signup date, each company once."""
+    """Complete customers with a plausible signup date, each company once.
+
+    Of the valid records of one company the lowest id stays, with its values as delivered.
+    """
     return _first_clean(spark, data_dir, CUSTOMERS)
 
 
@@ -41,7 +44,10 @@ def clean_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid subscriptions of clean customers to clean plans with consistent dates, each once."""
+    """Paid subscriptions of clean customers to clean plans with consistent dates, each once.
+
+    The subscriptions of a customer or plan that was dropped as a duplicate are dropped with it.
+    """
     return _first_clean(spark, data_dir, SUBSCRIPTIONS)
 
 
@@ -52,29 +58,36 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per subscription with date keys, duration and payment totals."""
-    facts, _ = _first_facts(spark, data_dir)
+    facts = _first_subscription_facts(spark, CleanLayer.from_export(spark, data_dir).reusing_subscriptions())
     return facts.select(*_readable(tables.FACT_SUBSCRIPTION))
 
 
 def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per accepted payment with its subscription's customer version and plan."""
-    _, facts = _first_facts(spark, data_dir)
-    return facts.select(*_readable(tables.FACT_TRANSACTION, "created_at", "updated_at"))
+    """One row per accepted payment with its subscription's customer version and plan.
+
+    Inheriting the keys keeps all money of a subscription in one segment, even if the customer moves.
+    """
+    clean = CleanLayer.from_export(spark, data_dir).reusing_subscriptions()
+    facts = star.transaction_facts(clean.table(TRANSACTIONS), _first_subscription_facts(spark, clean))
+    return facts.select(*_readable(tables.FACT_TRANSACTION, *tables.AUDIT_COLUMNS))
 
 
 def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subscription in every calendar month in which it is active."""
-    return mart.subscription_months(Book.from_export(spark, data_dir))
+    """Each subscription in every calendar month in which it is active: the detail behind the mart."""
+    return mart.subscription_months(CleanLayer.from_export(spark, data_dir))
 
 
 def payment_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments per subscription and month, marking the money that the mart leaves out."""
-    return mart.payment_months(Book.from_export(spark, data_dir))
+    return mart.payment_months(CleanLayer.from_export(spark, data_dir))
 
 
 def dm_sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales mart: active, new and churned subscriptions, contract value and collections by month."""
-    rows = mart.mart_from_book(Book.from_export(spark, data_dir))
+    """Store the sales mart: active, new and churned subscriptions, contract value and collections.
+
+    One row per month, plan category and country. Refunds are not subtracted from collections.
+    """
+    rows = mart.mart_from_clean(CleanLayer.from_export(spark, data_dir))
     return Warehouse.temporary(spark).replace(tables.SALES_MART, rows)
 
 
@@ -84,12 +97,15 @@ def clean_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_plans_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean plans after a second run has reconciled the whole catalogue."""
+    """Clean plans after a second run has reconciled the whole catalogue, touching only rows that differ."""
     return _after_two_runs(spark, data_dir, tables.CLEAN_PLANS)
 
 
 def clean_subscriptions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean subscriptions after an incremental run has merged new, closed and edited ones."""
+    """Clean subscriptions after an incremental run has merged new, closed and edited ones.
+
+    Nothing is deleted: an edit that makes a subscription invalid leaves its last valid values in place.
+    """
     return _after_two_runs(spark, data_dir, tables.CLEAN_SUBSCRIPTIONS)
 
 
@@ -99,54 +115,57 @@ def clean_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_plan_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan dimension after an incremental run; changed attributes are overwritten."""
+    """The plan dimension after an incremental run; changed attributes are overwritten and no history is kept."""
     return _after_two_runs(spark, data_dir, tables.DIM_PLAN)
 
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension after an incremental run; a new name, country or industry opens a version."""
+    """The customer dimension after an incremental run; a new name, country or industry opens a version.
+
+    Keeping versions lets past sales stay with the country in which they were made.
+    """
     return _after_two_runs(spark, data_dir, tables.DIM_CUSTOMER)
 
 
 def fact_subscription_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscription fact after an incremental run has refreshed pins and totals."""
+    """The subscription fact after an incremental run has refreshed customer versions and payment totals."""
     return _after_two_runs(spark, data_dir, tables.FACT_SUBSCRIPTION)
 
 
 def fact_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment fact after an incremental run has rewritten the rows whose values or keys changed."""
+    """The payment fact after an incremental run has rewritten the rows whose values or inherited keys changed."""
     return _after_two_runs(spark, data_dir, tables.FACT_TRANSACTION)
 
 
 def etl_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole export into an empty warehouse; report the rows and the money in each table."""
-    release = run_load(Warehouse.temporary(spark), Feed(spark, data_dir).records, is_new="true")
-
-    def totals(table: Table) -> DataFrame:
-        money = next((name for name in ("amount", "base_price", "total_collected") if name in table.columns), None)
-        return release.read(table).selectExpr(
-            f"{literal(table.full_name)} AS table_name",
-            "count(*) AS row_count",
-            f"CAST({f'sum({money})' if money else 'NULL'} AS decimal(30,2)) AS amount_sum",
-        )
-
-    return union_all(map(totals, tables.LOADED_TABLES))
+    """Load the whole export into an empty warehouse; report the rows and the money in each published table."""
+    release = run_load(Warehouse.temporary(spark), Feed(spark, data_dir).records, is_new=F.lit(True))
+    return run_reports.table_totals(release)
 
 
 def etl_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every layer in a first and an incremental run; return the published mart."""
+    """Load every layer in a first and an incremental run; return the published mart.
+
+    The second run starts from the stored tables and merges only what arrived after the first one's clock.
+    """
     return two_runs(Feed(spark, data_dir))[-1].release.read(tables.SALES_MART)
 
 
 def etl_rerun_no_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a third time with nothing new, and show what each run inserted and changed in each table."""
-    compared = [*tables.CLEAN_TABLES, *tables.STAR_TABLES, tables.DQ_LOG]
+    """Run a third time with nothing new, and show what each run inserted and changed in each table.
+
+    The load is idempotent if that run only notes in the log that the open issues are still there.
+    """
     clocks = [FIRST_CLOCK, SECOND_CLOCK, datetime(2027, 1, 2)]
-    return table_changes(backfill(Warehouse.temporary(spark), Feed(spark, data_dir), clocks), compared)
+    outcomes = backfill(Warehouse.temporary(spark), Feed(spark, data_dir), clocks)
+    return run_reports.table_changes(_releases(outcomes), [*tables.CLEAN_TABLES, *tables.STAR_TABLES, tables.DQ_LOG])
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abandon a run after its clean writes, restart from the store alone, and show what readers saw."""
+    """Abandon a run after its clean writes, restart from the store alone, and show what readers saw.
+
+    The abandoned run's files are never published, and the next run covers its window without any repair.
+    """
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     first = finish(start_at(warehouse, feed, FIRST_CLOCK))
 
@@ -155,84 +174,63 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Outcome(abandoned.run, warehouse.release(), completed=False)
 
     restarted = finish(start_at(Warehouse(spark, warehouse.root.location), feed, SECOND_CLOCK))
-    figures = _sizes(tables.CLEAN_TRANSACTIONS, tables.DIM_CUSTOMER, tables.FACT_SUBSCRIPTION, tables.DQ_LOG)
-    figures |= _TOTAL_COLLECTED
-    report = figures_after([first, stopped, restarted], figures)
-    return report.selectExpr(*_RUN_COLUMNS, "ended_at IS NOT NULL AS has_ended", *figures)
+    figures = ["clean_transactions", "dim_customer", "fact_subscription", "dq_log", "total_collected"]
+    report = run_reports.run_figures(_releases([first, stopped, restarted]), figures)
+    return report.select(*_RUN_COLUMNS, F.isnotnull("ended_at").alias("has_ended"), *figures)
 
 
 def etl_abort_on_bad_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run three times; a run that meets a back-dated customer change publishes nothing and counts them."""
+    """Run three times; a run that meets back-dated customer changes publishes nothing and counts them.
+
+    Such a change would end a customer version before it begins. Readers keep the last good state.
+    """
     clocks = [FIRST_CLOCK, datetime(2026, 5, 15), SECOND_CLOCK]
     outcomes = backfill(Warehouse.temporary(spark), Feed(spark, data_dir), clocks)
     ends_too_early = Breach(tables.DIM_CUSTOMER.full_name, "valid_to", "RANGE")
-    bad_versions = " ".join(
-        f"WHEN {outcome.run.run_id} THEN {outcome.violation.counts.get(ends_too_early, 0) if outcome.violation else 0}L"
+    refusals = (
+        F.when(F.col("run_id") == outcome.run.run_id, outcome.violation.counts.get(ends_too_early))
         for outcome in outcomes
+        if outcome.violation
     )
-    figures = _sizes(tables.CLEAN_CUSTOMERS, tables.DIM_CUSTOMER, tables.FACT_TRANSACTION, tables.DQ_LOG)
-    figures |= _TOTAL_COLLECTED
-    report = figures_after(outcomes, figures)
-    return report.selectExpr(*_RUN_COLUMNS, f"CASE run_id {bad_versions} END AS bad_versions", *figures)
+    figures = ["clean_customers", "dim_customer", "fact_transaction", "dq_log", "total_collected"]
+    report = run_reports.run_figures(_releases(outcomes), figures)
+    return report.select(*_RUN_COLUMNS, F.coalesce(*refusals, F.lit(0)).cast("long").alias("bad_versions"), *figures)
 
 
 def etl_backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the warehouse in five yearly runs, and show how it grew."""
+    """Rebuild the warehouse in five yearly runs, each on top of the one before, and show how it grew."""
     clocks = [datetime(year, 1, 1) for year in range(2023, 2028)]
     outcomes = backfill(Warehouse.temporary(spark), Feed(spark, data_dir), clocks)
-    figures = {
-        **_sizes(tables.CLEAN_CUSTOMERS, tables.CLEAN_SUBSCRIPTIONS, tables.CLEAN_TRANSACTIONS),
-        **_sizes(tables.DIM_CUSTOMER, tables.FACT_TRANSACTION),
-        "open_issues": Figure(tables.DQ_LOG, "int(last_seen_run_id = {run})"),
-        "active_subscriptions": Figure(tables.SALES_MART, "active_subscriptions"),
-        **_TOTAL_COLLECTED,
-    }
-    return figures_after(outcomes, figures).select(*_RUN_COLUMNS, *figures)
+    sizes = ["clean_customers", "clean_subscriptions", "clean_transactions", "dim_customer", "fact_transaction"]
+    figures = [*sizes, "open_issues", "active_subscriptions", "total_collected"]
+    return run_reports.run_figures(_releases(outcomes), figures).select(*_RUN_COLUMNS, *figures)
 
 
 def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the incremental run: its status, the size of every layer, and its new and persisting issues."""
-    figures = {
-        **_sizes(*(entity.raw for entity in ENTITIES), *tables.CLEAN_TABLES, tables.DIM_DATE),
-        "dim_customer_total": Figure(tables.DIM_CUSTOMER),
-        "dim_customer_historical_versions": Figure(tables.DIM_CUSTOMER, "int(NOT is_current)"),
-        **_sizes(tables.DIM_PLAN, tables.FACT_SUBSCRIPTION, tables.FACT_TRANSACTION),
-        "datamart_records": Figure(tables.SALES_MART),
-        "dq_issues_new_this_run": Figure(tables.DQ_LOG, "int(run_id = {run})"),
-        "dq_issues_persisted_this_run": Figure(tables.DQ_LOG, "int(run_id < {run} AND last_seen_run_id = {run})"),
-        "dq_issues_all_time": Figure(tables.DQ_LOG),
-    }
-    summary = figures_after(two_runs(Feed(spark, data_dir))[-1:], figures)
-    return summary.selectExpr(
-        "run_id", "started_at AS run_started_at", "ended_at AS run_ended_at", "status AS run_status", *figures
-    )
+    summary = run_reports.run_figures(_releases(two_runs(Feed(spark, data_dir))[-1:]))
+    entry = (F.col(column).alias(f"run_{column}") for column in ("started_at", "ended_at", "status"))
+    return summary.select("run_id", *entry, *run_reports.SUMMARY_FIGURES)
 
 
 def etl_run_window(spark: SparkSession, data_dir: str, clock: datetime = datetime(2026, 7, 1)) -> DataFrame:
     """Start the next run on a copy of an existing run log; report its window and the rows waiting in it."""
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace(tables.ETL_RUNS, feed.read(tables.ETL_RUNS))
-    run = start_run(warehouse, clock)
-    return union_all(
-        last_arrivals(feed, entity, clock).selectExpr(
-            f"{literal(entity.raw.name)} AS table_name",
-            f"{run.run_id}L AS run_id",
-            f"{literal(run.lower)} AS watermark_lower_bound",
-            f"{run.now} AS watermark_upper_bound",
-            "count(*) AS state_rows",
-            f"count_if({'true' if entity is PLANS else run.window}) AS pending_rows",
-        )
-        for entity in ENTITIES
-    )
+    run, _ = start_run(warehouse, clock)
+    return run_reports.pending_rows(feed, run)
 
 
 def run_window_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged run, the rows that arrived in its window, and the run that made up for it if it stopped."""
-    feed = Feed(spark, data_dir)
-    runs, entities = feed.read(tables.ETL_RUNS), (CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
-    report = runs.join(window_volumes(runs, feed, entities), "run_id", "left").join(recoveries(runs), "run_id", "left")
-    volumes = (f"nvl({entity.name}_rows, 0) AS {entity.name}_rows" for entity in entities)
-    return report.selectExpr("run_id", "status", *volumes, "recovered_by")
+    feed, entities = Feed(spark, data_dir), (CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS)
+    runs = feed.read(tables.ETL_RUNS)
+    return (
+        runs.select("run_id", "status")
+        .join(run_reports.window_volumes(runs, feed, entities), "run_id", "left")
+        .fillna(0, [f"{entity.name}_rows" for entity in entities])
+        .join(run_reports.recoveries(runs), "run_id", "left")
+    )
 
 
 def _readable(table: Table, *also_hidden: str) -> list[str]:
@@ -242,22 +240,19 @@ def _readable(table: Table, *also_hidden: str) -> list[str]:
 
 
 def _first_clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    book = Book.from_export(spark, data_dir)
-    return book.clean(entity).select(*_readable(entity.clean, "created_at", "updated_at"))
+    rows = CleanLayer.from_export(spark, data_dir).table(entity)
+    return rows.select(*_readable(entity.clean, *tables.AUDIT_COLUMNS))
 
 
-def _first_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    book = Book.from_export(spark, data_dir).reusing_subscriptions()
-    no_versions = empty_table(spark, tables.DIM_CUSTOMER)
-    versions = star.customer_versions(no_versions, book.clean(CUSTOMERS), literal(utc_now()))
-    payments = book.clean(TRANSACTIONS)
-    subscriptions = star.subscription_facts(book.clean(SUBSCRIPTIONS), payments, versions, book.clean(PLANS))
-    return subscriptions, star.transaction_facts(payments, subscriptions)
+def _first_subscription_facts(spark: SparkSession, clean: CleanLayer) -> DataFrame:
+    no_versions = no_rows(spark, tables.DIM_CUSTOMER.schema)
+    versions = star.customer_versions(no_versions, clean.table(CUSTOMERS), instant(utc_now()))
+    return star.subscription_facts(clean.table(SUBSCRIPTIONS), clean.table(TRANSACTIONS), versions, clean.table(PLANS))
 
 
 def _after_two_runs(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return two_runs(Feed(spark, data_dir), [table])[-1].release.read(table).select(*_readable(table))
 
 
-def _sizes(*sized: Table) -> dict[str, Figure]:
-    return {table.name: Figure(table) for table in sized}
+def _releases(outcomes: Iterable[Outcome]) -> dict[int, Release]:
+    return {outcome.run.run_id: outcome.release for outcome in outcomes}

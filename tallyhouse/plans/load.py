@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tallyhouse.model.crm import CUSTOMERS, ENTITIES, Entity, EntityReader
+from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import (
+    AUDIT_COLUMNS,
     CLEAN_CUSTOMERS,
     CLEAN_PLANS,
     CLEAN_SUBSCRIPTIONS,
@@ -26,148 +26,155 @@ from tallyhouse.model.tables import (
     LOADED_TABLES,
     SALES_MART,
 )
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.merge import NEVER, differs, merge
+from tallyhouse.operators.keys import number_new_rows
+from tallyhouse.operators.merge import differs, merge
 from tallyhouse.plans import clean, mart, star
 from tallyhouse.plans.runs import complete_run, start_run, utc_now
 from tallyhouse.quality.checks import fact_findings, raw_findings
-from tallyhouse.quality.log import record_findings
-from tallyhouse.session import in_caller_context
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Release, Warehouse
-
-
-class Load:
-    """A run that has been logged as RUNNING. Nothing that it builds is visible until `publish`.
-
-    `raw` gives the whole raw state. The rows to merge are those in the run's window, unless
-    `is_new`, a SQL condition on raw rows, says otherwise.
-    """
-
-    def __init__(self, warehouse: Warehouse, raw: EntityReader, clock: datetime, is_new: str | None = None) -> None:
-        self._began = utc_now()
-        self.spark = warehouse.spark
-        self.raw = raw
-        self.run = start_run(warehouse, clock)
-        self.is_new = is_new or self.run.window
-        self.draft = warehouse.draft()
-        self._builds: dict[Table, Future] = {}
-
-    def build(self, tables: Collection[Table] = LOADED_TABLES) -> None:
-        """Write the tables and those that they are built from, each as soon as its inputs are ready."""
-        with ThreadPoolExecutor(len(_STEPS)) as pool:
-            for table in with_upstream(tables):
-                if table not in self._builds:
-                    self._builds[table] = pool.submit(in_caller_context(self.spark, _STEPS[table].build), self)
-        for build in self._builds.values():
-            build.result()
-
-    def built(self, table: Table) -> DataFrame:
-        """The table as this run leaves it; waits until it is written."""
-        self._builds[table].result()
-        return self.draft.read(table)
-
-    def publish(self) -> Release:
-        """Check keys and references, then publish all built tables and the run's completion together."""
-        self.draft.check_keys([table for table in self._builds if table is not SALES_MART])
-        complete_run(self.draft, self.run, ended_at=self.run.clock + (utc_now() - self._began))
-        return self.draft.publish()
-
-    def upsert(self, table: Table, rows: DataFrame, ignore_case: Sequence[str] = ()) -> None:
-        """Insert new rows and rewrite those that differ; the others keep their audit timestamps."""
-        changed = differs(table.columns_except(*table.key, table.surrogate, "created_at", "updated_at"), ignore_case)
-        stamped = rows.selectExpr("*", f"{self.run.now} AS created_at", f"{self.run.now} AS updated_at")
-        self.draft.update(
-            table,
-            stamped.select(*table.columns),
-            lambda stored, new: merge(stored, new, table.key, changed, keep=["created_at"]),
-        )
+from tallyhouse.quality.log import is_raw_issue, record_findings
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.warehouse import Draft, Release, Warehouse
+
+logger = logging.getLogger(__name__)
+
+# The tables that have to be loaded before each table.
+_INPUTS = {
+    CLEAN_SUBSCRIPTIONS: (CLEAN_CUSTOMERS, CLEAN_PLANS),
+    CLEAN_TRANSACTIONS: (CLEAN_SUBSCRIPTIONS,),
+    DIM_CUSTOMER: (CLEAN_CUSTOMERS,),
+    DIM_PLAN: (CLEAN_PLANS,),
+    FACT_SUBSCRIPTION: (CLEAN_TRANSACTIONS, DIM_CUSTOMER, DIM_DATE, DIM_PLAN),
+    FACT_TRANSACTION: (FACT_SUBSCRIPTION,),
+    DQ_LOG: (FACT_TRANSACTION,),
+    SALES_MART: (FACT_TRANSACTION,),
+}
 
 
 def run_load(
     warehouse: Warehouse,
     raw: EntityReader | None = None,
     clock: datetime | None = None,
-    tables: Collection[Table] = LOADED_TABLES,
-    is_new: str | None = None,
+    is_new: Column | None = None,
 ) -> Release:
     """Merge what has arrived since the last completed run into every layer; the first run is no different.
 
     Reads the warehouse's own raw layer unless given `raw`. A broken constraint raises
-    `ConstraintViolation`: the run then stays RUNNING, publishes nothing, and the next one covers its
-    window. All tables share one high-water mark, so a warehouse must always load the same `tables`.
+    `ConstraintViolation`: the run then stays RUNNING, publishes nothing, and the next one covers its window.
     """
     load = Load(warehouse, raw or warehouse.release().raw, clock or utc_now(), is_new)
-    load.build(tables)
+    load.build()
     return load.publish()
 
 
-def with_upstream(tables: Collection[Table]) -> list[Table]:
-    """The tables and all that they are built from, inputs first."""
-    wanted = set(tables)
-    for table, step in reversed(_STEPS.items()):
-        if table in wanted:
-            wanted.update(step.inputs)
-    return [table for table in _STEPS if table in wanted]
-
-
-def _clean(entity: Entity, load: Load) -> None:
-    # The plan catalogue is reconciled as a whole. The others are deduplicated within the new rows
-    # only, and a row that is refused for a missing parent is not tried again until it is edited.
-    records = load.raw(entity) if entity.clean is CLEAN_PLANS else load.raw(entity).where(load.is_new)
-    accepted = clean.accept(entity, records, lambda parent: load.built(parent.clean))
-    load.upsert(entity.clean, accepted, ignore_case=["company_name", "country"] if entity is CUSTOMERS else [])
-
+def with_inputs(tables: Collection[Table]) -> set[Table]:
+    """The tables and all that they are built from."""
+    return set(tables).union(*(with_inputs(_INPUTS.get(table, ())) for table in tables))
 
-def _dim_date(load: Load) -> None:
-    load.draft.update(DIM_DATE, star.calendar(load.spark), lambda stored, days: merge(stored, days, DIM_DATE.key, NEVER))
-
-
-def _dim_plan(load: Load) -> None:
-    load.upsert(DIM_PLAN, load.built(CLEAN_PLANS).drop("created_at", "updated_at"))
-
-
-def _dim_customer(load: Load) -> None:
-    load.draft.update(DIM_CUSTOMER, load.built(CLEAN_CUSTOMERS), partial(star.customer_versions, now=load.run.now))
-
-
-def _fact_subscription(load: Load) -> None:
-    facts = star.subscription_facts(*map(load.built, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER, DIM_PLAN)))
-    load.draft.update(FACT_SUBSCRIPTION, facts, partial(merge, key=FACT_SUBSCRIPTION.key))
-
-
-def _fact_transaction(load: Load) -> None:
-    payments, subscriptions = load.built(CLEAN_TRANSACTIONS), load.built(FACT_SUBSCRIPTION)
-    before = load.draft.base
-    if before.has(FACT_TRANSACTION):
-        payments = star.payments_to_refresh(payments, subscriptions, before.read(FACT_SUBSCRIPTION), load.run.now)
-    load.upsert(FACT_TRANSACTION, star.transaction_facts(payments, subscriptions))
 
+class Load:
+    """A run that has been logged as RUNNING. Nothing that it builds is visible until `publish`.
 
-def _dq_log(load: Load) -> None:
-    # The raw rules need no other step, so they run while the layers are being built.
-    in_raw = materialize(raw_findings(load.raw))
-    in_facts = fact_findings(*map(load.built, _STEPS[DQ_LOG].inputs))
-    load.draft.update(DQ_LOG, union_all([in_raw, in_facts]), partial(record_findings, run=load.run))
+    `raw` gives the whole raw state. The rows to merge are those in the run's window, unless
+    `is_new`, a condition on raw rows, says otherwise.
+    """
 
+    def __init__(self, warehouse: Warehouse, raw: EntityReader, clock: datetime, is_new: Column | None = None) -> None:
+        self._began = utc_now()
+        self.run, started = start_run(warehouse, clock)
+        self.draft = Draft(started)
+        self._spark = warehouse.spark
+        self._raw = raw
+        self._is_new = self.run.window if is_new is None else is_new
+        self._tables: set[Table] = set()
+        logger.info("run %d covers %s to %s", self.run.run_id, self.run.lower, clock)
 
-def _sales_mart(load: Load) -> None:
-    load.draft.replace(SALES_MART, mart.mart_from_star(*map(load.built, _STEPS[SALES_MART].inputs)))
+    def build(self, tables: Collection[Table] = LOADED_TABLES) -> None:
+        """Write the tables and their inputs. Each step reads stored tables, so a lost executor costs little.
 
+        All tables share one high-water mark: a warehouse must be loaded with the same `tables` every time.
+        """
+        self._tables = with_inputs(tables)
+        # The quality rules read the raw layer only, so they run while the other layers are being built.
+        side_by_side(self._spark, [self._build_layers, partial(self._write, {DQ_LOG: self._log_raw_issues})])
+        self._write({DQ_LOG: self._verify_facts, SALES_MART: self._refresh_mart})
 
-class _Step(NamedTuple):
-    build: Callable[[Load], None]
-    inputs: tuple[Table, ...] = ()
+    def publish(self) -> Release:
+        """Check keys and references, then publish all built tables and the run's completion together."""
+        self.draft.check_keys([table for table in LOADED_TABLES if table in self._tables and table is not SALES_MART])
+        complete_run(self.draft, self.run, ended_at=self.run.clock + (utc_now() - self._began))
+        release = self.draft.publish()
+        logger.info("run %d is published as release %d", self.run.run_id, release.number)
+        return release
+
+    def _build_layers(self) -> None:
+        self._write(
+            {
+                CLEAN_CUSTOMERS: partial(self._load_clean, CUSTOMERS, ignore_case=CUSTOMERS.caseless),
+                CLEAN_PLANS: partial(self._load_clean, PLANS),
+                DIM_DATE: self._load_calendar,
+            }
+        )
+        self._write(
+            {
+                CLEAN_SUBSCRIPTIONS: partial(self._load_clean, SUBSCRIPTIONS),
+                DIM_CUSTOMER: self._load_customer_versions,
+                DIM_PLAN: self._load_plan_dimension,
+            }
+        )
+        self._write({CLEAN_TRANSACTIONS: partial(self._load_clean, TRANSACTIONS)})
+        self._write({FACT_SUBSCRIPTION: self._load_subscription_facts})
+        self._write({FACT_TRANSACTION: self._load_transaction_facts})
 
+    def _write(self, steps: Mapping[Table, Callable[[], None]]) -> None:
+        """Run, side by side, the steps whose tables are being built."""
+        side_by_side(self._spark, [step for table, step in steps.items() if table in self._tables])
 
-# Every table comes after its inputs.
-_STEPS = {
-    **{e.clean: _Step(partial(_clean, e), tuple(parent.clean for parent in e.parents)) for e in ENTITIES},
-    DIM_DATE: _Step(_dim_date),
-    DIM_PLAN: _Step(_dim_plan, (CLEAN_PLANS,)),
-    DIM_CUSTOMER: _Step(_dim_customer, (CLEAN_CUSTOMERS,)),
-    FACT_SUBSCRIPTION: _Step(_fact_subscription, (CLEAN_TRANSACTIONS, DIM_DATE, DIM_PLAN, DIM_CUSTOMER)),
-    FACT_TRANSACTION: _Step(_fact_transaction, (CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION)),
-    DQ_LOG: _Step(_dq_log, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION, FACT_TRANSACTION)),
-    SALES_MART: _Step(_sales_mart, (FACT_SUBSCRIPTION, FACT_TRANSACTION, DIM_CUSTOMER, DIM_PLAN)),
-}
+    def _upsert(self, table: Table, rows: DataFrame, ignore_case: Sequence[str] = ()) -> None:
+        """Insert new rows and rewrite those that differ; the others keep their audit timestamps."""
+        has_changed = differs(table.columns_except(*table.key, table.surrogate, *AUDIT_COLUMNS), ignore_case)
+        stamped = rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, self.run.now)).to(table.schema)
+        self.draft.update(table, stamped, partial(merge, key=table.key, replace_when=has_changed, keep=["created_at"]))
+
+    def _load_clean(self, entity: Entity, ignore_case: Sequence[str] = ()) -> None:
+        # The plan catalogue is reconciled as a whole. The others are deduplicated within the new rows
+        # only, and a row that is refused for a missing parent is not tried again until it is edited.
+        records = self._raw(entity) if entity is PLANS else self._raw(entity).where(self._is_new)
+        accepted = clean.accept(entity, records, lambda parent: self.draft.read(parent.clean))
+        self._upsert(entity.clean, accepted, ignore_case)
+
+    def _load_calendar(self) -> None:
+        self.draft.update(DIM_DATE, star.calendar(self._spark), partial(merge, key=DIM_DATE.key, replace_when=False))
+
+    def _load_plan_dimension(self) -> None:
+        self._upsert(DIM_PLAN, self.draft.read(CLEAN_PLANS))
+
+    def _load_customer_versions(self) -> None:
+        customers = self.draft.read(CLEAN_CUSTOMERS)
+        self.draft.update(DIM_CUSTOMER, customers, partial(star.customer_versions, now=self.run.now))
+
+    def _load_subscription_facts(self) -> None:
+        inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER, DIM_PLAN))
+        self.draft.update(FACT_SUBSCRIPTION, star.subscription_facts(*inputs), partial(merge, key=FACT_SUBSCRIPTION.key))
+
+    def _load_transaction_facts(self) -> None:
+        payments, subscriptions = self.draft.read(CLEAN_TRANSACTIONS), self.draft.read(FACT_SUBSCRIPTION)
+        before = self.draft.base
+        if before.has(FACT_TRANSACTION):
+            payments = star.payments_to_refresh(payments, subscriptions, before.read(FACT_SUBSCRIPTION), self.run.now)
+        self._upsert(FACT_TRANSACTION, star.transaction_facts(payments, subscriptions))
+
+    def _refresh_mart(self) -> None:
+        inputs = map(self.draft.read, (FACT_SUBSCRIPTION, FACT_TRANSACTION, DIM_CUSTOMER, DIM_PLAN))
+        self.draft.replace(SALES_MART, mart.mart_from_star(*inputs))
+
+    def _log_raw_issues(self) -> None:
+        """Write the part of the log that is about raw records; `_verify_facts` adds the rest."""
+        stored = self.draft.base.read(DQ_LOG)
+        merged = record_findings(stored.where(is_raw_issue()), raw_findings(self._raw), self.run)
+        self.draft.replace(DQ_LOG, number_new_rows(merged, "log_id", stored))
+
+    def _verify_facts(self) -> None:
+        stored = self.draft.base.read(DQ_LOG).where(~is_raw_issue())
+        inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION, FACT_TRANSACTION))
+        merged = record_findings(stored, fact_findings(*inputs), self.run)
+        self.draft.append(DQ_LOG, number_new_rows(merged, "log_id", stored.union(self.draft.read(DQ_LOG))))

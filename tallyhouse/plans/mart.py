@@ -9,127 +9,119 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_success, money
+from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import each_month, key_date, month_label, month_start
-from tallyhouse.operators.frames import aggregate
-from tallyhouse.plans.book import Book
-
-START_MONTH = f"{month_start('start_date')} AS start_month"
-END_MONTH = f"{month_start('end_date')} AS end_month"
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
 
 
 def cap(subscriptions: DataFrame) -> Column:
     """The last day that the subscriptions say anything about, as a scalar subquery."""
-    return subscriptions.selectExpr("max(coalesce(end_date, start_date))").scalar()
+    return subscriptions.select(F.max(F.coalesce("end_date", "start_date"))).scalar()
 
 
-def cap_month(subscriptions: DataFrame) -> Column:
-    return subscriptions.selectExpr(month_start("max(coalesce(end_date, start_date))")).scalar()
+def term_months() -> list[Column]:
+    """A subscription's `start_month` and its `end_month`, which is null while it is open."""
+    return [month_start("start_date").alias("start_month"), month_start("end_date").alias("end_month")]
 
 
-def active_months(spans: DataFrame, last_month: Column) -> DataFrame:
-    """One row per span and `month` from its `start_month` through its `end_month`, or `last_month` if open."""
-    capped = spans.withColumn("_last_month", last_month)
-    return capped.selectExpr(*spans.columns, f"{each_month('start_month', 'nvl(end_month, _last_month)')} AS month")
+def active_months(terms: DataFrame, last_day: Column) -> DataFrame:
+    """One row per term and `month` from its `start_month` through its `end_month`, or `last_day` if it is open."""
+    closed = terms.withColumn("_last_month", F.coalesce("end_month", month_start(last_day)))
+    return closed.withColumn("month", each_month("start_month", "_last_month")).drop("_last_month")
 
 
-def grouped_months(subscriptions: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
-    """`active_months` of the subscriptions that share `by`, a start month and an end month, counted as `n`.
+def grouped_months(subscriptions: DataFrame, by: Sequence[str], last_day: Column) -> DataFrame:
+    """`active_months` of the groups that share `by` and their term's months, with their size `n` and `value`.
 
     Grouping first makes the expansion grow with the calendar instead of with the subscriptions.
     """
-    spans = aggregate(subscriptions, [*by, START_MONTH, END_MONTH], "count(*) AS n", *measures)
-    return active_months(spans, cap_month(subscriptions))
+    terms = subscriptions.groupBy(*by, *term_months()).agg(F.count("*").alias("n"), F.sum("amount").alias("value"))
+    return active_months(terms, last_day)
 
 
-def subscription_months(book: Book) -> DataFrame:
+def subscription_months(clean: CleanLayer) -> DataFrame:
     """One row per subscription and active month, with its whole amount in each."""
-    subscriptions = book.reusing_subscriptions("category", "country").subscriptions
-    return active_months(subscriptions.selectExpr("*", START_MONTH, END_MONTH), cap_month(subscriptions)).selectExpr(
+    subscriptions = clean.reusing_subscriptions("category", "country").subscriptions
+    month = F.col("month")
+    return active_months(subscriptions.select("*", *term_months()), cap(subscriptions)).select(
         "sub_id",
-        "month AS month_start",
-        "category AS plan_category",
+        month.alias("month_start"),
+        F.col("category").alias("plan_category"),
         "country",
         "amount",
-        "month = start_month AS is_new",
-        "month <=> end_month AS is_churned",
+        (month == F.col("start_month")).alias("is_new"),
+        month.eqNullSafe(F.col("end_month")).alias("is_churned"),
     )
 
 
-def with_in_mart(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Add `in_mart`: whether the payment falls into one of its subscription's active months."""
-    in_mart = f"{_in_own_months('tx_date')} AND {month_start('tx_date')} <= _last_month"
-    return payments.withColumn("_last_month", cap_month(subscriptions)).selectExpr(*payments.columns, f"{in_mart} AS in_mart")
+def is_in_mart(last_day: Column) -> Column:
+    """Whether a payment falls into one of its subscription's active months, given the cap."""
+    return _in_term_months() & (F.col("tx_date") <= F.last_day(last_day))
 
 
-def payment_months(book: Book) -> DataFrame:
+def payment_months(clean: CleanLayer) -> DataFrame:
     """Successful payments per subscription and month, and whether the mart counts them."""
-    book = book.reusing_subscriptions()
-    payments = with_in_mart(book.payments.where("status = 'Success'"), book.subscriptions)
-    return aggregate(
-        payments,
-        ["sub_id", f"{month_start('tx_date')} AS month_start"],
-        "count(*) AS payment_count",
-        "CAST(sum(amount) AS decimal(22,2)) AS monthly_payments",
-        "bool_and(in_mart) AS in_mart",
+    clean = clean.reusing_subscriptions()
+    return (
+        clean.payments.where(is_success())
+        .withColumn("in_mart", is_in_mart(cap(clean.subscriptions)))
+        .groupBy("sub_id", month_start("tx_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            money(F.sum("amount")).alias("monthly_payments"),
+            F.bool_and("in_mart").alias("in_mart"),
+        )
     )
 
 
-def sales_performance(subscriptions: DataFrame, successes: DataFrame) -> DataFrame:
-    """The mart, from subscriptions and successful payments that both carry category, country and the term's dates."""
-    segment = ["category", "country"]
-    activity = aggregate(
-        grouped_months(subscriptions, segment, "sum(amount) AS value"),
-        ["month", *segment],
-        "sum(n) AS active",
-        "sum(IF(month = start_month, n, 0)) AS started",
-        "sum(IF(month = end_month, n, 0)) AS ended",
-        "sum(value) AS value",
-    )
-    # Payments after the cap need no filter: there is no activity for them to join.
-    collections = aggregate(
-        successes.where(_in_own_months("tx_date")),
-        [f"{month_start('tx_date')} AS month", *segment],
-        "sum(amount) AS collected",
+def sales_performance(subscriptions: DataFrame, successes: DataFrame, last_day: Column) -> DataFrame:
+    """The mart, from subscriptions and successful payments that both carry category, country and the term's dates.
+
+    Both are reduced to months and segments separately, so no subscription is ever expanded into its months.
+    """
+    segment, month = ["category", "country"], F.col("month")
+    activity = grouped_months(subscriptions, segment, last_day)
+    collections = successes.where(_in_term_months()).select(
+        month_start("tx_date").alias("month"), *segment, F.col("amount").alias("collected")
     )
-    return activity.join(collections, ["month", *segment], "left").selectExpr(
-        f"{month_label('month')} AS calendar_month",
-        "category AS plan_category",
-        "country",
-        "active AS active_subscriptions",
-        "started AS new_subscriptions",
-        "ended AS churned_subscriptions",
-        "CAST(value AS decimal(22,2)) AS total_contract_value",
-        "CAST(nvl(collected, 0) AS decimal(30,2)) AS total_collected",
+    return (
+        union_all([activity, collections])
+        .groupBy(month, *segment)
+        .agg(
+            F.sum("n").alias("active_subscriptions"),
+            sum_if(month == F.col("start_month"), "n").alias("new_subscriptions"),
+            sum_if(month == F.col("end_month"), "n").alias("churned_subscriptions"),
+            money(F.sum("value")).alias("total_contract_value"),
+            money(F.sum("collected"), digits=30).alias("total_collected"),
+        )
+        # Months after the cap may have payments, but no subscription is active in them.
+        .where(F.isnotnull("active_subscriptions"))
+        .withColumn("month", month_label(month))
+        .withColumnsRenamed({"month": "calendar_month", "category": "plan_category"})
     )
 
 
-def mart_from_book(book: Book) -> DataFrame:
+def mart_from_clean(clean: CleanLayer) -> DataFrame:
     """The mart of a first load, in which every customer has a single version."""
-    book = book.reusing_subscriptions("category", "country")
-    return sales_performance(book.subscriptions, book.payments.where("status = 'Success'"))
+    clean = clean.reusing_subscriptions("category", "country")
+    return sales_performance(clean.subscriptions, clean.payments.where(is_success()), cap(clean.subscriptions))
 
 
 def mart_from_star(
     subscription_facts: DataFrame, transaction_facts: DataFrame, dim_customer: DataFrame, dim_plan: DataFrame
 ) -> DataFrame:
     """The mart by the country of each subscription's pinned customer version and its plan's current category."""
-    subscriptions = (
-        subscription_facts.join(dim_customer.select("customer_id", "country"), "customer_id")
-        .join(dim_plan.select("plan_id", "category"), "plan_id")
-        .selectExpr(
-            "sub_id",
-            "category",
-            "country",
-            "amount",
-            f"{key_date('start_date_key')} AS start_date",
-            f"{key_date('end_date_key')} AS end_date",
-        )
-    )
-    successes = transaction_facts.where("is_success").selectExpr("sub_id", "amount", f"{key_date('date_key')} AS tx_date")
-    return sales_performance(subscriptions, successes.join(subscriptions.drop("amount"), "sub_id"))
+    dated = subscription_facts.withColumns({"start_date": key_date("start_date_key"), "end_date": key_date("end_date_key")})
+    countries, categories = dim_customer.select("customer_id", "country"), dim_plan.select("plan_id", "category")
+    subscriptions = dated.join(countries, "customer_id").join(categories, "plan_id")
+    successes = transaction_facts.where("is_success").select("sub_id", "amount", key_date("date_key").alias("tx_date"))
+    return sales_performance(subscriptions, successes.join(subscriptions.drop("amount"), "sub_id"), cap(dated))
 
 
-def _in_own_months(day: str) -> str:
+def _in_term_months() -> Column:
     """A later edit can move a subscription's dates away from payments that were accepted before."""
-    return f"{day} >= {month_start('start_date')} AND (end_date IS NULL OR {day} <= last_day(end_date))"
+    return F.col("tx_date").between(month_start("start_date"), F.last_day(F.coalesce("end_date", "tx_date")))

@@ -12,7 +12,7 @@ from tallyhouse.model.crm import ENTITIES
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import LOADED_TABLES
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.load import Load, with_upstream
+from tallyhouse.plans.load import Load, with_inputs
 from tallyhouse.plans.runs import Run, next_run
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Release, Warehouse
@@ -36,7 +36,7 @@ class Outcome:
 
 def start_at(warehouse: Warehouse, feed: Feed, clock: datetime, tables: Collection[Table] = LOADED_TABLES) -> Load:
     """Bring the raw tables that `tables` depend on to their state at `clock`, and start a run on them."""
-    needed = with_upstream(tables)
+    needed = with_inputs(tables)
     raw = ingest(warehouse, feed, clock, [entity for entity in ENTITIES if entity.clean in needed])
     return Load(warehouse, raw.raw, clock)
 

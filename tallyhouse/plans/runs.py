@@ -5,14 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.dates import instant
+from tallyhouse.ingest.raw import ingested_between
 from tallyhouse.model.policy import NEVER_LOADED
 from tallyhouse.model.tables import ETL_RUNS
+from tallyhouse.operators.frames import constants
 from tallyhouse.sources.warehouse import Draft, Release, Warehouse
 
+RUNNING = "RUNNING"
+COMPLETED = "COMPLETED"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -26,13 +31,13 @@ class Run:
     clock: datetime
 
     @property
-    def now(self) -> str:
-        return literal(self.clock)
+    def now(self) -> Column:
+        return instant(self.clock)
 
     @property
-    def window(self) -> str:
-        """The condition on raw rows. Its bounds are literals, so it is pushed down to the scan."""
-        return f"ingested_at > {literal(self.lower)} AND ingested_at <= {self.now}"
+    def window(self) -> Column:
+        """Whether a raw row is this run's to load."""
+        return ingested_between(self.lower, self.clock)
 
 
 def utc_now() -> datetime:
@@ -43,40 +48,43 @@ def next_run(release: Release, clock: datetime) -> Run:
     """The run that would start now. Only completed runs move the lower bound, so it covers for the others."""
     last_id = loaded_until = None
     if release.has(ETL_RUNS):
-        marks = release.read(ETL_RUNS).selectExpr(
-            "max(run_id)", "max(watermark_upper_bound) FILTER (WHERE status = 'COMPLETED')"
-        )
-        [(last_id, loaded_until)] = marks.collect()
+        completed_until = F.when(F.col("status") == COMPLETED, F.col("watermark_upper_bound"))
+        last_id, loaded_until = release.read(ETL_RUNS).select(F.max("run_id"), F.max(completed_until)).first()
     return Run((last_id or 0) + 1, loaded_until or NEVER_LOADED, clock)
 
 
-def start_run(warehouse: Warehouse, clock: datetime) -> Run:
+def last_completed_run(release: Release) -> Run | None:
+    """The run whose tables the release shows, if any."""
+    entry = release.read(ETL_RUNS).where(F.col("status") == COMPLETED).orderBy(F.desc("run_id")).first()
+    return Run(entry.run_id, entry.watermark_lower_bound, entry.watermark_upper_bound) if entry else None
+
+
+def start_run(warehouse: Warehouse, clock: datetime) -> tuple[Run, Release]:
     """Log the next run as RUNNING in a release of its own, which stays even if the run never ends."""
     draft = warehouse.draft()
     run = next_run(draft, clock)
-    entry = warehouse.spark.range(1, numPartitions=1).selectExpr(
-        f"{run.run_id}L AS run_id",
-        f"{run.now} AS started_at",
-        "NULL AS ended_at",
-        "'RUNNING' AS status",
-        f"{literal(clock.date())} AS batch_effective_date",
-        f"{literal(run.lower)} AS watermark_lower_bound",
-        f"{run.now} AS watermark_upper_bound",
+    entry = constants(
+        warehouse.spark,
+        F.lit(run.run_id).alias("run_id"),
+        run.now.alias("started_at"),
+        F.lit(None).alias("ended_at"),
+        F.lit(RUNNING).alias("status"),
+        F.lit(clock.date()).alias("batch_effective_date"),
+        instant(run.lower).alias("watermark_lower_bound"),
+        run.now.alias("watermark_upper_bound"),
     )
     draft.append(ETL_RUNS, entry)
-    draft.publish()
-    return run
+    return run, draft.publish()
 
 
 def complete_run(draft: Draft, run: Run, ended_at: datetime) -> None:
     """Mark the run COMPLETED in the draft that holds its tables, so both are published at once."""
-    draft.replace(ETL_RUNS, _completed(draft.read(ETL_RUNS), run, ended_at).coalesce(1))
-
-
-def _completed(log: DataFrame, run: Run, ended_at: datetime) -> DataFrame:
-    return log.withColumns(
+    is_this_run = F.col("run_id") == run.run_id
+    log = draft.read(ETL_RUNS).withColumns(
         {
-            "status": F.expr(f"IF(run_id = {run.run_id}, 'COMPLETED', status)"),
-            "ended_at": F.expr(f"IF(run_id = {run.run_id}, {literal(ended_at)}, ended_at)"),
+            "status": F.when(is_this_run, COMPLETED).otherwise(F.col("status")),
+            "ended_at": F.when(is_this_run, instant(ended_at)).otherwise(F.col("ended_at")),
         }
     )
+    # With one row per run, the log fits a single file.
+    draft.replace(ETL_RUNS, log.coalesce(1))

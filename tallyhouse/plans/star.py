@@ -4,49 +4,53 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_failure, is_refund, is_success
+from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.literals import literal
-from tallyhouse.model.crm import TRACKED_CUSTOMER_VALUES
+from tallyhouse.model.crm import CUSTOMERS, TRACKED_CUSTOMER_COLUMNS
 from tallyhouse.model.policy import FIRST_DAY, LAST_DAY
-from tallyhouse.model.tables import CLEAN_CUSTOMERS
-from tallyhouse.operators.frames import aggregate, union_all
+from tallyhouse.model.tables import FACT_SUBSCRIPTION
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.history import advance_versions
 from tallyhouse.operators.keys import number_new_rows
 
 # What a payment fact inherits from its subscription's.
-_INHERITED_KEYS = ("customer_id", "plan_id", "source_customer_id", "customer_valid_from", "source_plan_id")
+_DIMENSION_KEYS = ("customer_id", "plan_id", "source_customer_id", "customer_valid_from", "source_plan_id")
 
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day, with ISO weekdays (Monday is 1) and ISO weeks."""
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add({literal(first)}, int(id)) AS full_date").selectExpr(
-        f"{date_key('full_date')} AS date_key",
-        "full_date",
-        "year(full_date) AS year",
-        "quarter(full_date) AS quarter",
-        "month(full_date) AS month",
-        "date_format(full_date, 'MMMM') AS month_name",
-        "day(full_date) AS day_of_month",
-        "weekday(full_date) + 1 AS day_of_week",
-        "date_format(full_date, 'EEEE') AS day_name",
-        "weekday(full_date) >= 5 AS is_weekend",
-        "weekofyear(full_date) AS week_of_year",
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    return spark.range((last - first).days + 1, numPartitions=1).select(
+        date_key(day).alias("date_key"),
+        day.alias("full_date"),
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        F.day(day).alias("day_of_month"),
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.date_format(day, "EEEE").alias("day_name"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+        F.weekofyear(day).alias("week_of_year"),
     )
 
 
-def customer_versions(dimension: DataFrame, customers: DataFrame, now: str) -> DataFrame:
-    """The customer dimension after a run. Versions are dated by the business, never by the load."""
+def customer_versions(dimension: DataFrame, customers: DataFrame, now: Column) -> DataFrame:
+    """The customer dimension after a run. Versions are dated by the business, never by the load.
+
+    The first version reaches back to the signup, so that subscriptions from before the first load find one.
+    """
     versions = advance_versions(
         dimension,
-        customers.select(*CLEAN_CUSTOMERS.columns_except("customer_id", "created_at", "updated_at")),
+        customers.drop("customer_id"),
         key="source_customer_id",
-        tracked=TRACKED_CUSTOMER_VALUES,
-        first_day="signup_date",
-        change_day="to_date(source_updated_at)",
+        tracked=CUSTOMERS.comparable(TRACKED_CUSTOMER_COLUMNS),
+        first_day=F.col("signup_date"),
+        change_day=F.to_date("source_updated_at"),
         now=now,
     )
     return number_new_rows(versions, "customer_id", dimension)
@@ -57,64 +61,63 @@ def subscription_facts(
 ) -> DataFrame:
     """One row per clean subscription, pinned to the customer version of its start date, with its payment totals.
 
-    A subscription that no version covers yields no row. Refunds are counted but not subtracted.
+    A subscription that no version covers yields no row. Refunds are counted but not subtracted, and a
+    total that is too large for its column fails the job. A run opens at most one version per customer,
+    which bounds the versions that a subscription is compared with.
     """
     versions = dim_customer.select("source_customer_id", "customer_id", "valid_from", "valid_to")
-    totals = aggregate(
-        transactions,
-        ["source_sub_id"],
-        "count_if(status = 'Success') AS succeeded",
-        "count_if(status = 'Failed') AS failed",
-        "count_if(status = 'Refunded') AS refunded",
-        "sum(amount) FILTER (WHERE status = 'Success') AS collected",
+    totals = transactions.groupBy("source_sub_id").agg(
+        F.count_if(is_success()).alias("succeeded"),
+        F.count_if(is_failure()).alias("failed"),
+        F.count_if(is_refund()).alias("refunded"),
+        sum_if(is_success(), "amount").alias("collected"),
     )
-    pinned = (
+    return (
         subscriptions.select("source_sub_id", "source_customer_id", "source_plan_id", "start_date", "end_date", "amount")
         .join(versions, "source_customer_id")
-        .where("start_date BETWEEN valid_from AND valid_to")
+        .where(F.col("start_date").between(F.col("valid_from"), F.col("valid_to")))
         .join(dim_plan.select("source_plan_id", "plan_id"), "source_plan_id")
-    )
-    return pinned.join(totals, "source_sub_id", "left").selectExpr(
-        "source_sub_id AS sub_id",
-        "customer_id",
-        "plan_id",
-        "source_customer_id",
-        "valid_from AS customer_valid_from",
-        "source_plan_id",
-        f"{date_key('start_date')} AS start_date_key",
-        f"{date_key('end_date')} AS end_date_key",
-        "amount",
-        "datediff(end_date, start_date) AS subscription_duration_days",
-        "end_date IS NULL AS is_active",
-        "int(nvl(succeeded, 0)) AS total_successful_payments",
-        "int(nvl(failed, 0)) AS total_failed_payments",
-        "int(nvl(refunded, 0)) AS total_refunded_payments",
-        "CAST(nvl(collected, 0) AS decimal(12,2)) AS sum_successful_payments",
+        .join(totals, "source_sub_id", "left")
+        .withColumns(
+            {
+                "sub_id": F.col("source_sub_id"),
+                "customer_valid_from": F.col("valid_from"),
+                "start_date_key": date_key("start_date"),
+                "end_date_key": date_key("end_date"),
+                "subscription_duration_days": F.datediff("end_date", "start_date"),
+                "is_active": F.isnull("end_date"),
+                "total_successful_payments": F.zeroifnull("succeeded"),
+                "total_failed_payments": F.zeroifnull("failed"),
+                "total_refunded_payments": F.zeroifnull("refunded"),
+                "sum_successful_payments": F.zeroifnull("collected"),
+            }
+        )
+        .to(FACT_SUBSCRIPTION.schema)
     )
 
 
 def transaction_facts(transactions: DataFrame, subscription_facts: DataFrame) -> DataFrame:
     """One row per clean payment whose subscription has a fact row, with that row's dimension keys."""
-    payments = transactions.selectExpr("source_tx_id AS tx_id", "source_sub_id AS sub_id", "tx_date", "status", "amount")
-    return payments.join(subscription_facts.select("sub_id", *_INHERITED_KEYS), "sub_id").selectExpr(
-        "tx_id",
-        "sub_id",
-        *_INHERITED_KEYS,
-        f"{date_key('tx_date')} AS date_key",
+    payments = transactions.select(
+        F.col("source_tx_id").alias("tx_id"),
+        F.col("source_sub_id").alias("sub_id"),
+        date_key("tx_date").alias("date_key"),
         "amount",
-        "status = 'Success' AS is_success",
-        "status = 'Failed' AS is_failed",
-        "status = 'Refunded' AS is_refunded",
+        is_success().alias("is_success"),
+        is_failure().alias("is_failed"),
+        is_refund().alias("is_refunded"),
     )
+    return payments.join(subscription_facts.select("sub_id", *_DIMENSION_KEYS), "sub_id")
 
 
-def payments_to_refresh(transactions: DataFrame, facts_now: DataFrame, facts_before: DataFrame, now: str) -> DataFrame:
+def payments_to_refresh(transactions: DataFrame, facts_now: DataFrame, facts_before: DataFrame, now: Column) -> DataFrame:
     """The clean payments whose fact row a run can change.
 
     Those are the ones that the run wrote, and older ones whose subscription fact is new or now has
     another customer version or plan. All others are already right, and stay out of the merge.
     """
-    keys = ["sub_id", "customer_id", "plan_id"]
-    rekeyed = facts_now.join(facts_before, keys, "left_anti").select(F.col("sub_id").alias("source_sub_id"))
-    older = transactions.where(f"updated_at != {now}").join(rekeyed, "source_sub_id", "left_semi")
-    return union_all([transactions.where(f"updated_at = {now}"), older])
+    rekeyed = facts_now.join(facts_before, ["sub_id", "customer_id", "plan_id"], "left_anti")
+    rekeyed_ids = rekeyed.select(F.col("sub_id").alias("source_sub_id"))
+    was_written = F.col("updated_at") == now
+    older = transactions.where(~was_written).join(rekeyed_ids, "source_sub_id", "left_semi")
+    return union_all([transactions.where(was_written), older])

@@ -5,78 +5,32 @@ The wording of an issue is stable: people search the log for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
 from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.model.policy import FIRST_DAY, LAST_DAY, PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import FACT_SUBSCRIPTION, FACT_TRANSACTION
 from tallyhouse.operators import rules
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.rules import Parent, ParentReader, Rule, RuleSet
-
-
-def _parent(entity: Entity, *attributes: str, detail_key: str = "") -> Parent:
-    return Parent(entity.id, entity.raw.full_name, entity.id, attributes, detail_key)
-
-
-CHECKS = {
-    CUSTOMERS: RuleSet(
-        rules=(rules.not_null(*CUSTOMERS.value_columns), rules.in_range(["signup_date"], FIRST_DAY, LAST_DAY)),
-        natural_key=CUSTOMERS.natural_key,
-    ),
-    PLANS: RuleSet(
-        rules=(
-            rules.not_null(*PLANS.value_columns),
-            rules.one_of("category", PLAN_CATEGORIES),
-            rules.one_of("plan_type", PLAN_TYPES),
-            rules.listing(rules.not_negative("base_price"), rules.positive("billing_cycle_months")),
-        ),
-        natural_key=PLANS.natural_key,
-    ),
-    SUBSCRIPTIONS: RuleSet(
-        rules=(
-            rules.not_null("customer_id", "plan_id", "start_date"),
-            rules.not_before("end_date", "start_date"),
-            rules.not_after("signup_date", "start_date", "DATE_LOGIC_ERROR_SIGNUP"),
-            rules.in_range(["start_date", "end_date"], FIRST_DAY, LAST_DAY),
-            rules.not_negative("amount"),
-            Rule("NEGATIVE_NUMBER", "amount = 0", "'amount = 0 (zero-amount subscriptions are not allowed)'"),
-        ),
-        natural_key=SUBSCRIPTIONS.natural_key,
-        parents=(_parent(CUSTOMERS, "signup_date", detail_key="customer_id"), _parent(PLANS, detail_key="plan_id")),
-    ),
-    TRANSACTIONS: RuleSet(
-        rules=(
-            rules.not_null("amount"),
-            rules.not_null("sub_id", "tx_date", "status"),
-            rules.one_of("status", PAYMENT_STATUSES),
-            rules.in_range(["tx_date"], FIRST_DAY, LAST_DAY),
-            rules.not_negative("amount"),
-            rules.not_after("tx_date", "end_date"),
-            rules.not_before("tx_date", "start_date"),
-        ),
-        natural_key=TRANSACTIONS.natural_key,
-        parents=(_parent(SUBSCRIPTIONS, "start_date", "end_date"),),
-    ),
-}
+from tallyhouse.operators.rules import Parent, Rule, RuleSet, wording
 
 
 def raw_issues(entity: Entity, raw: EntityReader) -> DataFrame:
     """The issues of all raw records of one entity, judged against raw parents, valid or not."""
-    return rules.find_issues(raw(entity), entity.id, CHECKS[entity], _parents(raw))
+    return rules.find_issues(raw(entity), entity.id, _CHECKS[entity](raw))
 
 
 def with_issue_count(entity: Entity, raw: EntityReader) -> DataFrame:
     """The raw records of one entity with their `issue_count` and `is_duplicate`."""
-    return rules.with_issue_count(raw(entity), entity.id, CHECKS[entity], _parents(raw))
+    return rules.with_issue_count(raw(entity), entity.id, _CHECKS[entity](raw))
 
 
 def raw_findings(raw: EntityReader) -> DataFrame:
     """The issues of all four raw tables, with their `table_name`."""
     return union_all(
-        raw_issues(entity, raw).selectExpr(f"{literal(entity.raw.full_name)} AS table_name", "*") for entity in ENTITIES
+        raw_issues(entity, raw).select(F.lit(entity.raw.full_name).alias("table_name"), "*") for entity in ENTITIES
     )
 
 
@@ -84,41 +38,111 @@ def fact_findings(
     subscriptions: DataFrame, transactions: DataFrame, subscription_facts: DataFrame, transaction_facts: DataFrame
 ) -> DataFrame:
     """Clean rows that have no fact row, and subscription facts that contradict themselves."""
-    unloaded_subscriptions = _finding(
-        subscriptions.join(subscription_facts.selectExpr("sub_id AS source_sub_id"), "source_sub_id", "left_anti"),
-        FACT_SUBSCRIPTION,
-        "source_sub_id",
-        "MISSING_FK",
-        "format_string('source_customer_id = %d, start_date = %s has no matching fact_subscription row',"
-        " source_customer_id, string(start_date))",
+    loaded_subscriptions = subscription_facts.select(F.col("sub_id").alias("source_sub_id"))
+    loaded_transactions = transaction_facts.select(F.col("tx_id").alias("source_tx_id"))
+    subscription = wording("source_customer_id = ", F.col("source_customer_id"), ", start_date = ", F.col("start_date"))
+    end_date_key = F.coalesce(F.col("end_date_key").cast("string"), F.lit("NULL"))
+    findings = [
+        _finding(
+            subscriptions.join(loaded_subscriptions, "source_sub_id", "left_anti"),
+            FACT_SUBSCRIPTION,
+            "source_sub_id",
+            "MISSING_FK",
+            wording(subscription, " has no matching fact_subscription row"),
+        ),
+        _finding(
+            subscription_facts.where(~F.col("is_active").eqNullSafe(F.isnull("end_date_key"))),
+            FACT_SUBSCRIPTION,
+            "sub_id",
+            "DERIVED_VALUE_MISMATCH",
+            wording("is_active = ", F.col("is_active"), ", end_date_key = ", end_date_key),
+        ),
+        _finding(
+            transactions.join(loaded_transactions, "source_tx_id", "left_anti"),
+            FACT_TRANSACTION,
+            "source_tx_id",
+            "MISSING_FK",
+            wording("source_tx_id = ", F.col("source_tx_id"), " has no matching fact_transaction row"),
+        ),
+    ]
+    return union_all(findings)
+
+
+def _customer_checks(raw: EntityReader) -> RuleSet:
+    return RuleSet(
+        rules=[rules.not_null(*CUSTOMERS.value_columns), _in_calendar("signup_date")],
+        natural_key=CUSTOMERS.natural_key(),
     )
-    contradictions = _finding(
-        subscription_facts.where("NOT (is_active <=> isnull(end_date_key))"),
-        FACT_SUBSCRIPTION,
-        "sub_id",
-        "DERIVED_VALUE_MISMATCH",
-        "format_string('is_active = %s, end_date_key = %s', is_active, nvl(string(end_date_key), 'NULL'))",
+
+
+def _plan_checks(raw: EntityReader) -> RuleSet:
+    return RuleSet(
+        rules=[
+            rules.not_null(*PLANS.value_columns),
+            rules.one_of("category", PLAN_CATEGORIES),
+            rules.one_of("plan_type", PLAN_TYPES),
+            rules.listing(rules.not_negative("base_price"), rules.positive("billing_cycle_months")),
+        ],
+        natural_key=PLANS.natural_key(),
     )
-    unloaded_transactions = _finding(
-        transactions.join(transaction_facts.selectExpr("tx_id AS source_tx_id"), "source_tx_id", "left_anti"),
-        FACT_TRANSACTION,
-        "source_tx_id",
-        "MISSING_FK",
-        "format_string('source_tx_id = %d has no matching fact_transaction row', source_tx_id)",
+
+
+def _subscription_checks(raw: EntityReader) -> RuleSet:
+    free_of_charge = wording("amount = 0 (zero-amount subscriptions are not allowed)")
+    return RuleSet(
+        rules=[
+            rules.not_null("customer_id", "plan_id", "start_date"),
+            rules.not_before("end_date", "start_date"),
+            rules.not_after("signup_date", "start_date", "DATE_LOGIC_ERROR_SIGNUP"),
+            rules.listing(_in_calendar("start_date"), _in_calendar("end_date")),
+            rules.not_negative("amount"),
+            Rule("NEGATIVE_NUMBER", F.col("amount") == 0, free_of_charge),
+        ],
+        natural_key=SUBSCRIPTIONS.natural_key(),
+        parents=[
+            _parent(raw, CUSTOMERS, "signup_date", detail_key="customer_id"),
+            _parent(raw, PLANS, detail_key="plan_id"),
+        ],
     )
-    return union_all([unloaded_subscriptions, contradictions, unloaded_transactions])
 
 
-def _finding(rows: DataFrame, table: Table, record_id: str, issue_type: str, detail: str) -> DataFrame:
-    return rows.selectExpr(
-        f"{literal(table.full_name)} AS table_name",
-        f"{record_id} AS record_id",
-        f"{literal(issue_type)} AS issue_type",
-        "'' AS detail_key",
-        f"{detail} AS detail",
+def _transaction_checks(raw: EntityReader) -> RuleSet:
+    return RuleSet(
+        rules=[
+            rules.not_null("amount"),
+            rules.not_null("sub_id", "tx_date", "status"),
+            rules.one_of("status", PAYMENT_STATUSES),
+            _in_calendar("tx_date"),
+            rules.not_negative("amount"),
+            rules.not_after("tx_date", "end_date"),
+            rules.not_before("tx_date", "start_date"),
+        ],
+        natural_key=TRANSACTIONS.natural_key(),
+        parents=[_parent(raw, SUBSCRIPTIONS, "start_date", "end_date")],
     )
 
 
-def _parents(raw: EntityReader) -> ParentReader:
-    by_name = {entity.raw.full_name: entity for entity in ENTITIES}
-    return lambda name: raw(by_name[name])
+_CHECKS = {
+    CUSTOMERS: _customer_checks,
+    PLANS: _plan_checks,
+    SUBSCRIPTIONS: _subscription_checks,
+    TRANSACTIONS: _transaction_checks,
+}
+
+
+def _in_calendar(column: str) -> Rule:
+    return rules.in_range(column, FIRST_DAY, LAST_DAY)
+
+
+def _parent(raw: EntityReader, entity: Entity, *attributes: str, detail_key: str = "") -> Parent:
+    return Parent(entity.id, entity.raw.full_name, raw(entity), entity.id, attributes, detail_key)
+
+
+def _finding(rows: DataFrame, table: Table, record_id: str, issue_type: str, detail: Column) -> DataFrame:
+    return rows.select(
+        F.lit(table.full_name).alias("table_name"),
+        F.col(record_id).alias("record_id"),
+        F.lit(issue_type).alias("issue_type"),
+        F.lit("").alias("detail_key"),
+        detail.alias("detail"),
+    )

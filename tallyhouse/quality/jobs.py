@@ -2,68 +2,80 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
-from tallyhouse.model.table import Field, Table
 from tallyhouse.model.tables import DQ_LOG
-from tallyhouse.operators import rules
-from tallyhouse.operators.rules import Parent, RuleSet
 from tallyhouse.plans.replay import two_runs
-from tallyhouse.quality import log, profile, reports
-from tallyhouse.quality.checks import raw_issues
+from tallyhouse.quality import checks, log, orders, profile, reports
 from tallyhouse.sources.feed import Feed
 
 
 def dq_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with missing values, a stray signup date, or an earlier copy."""
-    return raw_issues(CUSTOMERS, Feed(spark, data_dir).records)
+    """Customers with missing values, a stray signup date, or an earlier copy.
+
+    Copies agree in signup date and, without regard to case, in name and country.
+    """
+    return checks.raw_issues(CUSTOMERS, Feed(spark, data_dir).records)
 
 
 def dq_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans with missing values, an unknown type or category, bad numbers, or an earlier copy."""
-    return raw_issues(PLANS, Feed(spark, data_dir).records)
+    return checks.raw_issues(PLANS, Feed(spark, data_dir).records)
 
 
 def dq_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions with missing values, impossible dates, a bad amount, unknown parents, or an earlier copy."""
-    return raw_issues(SUBSCRIPTIONS, Feed(spark, data_dir).records)
+    """Subscriptions with missing values, impossible dates, a bad amount, unknown parents, or an earlier copy.
+
+    A parent only has to exist: its own faults are logged for it, not for each of its children.
+    """
+    return checks.raw_issues(SUBSCRIPTIONS, Feed(spark, data_dir).records)
 
 
 def dq_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments with missing values, a bad status, date or amount, an unknown subscription, or an earlier copy."""
-    return raw_issues(TRANSACTIONS, Feed(spark, data_dir).records)
+    """Payments with missing values, a bad status, date or amount, an unknown subscription, or an earlier copy.
+
+    Copies agree in subscription, date and status; a charge that was sent again may differ in its amount.
+    """
+    return checks.raw_issues(TRANSACTIONS, Feed(spark, data_dir).records)
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly counts of received, flagged and accepted rows for each table."""
+    """Monthly counts of received, flagged and accepted rows for each table, to see if a feed gets worse."""
     return reports.scorecard(Feed(spark, data_dir).records)
 
 
 def dq_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issue log after a first and an incremental run."""
+    """The issue log after a first and an incremental run.
+
+    Every run checks the whole raw layer again, so an issue is open exactly if the latest run has seen it.
+    """
     return two_runs(Feed(spark, data_dir), [DQ_LOG])[-1].release.read(DQ_LOG)
 
 
 def verify_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the checks after the last completed of two runs found wrong with the fact tables."""
+    """Clean rows that the published facts lack after two runs, and facts that contradict themselves.
+
+    The usual cause is a subscription that starts before its customer's first version. Findings are
+    logged, but don't stop the run.
+    """
     last = [outcome for outcome in two_runs(Feed(spark, data_dir), [DQ_LOG]) if outcome.completed][-1]
-    findings = last.release.read(DQ_LOG).where(f"last_seen_run_id = {last.run.run_id}")
-    return findings.where("table_name LIKE 'dimensional.%'").select(
-        "table_name", "record_id", "issue_type", "detail_key", "detail"
-    )
+    findings = last.release.read(DQ_LOG).where(log.seen_by(last.run) & ~log.is_raw_issue())
+    return findings.select("table_name", "record_id", "issue_type", "detail_key", "detail")
 
 
 def report_dq_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and persisting issues of the incremental run, by table and type."""
+    """The issues that the incremental run saw, by table and type, split into new and persisting ones."""
     last = two_runs(Feed(spark, data_dir), [DQ_LOG])[-1]
     return log.issues_by_type(last.release.read(DQ_LOG), last.run)
 
 
 def dq_resolved_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw issues that the incremental run no longer found; none if that run was refused."""
+    """Raw issues that the incremental run no longer found, and whether each record is loaded now.
+
+    A record that was cured by its parent's arrival is not in the run's window, and so stays unloaded.
+    There are no rows if the run was refused.
+    """
     last = two_runs(Feed(spark, data_dir), [DQ_LOG])[-1]
     resolved = log.resolved_issues(last.release, last.run)
     return resolved if last.completed else resolved.limit(0)
@@ -75,18 +87,18 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural keys that occur more than once."""
+    """Natural keys that occur more than once, with how far apart their copies arrived."""
     return reports.repeated_natural_keys(Feed(spark, data_dir).records)
 
 
 def contract_fk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referenced customers, plans and subscriptions that don't exist."""
+    """Referenced customers, plans and subscriptions that don't exist, with the rows and money at stake."""
     return reports.missing_parents(Feed(spark, data_dir).records)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions, customers and plans that hold enough rows to skew a load."""
-    return profile.hot_keys(Feed(spark, data_dir).records)
+    """Subscriptions, customers and plans that hold enough of a table's rows to skew a load."""
+    return profile.dominant_parents(Feed(spark, data_dir).records)
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,34 +106,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.yearly_profile(Feed(spark, data_dir).records)
 
 
-_ORDERS = Table("feed", "orders", (Field("o_orderkey", "bigint"), Field("o_orderdate", "timestamp_ntz")), ("o_orderkey",))
-_ORDER_LINES = Table(
-    "feed",
-    "lineitem",
-    (
-        Field("l_orderkey", "bigint"),
-        Field("l_linenumber", "int"),
-        Field("l_extendedprice", "double"),
-        Field("l_returnflag", "string"),
-        Field("l_shipdate", "timestamp_ntz"),
-    ),
-    key=("l_orderkey", "l_linenumber"),
-)
-_ORDER_LINE_CHECKS = RuleSet(
-    rules=(
-        rules.not_null("l_linenumber", "l_shipdate", "l_returnflag", "l_extendedprice"),
-        rules.one_of("l_returnflag", ["A", "N", "R"]),
-        rules.not_negative("l_extendedprice"),
-        rules.in_range(["to_date(l_shipdate)"], date(1995, 1, 1), date(2005, 12, 31)),
-        rules.not_before("to_date(l_shipdate)", "to_date(o_orderdate)"),
-    ),
-    natural_key=_ORDER_LINES.key,
-    parents=(Parent("l_orderkey", _ORDERS.name, "o_orderkey", attributes=("o_orderdate",)),),
-)
-
-
 def dq_rules_other_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same kinds of rule on another schema: violations among order lines, checked against their orders."""
     feed = Feed(spark, data_dir)
-    summary = rules.summarize_issues(feed.read(_ORDER_LINES), "l_orderkey", _ORDER_LINE_CHECKS, lambda _: feed.read(_ORDERS))
-    return summary.withColumnsRenamed({"lowest": "min_orderkey", "highest": "max_orderkey"})
+    return orders.order_line_violations(feed.read(orders.ORDER_LINES), feed.read(orders.ORDERS))

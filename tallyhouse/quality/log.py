@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import is_in, literal
 from tallyhouse.model.crm import ENTITIES
 from tallyhouse.model.tables import DQ_LOG
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.operators.keys import number_new_rows
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans.runs import Run
 from tallyhouse.sources.warehouse import Release
 
 
+def is_raw_issue() -> Column:
+    """Whether a log row is about a raw record, rather than a finding of the checks after a load."""
+    return F.col("table_name").startswith("raw.")
+
+
+def seen_by(run: Run) -> Column:
+    """Whether a log row was still open when `run`, the latest one, looked."""
+    return F.col("last_seen_run_id") == run.run_id
+
+
 def record_findings(log: DataFrame, findings: DataFrame, run: Run) -> DataFrame:
-    """The log after a run. Known issues keep their first detection; resolved ones stay as last seen."""
-    seen = findings.selectExpr(
-        "*",
-        "bigint(NULL) AS log_id",
-        f"{run.run_id}L AS run_id",
-        f"{run.run_id}L AS last_seen_run_id",
-        f"{run.now} AS detected_at",
+    """The log after a run; new rows have no `log_id` yet.
+
+    A known issue keeps its first detection and takes the run's wording. A resolved one stays as last seen.
+    """
+    run_id = F.lit(run.run_id).cast("long")
+    seen = findings.withColumns(
+        {"log_id": F.lit(None).cast("long"), "run_id": run_id, "last_seen_run_id": run_id, "detected_at": run.now}
     )
-    merged = merge(log, seen, DQ_LOG.key, keep=["log_id", "run_id", "detected_at"])
-    return number_new_rows(merged, "log_id", log)
+    return merge(log, seen, DQ_LOG.key, keep=["log_id", "run_id", "detected_at"])
 
 
 def issues_by_type(log: DataFrame, run: Run) -> DataFrame:
     """The issues that `run` saw, by table and type, split into those it found first and older ones."""
-    return aggregate(
-        log.where(f"last_seen_run_id = {run.run_id}"),
-        ["table_name", "issue_type"],
-        f"count_if(run_id = {run.run_id}) AS new_count",
-        f"count_if(run_id < {run.run_id}) AS persisted_count",
-        "count(*) AS total_count",
-    ).orderBy("table_name", "issue_type")
+    return (
+        log.where(seen_by(run))
+        .groupBy("table_name", "issue_type")
+        .agg(
+            F.count_if(F.col("run_id") == run.run_id).alias("new_count"),
+            F.count_if(F.col("run_id") < run.run_id).alias("persisted_count"),
+            F.count("*").alias("total_count"),
+        )
+        .orderBy("table_name", "issue_type")
+    )
 
 
 def resolved_issues(release: Release, run: Run) -> DataFrame:
@@ -43,21 +54,23 @@ def resolved_issues(release: Release, run: Run) -> DataFrame:
 
     A record that was not edited in the run's window was cured by another, such as a late parent.
     """
-    record = ["table_name", "record_id"]
-    log = release.read(DQ_LOG).where(is_in("table_name", [entity.raw.full_name for entity in ENTITIES]))
-    resolved = log.where(f"last_seen_run_id < {run.run_id}").select(*record, "issue_type", "detail_key")
+    log = release.read(DQ_LOG).where(is_raw_issue())
+    resolved = log.where(~seen_by(run)).select("table_name", "record_id", "issue_type", "detail_key")
+
+    def marked(rows: DataFrame, table_name: Column, id_column: str, mark: str) -> DataFrame:
+        return rows.select(table_name.alias("table_name"), F.col(id_column).alias("record_id"), F.lit(mark).alias("mark"))
 
-    signs = [log.where(f"last_seen_run_id = {run.run_id}").selectExpr(*record, "'open' AS sign")]
+    marks = [marked(log.where(seen_by(run)), F.col("table_name"), "record_id", "open")]
     for entity in ENTITIES:
-        name = f"{literal(entity.raw.full_name)} AS table_name"
-        signs += [
-            release.raw(entity).where(run.window).selectExpr(name, f"{entity.id} AS record_id", "'edited' AS sign"),
-            release.read(entity.clean).selectExpr(name, f"{entity.source_id} AS record_id", "'loaded' AS sign"),
-        ]
-    return aggregate(
-        resolved.join(union_all(signs), record, "left"),
-        resolved.columns,
-        "count_if(sign = 'edited') > 0 AS was_edited",
-        "count_if(sign = 'open') AS open_issues",
-        "count_if(sign = 'loaded') > 0 AS is_loaded",
+        table_name = F.lit(entity.raw.full_name)
+        marks.append(marked(release.raw(entity).where(run.window), table_name, entity.id, "edited"))
+        marks.append(marked(release.read(entity.clean), table_name, entity.source_id, "loaded"))
+    return (
+        resolved.join(union_all(marks), ["table_name", "record_id"], "left")
+        .groupBy(*resolved.columns)
+        .agg(
+            (F.count_if(F.col("mark") == "edited") > 0).alias("was_edited"),
+            F.count_if(F.col("mark") == "open").alias("open_issues"),
+            (F.count_if(F.col("mark") == "loaded") > 0).alias("is_loaded"),
+        )
     )

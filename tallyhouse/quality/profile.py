@@ -3,33 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal
-from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.functions.columns import one_row_each
+from tallyhouse.functions.sketches import distinct_sketch, frequent_values
 from tallyhouse.model.crm import ENTITIES, Entity, EntityReader
-from tallyhouse.operators.frames import aggregate, union_all, unpack
+from tallyhouse.operators.frames import union_all
 
-# A frequent-items sketch with this many counters is off by less than 0.05% of the rows.
-_COUNTERS = 10_000
 
-
-def hot_keys(raw: EntityReader, min_share: float = 0.015) -> DataFrame:
+def dominant_parents(raw: EntityReader, min_share: float = 0.015, counters: int = 10_000) -> DataFrame:
     """The parents that at least `min_share` of a table's references point to, with their estimated rows."""
-    most = int(1 / min_share) + 1
 
     def frequent(child: Entity, column: str) -> DataFrame:
-        references = raw(child).where(f"{column} IS NOT NULL")
-        sketch = references.selectExpr("count(*) AS total_rows", f"approx_top_k({column}, {most}, {_COUNTERS}) AS top")
-        return sketch.selectExpr("total_rows", "inline(top)").selectExpr(
-            f"{literal(child.raw.name)} AS table_name",
-            f"{literal(column)} AS column_name",
-            "item AS key_value",
+        references = raw(child).where(F.isnotnull(column))
+        sketch = references.select(
+            F.count(column).alias("total_rows"), frequent_values(F.col(column), min_share, counters).alias("frequent")
+        )
+        return sketch.select("total_rows", F.inline("frequent")).select(
+            F.lit(child.raw.name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col("item").alias("key_value"),
             "total_rows",
-            "count AS estimated_rows",
+            F.col("count").alias("estimated_rows"),
         )
 
-    candidates = union_all(frequent(child, parent.id) for child in ENTITIES for parent in child.parents)
-    return candidates.where(f"estimated_rows >= {min_share} * total_rows")
+    return union_all(frequent(child, parent.id) for child in ENTITIES for parent in child.parents)
 
 
 def yearly_profile(raw: EntityReader) -> DataFrame:
@@ -37,22 +35,24 @@ def yearly_profile(raw: EntityReader) -> DataFrame:
 
     def profile(entity: Entity) -> DataFrame:
         columns = [entity.id, *entity.value_columns]
-        years = aggregate(
-            raw(entity),
-            ["year(ingested_at) AS ingest_year"],
-            "count(*) AS row_count",
-            *(f"count({column}) AS {column}_filled" for column in columns),
-            *(f"{distinct_sketch(column)} AS {column}_sketch" for column in columns),
+        years = (
+            raw(entity)
+            .groupBy(F.year("ingested_at").alias("ingest_year"))
+            .agg(
+                F.count("*").alias("row_count"),
+                *(F.count(column).alias(f"{column}_filled") for column in columns),
+                *(distinct_sketch(column).alias(f"{column}_sketch") for column in columns),
+            )
         )
-        per_column = unpack(
+        per_column = one_row_each(
             {
-                "column_name": literal(column),
-                "row_count": "row_count",
-                "null_count": f"row_count - {column}_filled",
-                "distinct_values": f"least(hll_sketch_estimate({column}_sketch), {column}_filled)",
+                "column_name": F.lit(column),
+                "row_count": F.col("row_count"),
+                "null_count": F.col("row_count") - F.col(f"{column}_filled"),
+                "distinct_values": F.least(F.hll_sketch_estimate(f"{column}_sketch"), f"{column}_filled"),
             }
             for column in columns
         )
-        return years.selectExpr(f"{literal(entity.raw.name)} AS table_name", "ingest_year", per_column)
+        return years.select(F.lit(entity.raw.name).alias("table_name"), "ingest_year", per_column)
 
     return union_all(map(profile, ENTITIES))

@@ -2,60 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import money
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.literals import literal
 from tallyhouse.model.crm import ENTITIES, Entity, EntityReader
-from tallyhouse.operators.constraints import count_violations
+from tallyhouse.operators.constraints import count_violations, length_constraints, row_constraints
 from tallyhouse.operators.dedup import repeated_keys
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.plans.book import Book
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.quality.checks import with_issue_count
 
 
-def _table_name(entity: Entity) -> str:
-    return f"{literal(entity.raw.name)} AS table_name"
-
-
 def scorecard(raw: EntityReader) -> DataFrame:
     """Per table and month of arrival: rows received, issues found, rows flagged and rows accepted.
 
     Flagged and accepted rows are counted separately and added up, so no row is joined to itself by id.
     """
-    book = Book.from_raw(raw)
-    month = f"{month_start('to_date(ingested_at)')} AS month"
+    clean = CleanLayer.from_raw(raw)
+    month = month_start(F.to_date("ingested_at")).alias("ingest_month")
     rows = []
     for entity in ENTITIES:
-        rows.append(with_issue_count(entity, raw).selectExpr(_table_name(entity), month, "issue_count"))
-        rows.append(book.clean(entity).selectExpr(_table_name(entity), month, "true AS accepted"))
-    totals = aggregate(
-        union_all(rows),
-        ["table_name", "month"],
-        "count(issue_count) AS row_count",
-        "sum(issue_count) AS issue_count",
-        "count_if(issue_count > 0) AS flagged_rows",
-        "count(accepted) AS accepted_rows",
-    )
-    return totals.selectExpr(
-        "table_name",
-        f"{month_label('month')} AS ingest_month",
-        "row_count",
-        "issue_count",
-        "flagged_rows",
-        "accepted_rows",
-        "flagged_rows / row_count AS flagged_share",
+        rows.append(with_issue_count(entity, raw).select(_table_name(entity), month, "issue_count"))
+        rows.append(clean.table(entity).select(_table_name(entity), month, F.lit(True).alias("accepted")))
+    return (
+        union_all(rows)
+        .groupBy("table_name", "ingest_month")
+        .agg(
+            F.count("issue_count").alias("row_count"),
+            F.sum("issue_count").alias("issue_count"),
+            F.count_if(F.col("issue_count") > 0).alias("flagged_rows"),
+            F.count("accepted").alias("accepted_rows"),
+        )
+        .withColumn("ingest_month", month_label("ingest_month"))
+        .withColumn("flagged_share", F.col("flagged_rows") / F.col("row_count"))
     )
 
 
 def constraint_violations(raw: EntityReader) -> DataFrame:
     """How many raw rows would break each constraint that the clean tables declare on business columns."""
-    return union_all(
-        count_violations(
-            raw(entity), [rule for rule in entity.clean.constraints if rule.column in entity.value_columns], entity.id
-        ).selectExpr(_table_name(entity), "*")
-        for entity in ENTITIES
-    )
+
+    def violations(entity: Entity) -> DataFrame:
+        fields = [field for field in entity.clean.fields if field.name in entity.value_columns]
+        constraints = [*row_constraints(fields), *length_constraints(fields)]
+        return count_violations(raw(entity), constraints, entity.id).select(_table_name(entity), "*")
+
+    return union_all(map(violations, ENTITIES))
 
 
 def repeated_natural_keys(raw: EntityReader) -> DataFrame:
@@ -63,12 +56,12 @@ def repeated_natural_keys(raw: EntityReader) -> DataFrame:
     return union_all(
         repeated_keys(
             raw(entity),
-            entity.natural_key,
-            f"min({entity.id}) AS first_id",
-            f"max({entity.id}) AS last_id",
-            "min(ingested_at) AS first_ingested_at",
-            "max(ingested_at) AS last_ingested_at",
-        ).selectExpr(_table_name(entity), "first_id", "last_id", "row_count", "first_ingested_at", "last_ingested_at")
+            entity.natural_key(),
+            F.min(entity.id).alias("first_id"),
+            F.max(entity.id).alias("last_id"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        ).select(_table_name(entity), "first_id", "last_id", "row_count", "first_ingested_at", "last_ingested_at")
         for entity in ENTITIES
     )
 
@@ -78,20 +71,21 @@ def missing_parents(raw: EntityReader) -> DataFrame:
 
     def missing(child: Entity, parent: Entity) -> DataFrame:
         # Summing first leaves one row per referenced id, however popular it is.
-        referenced = aggregate(
-            raw(child).where(f"{parent.id} IS NOT NULL"),
-            [parent.id],
-            "count(*) AS row_count",
-            f"min({child.id}) AS first_record_id",
-            f"CAST(nvl(sum({child.money}), 0) AS decimal(22,2)) AS amount_sum",
-        )
-        return referenced.join(raw(parent), parent.id, "left_anti").selectExpr(
-            _table_name(child),
-            f"{literal(parent.id)} AS column_name",
-            f"{parent.id} AS missing_id",
-            "row_count",
-            "first_record_id",
-            "amount_sum",
+        referenced = (
+            raw(child)
+            .where(F.isnotnull(parent.id))
+            .groupBy(parent.id)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(child.id).alias("first_record_id"),
+                money(F.sum(child.money)).alias("amount_sum"),
+            )
         )
+        unknown = referenced.join(raw(parent), parent.id, "left_anti").withColumnRenamed(parent.id, "missing_id")
+        return unknown.select(_table_name(child), F.lit(parent.id).alias("column_name"), "*")
 
     return union_all(missing(child, parent) for child in ENTITIES for parent in child.parents)
+
+
+def _table_name(entity: Entity) -> Column:
+    return F.lit(entity.raw.name).alias("table_name")

@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and running independent Spark actions side by side."""
+"""Spark sessions with the recommended settings, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# No result depends on these; they make the jobs faster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark only keeps average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Joins skip both sorts where every partition of one side has been measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates several hundred classes; the default cache of 100 recompiles them every run.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,14 +35,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_caller_context(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
-    """Wrap `action` so that, on another thread, it keeps the caller's job group and can be cancelled with it."""
-    return inheritable_thread_target(spark)(action)
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Call each action on its own thread, so that their Spark jobs share the cluster.
 
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `action` to every item on its own thread, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(in_caller_context(spark, action), item) for item in items]
+    The threads keep the caller's job group and are cancelled with it. A failure is raised once all have ended.
+    """
+    actions = list(actions)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -29,9 +29,13 @@ class Feed:
         """The entity's records as first delivered, without later edits."""
         return self.read(entity.export)
 
+    def edits(self, entity: Entity) -> DataFrame:
+        """The full image of a record after each edit; an edit may be delivered more than once."""
+        return self.read(entity.changes)
+
     def images(self, entity: Entity) -> DataFrame:
         """Every delivered state of the entity's records; `change_id` is null for the first delivery."""
-        return union_all([self.records(entity), self.read(entity.changes)])
+        return union_all([self.records(entity), self.edits(entity)])
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as they arrive."""

@@ -12,11 +12,14 @@ from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model.crm import Entity
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import LAYERS
-from tallyhouse.operators.constraints import check_keys, watch_rows
+from tallyhouse.operators.constraints import check_references, check_unique_keys, write_checked
+from tallyhouse.operators.frames import no_rows
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
@@ -24,6 +27,8 @@ _RELEASES = "releases"
 _PARTITION = "part"
 # How many tasks write one partition; adaptive execution merges small slices and splits large ones.
 _SLICES = 32
+# Each 2^10 consecutive ids go to the same slice.
+_RUN_BITS = 10
 # Up to this many folders, rewriting them all is cheaper than finding out which ones a batch touches.
 _FEW_FOLDERS = 4
 
@@ -63,6 +68,7 @@ class Warehouse:
         return self.release().read(table)
 
     def draft(self) -> Draft:
+        """Begin a set of changes on top of the newest release."""
         return Draft(self.release())
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ class Release:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         spark = self.warehouse.spark
         if not folders:
-            return empty_table(spark, table)
+            return no_rows(spark, table.schema)
         return spark.read.schema(table.schema).parquet(*(self.warehouse.root / folder for folder in folders))
 
 
@@ -120,9 +126,11 @@ class Draft(Release):
         self.base = base
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Store `rows` as the whole table."""
         self.folders[table.full_name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` without reading or rewriting the stored ones."""
         self.folders[table.full_name] = self._folders_of(table) + self._write(table, rows)
 
     def update(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -143,9 +151,12 @@ class Draft(Release):
 
     def check_keys(self, tables: Collection[Table]) -> None:
         """Raise `ConstraintViolation` unless what was written has unique keys and intact references."""
-        check_keys({table: self.written(table) for table in tables}, self.read)
+        written = {table: self.written(table) for table in tables}
+        checks = [lambda: check_unique_keys(written), lambda: check_references(written, self.read)]
+        side_by_side(self.warehouse.spark, checks)
 
     def publish(self) -> Release:
+        """Make all writes visible at once; raise `ConcurrentWrite` if another writer has published meanwhile."""
         content = json.dumps({"tables": self.folders, "progress": self.progress}, indent=1, sort_keys=True)
         try:
             self.warehouse.root.create_text(_release_file(self.number), content)
@@ -154,28 +165,27 @@ class Draft(Release):
         return Release(self.warehouse, self.number, dict(self.folders), dict(self.progress))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.layer}/{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
-        typed = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
-        if table.partition:
-            slice_no = f"pmod(hash({', '.join(table.key)}), {_SLICES})"
-            typed = typed.selectExpr("*", f"{table.partition} AS {_PARTITION}", f"{slice_no} AS _slice")
-            typed = typed.hint("rebalance", _PARTITION, "_slice").drop("_slice")
-        watched, check = watch_rows(typed, table)
-        watched.write.parquet(self.warehouse.root / folder, partitionBy=_PARTITION if table.partition else None)
-        check()
+        """Write the table's columns of `rows` to a new folder; return it, or its partitions' folders."""
+        root, folder = self.warehouse.root, f"{table.layer}/{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
+        typed = rows.to(table.schema)
         if not table.partition:
+            write_checked(typed, table, lambda checked: checked.write.parquet(root / folder))
             return [folder]
-        return [f"{folder}/{name}" for name in sorted(self.warehouse.root.names(folder)) if name.startswith(_PARTITION)]
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """A table without rows. Catalyst knows that it is empty and drops joins and unions with it."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)).limit(0)
+        clustered = _by_partition(typed, table)
+        write_checked(clustered, table, lambda checked: checked.write.partitionBy(_PARTITION).parquet(root / folder))
+        return [f"{folder}/{name}" for name in sorted(root.names(folder)) if name.startswith(_PARTITION)]
 
 
 def partitions_in(rows: DataFrame, table: Table) -> set[int]:
     """The partitions of `table` that `rows` belong to; a table has a few thousand at most."""
-    return {partition for (partition,) in rows.selectExpr(table.partition).distinct().collect()}
+    return {partition for (partition,) in rows.select(table.partition()).distinct().collect()}
+
+
+def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
+    """Send each partition to a few tasks, so that it gets a few large files, keeping runs of ids together."""
+    slice_no = F.pmod(F.hash(F.shiftright(table.key[0], _RUN_BITS)), F.lit(_SLICES))
+    sliced = rows.withColumns({_PARTITION: table.partition(), "_slice": slice_no})
+    return sliced.hint("rebalance", _PARTITION, "_slice").drop("_slice")
 
 
 def _release_file(number: int) -> str:

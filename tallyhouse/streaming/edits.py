@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.customers.history import CUSTOMER_HISTORY, daily_states, versions
-from tallyhouse.ingest.raw import IMAGE_ORDER, apply_images, load_export
+from tallyhouse.ingest.raw import IMAGE_ORDER, apply_images, load_export, with_raw_columns
 from tallyhouse.model.crm import CUSTOMERS, Entity
-from tallyhouse.model.table import Field, Table, id_blocks
+from tallyhouse.model.table import BIGINT, DATE, Field, Table, by_id_block
 from tallyhouse.operators.dedup import keep_latest
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.feed import Feed
@@ -18,9 +18,9 @@ from tallyhouse.streaming.runner import drain
 CUSTOMER_DAYS = Table(
     "clean",
     "customer_days",
-    (*CUSTOMERS.export.fields, Field("change_id", "bigint", required=False), Field("day", "date")),
+    (*CUSTOMERS.export.fields, Field("change_id", BIGINT, required=False), Field("day", DATE)),
     key=("customer_id", "day"),
-    partition=id_blocks("customer_id"),
+    partition=by_id_block("customer_id"),
 )
 
 
@@ -28,28 +28,33 @@ def follow_edits(warehouse: Warehouse, feed: Feed, entity: Entity) -> DataFrame:
     """Keep an entity's raw table at its latest state, starting from the export, and return it."""
     if not warehouse.release().has(entity.raw):
         load_export(warehouse, feed, [entity])
-    edits = feed.stream(entity.changes)
-    return drain(warehouse, entity.changes.name, edits, lambda draft, batch: apply_images(draft, entity, batch)).raw(entity)
+
+    def apply(draft: Draft, edits: DataFrame) -> None:
+        apply_images(draft, entity, edits)
+
+    return drain(warehouse, entity.changes.name, feed.stream(entity.changes), apply).raw(entity)
 
 
 def follow_customer_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep the full customer history current, starting from the export, and return it."""
     if not warehouse.release().has(CUSTOMER_HISTORY):
         draft = warehouse.draft()
-        _revise_history(draft, feed.records(CUSTOMERS).selectExpr("*", "bigint(NULL) AS change_id"))
+        _revise_history(draft, with_raw_columns(feed.records(CUSTOMERS), CUSTOMERS))
         draft.publish()
-    return drain(warehouse, CUSTOMER_HISTORY.name, feed.stream(CUSTOMERS.changes), _revise_history).read(CUSTOMER_HISTORY)
+    release = drain(warehouse, CUSTOMER_HISTORY.name, feed.stream(CUSTOMERS.changes), _revise_history)
+    return release.read(CUSTOMER_HISTORY)
 
 
 def _revise_history(draft: Draft, images: DataFrame) -> None:
     """Rebuild the versions of just the customers in `images`, so a late edit falls into its place."""
-    states = daily_states(images).select(*CUSTOMER_DAYS.columns)
-    draft.update(
-        CUSTOMER_DAYS, states, lambda stored, new: keep_latest(union_all([stored, new]), CUSTOMER_DAYS.key, IMAGE_ORDER)
-    )
+
+    def keep_last_of_day(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_latest(union_all([stored, new]), CUSTOMER_DAYS.key, IMAGE_ORDER)
 
     def rebuild(stored: DataFrame, edited: DataFrame) -> DataFrame:
         rebuilt = versions(draft.written(CUSTOMER_DAYS).join(edited, "customer_id", "left_semi"))
         return union_all([stored.join(edited, "customer_id", "left_anti"), rebuilt])
 
+    states = daily_states(images).select(*CUSTOMER_DAYS.columns)
+    draft.update(CUSTOMER_DAYS, states, keep_last_of_day)
     draft.update(CUSTOMER_HISTORY, states.select("customer_id").distinct(), rebuild)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.crm import SUBSCRIPTIONS
-from tallyhouse.plans.book import Book
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import edits, matching, monitors, payments
@@ -17,23 +17,24 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer history, with late and back-dated edits slotted into place."""
+    """The customer history, with late and back-dated edits slotted into place instead of failing the job."""
     return edits.follow_customer_history(Warehouse.temporary(spark), Feed(spark, data_dir))
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean payments, deduplicated across batches, with invalid ones set aside."""
-    return payments.clean_payments(Warehouse.temporary(spark), Feed(spark, data_dir), Book.from_export(spark, data_dir))
+    """Clean payments, deduplicated across batches, with invalid ones set aside in a quarantine table."""
+    clean = CleanLayer.from_export(spark, data_dir)
+    return payments.clean_payments(Warehouse.temporary(spark), Feed(spark, data_dir), clean)
 
 
 def stream_monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections per month and category while payments arrive, settle, are corrected or are refunded."""
-    book = Book.from_export(spark, data_dir)
-    return payments.monthly_collections(Warehouse.temporary(spark), Feed(spark, data_dir), book)
+    clean = CleanLayer.from_export(spark, data_dir)
+    return payments.monthly_collections(Warehouse.temporary(spark), Feed(spark, data_dir), clean)
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volume, late rows and rule violations of the payment feed."""
+    """Daily volume, late rows and rule violations of the payment feed, without waiting for the nightly load."""
     return monitors.feed_health(Warehouse.temporary(spark), Feed(spark, data_dir))
 
 

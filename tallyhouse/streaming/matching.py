@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
-from tallyhouse.model.table import Field, Table
+from tallyhouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table
 from tallyhouse.operators.frames import union_all
-from tallyhouse.session import concurrently
+from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import bundle, drain, unbundle
 
-_PARENT = (Field("customer_id", "bigint", required=False), Field("plan_id", "bigint", required=False))
-_PAYMENT = (Field("tx_id", "bigint"), Field("sub_id", "bigint", required=False), Field("ingested_at", "timestamp_ntz"))
+_PARENT = (Field("customer_id", BIGINT, required=False), Field("plan_id", BIGINT, required=False))
+_PAYMENT = (Field("tx_id", BIGINT), Field("sub_id", BIGINT, required=False), Field("ingested_at", TIMESTAMP))
 
 SEEN_SUBSCRIPTIONS = Table(
-    "raw", "seen_subscriptions", (Field("sub_id", "bigint"), *_PARENT, Field("arrived_at", "timestamp_ntz")), ("sub_id",)
+    "raw", "seen_subscriptions", (Field("sub_id", BIGINT), *_PARENT, Field("arrived_at", TIMESTAMP)), key=("sub_id",)
 )
 MATCHED_PAYMENTS = Table(
     "clean",
     "matched_payments",
-    (Field("tx_id", "bigint"), Field("outcome", "string"), *_PARENT, Field("wait_seconds", "bigint")),
+    (Field("tx_id", BIGINT), Field("outcome", TEXT), *_PARENT, Field("wait_seconds", BIGINT)),
     key=("tx_id",),
 )
 EXPIRED_PAYMENTS = Table("raw", "expired_payments", _PAYMENT, key=("tx_id",))
@@ -36,30 +39,39 @@ def match_payments(warehouse: Warehouse, feed: Feed, patience: timedelta = timed
 
     Times are the rows' own `ingested_at`, and files may come in any order. So a payment is held until
     its subscription has been read, and counts as EXPIRED meanwhile. Settled payments are only appended.
+    A stream-stream join would keep every payment of a subscription in one partition of its state.
     """
-    outcome = f"""CASE WHEN sub_id IS NULL THEN 'EXPIRED'
-                       WHEN arrived_at IS NULL THEN 'WAITING'
-                       WHEN arrived_at <= ingested_at THEN 'READY'
-                       WHEN arrived_at - ingested_at <= INTERVAL {patience.total_seconds()} SECONDS THEN 'WAITED'
-                       ELSE 'EXPIRED' END"""
-    wait_seconds = "greatest((arrived_at - ingested_at) div INTERVAL 1 SECOND, 0)"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(SEEN_SUBSCRIPTIONS, unbundle(batch, "subscription").withColumnRenamed("ingested_at", "arrived_at"))
+        draft.append(SEEN_SUBSCRIPTIONS, unbundle(batch, "subscription"))
         unsettled = union_all([draft.read(WAITING_PAYMENTS), unbundle(batch, "payment")])
-        paired = unsettled.join(draft.read(SEEN_SUBSCRIPTIONS), "sub_id", "left")
-        judged = materialize(paired.selectExpr("*", f"{outcome} AS outcome", f"{wait_seconds} AS wait_seconds"))
+        judged, outcome = materialize(_judge(unsettled, draft.read(SEEN_SUBSCRIPTIONS), patience)), F.col("outcome")
         writes = [
-            lambda: draft.append(MATCHED_PAYMENTS, judged.where("outcome IN ('READY', 'WAITED')")),
-            lambda: draft.append(EXPIRED_PAYMENTS, judged.where("outcome = 'EXPIRED'")),
-            lambda: draft.replace(WAITING_PAYMENTS, judged.where("outcome = 'WAITING'")),
+            partial(draft.append, MATCHED_PAYMENTS, judged.where(outcome.isin("READY", "WAITED"))),
+            partial(draft.append, EXPIRED_PAYMENTS, judged.where(outcome == "EXPIRED")),
+            partial(draft.replace, WAITING_PAYMENTS, judged.where(outcome == "WAITING")),
         ]
-        concurrently(warehouse.spark, lambda write: write(), writes)
+        side_by_side(warehouse.spark, writes)
 
+    subscriptions = feed.stream(SUBSCRIPTIONS.export).withColumnRenamed("ingested_at", "arrived_at")
     streams = {
         "payment": feed.stream(TRANSACTIONS.export).select(*WAITING_PAYMENTS.columns),
-        "subscription": feed.stream(SUBSCRIPTIONS.export).select("sub_id", "customer_id", "plan_id", "ingested_at"),
+        "subscription": subscriptions.select(*SEEN_SUBSCRIPTIONS.columns),
     }
     release = drain(warehouse, MATCHED_PAYMENTS.name, bundle(streams), apply)
     unmatched = union_all([release.read(EXPIRED_PAYMENTS), release.read(WAITING_PAYMENTS)])
-    return union_all([release.read(MATCHED_PAYMENTS), unmatched.selectExpr("tx_id", "'EXPIRED' AS outcome")])
+    return union_all([release.read(MATCHED_PAYMENTS), unmatched.select("tx_id", F.lit("EXPIRED").alias("outcome"))])
+
+
+def _judge(payments: DataFrame, subscriptions: DataFrame, patience: timedelta) -> DataFrame:
+    paid_at, arrived_at = F.col("ingested_at"), F.col("arrived_at")
+    outcome = (
+        F.when(F.isnull("sub_id"), "EXPIRED")
+        .when(arrived_at.isNull(), "WAITING")
+        .when(arrived_at <= paid_at, "READY")
+        .when(arrived_at - paid_at <= F.lit(patience), "WAITED")
+        .otherwise("EXPIRED")
+    )
+    wait_seconds = F.greatest((arrived_at - paid_at).cast("long"), F.lit(0))
+    paired = salted_lookup(payments, subscriptions, ["sub_id"], spread_by=["tx_id"])
+    return paired.withColumns({"outcome": outcome, "wait_seconds": wait_seconds})

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.billing import is_charge, is_failure, is_success
+from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.dates import in_calendar
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
-from tallyhouse.model.policy import FIRST_DAY, LAST_DAY, PAYMENT_STATUSES
-from tallyhouse.model.table import Field, Table, id_blocks
-from tallyhouse.operators import rules
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.plans.clean import in_calendar
+from tallyhouse.model.policy import PAYMENT_STATUSES
+from tallyhouse.model.table import BIGINT, DATE, INT, Field, Table, by_id_block
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.ordered import up_to_row
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import drain
 
 LATE_AFTER_DAYS = 7
 ALERT_AFTER_DAYS = 3
 
-_COUNTED = {
-    "row_count": "true",
-    "null_rows": rules.not_null(*TRANSACTIONS.value_columns).broken,
-    "bad_status_rows": rules.one_of("status", PAYMENT_STATUSES).broken,
-    "negative_rows": rules.not_negative("amount").broken,
-    "out_of_range_rows": rules.in_range(["tx_date"], FIRST_DAY, LAST_DAY).broken,
-    "orphan_rows": "sub_id IS NOT NULL AND is_known IS NULL",
-    "late_rows": f"{in_calendar('tx_date')} AND datediff(to_date(ingested_at), tx_date) > {LATE_AFTER_DAYS}",
-}
+_COUNTS = ("row_count", "null_rows", "bad_status_rows", "negative_rows", "out_of_range_rows", "orphan_rows", "late_rows")
 
 FEED_HEALTH = Table(
     "etl",
     "payment_feed_health",
-    (Field("ingest_date", "date"), *(Field(name, "bigint") for name in _COUNTED)),
+    (Field("ingest_date", DATE), *(Field(name, BIGINT) for name in _COUNTS)),
     key=("ingest_date",),
 )
 
@@ -38,30 +35,25 @@ FAILURE_STREAKS = Table(
     "mart",
     "failure_streaks",
     (
-        Field("sub_id", "bigint"),
-        Field("first_date", "date"),
-        Field("last_date", "date"),
-        Field("failed_days", "int"),
-        Field("recovered_date", "date", required=False),
+        Field("sub_id", BIGINT),
+        Field("first_date", DATE),
+        Field("last_date", DATE),
+        Field("failed_days", INT),
+        Field("recovered_date", DATE, required=False),
     ),
     key=("sub_id", "first_date"),
-    partition=id_blocks("sub_id"),
+    partition=by_id_block("sub_id"),
 )
 
 
 def feed_health(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Add arriving payments to the daily counts of volume, late rows and rule violations; return the counts."""
-    known = feed.records(SUBSCRIPTIONS).selectExpr("sub_id", "true AS is_known")
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        # Joined here and not in the stream, where adaptive execution could not split a dominant subscription.
-        counts = aggregate(
-            batch.join(known, "sub_id", "left"),
-            ["to_date(ingested_at) AS ingest_date"],
-            *(f"count_if({condition}) AS {name}" for name, condition in _COUNTED.items()),
-        )
-        sums = [f"sum({name}) AS {name}" for name in _COUNTED]
-        draft.update(FEED_HEALTH, counts, lambda stored, new: aggregate(union_all([stored, new]), FEED_HEALTH.key, *sums))
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return union_all([stored, new]).groupBy("ingest_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+    def apply(draft: Draft, payments: DataFrame) -> None:
+        draft.update(FEED_HEALTH, _daily_health(payments, feed.records(SUBSCRIPTIONS)), add_up)
 
     return drain(warehouse, FEED_HEALTH.name, feed.stream(TRANSACTIONS.export), apply).read(FEED_HEALTH)
 
@@ -72,41 +64,57 @@ def failure_streaks(warehouse: Warehouse, feed: Feed) -> DataFrame:
     Spark's state holds each subscription's payment days, at most one entry per calendar day, and hands
     on only the subscriptions that a batch touched. Their alerts are rebuilt, so a late success splits a streak.
     """
-    charges = feed.stream(TRANSACTIONS.export).where(
-        f"sub_id IS NOT NULL AND {in_calendar('tx_date')} AND status IN ('Success', 'Failed')"
-    )
-    payment_days = aggregate(
-        charges,
-        ["sub_id"],
-        "collect_set(IF(status = 'Success', tx_date, NULL)) AS paid",
-        "collect_set(IF(status = 'Failed', tx_date, NULL)) AS declined",
+    payment_days = (
+        feed.stream(TRANSACTIONS.export)
+        .where(F.isnotnull("sub_id") & in_calendar("tx_date") & is_charge())
+        .groupBy("sub_id")
+        .agg(
+            F.collect_set(F.when(is_success(), F.col("tx_date"))).alias("paid"),
+            F.collect_set(F.when(is_failure(), F.col("tx_date"))).alias("declined"),
+        )
     )
 
     def rebuild(stored: DataFrame, touched: DataFrame) -> DataFrame:
         return union_all([stored.join(touched, "sub_id", "left_anti"), _streaks(touched)])
 
     def apply(draft: Draft, touched: DataFrame) -> None:
-        draft.update(FAILURE_STREAKS, touched, rebuild)
+        # Every read of a stateful batch would load and save the state again.
+        draft.update(FAILURE_STREAKS, materialize(touched, warehouse.spark), rebuild)
 
     return drain(warehouse, FAILURE_STREAKS.name, payment_days, apply, output_mode="update").read(FAILURE_STREAKS)
 
 
+def _daily_health(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    known = subscriptions.select("sub_id", F.lit(True).alias("is_known"))
+    days_late = F.datediff(F.to_date("ingested_at"), "tx_date")
+    return (
+        salted_lookup(payments, known, ["sub_id"], spread_by=["tx_id"])
+        .groupBy(F.to_date("ingested_at").alias("ingest_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~all_present(TRANSACTIONS.value_columns)).alias("null_rows"),
+            F.count_if(~F.col("status").isin(*PAYMENT_STATUSES)).alias("bad_status_rows"),
+            F.count_if(F.col("amount") < 0).alias("negative_rows"),
+            F.count_if(~in_calendar("tx_date")).alias("out_of_range_rows"),
+            F.count_if(F.isnotnull("sub_id") & F.isnull("is_known")).alias("orphan_rows"),
+            F.count_if(in_calendar("tx_date") & (days_late > LATE_AFTER_DAYS)).alias("late_rows"),
+        )
+    )
+
+
 def _streaks(subscriptions: DataFrame) -> DataFrame:
     """Failed days belong to the same streak exactly if the same success follows them."""
-    failing = subscriptions.selectExpr("sub_id", "paid", "array_except(declined, paid) AS failed").where(
-        f"size(failed) >= {ALERT_AFTER_DAYS}"
+    failing = subscriptions.withColumn("failed", F.array_except("declined", "paid")).where(
+        F.size("failed") >= ALERT_AFTER_DAYS
     )
-    days = union_all(
-        [
-            failing.selectExpr("sub_id", "explode(failed) AS day", "false AS is_paid"),
-            failing.selectExpr("sub_id", "explode(paid) AS day", "true AS is_paid"),
-        ]
+    failed_days = failing.select("sub_id", F.explode("failed").alias("day"))
+    paid_days = failing.select("sub_id", F.explode("paid").alias("day")).withColumn("paid_on", F.col("day"))
+    backwards = up_to_row(Window.partitionBy("sub_id").orderBy(F.desc("day")))
+    return (
+        union_all([failed_days, paid_days])
+        .withColumn("recovered_date", F.min("paid_on").over(backwards))
+        .where(F.isnull("paid_on"))
+        .groupBy("sub_id", "recovered_date")
+        .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").alias("failed_days"))
+        .where(F.col("failed_days") >= ALERT_AFTER_DAYS)
     )
-    next_success = "min(IF(is_paid, day, NULL)) OVER (PARTITION BY sub_id ORDER BY day DESC)"
-    return aggregate(
-        days.selectExpr("*", f"{next_success} AS recovered_date").where("NOT is_paid"),
-        ["sub_id", "recovered_date"],
-        "min(day) AS first_date",
-        "max(day) AS last_date",
-        "count(*) AS failed_days",
-    ).where(f"failed_days >= {ALERT_AFTER_DAYS}")

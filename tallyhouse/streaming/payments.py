@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.literals import is_in, literal
+from tallyhouse.functions.billing import is_success
+from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.dates import in_calendar, month_label, month_start
 from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model.crm import TRANSACTIONS
-from tallyhouse.model.table import Field, Table
+from tallyhouse.model.table import BIGINT, DATE, PAYMENT_AMOUNT, TEXT, Field, Table, by_month
 from tallyhouse.operators.dedup import keep_lowest_id
-from tallyhouse.operators.frames import aggregate, union_all
-from tallyhouse.plans.book import Book
-from tallyhouse.plans.clean import FITS_PARENTS, IS_VALID, accept, in_calendar
-from tallyhouse.session import concurrently
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.plans.clean import CleanLayer, accept, fits_parents, is_valid
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Draft, Warehouse, partitions_in
 from tallyhouse.streaming.runner import drain
@@ -23,94 +29,101 @@ STREAMED_PAYMENTS = Table(
     "clean",
     "streamed_transactions",
     (
-        Field("source_tx_id", "bigint"),
-        Field("source_sub_id", "bigint"),
-        Field("tx_date", "date"),
-        Field("status", "string"),
-        Field("amount", "decimal(10,2)"),
+        Field("source_tx_id", BIGINT),
+        Field("source_sub_id", BIGINT),
+        Field("tx_date", DATE),
+        Field("status", TEXT),
+        Field("amount", PAYMENT_AMOUNT),
     ),
     key=("source_sub_id", "tx_date", "status"),
-    partition="year(tx_date) * 100 + month(tx_date)",
+    partition=by_month("tx_date"),
 )
 
 QUARANTINED_PAYMENTS = Table(
-    "raw", "quarantined_transactions", (*TRANSACTIONS.export.fields, Field("reason", "string")), key=("tx_id",)
+    "raw", "quarantined_transactions", (*TRANSACTIONS.export.fields, Field("reason", TEXT)), key=("tx_id",)
 )
 
 MONTHLY_COLLECTIONS = Table(
     "mart",
     "monthly_collections",
     (
-        Field("calendar_month", "string"),
-        Field("plan_category", "string"),
-        Field("payment_count", "bigint"),
-        Field("total_collected", "decimal(30,2)"),
+        Field("calendar_month", TEXT),
+        Field("plan_category", TEXT),
+        Field("payment_count", BIGINT),
+        Field("total_collected", DecimalType(30, 2)),
     ),
     key=("calendar_month", "plan_category"),
 )
 
 
-def clean_payments(warehouse: Warehouse, feed: Feed, book: Book) -> DataFrame:
+def clean_payments(warehouse: Warehouse, feed: Feed, clean: CleanLayer) -> DataFrame:
     """Merge arriving payments into a clean table and quarantine the invalid ones; return the clean table.
 
     Unlike a periodic load this deduplicates across batches: a lower id replaces the stored copy.
     """
-    book = book.reusing_subscriptions()
-    table = STREAMED_PAYMENTS
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        def keep_valid() -> None:
-            accepted = accept(TRANSACTIONS, batch, book.clean).select(*table.columns)
-            draft.update(table, accepted, lambda old, new: keep_lowest_id(union_all([old, new]), table.key, "source_tx_id"))
+    clean = clean.reusing_subscriptions()
 
-        def quarantine() -> None:
-            draft.append(QUARANTINED_PAYMENTS, _refused(batch, book.subscriptions))
+    def keep_first_copy(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_lowest_id(union_all([stored, new]), STREAMED_PAYMENTS.key, "source_tx_id")
 
-        concurrently(warehouse.spark, lambda write: write(), [keep_valid, quarantine])
+    def apply(draft: Draft, payments: DataFrame) -> None:
+        accepted = accept(TRANSACTIONS, payments, clean.table).select(*STREAMED_PAYMENTS.columns)
+        writes = [
+            partial(draft.update, STREAMED_PAYMENTS, accepted, keep_first_copy),
+            partial(draft.append, QUARANTINED_PAYMENTS, _refused(payments, clean.subscriptions)),
+        ]
+        side_by_side(warehouse.spark, writes)
 
-    return drain(warehouse, table.name, feed.stream(TRANSACTIONS.export), apply).read(table)
+    return drain(warehouse, STREAMED_PAYMENTS.name, feed.stream(TRANSACTIONS.export), apply).read(STREAMED_PAYMENTS)
 
 
-def monthly_collections(warehouse: Warehouse, feed: Feed, book: Book) -> DataFrame:
+def monthly_collections(warehouse: Warehouse, feed: Feed, clean: CleanLayer) -> DataFrame:
     """Keep collections per month and category current from payments and their edits; return them.
 
     An edit can take money out of one month, add it to another, and promote a duplicate in either.
     So each batch updates the latest images and recounts the months that it enters or leaves.
     """
-    book = book.reusing_subscriptions("category")
+    clean = clean.reusing_subscriptions("category")
 
     def apply(draft: Draft, images: DataFrame) -> None:
         months = _affected_months(draft, images)
         apply_images(draft, TRANSACTIONS, images)
-        if not months:
-            return
-        in_months = f"tx_date >= {literal(min(months))} AND {is_in(month_start('tx_date'), months)}"
-        successes = accept(TRANSACTIONS, draft.raw(TRANSACTIONS).where(f"status = 'Success' AND {in_months}"), book.clean)
-        recounted = aggregate(
-            successes,
-            [f"{month_start('tx_date')} AS month", "category AS plan_category"],
-            "count(*) AS payment_count",
-            "sum(amount) AS total_collected",
-        ).selectExpr("*", f"{month_label('month')} AS calendar_month")
-        others = draft.read(MONTHLY_COLLECTIONS).where(f"NOT {is_in('calendar_month', (f'{m:%Y-%m}' for m in months))}")
-        draft.replace(MONTHLY_COLLECTIONS, union_all([others, recounted]))
+        if months:
+            recounted = _collections(draft.raw(TRANSACTIONS), clean, months)
+            is_recounted = F.col("calendar_month").isin([f"{month:%Y-%m}" for month in months])
+            others = draft.read(MONTHLY_COLLECTIONS).where(~is_recounted)
+            draft.replace(MONTHLY_COLLECTIONS, union_all([others, recounted]))
 
     return drain(warehouse, MONTHLY_COLLECTIONS.name, feed.stream_images(TRANSACTIONS), apply).read(MONTHLY_COLLECTIONS)
 
 
 def _refused(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    reason = f"""CASE WHEN ({IS_VALID[TRANSACTIONS]}) IS NOT TRUE THEN 'INVALID_VALUE'
-                      WHEN start_date IS NULL THEN 'UNKNOWN_SUBSCRIPTION'
-                      WHEN NOT ({FITS_PARENTS[TRANSACTIONS]}) THEN 'OUTSIDE_TERM' END"""
-    with_terms = payments.join(subscriptions.select("sub_id", "start_date", "end_date"), "sub_id", "left")
-    return with_terms.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    reason = (
+        F.when(~is_true(is_valid(TRANSACTIONS)), "INVALID_VALUE")
+        .when(F.isnull("start_date"), "UNKNOWN_SUBSCRIPTION")
+        .when(~fits_parents(TRANSACTIONS), "OUTSIDE_TERM")
+    )
+    terms = subscriptions.select("sub_id", "start_date", "end_date")
+    with_terms = salted_lookup(payments, terms, ["sub_id"], spread_by=["tx_id"])
+    return with_terms.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def _affected_months(draft: Draft, images: DataFrame) -> list:
+def _affected_months(draft: Draft, images: DataFrame) -> list[date]:
     """The calendar's months in which the images, or those that they replace, are successful payments."""
     involved = [images]
     if draft.has(TRANSACTIONS.raw):
         stored = draft.read(TRANSACTIONS.raw, partitions_in(images, TRANSACTIONS.raw))
-        involved.append(stored.join(images, "tx_id", "left_semi"))
-    successes = union_all(involved).where(f"status = 'Success' AND {in_calendar('tx_date')}")
-    return [month for (month,) in successes.selectExpr(month_start("tx_date")).distinct().collect()]
+        involved.append(stored.join(images.select("tx_id").distinct(), "tx_id"))
+    successes = union_all(involved).where(is_success() & in_calendar("tx_date"))
+    return [month for (month,) in successes.select(month_start("tx_date")).distinct().collect()]
+
+
+def _collections(payments: DataFrame, clean: CleanLayer, months: list[date]) -> DataFrame:
+    # The plain lower bound is what lets Parquet skip the files of earlier months.
+    in_months = (F.col("tx_date") >= min(months)) & month_start("tx_date").isin(months)
+    return (
+        accept(TRANSACTIONS, payments.where(is_success() & in_months), clean.table)
+        .groupBy(month_start("tx_date").alias("calendar_month"), F.col("category").alias("plan_category"))
+        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_collected"))
+        .withColumn("calendar_month", month_label("calendar_month"))
+    )

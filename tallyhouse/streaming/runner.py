@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Release, Warehouse
 
 
@@ -26,13 +26,14 @@ def drain(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Also for a repeated batch: a stateful stream only saves its state when the batch is computed.
-        rows = materialize(batch, warehouse.spark)
         draft = warehouse.draft()
-        if number > draft.progress.get(name, -1):
-            draft.progress[name] = number
-            apply(draft, rows)
-            draft.publish()
+        if number <= draft.progress.get(name, -1):
+            # A stateful stream only saves its state when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        draft.progress[name] = number
+        apply(draft, batch)
+        draft.publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(availableNow=True)
     writer.start(checkpointLocation=warehouse.root / f"checkpoints/{name}").awaitTermination()
@@ -41,9 +42,9 @@ def drain(
 
 def bundle(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Several streams as one, so that they share their batches and their checkpoint."""
-    return union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 
 def unbundle(batch: DataFrame, name: str) -> DataFrame:
     """The rows of one of the streams in a `bundle`."""
-    return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

@@ -9,22 +9,9 @@ import random
 from datetime import date, datetime, timedelta
 
 from tallyhouse.model.crm import BATCH_LINES, CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity
-from tallyhouse.model.table import Field, Table
+from tallyhouse.model.table import DATE, Table
 from tallyhouse.model.tables import ETL_RUNS
-
-ORDERS = Table("feed", "orders", (Field("o_orderkey", "bigint"), Field("o_orderdate", "timestamp_ntz")), ())
-ORDER_LINES = Table(
-    "feed",
-    "lineitem",
-    (
-        Field("l_orderkey", "bigint"),
-        Field("l_linenumber", "int"),
-        Field("l_extendedprice", "double"),
-        Field("l_returnflag", "string"),
-        Field("l_shipdate", "timestamp_ntz"),
-    ),
-    (),
-)
+from tallyhouse.quality.orders import ORDER_LINES, ORDERS
 
 NAMES = ["Straße AG", "STRASSE AG", "Acme", "ACME", "Acme ", "Acne", "Écoles", "écoles", "Ecoles", "", "O'Neil \\ Co", "星😀", "x" * 101]
 COUNTRIES = ["Velmarra", "Velmarra", "VELMARRA", "Velmarra ", "Côte", ""]
@@ -137,7 +124,7 @@ class MessyExport:
 
     def _line(self, line_id: int) -> list:
         entity = self.random.choice([CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS])
-        fitting = ["2026-06-01" if field.type == "date" else "12" for field in entity.values]
+        fitting = ["2026-06-01" if field.type == DATE else "12" for field in entity.values]
         literals = [self._odd(text, *LITERALS, share=0.35) for text in fitting]
         target = self._odd(entity.export.name, "RAW_PLANS", "raw_invoices")
         return [line_id, target, self._odd(literals, [], literals[1:], [*literals, "x"], share=0.1), datetime(2026, 6, 24)]

@@ -13,48 +13,43 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tallyhouse.crosscheck import sql_for
 from tallyhouse.model.crm import BATCH_LINES, ENTITIES
-from tallyhouse.model.table import Table
+from tallyhouse.model.table import DATE, TIMESTAMP, Table
 from tallyhouse.model.tables import ETL_RUNS
 
 EXPORT_TABLES = [*(table for entity in ENTITIES for table in (entity.export, entity.changes)), BATCH_LINES, ETL_RUNS]
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "decimal(12,2)": pa.decimal128(12, 2),
-    "decimal(10,2)": pa.decimal128(10, 2),
-    "array<string>": pa.list_(pa.string()),
-}
 
-
-def _typed(value, data_type: str):
+def _typed(value, data_type: DataType):
     """Lets tests write dates and timestamps as ISO text and amounts as plain numbers."""
-    if value is None:
-        return None
-    if data_type.startswith("decimal"):
+    if value is not None and isinstance(data_type, DecimalType):
         return Decimal(str(value))
-    if isinstance(value, str) and data_type in ("date", "timestamp_ntz"):
-        return (date if data_type == "date" else datetime).fromisoformat(value)
+    if isinstance(value, str) and data_type in (DATE, TIMESTAMP):
+        return (date if data_type == DATE else datetime).fromisoformat(value)
     return value
 
 
+def _arrow_table(schema: StructType, rows: Sequence[Sequence]) -> pa.Table:
+    columns = {field.name: [_typed(row[i], field.dataType) for row in rows] for i, field in enumerate(schema)}
+    return pa.table(columns, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
 def deliver(folder: Path, table: Table, rows: Sequence[Sequence]) -> None:
     """Add one file with these rows, given in the table's column order, to an export."""
-    columns = {
-        field.name: pa.array([_typed(row[position], field.type) for row in rows], _ARROW_TYPES[field.type])
-        for position, field in enumerate(table.fields)
-    }
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), target / f"{uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(table.schema, rows), target / f"{uuid4().hex}.parquet")
 
 
 def write_export(folder: Path, rows: Mapping[Table, Sequence[Sequence]]) -> str:
@@ -72,9 +67,9 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows, or some of its columns, as sorted tuples."""
-    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows, or some of its columns, as sorted tuples."""
+    return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
