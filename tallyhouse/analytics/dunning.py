@@ -1,4 +1,4 @@
-"""Payments that fail, come in late or never come."""
+"""Payments that fail, come in late, never come, or go back."""
 
 from __future__ import annotations
 
@@ -62,6 +62,35 @@ def failure_recoveries(clean: CleanLayer, within_days: int = 30) -> DataFrame:
     )
 
 
+def matched_refunds(clean: CleanLayer) -> DataFrame:
+    """Each refund with the subscription's last successful charge up to its day, which it is taken to reverse.
+
+    `outcome` compares that charge with all its refunds so far: PARTIAL, FULL or EXCESS, or UNMATCHED
+    if there was no charge. As with recoveries, the calendar bounds each subscription's window.
+    """
+    so_far = up_to_row(Window.partitionBy("sub_id").orderBy("tx_date", is_refund(), "tx_id"))
+    same_charge = up_to_row(Window.partitionBy("sub_id", "charge.tx_id").orderBy("tx_date", "tx_id"))
+    success = F.when(is_success(), F.struct("tx_id", "tx_date", "amount"))
+    left_over = F.col("charge.amount") - F.col("refunded_so_far")
+    outcome = F.when(left_over > 0, "PARTIAL").when(left_over == 0, "FULL").when(left_over < 0, "EXCESS")
+    return (
+        clean.payments.where(~is_failure())
+        .withColumn("charge", F.last(success, ignorenulls=True).over(so_far))
+        .where(is_refund())
+        .withColumn("refunded_so_far", F.sum("amount").over(same_charge))
+        .select(
+            "tx_id",
+            "sub_id",
+            "tx_date",
+            "amount",
+            F.col("charge.tx_id").alias("charge_tx_id"),
+            F.col("charge.amount").alias("charge_amount"),
+            F.datediff("tx_date", "charge.tx_date").alias("days_after_charge"),
+            outcome.otherwise("UNMATCHED").alias("outcome"),
+        )
+    )
+
+
 def unpaid_periods(clean: CleanLayer, report_date: date) -> DataFrame:
     """Billing periods that were over by `report_date` and saw no successful payment.
 

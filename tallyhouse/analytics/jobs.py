@@ -37,6 +37,16 @@ def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame
     return retention.revenue_movements(CleanLayer.from_export(spark, data_dir))
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net and gross retention of recurring revenue over twelve months: would the business grow without new sales?"""
+    return retention.revenue_retention(CleanLayer.from_export(spark, data_dir))
+
+
+def subscription_survival(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """How long subscriptions last, per category and billing type, allowing for those that are still running."""
+    return retention.survival(CleanLayer.from_export(spark, data_dir), report_date)
+
+
 def daily_active_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions and their contract value for every day and category, quiet days included."""
     return retention.daily_active(CleanLayer.from_export(spark, data_dir))
@@ -80,6 +90,19 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sales_rollup(CleanLayer.from_export(spark, data_dir))
 
 
+def daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collections and refunds on the calendar dimension, ready to be cut by weekday, ISO week or quarter."""
+    return revenue.daily_collections(CleanLayer.from_export(spark, data_dir))
+
+
+def revenue_recognition(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Collected, earned and deferred revenue per month and category.
+
+    The mart counts an annual payment in the month it is made; the books spread it over the year it pays for.
+    """
+    return revenue.recognised_revenue(CleanLayer.from_export(spark, data_dir), report_date)
+
+
 def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying customers per month and category, and over the trailing twelve months."""
     return revenue.paying_customers(CleanLayer.from_export(spark, data_dir))
@@ -103,6 +126,11 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return dunning.failure_recoveries(CleanLayer.from_export(spark, data_dir))
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the charge that it reverses, to find money paid back that was never collected."""
+    return dunning.matched_refunds(CleanLayer.from_export(spark, data_dir))
+
+
 def unpaid_billing_periods(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Finished billing periods without a successful payment, aged for collection."""
     return dunning.unpaid_periods(CleanLayer.from_export(spark, data_dir), report_date)

@@ -6,12 +6,14 @@ expand the counts, so the work beyond one pass grows with the calendar only.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.billing import money, monthly_revenue, ratio
 from tallyhouse.functions.columns import one_row_each, sum_if
-from tallyhouse.functions.dates import each_day, each_month, month_gap, month_label, month_start
+from tallyhouse.functions.dates import each_day, each_month, month_gap, month_label, month_start, whole_months
 from tallyhouse.model.policy import LAST_DAY
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import before_row, up_to_row
@@ -74,8 +76,8 @@ def cohort_retention(clean: CleanLayer) -> DataFrame:
 def revenue_movements(clean: CleanLayer) -> DataFrame:
     """Each month's change in recurring revenue, split by what happened to the customer's total."""
     subscriptions = clean.reusing_subscriptions("billing_cycle_months").subscriptions
-    change, level = F.col("change"), F.col("level")
-    is_first_rise = F.count_if(change > 0).over(up_to_row(Window.partitionBy("customer_id").orderBy("since"))) == 1
+    change, so_far = F.col("change"), up_to_row(Window.partitionBy("customer_id").orderBy("since"))
+    level, is_first_rise = F.sum(change).over(so_far), F.count_if(change > 0).over(so_far) == 1
     movement = (
         F.when((change > 0) & (level == change), F.when(is_first_rise, "new").otherwise("returned"))
         .when(change > 0, "expansion")
@@ -83,7 +85,9 @@ def revenue_movements(clean: CleanLayer) -> DataFrame:
         .otherwise("contraction")
     )
     movements = (
-        _revenue_levels(subscriptions)
+        _revenue_steps(subscriptions)
+        .groupBy("customer_id", "since")
+        .agg(F.sum(change).alias("change"))
         .withColumn("movement", movement)
         .groupBy("since", "movement")
         .agg(F.sum(change).alias("change"))
@@ -93,10 +97,8 @@ def revenue_movements(clean: CleanLayer) -> DataFrame:
         money(sum_if(is_this_month & (F.col("movement") == kind), F.abs(change))).alias(f"{kind}_revenue")
         for kind in ("new", "returned", "expansion", "contraction", "churned")
     )
-    # A change lasts through all later months, whose balances are the sums of the changes so far.
     return (
-        movements.withColumn("cap", month_start(cap(subscriptions)))
-        .withColumn("month", each_month("since", "cap"))
+        _lasting(movements, subscriptions)
         .groupBy(month_label("month").alias("calendar_month"))
         .agg(
             money(sum_if(~is_this_month, change)).alias("opening_revenue"),
@@ -106,6 +108,65 @@ def revenue_movements(clean: CleanLayer) -> DataFrame:
     )
 
 
+def revenue_retention(clean: CleanLayer) -> DataFrame:
+    """For each month, how much of the recurring revenue of twelve months before its customers still bring.
+
+    Net retention includes their growth; gross retention counts no customer above its earlier revenue.
+    Both only change when a customer's revenue does, or twelve months later, so only those months are visited.
+    """
+    subscriptions = clean.reusing_subscriptions("billing_cycle_months").subscriptions
+    takes_effect = {"since": F.col("since"), "now": F.col("change"), "then": F.lit(0)}
+    year_later = {"since": F.add_months("since", 12), "now": F.lit(0), "then": F.col("change")}
+    steps = (
+        _revenue_steps(subscriptions)
+        .select("customer_id", one_row_each([takes_effect, year_later]))
+        .groupBy("customer_id", "since")
+        .agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+    )
+    timeline = Window.partitionBy("customer_id").orderBy("since")
+    now, then = (money(F.sum(name).over(up_to_row(timeline))) for name in ("now", "then"))
+    levels = {
+        "year_ago_revenue": then,
+        "net_revenue": F.when(then > 0, now).otherwise(0),
+        "gross_revenue": F.least(now, then),
+    }
+    changes = (
+        steps.withColumns(levels)
+        .withColumns({name: F.col(name) - F.zeroifnull(F.lag(name).over(timeline)) for name in levels})
+        .groupBy("since")
+        .agg(*(F.sum(name).alias(name) for name in levels))
+    )
+    return (
+        _lasting(changes, subscriptions)
+        .groupBy(month_label("month").alias("calendar_month"))
+        .agg(*(money(F.sum(name)).alias(name) for name in levels))
+        .where(F.col("year_ago_revenue") > 0)
+        .withColumn("net_retention", ratio(F.col("net_revenue"), F.col("year_ago_revenue")))
+        .withColumn("gross_retention", ratio(F.col("gross_revenue"), F.col("year_ago_revenue")))
+    )
+
+
+def survival(clean: CleanLayer, report_date: date) -> DataFrame:
+    """Kaplan-Meier curves per category and billing type: the share of subscriptions that outlast each age.
+
+    A subscription that still runs on `report_date` counts as at risk up to its age on that day and no
+    further, so young subscriptions don't make the curve look better than it is.
+    """
+    curve = ["plan_category", "plan_type"]
+    age = whole_months("start_date", F.least("end_date", F.lit(report_date)))
+    ages = (
+        clean.subscriptions.where(F.col("start_date") <= report_date)
+        .groupBy(F.col("category").alias("plan_category"), "plan_type", age.alias("age_months"))
+        .agg(F.count("*").alias("last_seen"), F.count_if(F.col("end_date") <= report_date).alias("ended"))
+    )
+    at_risk = F.sum("last_seen").over(up_to_row(Window.partitionBy(*curve).orderBy(F.desc("age_months"))))
+    so_far = up_to_row(Window.partitionBy(*curve).orderBy("age_months"))
+    surviving = F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far)
+    return ages.withColumn("at_risk", at_risk).select(
+        *curve, "age_months", "at_risk", "ended", F.round(surviving, 9).alias("survival")
+    )
+
+
 def daily_active(clean: CleanLayer) -> DataFrame:
     """Active, started and ended subscriptions and the active contract value, for every day and category."""
     subscriptions = clean.reusing_subscriptions("category").subscriptions
@@ -145,14 +206,13 @@ def daily_active(clean: CleanLayer) -> DataFrame:
     )
 
 
-def _revenue_levels(subscriptions: DataFrame) -> DataFrame:
-    """A customer's monthly revenue as steps: in the month `since` it moves by `change` to `level`."""
+def _revenue_steps(subscriptions: DataFrame) -> DataFrame:
+    """Each start and end as a `change` in its customer's monthly revenue, which holds from the month `since`."""
     begins = {"since": month_start("start_date"), "change": monthly_revenue()}
     lapses = {"since": F.add_months(month_start("end_date"), 1), "change": -monthly_revenue()}
-    return (
-        subscriptions.select("customer_id", one_row_each([begins, lapses]))
-        .where(F.isnotnull("since"))
-        .groupBy("customer_id", "since")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("level", F.sum("change").over(up_to_row(Window.partitionBy("customer_id").orderBy("since"))))
-    )
+    return subscriptions.select("customer_id", one_row_each([begins, lapses])).where(F.isnotnull("since"))
+
+
+def _lasting(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each change in every `month` from `since` through the cap, so that a month's changes add up to its balance."""
+    return changes.withColumn("cap", month_start(cap(subscriptions))).withColumn("month", each_month("since", "cap"))

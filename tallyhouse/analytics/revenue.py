@@ -1,7 +1,8 @@
-"""Who paid how much."""
+"""Who paid how much, and when it was earned."""
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.billing import is_failure, is_refund, is_success, money, ratio
 from tallyhouse.functions.columns import sum_if
-from tallyhouse.functions.dates import each_month, month_label, month_start
+from tallyhouse.functions.dates import date_key, each_month, month_gap, month_label, month_start
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.model.table import PAYMENT_AMOUNT
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.clean import CleanLayer
+from tallyhouse.plans.star import calendar
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -98,6 +100,43 @@ def sales_rollup(clean: CleanLayer) -> DataFrame:
     return totals.select("level_no", *levels, "collected", "refunded", "net_collected", "paying_customers")
 
 
+def daily_collections(clean: CleanLayer) -> DataFrame:
+    """Every day of the calendar dimension with its successful payments and its refunds, 0 on quiet days."""
+    days = clean.payments.groupBy(date_key("tx_date").alias("date_key")).agg(
+        F.count_if(is_success()).alias("payment_count"),
+        sum_if(is_success(), "amount").alias("collected"),
+        sum_if(is_refund(), "amount").alias("refunded"),
+    )
+    totals = {"payment_count": F.zeroifnull("payment_count"), "collected": money("collected"), "refunded": money("refunded")}
+    return calendar(days.sparkSession).join(days, "date_key", "left").withColumns(totals)
+
+
+def recognised_revenue(clean: CleanLayer, report_date: date) -> DataFrame:
+    """Per month and category up to `report_date`: money collected, revenue earned, and what is still deferred.
+
+    A successful payment is earned in equal instalments over its plan's billing cycle, from its own month
+    on; odd cents go to that first month. Payments are summed before they are spread over the months.
+    """
+    cycle = F.col("billing_cycle_months")
+    prepayments = (
+        clean.payments.where(is_success() & (F.col("tx_date") <= report_date))
+        .groupBy(month_start("tx_date").alias("paid_in"), "category", cycle)
+        .agg(F.sum("amount").alias("paid"), F.sum(F.floor(F.col("amount") / cycle, 2)).alias("instalment"))
+    )
+    age, paid, instalment = month_gap("paid_in", "month"), F.col("paid"), F.col("instalment")
+    deferred = instalment * F.greatest(cycle - 1 - age, F.lit(0))
+    earned = F.when(age == 0, paid - deferred).when(age < cycle, instalment)
+    return (
+        prepayments.withColumn("month", each_month("paid_in", month_start(F.lit(report_date))))
+        .groupBy(month_label("month").alias("calendar_month"), F.col("category").alias("plan_category"))
+        .agg(
+            money(sum_if(age == 0, paid)).alias("collected"),
+            money(F.sum(earned)).alias("recognised"),
+            money(F.sum(deferred)).alias("deferred"),
+        )
+    )
+
+
 def paying_customers(clean: CleanLayer) -> DataFrame:
     """Estimated distinct paying customers per month and category, and over the twelve months up to it.
 

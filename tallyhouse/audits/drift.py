@@ -19,7 +19,7 @@ from tallyhouse.model.tables import SALES_MART
 from tallyhouse.operators.dedup import with_first_id
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import differs, new, old
-from tallyhouse.plans.clean import CleanLayer, accept, by_source_ids
+from tallyhouse.plans.clean import CleanLayer, accept_overlooked, by_source_ids
 from tallyhouse.plans.mart import mart_from_clean
 from tallyhouse.sources.warehouse import Release
 
@@ -44,11 +44,8 @@ def late_parent_losses(release: Release, ingested_until: datetime) -> DataFrame:
     """Subscriptions and payments from up to `ingested_until` that were refused but would be accepted today."""
 
     def losses(entity: Entity) -> DataFrame:
-        stored = _stored(release, entity)
         earlier = release.raw(entity).where(ingested_between(NEVER_LOADED, ingested_until))
-        refused = earlier.join(stored, entity.id, "left_anti")
-        acceptable = by_source_ids(accept(entity, refused, lambda parent: release.read(parent.clean)))
-        return acceptable.join(stored, list(entity.identified_by), "left_anti").select(
+        return by_source_ids(accept_overlooked(entity, earlier, release.clean)).select(
             F.lit(entity.raw.name).alias("table_name"),
             F.col(entity.id).alias("record_id"),
             F.col(entity.parents[0].id).alias("parent_id"),
@@ -120,4 +117,4 @@ def incremental_vs_rebuild(release: Release) -> DataFrame:
 
 
 def _stored(release: Release, entity: Entity) -> DataFrame:
-    return by_source_ids(release.read(entity.clean))
+    return by_source_ids(release.clean(entity))

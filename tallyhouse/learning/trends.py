@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import each_day, month_gap, month_label
 from tallyhouse.model.crm import ENTITIES, EntityReader
 from tallyhouse.model.policy import PLAN_CATEGORIES
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.ordered import before_row
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.quality.checks import with_issue_count
 
@@ -54,10 +55,10 @@ def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6,
 def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) -> DataFrame:
     """Every day of every feed with its volume and issue rate, what was usual, and how far it was off.
 
-    Usual is what the `weeks` before showed: the median volume of the same weekday, and the pooled
-    issue rate. Scores count standard deviations, estimated robustly from the earlier misses and never
-    below what chance alone gives. Days without rows are included, since an outage is an anomaly too.
-    `anomaly` is null on ordinary days and during a feed's first four weeks.
+    Usual is what the `weeks` before showed: the median volume of the same weekday, corrected for month
+    ends, and the pooled issue rate. Scores count standard deviations, estimated robustly from the earlier
+    misses and never below what chance alone gives. Days without rows are included, since an outage is an
+    anomaly too. `anomaly` is null on ordinary days and during a feed's first four weeks.
     """
     earlier_days = Window.partitionBy("table_name").orderBy("ingest_date").rowsBetween(-7 * weeks, -1)
     same_weekdays = Window.partitionBy("table_name", F.weekday("ingest_date")).orderBy("ingest_date")
@@ -70,6 +71,7 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
             "has_history": F.count("*").over(earlier_days) >= _MIN_HISTORY_DAYS,
         }
     )
+    expected = expected.withColumn("expected_rows", usual_rows * _month_end_factor(rows, usual_rows))
 
     def score(miss: Column, chance: Column) -> Column:
         spread = _MAD_TO_SIGMA * F.percentile(F.abs(miss), 0.5).over(earlier_days)
@@ -94,6 +96,19 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     return scored.withColumn("anomaly", anomaly)
 
 
+def _month_end_factor(actual: Column, expected: Column) -> Column:
+    """How far earlier month ends of the same kind were off; 1 on other days.
+
+    The last day of a short month also bills the anniversaries on the days that the month lacks.
+    """
+    day = F.col("ingest_date")
+    kind = F.when(day == F.last_day(day), F.greatest(F.day(day), F.lit(29)))
+    earlier = before_row(Window.partitionBy("table_name", kind).orderBy(day))
+    # The added rows pull the factor towards 1 while there is little to go by.
+    factor = (F.sum(actual).over(earlier) + 10) / (F.sum(expected).over(earlier) + 10)
+    return F.coalesce(F.when(kind.isNotNull(), factor), F.lit(1))
+
+
 def _daily_counts(raw: EntityReader) -> DataFrame:
     """Rows and flagged rows per feed and day, from its first day to its last."""
     rows = union_all(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, all_present, as_column, single_bit
+from tallyhouse.functions.columns import ColumnOrName, all_present, single_bit
 
 # The salts in use by a key are kept as the bits of one BIGINT.
 _SALTS = 64
@@ -52,11 +52,12 @@ def with_first_id(
     salted by id, so a huge group spreads over many tasks; a group is copied only to the salts that its
     rows really use. `origin` may give the same rows from before costly joins, to find the groups in.
     """
-    parts = {f"_key{position}": as_column(part) for position, part in enumerate(key)}
-    join_columns = {**parts, "_salt": F.pmod(F.hash(id_column), F.lit(_SALTS))}
+    parts = [part if isinstance(part, str) else f"_key{position}" for position, part in enumerate(key)]
+    added = {name: part for name, part in zip(parts, key, strict=True) if isinstance(part, Column)}
+    added["_salt"] = F.pmod(F.hash(id_column), F.lit(_SALTS))
     groups = (
         (rows if origin is None else origin)
-        .withColumns(join_columns)
+        .withColumns(added)
         .where(all_present(parts))
         .groupBy(*parts)
         .agg(
@@ -68,7 +69,7 @@ def with_first_id(
     )
     salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     in_use = salted.where(F.getbit("salts", "_salt") == 1).drop("last_id", "salts")
-    return rows.withColumns(join_columns).join(in_use, list(join_columns), "left").drop(*join_columns)
+    return rows.withColumns(added).join(in_use, [*parts, "_salt"], "left").drop(*added)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[ColumnOrName], *measures: Column) -> DataFrame:

@@ -58,6 +58,15 @@ def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame
     return with_parents(entity, keyed, clean).where(fits_parents(entity))
 
 
+def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
+    """Those of a child entity's records that the clean table lacks, by id and by natural key, but would accept now."""
+    stored = clean(entity)
+    missing = records.join(stored.select(F.col(entity.source_id).alias(entity.id)), entity.id, "left_anti")
+    source_ids = {parent.id: parent.source_id for parent in entity.parents}
+    natural_key = [source_ids.get(column, column) for column in entity.identified_by]
+    return accept(entity, missing, clean).join(stored, natural_key, "left_anti")
+
+
 def with_parents(entity: Entity, rows: DataFrame, clean: EntityReader) -> DataFrame:
     """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix."""
     for parent in entity.parents:
@@ -97,7 +106,7 @@ class CleanLayer:
     @classmethod
     def from_release(cls, release: Release) -> CleanLayer:
         """The stored clean tables of a warehouse."""
-        return cls(lambda entity, clean: with_parents(entity, release.read(entity.clean), clean))
+        return cls(lambda entity, clean: with_parents(entity, release.clean(entity), clean))
 
     def reusing_subscriptions(self, *inherited: str) -> CleanLayer:
         """The same layer with its subscriptions computed once, keeping just these columns of their parents."""

@@ -8,7 +8,7 @@ that show how runs rerun, stop and abort.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from tallyhouse.plans.runs import start_run, utc_now
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Release, Warehouse
 
+_DAY_AFTER = SECOND_CLOCK + timedelta(days=1)
 _RUN_COLUMNS = ("run_id", "status", "watermark_lower_bound", "watermark_upper_bound")
 
 
@@ -156,11 +157,24 @@ def etl_rerun_no_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The load is idempotent if that run only notes in the log that the open issues are still there.
     """
-    clocks = [FIRST_CLOCK, SECOND_CLOCK, datetime(2027, 1, 2)]
+    clocks = [FIRST_CLOCK, SECOND_CLOCK, _DAY_AFTER]
     outcomes = backfill(Warehouse.temporary(spark), Feed(spark, data_dir), clocks)
     return run_reports.table_changes(_releases(outcomes), [*tables.CLEAN_TABLES, *tables.STAR_TABLES, tables.DQ_LOG])
 
 
+def etl_retry_late_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow two runs with a repair run, and show what it added to each table.
+
+    An ordinary run never returns to a subscription or payment that it refused for a missing parent.
+    The repair run takes those whose parents have arrived since, through to the facts and the mart.
+    """
+    feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
+    before = backfill(warehouse, feed, [FIRST_CLOCK, SECOND_CLOCK])[-1]
+    repair = finish(start_at(warehouse, feed, _DAY_AFTER, retry_refused=True))
+    changes = run_reports.table_changes(_releases([before, repair]), [*tables.CLEAN_TABLES, *tables.STAR_TABLES])
+    return changes.where(F.col("run_id") == repair.run.run_id).drop("run_id")
+
+
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon a run after its clean writes, restart from the store alone, and show what readers saw.
 

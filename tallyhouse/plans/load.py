@@ -9,7 +9,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from tallyhouse.ingest.raw import ingested_between
 from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
+from tallyhouse.model.policy import NEVER_LOADED
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import (
     AUDIT_COLUMNS,
@@ -75,16 +77,25 @@ class Load:
     """A run that has been logged as RUNNING. Nothing that it builds is visible until `publish`.
 
     `raw` gives the whole raw state. The rows to merge are those in the run's window, unless
-    `is_new`, a condition on raw rows, says otherwise.
+    `is_new`, a condition on raw rows, says otherwise. With `retry_refused`, subscriptions and payments
+    that earlier runs refused are tried again; that reads all of them, so it is for occasional repairs.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: EntityReader, clock: datetime, is_new: Column | None = None) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        raw: EntityReader,
+        clock: datetime,
+        is_new: Column | None = None,
+        retry_refused: bool = False,
+    ) -> None:
         self._began = utc_now()
         self.run, started = start_run(warehouse, clock)
         self.draft = Draft(started)
         self._spark = warehouse.spark
         self._raw = raw
         self._is_new = self.run.window if is_new is None else is_new
+        self._retry_refused = retry_refused
         self._tables: set[Table] = set()
         logger.info("run %d covers %s to %s", self.run.run_id, self.run.lower, clock)
 
@@ -136,11 +147,12 @@ class Load:
         self.draft.update(table, stamped, partial(merge, key=table.key, replace_when=has_changed, keep=["created_at"]))
 
     def _load_clean(self, entity: Entity, ignore_case: Sequence[str] = ()) -> None:
-        # The plan catalogue is reconciled as a whole. The others are deduplicated within the new rows
-        # only, and a row that is refused for a missing parent is not tried again until it is edited.
+        # The plan catalogue is reconciled as a whole; the others are deduplicated within the new rows only.
         records = self._raw(entity) if entity is PLANS else self._raw(entity).where(self._is_new)
-        accepted = clean.accept(entity, records, lambda parent: self.draft.read(parent.clean))
-        self._upsert(entity.clean, accepted, ignore_case)
+        self._upsert(entity.clean, clean.accept(entity, records, self.draft.clean), ignore_case)
+        if self._retry_refused and entity.parents:
+            earlier = self._raw(entity).where(ingested_between(NEVER_LOADED, self.run.lower))
+            self._upsert(entity.clean, clean.accept_overlooked(entity, earlier, self.draft.clean))
 
     def _load_calendar(self) -> None:
         self.draft.update(DIM_DATE, star.calendar(self._spark), partial(merge, key=DIM_DATE.key, replace_when=False))

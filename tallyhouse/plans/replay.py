@@ -34,11 +34,17 @@ class Outcome:
     violation: ConstraintViolation | None = None
 
 
-def start_at(warehouse: Warehouse, feed: Feed, clock: datetime, tables: Collection[Table] = LOADED_TABLES) -> Load:
+def start_at(
+    warehouse: Warehouse,
+    feed: Feed,
+    clock: datetime,
+    tables: Collection[Table] = LOADED_TABLES,
+    retry_refused: bool = False,
+) -> Load:
     """Bring the raw tables that `tables` depend on to their state at `clock`, and start a run on them."""
     needed = with_inputs(tables)
-    raw = ingest(warehouse, feed, clock, [entity for entity in ENTITIES if entity.clean in needed])
-    return Load(warehouse, raw.raw, clock)
+    release = ingest(warehouse, feed, clock, [entity for entity in ENTITIES if entity.clean in needed])
+    return Load(warehouse, release.raw, clock, retry_refused=retry_refused)
 
 
 def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
@@ -52,7 +58,11 @@ def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
 
 
 def backfill(
-    warehouse: Warehouse, feed: Feed, clocks: Iterable[datetime], tables: Collection[Table] = LOADED_TABLES
+    warehouse: Warehouse,
+    feed: Feed,
+    clocks: Iterable[datetime],
+    tables: Collection[Table] = LOADED_TABLES,
+    retry_refused: bool = False,
 ) -> list[Outcome]:
     """Run once per clock, skipping the clocks that completed runs already cover, so it can be resumed.
 
@@ -60,7 +70,8 @@ def backfill(
     """
     clocks = sorted(clocks)
     loaded_until = next_run(warehouse.release(), clocks[0]).lower
-    return [finish(start_at(warehouse, feed, clock, tables), tables) for clock in clocks if clock > loaded_until]
+    due = [clock for clock in clocks if clock > loaded_until]
+    return [finish(start_at(warehouse, feed, clock, tables, retry_refused), tables) for clock in due]
 
 
 def two_runs(feed: Feed, tables: Collection[Table] = LOADED_TABLES) -> list[Outcome]:

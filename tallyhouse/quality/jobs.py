@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
+from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.tables import DQ_LOG
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.replay import two_runs
-from tallyhouse.quality import checks, log, orders, profile, reports
+from tallyhouse.quality import arrivals, checks, log, orders, profile, reports
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
 
 
@@ -40,6 +45,11 @@ def dq_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.raw_issues(TRANSACTIONS, Feed(spark, data_dir).records)
 
 
+def dq_issues_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues of all four tables as a load would log them, to vet an export before loading it."""
+    return checks.raw_findings(Feed(spark, data_dir).records)
+
+
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of received, flagged and accepted rows for each table, to see if a feed gets worse."""
     return reports.scorecard(Feed(spark, data_dir).records)
@@ -96,6 +106,25 @@ def contract_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missing_parents(Feed(spark, data_dir).records)
 
 
+def payment_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted payments of ten or more times the agreed price.
+
+    An amount that was entered in cents breaks no rule, and inflates the mart's collections a hundredfold.
+    """
+    return reports.implausible_payments(CleanLayer.from_export(spark, data_dir))
+
+
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each table's rows arrive, month by month, to judge how long a reported month stays provisional."""
+    return arrivals.arrival_delays(Feed(spark, data_dir).records)
+
+
+def feed_edited_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the CRM's edits change, clear or fill, to decide which attributes deserve a history."""
+    feed = Feed(spark, data_dir)
+    return union_all(side_by_side(spark, (partial(arrivals.edited_columns, feed, entity) for entity in ENTITIES)))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions, customers and plans that hold enough of a table's rows to skew a load."""
     return profile.dominant_parents(Feed(spark, data_dir).records)

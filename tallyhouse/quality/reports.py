@@ -1,11 +1,11 @@
-"""Summaries of the raw tables' quality."""
+"""Summaries of the raw tables' quality, and faults that no single row shows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.billing import money
+from tallyhouse.functions.billing import is_success, money, ratio
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.model.crm import ENTITIES, Entity, EntityReader
 from tallyhouse.operators.constraints import count_violations, length_constraints, row_constraints
@@ -87,5 +87,18 @@ def missing_parents(raw: EntityReader) -> DataFrame:
     return union_all(missing(child, parent) for child in ENTITIES for parent in child.parents)
 
 
+def implausible_payments(clean: CleanLayer, factor: int = 10) -> DataFrame:
+    """Successful clean payments of at least `factor` times their subscription's agreed price."""
+    paid, agreed = F.col("amount"), F.col("subscription_amount")
+    return clean.payments.where(is_success() & (paid >= factor * agreed)).select(
+        "tx_id",
+        "sub_id",
+        "tx_date",
+        paid,
+        agreed.alias("agreed_amount"),
+        ratio(paid, agreed).alias("multiple"),
+    )
+
+
 def _table_name(entity: Entity) -> Column:
     return F.lit(entity.raw.name).alias("table_name")

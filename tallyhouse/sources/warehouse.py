@@ -104,6 +104,9 @@ class Release:
     def raw(self, entity: Entity) -> DataFrame:
         return self.read(entity.raw)
 
+    def clean(self, entity: Entity) -> DataFrame:
+        return self.read(entity.clean)
+
     def _folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.full_name, [])
 
