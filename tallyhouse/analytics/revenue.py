@@ -107,8 +107,8 @@ def daily_collections(clean: CleanLayer) -> DataFrame:
         sum_if(is_success(), "amount").alias("collected"),
         sum_if(is_refund(), "amount").alias("refunded"),
     )
-    totals = {"payment_count": F.zeroifnull("payment_count"), "collected": money("collected"), "refunded": money("refunded")}
-    return calendar(days.sparkSession).join(days, "date_key", "left").withColumns(totals)
+    every_day = calendar(days.sparkSession).join(days, "date_key", "left").fillna({"payment_count": 0})
+    return every_day.withColumns({total: money(total) for total in ("collected", "refunded")})
 
 
 def recognised_revenue(clean: CleanLayer, report_date: date) -> DataFrame:

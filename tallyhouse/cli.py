@@ -84,8 +84,11 @@ def _session() -> SparkSession:
 
 def _report(outcomes: Sequence[Outcome]) -> int:
     for outcome in outcomes:
-        verdict = f"published as release {outcome.release.number}" if outcome.completed else f"refused: {outcome.violation}"
-        print(f"run {outcome.run.run_id} up to {outcome.run.clock} {verdict}")
+        run = f"run {outcome.run.run_id} up to {outcome.run.clock}"
+        if outcome.completed:
+            print(f"{run} published as release {outcome.release.number}")
+        else:
+            print(f"{run} refused: {outcome.violation}")
     if not outcomes:
         print("nothing to load")
     return int(bool(outcomes) and not outcomes[-1].completed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from string import Template
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _PLACEHOLDER = re.compile(r"\$\{(\w+) ?([^}]*)\}")
@@ -28,8 +29,9 @@ def _fill(placeholder: re.Match) -> str:
     name, clocks = placeholder.groups()
     if name != "runs":
         return f"(\n{sql_for(name)})"
-    runs = (
-        sql_for("one_run").replace("$n", str(number)).replace("$p", str(number - 1)).replace("$clock", f"TIMESTAMP '{clock}'")
-        for number, clock in enumerate(clocks.split(", "), start=1)
-    )
+    runs = (_one_run(number, clock) for number, clock in enumerate(clocks.split(", "), start=1))
     return ",\n".join([sql_for("empty_warehouse"), *runs])
+
+
+def _one_run(number: int, clock: str) -> str:
+    return Template(sql_for("one_run")).substitute(n=number, p=number - 1, clock=f"TIMESTAMP '{clock}'")

@@ -29,7 +29,7 @@ def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6,
     grows with the square of time when they grow steadily; it is also never negative.
     """
     origin, step = F.lit(first_month), F.col("step")
-    successes = clean.payments.where(is_success()).select("category", month_gap(origin, "tx_date").alias("step"), "amount")
+    successes = clean.payments.where(is_success()).withColumn("step", month_gap(origin, "tx_date"))
     every_month = successes.sparkSession.range(-history_months, months, numPartitions=1).select(
         F.col("id").cast("int").alias("step"), F.explode(F.lit(list(PLAN_CATEGORIES))).alias("category")
     )
@@ -63,11 +63,12 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     earlier_days = Window.partitionBy("table_name").orderBy("ingest_date").rowsBetween(-7 * weeks, -1)
     same_weekdays = Window.partitionBy("table_name", F.weekday("ingest_date")).orderBy("ingest_date")
     rows, usual_rows, usual_rate = F.col("row_count"), F.col("expected_rows"), F.col("expected_issue_rate")
+    recent_flagged, recent_rows = F.sum("flagged_rows").over(earlier_days), F.sum(rows).over(earlier_days)
     expected = _daily_counts(raw).withColumns(
         {
             "issue_rate": ratio(F.col("flagged_rows"), rows),
             "expected_rows": F.percentile(rows, 0.5).over(same_weekdays.rowsBetween(-weeks, -1)),
-            "expected_issue_rate": (F.sum("flagged_rows").over(earlier_days) + 1) / (F.sum(rows).over(earlier_days) + 2),
+            "expected_issue_rate": (recent_flagged + 1) / (recent_rows + 2),
             "has_history": F.count("*").over(earlier_days) >= _MIN_HISTORY_DAYS,
         }
     )

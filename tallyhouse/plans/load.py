@@ -166,7 +166,8 @@ class Load:
 
     def _load_subscription_facts(self) -> None:
         inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER, DIM_PLAN))
-        self.draft.update(FACT_SUBSCRIPTION, star.subscription_facts(*inputs), partial(merge, key=FACT_SUBSCRIPTION.key))
+        facts = star.subscription_facts(*inputs)
+        self.draft.update(FACT_SUBSCRIPTION, facts, partial(merge, key=FACT_SUBSCRIPTION.key))
 
     def _load_transaction_facts(self) -> None:
         payments, subscriptions = self.draft.read(CLEAN_TRANSACTIONS), self.draft.read(FACT_SUBSCRIPTION)

@@ -115,7 +115,7 @@ def mart_from_star(
     subscription_facts: DataFrame, transaction_facts: DataFrame, dim_customer: DataFrame, dim_plan: DataFrame
 ) -> DataFrame:
     """The mart by the country of each subscription's pinned customer version and its plan's current category."""
-    dated = subscription_facts.withColumns({"start_date": key_date("start_date_key"), "end_date": key_date("end_date_key")})
+    dated = subscription_facts.withColumns({day: key_date(f"{day}_key") for day in ("start_date", "end_date")})
     countries, categories = dim_customer.select("customer_id", "country"), dim_plan.select("plan_id", "category")
     subscriptions = dated.join(countries, "customer_id").join(categories, "plan_id")
     successes = transaction_facts.where("is_success").select("sub_id", "amount", key_date("date_key").alias("tx_date"))

@@ -72,8 +72,9 @@ def subscription_facts(
         F.count_if(is_refund()).alias("refunded"),
         sum_if(is_success(), "amount").alias("collected"),
     )
+    source_ids = ["source_sub_id", "source_customer_id", "source_plan_id"]
     return (
-        subscriptions.select("source_sub_id", "source_customer_id", "source_plan_id", "start_date", "end_date", "amount")
+        subscriptions.select(*source_ids, "start_date", "end_date", "amount")
         .join(versions, "source_customer_id")
         .where(F.col("start_date").between(F.col("valid_from"), F.col("valid_to")))
         .join(dim_plan.select("source_plan_id", "plan_id"), "source_plan_id")
@@ -110,7 +111,9 @@ def transaction_facts(transactions: DataFrame, subscription_facts: DataFrame) ->
     return payments.join(subscription_facts.select("sub_id", *_DIMENSION_KEYS), "sub_id")
 
 
-def payments_to_refresh(transactions: DataFrame, facts_now: DataFrame, facts_before: DataFrame, now: Column) -> DataFrame:
+def payments_to_refresh(
+    transactions: DataFrame, facts_now: DataFrame, facts_before: DataFrame, now: Column
+) -> DataFrame:
     """The clean payments whose fact row a run can change.
 
     Those are the ones that the run wrote, and older ones whose subscription fact is new or now has

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.model.crm import ENTITIES
 from tallyhouse.model.tables import DQ_LOG
 from tallyhouse.operators.frames import union_all
@@ -58,13 +59,13 @@ def resolved_issues(release: Release, run: Run) -> DataFrame:
     resolved = log.where(~seen_by(run)).select("table_name", "record_id", "issue_type", "detail_key")
 
     def marked(rows: DataFrame, table_name: Column, id_column: str, mark: str) -> DataFrame:
-        return rows.select(table_name.alias("table_name"), F.col(id_column).alias("record_id"), F.lit(mark).alias("mark"))
+        return rows.select(*named({"table_name": table_name, "record_id": F.col(id_column), "mark": F.lit(mark)}))
 
     marks = [marked(log.where(seen_by(run)), F.col("table_name"), "record_id", "open")]
     for entity in ENTITIES:
         table_name = F.lit(entity.raw.full_name)
         marks.append(marked(release.raw(entity).where(run.window), table_name, entity.id, "edited"))
-        marks.append(marked(release.read(entity.clean), table_name, entity.source_id, "loaded"))
+        marks.append(marked(release.clean(entity), table_name, entity.source_id, "loaded"))
     return (
         resolved.join(union_all(marks), ["table_name", "record_id"], "left")
         .groupBy(*resolved.columns)

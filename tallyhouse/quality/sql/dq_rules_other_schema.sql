@@ -9,6 +9,8 @@ WITH lines AS (
            l_shipdate::DATE < o_orderdate::DATE AS DATE_LOGIC_ERROR_DATES,
            l_linenumber IS NOT NULL AND row_number() OVER (PARTITION BY l_orderkey, l_linenumber) > 1 AS DUPLICATE
     FROM lineitem LEFT JOIN orders ON o_orderkey = l_orderkey
+    -- A row of nulls keeps every issue type in the result if there are no lines.
+    UNION ALL BY NAME SELECT NULL AS l_orderkey
 )
 SELECT issue_type, count(*) FILTER (broken) AS violations,
        min(l_orderkey) FILTER (broken) AS min_orderkey, max(l_orderkey) FILTER (broken) AS max_orderkey

@@ -23,7 +23,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates several hundred classes; the default cache of 100 recompiles them every run.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording call sites and describing every re-planned stage would slow down plans of this size.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -22,7 +22,15 @@ from tallyhouse.streaming.runner import drain
 LATE_AFTER_DAYS = 7
 ALERT_AFTER_DAYS = 3
 
-_COUNTS = ("row_count", "null_rows", "bad_status_rows", "negative_rows", "out_of_range_rows", "orphan_rows", "late_rows")
+_COUNTS = (
+    "row_count",
+    "null_rows",
+    "bad_status_rows",
+    "negative_rows",
+    "out_of_range_rows",
+    "orphan_rows",
+    "late_rows",
+)
 
 FEED_HEALTH = Table(
     "etl",

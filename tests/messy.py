@@ -1,4 +1,4 @@
-"""A small random export in which everything that can go wrong happens often. All of it is made up for the tests.
+"""A small random export in which everything that can go wrong happens often. It is all made up for the tests.
 
 Values come from short lists, so ties, repeated natural keys and boundary dates are the rule.
 """
@@ -13,7 +13,8 @@ from tallyhouse.model.table import DATE, Table
 from tallyhouse.model.tables import ETL_RUNS
 from tallyhouse.quality.orders import ORDER_LINES, ORDERS
 
-NAMES = ["Straße AG", "STRASSE AG", "Acme", "ACME", "Acme ", "Acne", "Écoles", "écoles", "Ecoles", "", "O'Neil \\ Co", "星😀", "x" * 101]
+NAMES = ["Straße AG", "STRASSE AG", "Acme", "ACME", "Acme ", "Acne"]
+NAMES += ["Écoles", "écoles", "Ecoles", "", "O'Neil \\ Co", "星😀", "x" * 101]
 COUNTRIES = ["Velmarra", "Velmarra", "VELMARRA", "Velmarra ", "Côte", ""]
 STRAY_DAYS = [date(1900, 1, 1), date(2019, 12, 31), date(2031, 1, 1), date(9999, 12, 31)]
 # Instants on and around the clocks of the ready-made jobs.
@@ -23,8 +24,26 @@ EDGES = [
     for shift in (-1, 0, 1)
 ]
 LITERALS = [None, "", "7", "-7", "007", " 7", "7\n", "+7", "7.", ".5", "1e3", "٣", "2147483648", "9223372036854775808"]
-LITERALS += ["19.995", "-0.005", "99999999.994", "99999999.995", "9999999999.995", "2024-02-29", "2025-02-29", "2024-2-9"]
-LITERALS += ["0000-01-01", "0001-01-01", "2024-01-01 ", "😀" * 50, "😀" * 51, "x" * 100, "x" * 101]
+LITERALS += ["19.995", "-0.005", "99999999.994", "99999999.995", "9999999999.995"]
+LITERALS += ["2024-02-29", "2025-02-29", "2024-2-9", "0000-01-01", "0001-01-01", "2024-01-01 "]
+LITERALS += ["😀" * 50, "😀" * 51, "x" * 100, "x" * 101]
+
+# The dominant parents are valid, so that their many children reach the clean layer.
+DOMINANT = {
+    CUSTOMERS: ["Reseller", "Velmarra", "Retail", date(2020, 1, 1)],
+    PLANS: ["Standard", "Monthly", 1, "Starter", 10],
+    SUBSCRIPTIONS: [0, 0, date(2024, 1, 31), None, 10],
+}
+# Cases that chance rarely produces. Customer 9001's signup moves back, which admits a subscription
+# that none of its versions covers.
+EARLY, LATE = datetime(2022, 1, 1), datetime(2026, 2, 1)
+PLANTED = {
+    CUSTOMERS.export: [[9001, "Planted", "Côte", "Legal", "2021-06-01", EARLY, EARLY]],
+    CUSTOMERS.changes: [[9001, 9001, "Planted", "Côte", "Legal", "2021-01-01", LATE, LATE]],
+    SUBSCRIPTIONS.export: [[9001, 9001, 0, "2021-02-01", None, 10, LATE, LATE]],
+    TRANSACTIONS.export: [[9001, 9001, "2021-02-01", "Success", 10, LATE]],
+}
+RENAMED_ON_SIGNUP_DAY = [9002, 9001, "Replanted", "Côte", "Legal", "2021-01-01", "2021-06-01", datetime(2026, 6, 1)]
 
 
 class MessyExport:
@@ -36,10 +55,10 @@ class MessyExport:
         self.customer_ids = self._ids(70)
         self.plan_ids = self._ids(16)
         self.sub_ids = self._ids(420)
-        self.starts: dict[int, date] = {}
+        self.starts = {0: DOMINANT[SUBSCRIPTIONS][2]}
 
     def tables(self) -> dict[Table, list]:
-        return {
+        tables = {
             **self._entity(CUSTOMERS, self.customer_ids, self._customer, edits=90),
             **self._entity(PLANS, self.plan_ids, self._plan, edits=12),
             **self._entity(SUBSCRIPTIONS, self.sub_ids, self._subscription, edits=160),
@@ -49,10 +68,13 @@ class MessyExport:
             ORDERS: [(key, self._odd(datetime(2000, 1, 2, 12))) for key in range(8)],
             ORDER_LINES: [self._order_line() for _ in range(60)],
         }
+        if self.back_dating:
+            tables[CUSTOMERS.changes].append(RENAMED_ON_SIGNUP_DAY)
+        return {table: rows + PLANTED.get(table, []) for table, rows in tables.items()}
 
     def _ids(self, count: int) -> list[int]:
-        """Unique ids that spread over several storage partitions."""
-        return [number + self.random.choice([0, 0, 1, 2, 3, 4, 5, -1]) * 2**28 for number in range(count)]
+        """Unique ids that spread over several storage partitions. The first, 0, is the dominant one."""
+        return [0, *(number + self.random.choice([0, 0, 1, 2, 3, 4, 5, -1]) * 2**28 for number in range(1, count))]
 
     def _odd(self, usual, *odd, share: float = 0.03):
         return self.random.choice([None, *odd]) if self.random.random() < share else usual
@@ -60,7 +82,8 @@ class MessyExport:
     def _instant(self) -> datetime:
         if self.random.random() < 0.15:
             return self.random.choice(EDGES)
-        return datetime(2022, 6, 1) + timedelta(days=self.random.randrange(0, 1700, 7), seconds=self.random.choice([0, 0, 0.5, 3600]))
+        days, seconds = self.random.randrange(0, 1700, 7), self.random.choice([0, 0, 0.5, 3600])
+        return datetime(2022, 6, 1) + timedelta(days, seconds)
 
     def _reference(self, ids: list[int]) -> int | None:
         """A third of all references go to one parent."""
@@ -68,17 +91,21 @@ class MessyExport:
 
     def _entity(self, entity: Entity, ids: list[int], values, edits: int) -> dict[Table, list]:
         def image(record_id: int, business_values: list, ingested_at: datetime) -> list:
-            took_effect = ingested_at - timedelta(days=self.random.choice([0, 0, 400, 2000]) if self.back_dating else 0)
+            days_back = self.random.choice([0, 400, 2000, 2600]) if self.back_dating else 0
+            took_effect = ingested_at - timedelta(days_back)
             return [record_id, *business_values, *[took_effect, ingested_at][-len(entity.timestamps) :]]
 
         first = {record_id: values(record_id) for record_id in ids}
         arrivals = {record_id: self._instant() for record_id in ids}
+        if entity in DOMINANT:
+            first[0], arrivals[0] = DOMINANT[entity], EARLY
         if entity in (CUSTOMERS, PLANS):
-            arrivals |= {record_id: datetime(2022, 1, 1) for record_id in ids[: len(ids) * 2 // 3]}
+            arrivals |= {record_id: EARLY for record_id in ids[: len(ids) * 2 // 3]}
         changes = []
         for change_id in self.random.sample(range(edits * 3), edits):
             record_id = self.random.choice(ids[:8] if self.random.random() < 0.2 else ids)
-            edited = [new if self.random.random() < 0.3 else old for old, new in zip(first[record_id], values(record_id))]
+            choices = zip(first[record_id], values(record_id))
+            edited = [new if self.random.random() < 0.3 else old for old, new in choices]
             if entity is CUSTOMERS and not self.back_dating:
                 # A version must not end before it begins: no edit takes effect on a day that a run splits.
                 at = self._instant().replace(day=20)
@@ -92,7 +119,12 @@ class MessyExport:
         name = self.random.choice(NAMES) if self.random.random() < 0.6 else f"Firm {customer_id}"
         signup = self.random.choice([date(2020, 1, 1), date(2020, 1, 1), date(2021, 11, 30)])
         industry = self.random.choice(["Legal", "legal", "Mining"])
-        return [self._odd(name), self._odd(self.random.choice(COUNTRIES)), self._odd(industry), self._odd(signup, *STRAY_DAYS)]
+        return [
+            self._odd(name),
+            self._odd(self.random.choice(COUNTRIES)),
+            self._odd(industry),
+            self._odd(signup, *STRAY_DAYS),
+        ]
 
     def _plan(self, plan_id: int) -> list:
         return [
@@ -104,7 +136,8 @@ class MessyExport:
         ]
 
     def _subscription(self, sub_id: int) -> list:
-        start = date(self.random.randint(2021, 2026), self.random.randint(1, 12), 1) - timedelta(self.random.choice([0, 1, 2]))
+        month = date(self.random.randint(2021, 2026), self.random.randint(1, 12), 1)
+        start = month - timedelta(self.random.choice([0, 1, 2]))
         self.starts.setdefault(sub_id, start)
         end = self.random.choice([None, *(start + timedelta(days) for days in (0, 27, 29, 30, 59, 90, 364))])
         return [
@@ -117,25 +150,35 @@ class MessyExport:
 
     def _payment(self, tx_id: int) -> list:
         sub_id = self._reference(self.sub_ids)
-        day = self.starts.get(sub_id, date(2024, 1, 1)) + timedelta(self.random.choice([-1, 0, 0, 1, 2, 3, 27, 30, 31, 33, 90]))
+        start = self.starts.get(sub_id, date(2024, 1, 1))
+        day = start + timedelta(self.random.choice([-1, 0, 0, 1, 2, 3, 27, 30, 31, 33, 90]))
+        if sub_id == 0 and self.random.random() < 0.5:
+            day += timedelta(self.random.randrange(800))
         status = self.random.choice(["Success", "Success", "Failed", "Failed", "Refunded"])
         amount = self.random.choice([0, 10, 10, 12.34, 999.99])
-        return [sub_id, self._odd(day, date(2030, 12, 31), *STRAY_DAYS), self._odd(status, "success", ""), self._odd(amount, -5)]
+        return [
+            sub_id,
+            self._odd(day, date(2030, 12, 31), *STRAY_DAYS),
+            self._odd(status, "success", ""),
+            self._odd(amount, -5),
+        ]
 
     def _line(self, line_id: int) -> list:
         entity = self.random.choice([CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS])
         fitting = ["2026-06-01" if field.type == DATE else "12" for field in entity.values]
         literals = [self._odd(text, *LITERALS, share=0.35) for text in fitting]
         target = self._odd(entity.export.name, "RAW_PLANS", "raw_invoices")
-        return [line_id, target, self._odd(literals, [], literals[1:], [*literals, "x"], share=0.1), datetime(2026, 6, 24)]
+        delivered = self._odd(literals, [], literals[1:], [*literals, "x"], share=0.1)
+        return [line_id, target, delivered, datetime(2026, 6, 24)]
 
     def _run(self, run_id: int) -> list:
         lower, upper = sorted([self._instant(), self._instant()], reverse=self.random.random() < 0.15)
         status = self.random.choice(["COMPLETED", "COMPLETED", "RUNNING", "FAILED", "completed"])
-        return [run_id, upper, None, status, upper.date(), self._odd(lower, upper, share=0.1), self._odd(upper, share=0.1)]
+        bounds = [self._odd(lower, upper, share=0.1), self._odd(upper, share=0.1)]
+        return [run_id, upper, None, status, upper.date(), *bounds]
 
     def _order_line(self) -> list:
-        shipped = self.random.choice([datetime(2000, 1, 1, 23), datetime(2000, 1, 2), datetime(2005, 12, 31, 23), datetime(2006, 1, 1)])
+        shipped = self.random.choice(["2000-01-01 23:00", "2000-01-02", "2005-12-31 23:00", "2006-01-01"])
         return [
             self.random.randrange(10),
             self._odd(self.random.randrange(5), share=0.1),

@@ -21,8 +21,9 @@ from tallyhouse.crosscheck import sql_for
 from tallyhouse.model.crm import BATCH_LINES, ENTITIES
 from tallyhouse.model.table import DATE, TIMESTAMP, Table
 from tallyhouse.model.tables import ETL_RUNS
+from tallyhouse.quality.orders import ORDER_LINES, ORDERS
 
-EXPORT_TABLES = [*(table for entity in ENTITIES for table in (entity.export, entity.changes)), BATCH_LINES, ETL_RUNS]
+CRM_TABLES = [table for entity in ENTITIES for table in (entity.export, entity.changes)]
 
 
 def _typed(value, data_type: DataType):
@@ -54,7 +55,7 @@ def deliver(folder: Path, table: Table, rows: Sequence[Sequence]) -> None:
 
 def write_export(folder: Path, rows: Mapping[Table, Sequence[Sequence]]) -> str:
     """An export with the given rows; its other tables are empty."""
-    for table in {*EXPORT_TABLES, *rows}:
+    for table in (*CRM_TABLES, BATCH_LINES, ETL_RUNS, ORDERS, ORDER_LINES):
         deliver(folder, table, rows.get(table, []))
     return str(folder)
 
