@@ -10,6 +10,7 @@ from tallyhouse.functions.columns import ColumnOrName, named, one_row_each
 from tallyhouse.model.policy import OPEN_END, PLAN_CATEGORIES
 from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.ordered import before_row, events_as_of, with_sum_before
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def renewal_chains(clean: CleanLayer) -> DataFrame:
     place = _place_in_chain(F.col("sub_id"), F.col("start_date"), F.col("previous"))
     chains = materialize(renewals.select("sub_id", F.col("previous.sub_id").alias("predecessor_id"), *named(place)))
     sizes = chains.groupBy("root_id").agg(F.count("*").alias("chain_size"))
-    return chains.join(sizes, "root_id").select(*chains.columns, "chain_size")
+    return salted_join(chains, sizes, ["root_id"], "inner", spread_by=["sub_id"]).select(*chains.columns, "chain_size")
 
 
 def plan_migrations(clean: CleanLayer) -> DataFrame:

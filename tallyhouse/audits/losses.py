@@ -10,6 +10,7 @@ from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.model.crm import PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.mart import cap, is_in_mart
 from tallyhouse.quality.checks import with_issue_count
@@ -19,7 +20,7 @@ def silent_rejects(raw: EntityReader) -> DataFrame:
     """Raw rows that reach neither the clean layer nor the issue log, with the reason.
 
     A row without issues is dropped only for one of the clean layer's demands that no quality rule
-    covers, or because its parent was. Such rows repeat no natural key, so no parent dominates the joins.
+    covers, or because its parent was.
     """
     clean = CleanLayer.from_raw(raw)
     unlogged_faults = {
@@ -31,8 +32,8 @@ def silent_rejects(raw: EntityReader) -> DataFrame:
     def rejects(entity: Entity) -> DataFrame:
         rows, reasons = with_issue_count(entity, raw).where(F.col("issue_count") == 0), dict(unlogged_faults[entity])
         for parent in entity.parents:
-            kept = clean.table(parent).select(parent.source_id)
-            rows = rows.join(kept, F.col(parent.id) == F.col(parent.source_id), "left")
+            kept = clean.table(parent).select(F.col(parent.source_id).alias(parent.id), parent.source_id)
+            rows = salted_join(rows, kept, [parent.id], "left", spread_by=[entity.id], origin=raw(entity))
             reasons[f"{parent.name.upper()}_REJECTED"] = F.isnull(parent.source_id)
         return rows.select(
             F.lit(entity.raw.name).alias("table_name"),

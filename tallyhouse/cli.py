@@ -1,62 +1,79 @@
-"""Load a warehouse from a CRM export, inspect it, or run one of the ready-made jobs."""
+"""Load a warehouse from a CRM export, report on it, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import JOBS
+from tallyhouse.catalog import JOBS, REPORTS, STREAMS
 from tallyhouse.model.crm import ENTITIES
 from tallyhouse.model.tables import DQ_LOG, ETL_RUNS, LOADED_TABLES
 from tallyhouse.plans.replay import Outcome, backfill
 from tallyhouse.plans.run_reports import run_figures
-from tallyhouse.plans.runs import last_completed_run, utc_now
+from tallyhouse.plans.runs import Run, last_completed_run, utc_now
 from tallyhouse.quality.log import issues_by_type
 from tallyhouse.session import get_session
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ConcurrentWrite, Release, Warehouse
 from tallyhouse.streaming.deliveries import load_delivery
 
 
+class NothingPublished(Exception):
+    """A command needs the tables of a completed run, and the warehouse has none."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a run was refused or none has completed."""
+    """Run one command and return its exit status, which is 1 if it failed or its last run was refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (AnalysisException, ConcurrentWrite, FileNotFoundError, NothingPublished) as error:
+        print(f"tallyhouse: {error}", file=sys.stderr)
+        return 1
 
 
 def _load(options: argparse.Namespace) -> int:
     """Load what has arrived since the last completed run. Several clocks make a backfill, which can be resumed."""
     spark = _session()
     warehouse, feed = Warehouse(spark, options.warehouse), Feed(spark, options.export)
-    return _report(backfill(warehouse, feed, options.clock or [utc_now()], retry_refused=options.retry_refused))
+    return _announce(backfill(warehouse, feed, options.clock or [utc_now()], retry_refused=options.retry_refused))
 
 
 def _follow(options: argparse.Namespace) -> int:
     """Load the files that were added to the export since the last call, whatever their rows' timestamps."""
     spark = _session()
     outcome = load_delivery(Warehouse(spark, options.warehouse), Feed(spark, options.export), utc_now())
-    return _report([outcome] if outcome else [])
+    return _announce([outcome] if outcome else [])
+
+
+def _stream(options: argparse.Namespace) -> int:
+    """Bring one streamed table up to date with the files that were added since the last call."""
+    spark = _session()
+    return _deliver(STREAMS[options.name](Warehouse(spark, options.warehouse), Feed(spark, options.export)), options)
 
 
 def _status(options: argparse.Namespace) -> int:
     """Show the last completed run, the size of every layer, and the open quality issues."""
-    release = Warehouse(_session(), options.warehouse).release()
-    run = last_completed_run(release)
-    if run is None:
-        print("no run has completed yet")
-        return 1
+    release, run = _published(options)
     run_figures({run.run_id: release}).show(truncate=False, vertical=True)
     issues_by_type(release.read(DQ_LOG), run).show(100, truncate=False)
     return 0
 
 
+def _report(options: argparse.Namespace) -> int:
+    """Run a business report or an audit on the warehouse's stored tables."""
+    return _deliver(REPORTS[options.name](*_published(options)), options)
+
+
 def _sql(options: argparse.Namespace) -> int:
     """Run a Spark SQL query on one release of the warehouse; its tables go by their plain names."""
     spark = _session()
@@ -68,13 +85,14 @@ def _sql(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run a ready-made job on an export."""
-    return _deliver(JOBS[options.job](_session(), options.export), options)
+    return _deliver(JOBS[options.name](_session(), options.export), options)
 
 
 def _jobs(options: argparse.Namespace) -> int:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, marking those that are also a report or a stream on a warehouse."""
     for name, job in sorted(JOBS.items()):
-        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        also = "report" if name in REPORTS else "stream" if name in STREAMS else ""
+        print(f"{name:28} {also:7}{inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
@@ -82,7 +100,15 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or get_session()
 
 
-def _report(outcomes: Sequence[Outcome]) -> int:
+def _published(options: argparse.Namespace) -> tuple[Release, Run]:
+    release = Warehouse(_session(), options.warehouse).release()
+    run = last_completed_run(release)
+    if run is None:
+        raise NothingPublished(f"no run has completed in {options.warehouse}")
+    return release, run
+
+
+def _announce(outcomes: Sequence[Outcome]) -> int:
     for outcome in outcomes:
         run = f"run {outcome.run.run_id} up to {outcome.run.clock}"
         if outcome.completed:
@@ -126,10 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--clock", nargs="+", type=_clock, help="load up to these UTC instants (default: now)")
     load.add_argument("--retry-refused", action="store_true", help="also load rows whose parents arrived too late")
     add("follow", _follow, export, warehouse)
+    add("stream", _stream, export, warehouse, result).add_argument("name", choices=sorted(STREAMS), metavar="STREAM")
     add("status", _status, warehouse)
+    add("report", _report, warehouse, result).add_argument("name", choices=sorted(REPORTS), metavar="REPORT")
     sql = add("sql", _sql, warehouse, result)
     sql.add_argument("query")
     sql.add_argument("--release", type=int, help="an earlier release to read (default: the newest)")
-    add("run", _run, export, result).add_argument("job", choices=sorted(JOBS), metavar="JOB")
+    add("run", _run, export, result).add_argument("name", choices=sorted(JOBS), metavar="JOB")
     add("jobs", _jobs)
     return parser

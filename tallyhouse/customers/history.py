@@ -16,7 +16,7 @@ from tallyhouse.operators.dedup import keep_latest
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.history import versions_from_days
 from tallyhouse.operators.ordered import events_as_of, in_ordered_chunks, with_max_before
-from tallyhouse.operators.skew import hot_keys, salted_lookup
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import is_valid
 from tallyhouse.sources.scratch import materialize
 
@@ -63,9 +63,8 @@ def pin_versions(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
     # Versions have no gaps, so the latest one that has begun is the valid one.
     at_start = events_as_of(subscriptions, versions_begun, "customer_id", "start_date", "valid_from")
     current = history.where("is_current").select("customer_id", F.col("country").alias("current_country"))
-    pinned = salted_lookup(subscriptions, at_start, ["customer_id", "start_date"], spread_by=["sub_id"])
-    big_customers = hot_keys(subscriptions, ["customer_id"])
-    return salted_lookup(pinned, current, ["customer_id"], spread_by=["sub_id"], hot=big_customers).select(
+    pinned = salted_join(subscriptions, at_start, ["customer_id", "start_date"], "left", spread_by=["sub_id"])
+    return salted_join(pinned, current, ["customer_id"], "left", spread_by=["sub_id"], origin=subscriptions).select(
         "sub_id",
         "version_no",
         "country_at_start",

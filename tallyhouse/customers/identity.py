@@ -11,7 +11,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import with_first_id
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.similarity import close_pairs
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_join
 
 
 def near_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -37,9 +37,8 @@ def identity_groups(images: DataFrame) -> DataFrame:
     links = with_first_id(images, CUSTOMERS.natural_key(), "customer_id").where(F.isnotnull("first_id"))
     members = connected_components(links, "customer_id", "first_id")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    grouped = union_all(
-        [salted_lookup(members, sizes, ["root"], spread_by=["node"]), sizes.withColumn("node", F.col("root"))]
-    )
+    roots = sizes.withColumn("node", F.col("root"))
+    grouped = union_all([salted_join(members, sizes, ["root"], "inner", spread_by=["node"]), roots])
     ids = images.select("customer_id").distinct()
     return ids.join(grouped.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
         "customer_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, any_of, is_true, one_row_each
 from tallyhouse.operators.dedup import repeated_keys, with_first_id
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import hot_keys, salted_lookup
+from tallyhouse.operators.skew import salted_join
 
 
 @dataclass(frozen=True, eq=False)
@@ -188,9 +188,8 @@ def _with_context(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame
 def _with_parents(rows: DataFrame, parents: Iterable[Parent], spread_by: Sequence[str]) -> DataFrame:
     joined = rows
     for parent in parents:
-        key = [parent.column]
         known = parent.rows.select(
             F.col(parent.key).alias(parent.column), F.lit(True).alias(f"_found_{parent.column}"), *parent.attributes
         )
-        joined = salted_lookup(joined, known, key, spread_by, hot_keys(rows, key))
+        joined = salted_join(joined, known, [parent.column], "left", spread_by, origin=rows)
     return joined

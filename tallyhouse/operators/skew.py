@@ -1,10 +1,11 @@
-"""Looking up a parent for rows of which a large part may share one key."""
+"""Joining rows to their parents when a large part of them may share one parent."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import frequent_values
@@ -15,26 +16,35 @@ _COUNTERS = 1000
 _MIN_SALTS = 64
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column:
-    """The hashes of the dominant values of `key`, null included, as a scalar subquery over just those columns."""
-    return rows.select(frequent_values(F.xxhash64(*key), _HOT_SHARE, _COUNTERS)["item"]).scalar()
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], hot: Column | None = None
+def salted_join(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: Sequence[str],
+    how: Literal["inner", "left"],
+    spread_by: Sequence[str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """A left join of `rows` to `table` on `key` in which no task receives all rows of a dominant key.
+    """A join on `key` in which no task receives all rows of a dominant key, or all rows without a key.
 
-    The rows of a hot key are spread over the whole shuffle by a hash of the `spread_by` columns, and
-    only that key's row of `table` is copied to meet them. Keys below the threshold are left to adaptive
-    execution. The result is the same whichever keys count as hot, so where `rows` are costly to compute
-    twice, pass the `hot_keys` of the table that they come from.
+    A sketch over just the key columns finds the hot keys. Their rows are spread over the whole shuffle by
+    a hash of the `spread_by` columns, and only their parents are copied to meet them. Keys below the
+    threshold are left to adaptive execution. The result is the same whichever keys count as hot, so where
+    `rows` are costly to compute twice, name the table that they come from as `origin` to be sketched instead.
     """
-    if any(rows.schema[column].dataType != table.schema[column].dataType for column in key):
+    if any(rows.schema[column].dataType != parents.schema[column].dataType for column in key):
         # Equal values of different types hash differently, so the two sides would disagree on what is hot.
         raise TypeError(f"both sides must have the same types for {', '.join(key)}")
+    hot = _hot_hashes(rows if origin is None else origin, key)
+    if not hot:
+        return rows.join(parents, list(key), how)
     salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
-    is_hot = F.array_contains(hot_keys(rows, key) if hot is None else hot, F.xxhash64(*key))
+    is_hot = F.xxhash64(*key).isin(hot)
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*key, "_salt"], "left").drop("_salt")
+    copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Collected, not left as a subquery: a sketch depends on row order, and both sides must use the same answer."""
+    [(hashes,)] = rows.select(frequent_values(F.xxhash64(*key), _HOT_SHARE, _COUNTERS)["item"]).collect()
+    return hashes

@@ -14,6 +14,7 @@ from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPE
 from tallyhouse.model.tables import AUDIT_COLUMNS
 from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.keys import surrogate_of
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release
@@ -48,14 +49,13 @@ def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame
     """The valid records with the lowest id per natural key, with surrogate keys and their parents' columns.
 
     Whether a record fits its parents depends on its natural key alone, so copies can be dropped
-    before the parents are joined. That is what tames a dominant parent: a subscription keeps at most
-    one payment per day and status, and a customer one subscription per day and plan.
+    before the parents are joined.
     """
     valid = records.select(*entity.export.columns).where(is_valid(entity))
     kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
-    renamed = kept.withColumnsRenamed({each.id: each.source_id for each in (entity, *entity.parents)})
-    keyed = renamed.withColumn(entity.id, surrogate_of(entity.source_id))
-    return with_parents(entity, keyed, clean).where(fits_parents(entity))
+    source_ids = {each.id: each.source_id for each in (entity, *entity.parents)}
+    keyed = kept.withColumnsRenamed(source_ids).withColumn(entity.id, surrogate_of(entity.source_id))
+    return with_parents(entity, keyed, clean, origin=valid.withColumnsRenamed(source_ids)).where(fits_parents(entity))
 
 
 def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
@@ -67,12 +67,19 @@ def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -
     return accept(entity, missing, clean).join(stored, natural_key, "left_anti")
 
 
-def with_parents(entity: Entity, rows: DataFrame, clean: EntityReader) -> DataFrame:
-    """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix."""
+def with_parents(entity: Entity, rows: DataFrame, clean: EntityReader, origin: DataFrame | None = None) -> DataFrame:
+    """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix.
+
+    Only the join to customers is salted, for resellers. Without copies a subscription has at most one
+    payment per day and status, and Spark broadcasts the plan catalogue as long as it is small.
+    """
     for parent in entity.parents:
         known = clean(parent).withColumnRenamed("amount", f"{parent.name}_amount")
-        not_inherited = {*rows.columns, *_TIMESTAMPS} - {parent.source_id}
-        rows = rows.join(known.drop(*not_inherited), parent.source_id)
+        inherited = known.drop(*({*rows.columns, *_TIMESTAMPS} - {parent.source_id}))
+        if parent is CUSTOMERS:
+            rows = salted_join(rows, inherited, [parent.source_id], "inner", [entity.source_id], origin)
+        else:
+            rows = rows.join(inherited, parent.source_id)
     return rows
 
 

@@ -15,6 +15,7 @@ from tallyhouse.functions.billing import is_success, money
 from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import each_month, key_date, month_label, month_start
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import CleanLayer
 
 
@@ -116,8 +117,8 @@ def mart_from_star(
 ) -> DataFrame:
     """The mart by the country of each subscription's pinned customer version and its plan's current category."""
     dated = subscription_facts.withColumns({day: key_date(f"{day}_key") for day in ("start_date", "end_date")})
-    countries, categories = dim_customer.select("customer_id", "country"), dim_plan.select("plan_id", "category")
-    subscriptions = dated.join(countries, "customer_id").join(categories, "plan_id")
+    located = salted_join(dated, dim_customer.select("customer_id", "country"), ["customer_id"], "inner", ["sub_id"])
+    subscriptions = located.join(dim_plan.select("plan_id", "category"), "plan_id")
     successes = transaction_facts.where("is_success").select("sub_id", "amount", key_date("date_key").alias("tx_date"))
     return sales_performance(subscriptions, successes.join(subscriptions.drop("amount"), "sub_id"), cap(dated))
 

@@ -16,6 +16,7 @@ from tallyhouse.model.tables import FACT_SUBSCRIPTION
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.history import advance_versions
 from tallyhouse.operators.keys import number_new_rows
+from tallyhouse.operators.skew import salted_join
 
 # What a payment fact inherits from its subscription's.
 _DIMENSION_KEYS = ("customer_id", "plan_id", "source_customer_id", "customer_valid_from", "source_plan_id")
@@ -72,10 +73,9 @@ def subscription_facts(
         F.count_if(is_refund()).alias("refunded"),
         sum_if(is_success(), "amount").alias("collected"),
     )
-    source_ids = ["source_sub_id", "source_customer_id", "source_plan_id"]
+    terms = subscriptions.drop("customer_id", "plan_id")
     return (
-        subscriptions.select(*source_ids, "start_date", "end_date", "amount")
-        .join(versions, "source_customer_id")
+        salted_join(terms, versions, ["source_customer_id"], "inner", spread_by=["source_sub_id"])
         .where(F.col("start_date").between(F.col("valid_from"), F.col("valid_to")))
         .join(dim_plan.select("source_plan_id", "plan_id"), "source_plan_id")
         .join(totals, "source_sub_id", "left")

@@ -31,7 +31,10 @@ class Folder:
         return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, relative: str) -> str:
-        stream = self._files.open(self._path(relative))
+        path = self._path(relative)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"{self / relative} does not exist")
+        stream = self._files.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

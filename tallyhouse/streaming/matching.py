@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
@@ -73,5 +73,5 @@ def _judge(payments: DataFrame, subscriptions: DataFrame, patience: timedelta) -
         .otherwise("EXPIRED")
     )
     wait_seconds = F.greatest((arrived_at - paid_at).cast("long"), F.lit(0))
-    paired = salted_lookup(payments, subscriptions, ["sub_id"], spread_by=["tx_id"])
+    paired = salted_join(payments, subscriptions, ["sub_id"], "left", spread_by=["tx_id"])
     return paired.withColumns({"outcome": outcome, "wait_seconds": wait_seconds})

@@ -13,7 +13,7 @@ from tallyhouse.model.policy import PAYMENT_STATUSES
 from tallyhouse.model.table import BIGINT, DATE, INT, Field, Table, by_id_block
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import up_to_row
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -96,7 +96,7 @@ def _daily_health(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     known = subscriptions.select("sub_id", F.lit(True).alias("is_known"))
     days_late = F.datediff(F.to_date("ingested_at"), "tx_date")
     return (
-        salted_lookup(payments, known, ["sub_id"], spread_by=["tx_id"])
+        salted_join(payments, known, ["sub_id"], "left", spread_by=["tx_id"])
         .groupBy(F.to_date("ingested_at").alias("ingest_date"))
         .agg(
             F.count("*").alias("row_count"),

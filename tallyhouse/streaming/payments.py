@@ -17,7 +17,7 @@ from tallyhouse.model.crm import TRANSACTIONS
 from tallyhouse.model.table import BIGINT, DATE, PAYMENT_AMOUNT, TEXT, Field, Table, by_month
 from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import CleanLayer, accept, fits_parents, is_valid
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
@@ -104,7 +104,7 @@ def _refused(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
         .when(~fits_parents(TRANSACTIONS), "OUTSIDE_TERM")
     )
     terms = subscriptions.select("sub_id", "start_date", "end_date")
-    with_terms = salted_lookup(payments, terms, ["sub_id"], spread_by=["tx_id"])
+    with_terms = salted_join(payments, terms, ["sub_id"], "left", spread_by=["tx_id"])
     return with_terms.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-from tallyhouse.crosscheck import sql_for
+from tallyhouse.crosscheck import has_sql, sql_for
 from tallyhouse.model.crm import BATCH_LINES, ENTITIES
 from tallyhouse.model.table import DATE, TIMESTAMP, Table
 from tallyhouse.model.tables import ETL_RUNS
@@ -77,6 +77,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def is_about_first_load(name: str) -> bool:
+    """Whether there is a cross-check statement of this name that replays no runs."""
+    return has_sql(name) and sql_for("empty_warehouse") not in sql_for(name)
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
     """The result equals the named cross-check statement in that statement's columns."""
     expected = duck(folder).sql(sql_for(name))

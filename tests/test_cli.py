@@ -9,21 +9,22 @@ import pytest
 from tallyhouse.catalog import JOBS
 from tallyhouse.cli import main
 from tallyhouse.model.crm import CUSTOMERS
+from tests.business import BUSINESS
 from tests.support import deliver, rows_of, write_export
-from tests.test_load import BUSINESS
 
 
 @pytest.fixture
 def call(spark, capsys):
     def call(*arguments) -> tuple[int, str]:
-        return main([str(argument) for argument in arguments]), capsys.readouterr().out
+        return main([str(argument) for argument in arguments]), "".join(capsys.readouterr())
 
     return call
 
 
 def test_loading_inspecting_and_being_refused(call, tmp_path):
     export, warehouse = ["--export", write_export(tmp_path / "export", BUSINESS)], ["--warehouse", tmp_path / "store"]
-    assert call("status", *warehouse) == (1, "no run has completed yet\n")
+    status, said = call("status", *warehouse)
+    assert status == 1 and "no run has completed" in said
 
     status, said = call("load", *export, *warehouse, "--clock", "2026-01-01T01:00+01:00")
     assert status == 0 and "run 1 up to 2026-01-01 00:00:00 published" in said
@@ -37,6 +38,8 @@ def test_loading_inspecting_and_being_refused(call, tmp_path):
     status, said = call("status", *warehouse)
     assert status == 0 and "COMPLETED" in said and "INVALID_CATEGORY" in said
     assert "132.00" in call("sql", *warehouse, "SELECT sum(total_collected) FROM dm_sales_performance")[1]
+    assert "FULL" in call("report", "refund_matching", *warehouse)[1]
+    assert call("sql", *warehouse, "--release", 99, "SELECT 1")[0] == 1
 
 
 def test_a_job_writes_its_whole_result(spark, call, tmp_path):

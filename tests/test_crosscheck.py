@@ -8,10 +8,10 @@ import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.crosscheck import has_sql, sql_for
-from tests.support import assert_matches_sql, duck
+from tests.support import assert_matches_sql, duck, is_about_first_load
 
 STATED = sorted(name for name in JOBS if has_sql(name))
-WITHOUT_RUNS = [name for name in STATED if "verdict_1" not in sql_for(name)]
+WITHOUT_RUNS = [name for name in STATED if is_about_first_load(name)]
 AFFECTED_BY_BACKDATING = [
     "dim_customer_history",
     "dim_customer_scd2",

@@ -14,7 +14,7 @@ from tallyhouse.operators.dedup import keep_earliest, keep_latest, keep_lowest_i
 from tallyhouse.operators.merge import AmbiguousSource, differs, merge, require_unique
 from tallyhouse.operators.ordered import events_as_of, in_ordered_chunks, with_max_before, with_sum_before
 from tallyhouse.operators.similarity import close_pairs
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_join
 from tests.support import frame, in_order, rows_of
 
 
@@ -49,17 +49,19 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_a_salted_lookup_is_a_left_join_that_spreads_dominant_keys(shuffling, skewed):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_is_a_plain_join_that_spreads_dominant_keys(shuffling, skewed, how):
     names = {key: f"parent {key}" for key in range(0, 900, 2)}
     rows = frame(shuffling, "id long, key long", skewed)
-    joined = salted_lookup(rows, frame(shuffling, "key long, name string", list(names.items())), ["key"], ["id"])
-    assert rows_of(joined, "id", "name") == [(row_id, names.get(key)) for row_id, key in skewed]
+    joined = salted_join(rows, frame(shuffling, "key long, name string", list(names.items())), ["key"], how, ["id"])
+    expected = [(row_id, names.get(key)) for row_id, key in skewed if key in names or how == "left"]
+    assert rows_of(joined, "id", "name") == expected
     assert largest_partition_share(joined) < 0.15
 
 
-def test_a_salted_lookup_refuses_keys_of_different_types(spark):
+def test_a_salted_join_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
-        salted_lookup(frame(spark, "id long, key int", []), frame(spark, "key long", []), ["key"], ["id"])
+        salted_join(frame(spark, "id long, key int", []), frame(spark, "key long", []), ["key"], "left", ["id"])
 
 
 def test_first_ids_are_found_without_gathering_a_group_in_one_task(shuffling, skewed):

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.catalog import STREAMS
 from tallyhouse.model.crm import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.policy import NEVER_LOADED
 from tallyhouse.model.tables import SALES_MART
@@ -18,30 +19,20 @@ from tallyhouse.plans.load import Load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Draft
-from tallyhouse.streaming import edits, matching, monitors, payments
+from tallyhouse.streaming import matching, payments
 from tallyhouse.streaming.deliveries import load_delivery
+from tests.business import BUSINESS
 from tests.messy import MessyExport
 from tests.support import CRM_TABLES, assert_matches_sql, deliver, rows_of, write_export
-from tests.test_load import BUSINESS
-
-# Each job's streamed tables, and how it is started.
-STREAMS = {
-    "stream_raw_upsert": (
-        [SUBSCRIPTIONS.changes],
-        lambda warehouse, feed: edits.follow_edits(warehouse, feed, SUBSCRIPTIONS),
-    ),
-    "stream_customer_scd2": ([CUSTOMERS.changes], edits.follow_customer_history),
-    "stream_clean_transactions": (
-        [TRANSACTIONS.export],
-        lambda warehouse, feed: payments.clean_payments(warehouse, feed, CleanLayer.from_raw(feed.records)),
-    ),
-    "stream_monthly_collections": (
-        [TRANSACTIONS.export, TRANSACTIONS.changes],
-        lambda warehouse, feed: payments.monthly_collections(warehouse, feed, CleanLayer.from_raw(feed.records)),
-    ),
-    "stream_dq_monitor": ([TRANSACTIONS.export], monitors.feed_health),
-    "stream_failure_streaks": ([TRANSACTIONS.export], monitors.failure_streaks),
-    "stream_payment_match": ([TRANSACTIONS.export, SUBSCRIPTIONS.export], matching.match_payments),
+
+STREAMED_TABLES = {
+    "stream_clean_transactions": [TRANSACTIONS.export],
+    "stream_customer_scd2": [CUSTOMERS.changes],
+    "stream_dq_monitor": [TRANSACTIONS.export],
+    "stream_failure_streaks": [TRANSACTIONS.export],
+    "stream_monthly_collections": [TRANSACTIONS.export, TRANSACTIONS.changes],
+    "stream_payment_match": [TRANSACTIONS.export, SUBSCRIPTIONS.export],
+    "stream_raw_upsert": [SUBSCRIPTIONS.changes],
 }
 
 
@@ -67,7 +58,7 @@ def crash_in_next_batch(after_publishing: bool):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_shuffled_deliveries_and_crashes(spark, warehouse, tmp_path, name):
-    streamed, follow = STREAMS[name]
+    streamed, follow = STREAMED_TABLES[name], STREAMS[name]
     tables, folder = MessyExport(seed=4, back_dating=True).tables(), tmp_path / "export"
     for table in streamed:
         random.Random(name).shuffle(tables[table])
