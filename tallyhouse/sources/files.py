@@ -30,6 +30,10 @@ class Folder:
         entries = self._files.listStatus(path) if self._files.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, relative: str) -> int:
+        """The bytes in all files under a subfolder."""
+        return self._files.getContentSummary(self._path(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         path = self._path(relative)
         if not self._files.exists(path):

@@ -3,6 +3,9 @@
 Data is only ever written to new folders. A release, one small JSON file, lists the folders that
 make up each table, and readers follow the newest release. So a writer that fails or stops leaves
 nothing but unlisted folders, and any earlier release can still be read.
+
+A small table is one folder, which an update rewrites as a whole. Once a table that declares a
+partitioning has grown large, it is split, and updates rewrite only the partitions that they touch.
 """
 
 from __future__ import annotations
@@ -23,14 +26,16 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
+# The setting for the stored size from which tables are partitioned; 0 partitions them from their first write.
+PARTITION_FROM_BYTES = "spark.tallyhouse.partitionFromBytes"
+_DEFAULT_PARTITION_FROM_BYTES = 16 * 2**30
+
 _RELEASES = "releases"
 _PARTITION = "part"
 # How many tasks write one partition; adaptive execution merges small slices and splits large ones.
 _SLICES = 32
 # Each 2^10 consecutive ids go to the same slice.
 _RUN_BITS = 10
-# Up to this many folders, rewriting them all is cheaper than finding out which ones a batch touches.
-_FEW_FOLDERS = 4
 
 
 class ConcurrentWrite(RuntimeError):
@@ -94,12 +99,13 @@ class Release:
     def has(self, table: Table) -> bool:
         return table.full_name in self.folders
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions; empty if it was never written."""
-        folders = self._folders_of(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders)
+    def read(self, table: Table) -> DataFrame:
+        """The whole table; empty if it was never written."""
+        return self._scan(table, self._folders_of(table))
+
+    def read_around(self, table: Table, batch: DataFrame) -> DataFrame:
+        """As little of the table as is sure to include every row with one of the keys in `batch`."""
+        return self._scan(table, self._folders_touched(table, batch))
 
     def raw(self, entity: Entity) -> DataFrame:
         return self.read(entity.raw)
@@ -110,11 +116,21 @@ class Release:
     def _folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.full_name, [])
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _is_partitioned(self, table: Table) -> bool:
+        return any(f"/{_PARTITION}=" in folder for folder in self._folders_of(table))
+
+    def _folders_touched(self, table: Table, batch: DataFrame) -> list[str]:
+        if not self._is_partitioned(table):
+            return self._folders_of(table)
+        # A table has a few thousand partitions at most.
+        touched = {f"{_PARTITION}={number}" for (number,) in batch.select(table.partition()).distinct().collect()}
+        return [folder for folder in self._folders_of(table) if folder.rpartition("/")[2] in touched]
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         spark = self.warehouse.spark
         if not folders:
             return no_rows(spark, table.schema)
-        return spark.read.schema(table.schema).parquet(*(self.warehouse.root / folder for folder in folders))
+        return spark.read.schema(table.schema).parquet(*(self.warehouse.root / folder for folder in sorted(folders)))
 
 
 class Draft(Release):
@@ -130,27 +146,25 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
-        self.folders[table.full_name] = self._write(table, rows)
+        self.folders[table.full_name] = self._write(table, rows, self._is_partitioned(table) or self._is_large(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` without reading or rewriting the stored ones."""
-        self.folders[table.full_name] = self._folders_of(table) + self._write(table, rows)
+        self.folders[table.full_name] = self._folders_of(table) + self._write(table, rows, self._is_partitioned(table))
 
     def update(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store `combine(stored, batch)`, reading and rewriting only the partitions that `batch` has rows for."""
-        folders = self._folders_of(table)
-        if not table.partition or len(folders) <= _FEW_FOLDERS:
+        if not self._is_partitioned(table):
             self.replace(table, combine(self.read(table), batch))
             return
         batch = materialize(batch)
-        touched = partitions_in(batch, table)
-        rewritten = self._write(table, combine(self.read(table, touched), batch)) if touched else []
-        self.folders[table.full_name] = [f for f in folders if _partition_of(f) not in touched] + rewritten
+        touched = set(self._folders_touched(table, batch))
+        rewritten = self._write(table, combine(self._scan(table, touched), batch), partitioned=True)
+        self.folders[table.full_name] = sorted(set(self._folders_of(table)) - touched) + rewritten
 
     def written(self, table: Table) -> DataFrame:
         """The rows in the folders that this draft has written; the others are as they were."""
-        before = set(self.base._folders_of(table))
-        return self._scan(table, [folder for folder in self._folders_of(table) if folder not in before])
+        return self._scan(table, set(self._folders_of(table)) - set(self.base._folders_of(table)))
 
     def check_keys(self, tables: Collection[Table]) -> None:
         """Raise `ConstraintViolation` unless what was written has unique keys and intact references."""
@@ -167,21 +181,23 @@ class Draft(Release):
             raise ConcurrentWrite(f"release {self.number} was published by another writer") from taken
         return Release(self.warehouse, self.number, dict(self.folders), dict(self.progress))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _is_large(self, table: Table) -> bool:
+        """Whether the table declares a partitioning and has reached the size at which that pays off."""
+        if not table.partition:
+            return False
+        threshold = int(self.warehouse.spark.conf.get(PARTITION_FROM_BYTES, str(_DEFAULT_PARTITION_FROM_BYTES)))
+        return sum(map(self.warehouse.root.size, self._folders_of(table))) >= threshold
+
+    def _write(self, table: Table, rows: DataFrame, partitioned: bool) -> list[str]:
         """Write the table's columns of `rows` to a new folder; return it, or its partitions' folders."""
         root, folder = self.warehouse.root, f"{table.layer}/{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
         typed = rows.to(table.schema)
-        if not table.partition:
+        if not partitioned:
             write_checked(typed, table, lambda checked: checked.write.parquet(root / folder))
             return [folder]
         clustered = _by_partition(typed, table)
         write_checked(clustered, table, lambda checked: checked.write.partitionBy(_PARTITION).parquet(root / folder))
-        return [f"{folder}/{name}" for name in sorted(root.names(folder)) if name.startswith(_PARTITION)]
-
-
-def partitions_in(rows: DataFrame, table: Table) -> set[int]:
-    """The partitions of `table` that `rows` belong to; a table has a few thousand at most."""
-    return {partition for (partition,) in rows.select(table.partition()).distinct().collect()}
+        return [f"{folder}/{name}" for name in sorted(root.names(folder)) if name.startswith(f"{_PARTITION}=")]
 
 
 def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
@@ -193,7 +209,3 @@ def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
 
 def _release_file(number: int) -> str:
     return f"{_RELEASES}/{number:08d}.json"
-
-
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])

@@ -21,7 +21,7 @@ from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.clean import CleanLayer, accept, fits_parents, is_valid
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Draft, Warehouse, partitions_in
+from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import drain
 
 # Copies share their date, so a batch only has to meet the stored payments of its own months.
@@ -112,7 +112,7 @@ def _affected_months(draft: Draft, images: DataFrame) -> list[date]:
     """The calendar's months in which the images, or those that they replace, are successful payments."""
     involved = [images]
     if draft.has(TRANSACTIONS.raw):
-        stored = draft.read(TRANSACTIONS.raw, partitions_in(images, TRANSACTIONS.raw))
+        stored = draft.read_around(TRANSACTIONS.raw, images)
         involved.append(stored.join(images.select("tx_id").distinct(), "tx_id"))
     successes = union_all(involved).where(is_success() & in_calendar("tx_date"))
     return [month for (month,) in successes.select(month_start("tx_date")).distinct().collect()]

@@ -49,6 +49,11 @@ def test_job_matches_sql(comparisons, export, name):
     comparisons[export, name].result()
 
 
+@pytest.mark.parametrize("name", ["etl_incremental_run", "etl_rerun_no_new_data", "raw_insert_batch"])
+def test_job_matches_sql_when_tables_are_treated_as_large(as_if_large, messy, name):
+    assert_matches_sql(JOBS[name](as_if_large, messy), name, messy)
+
+
 def test_the_exports_cover_a_completed_and_a_refused_increment(messy, backdated):
     status = f"SELECT run_status FROM ({sql_for('report_run_summary')})"
     assert duck(messy).sql(status).fetchall() == [("COMPLETED",)]

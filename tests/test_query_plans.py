@@ -22,13 +22,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def nothing_is_small(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def test_a_run_window_is_pushed_down_to_the_scan(spark, sample, plan_of):
     new_rows = Feed(spark, sample).records(TRANSACTIONS).where(Run(2, FIRST_CLOCK, SECOND_CLOCK).window)
     assert re.search(r"PushedFilters: .*GreaterThan\(ingested_at.*LessThanOrEqual\(ingested_at", plan_of(new_rows))
@@ -56,5 +49,5 @@ def test_top_customers_are_cut_before_the_shuffle(spark, sample, plan_of):
         "unpaid_billing_periods",
     ],
 )
-def test_plans_need_no_broadcast_cross_join_or_python(nothing_is_small, sample, plan_of, name):
-    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(JOBS[name](nothing_is_small, sample)))
+def test_plans_need_no_broadcast_cross_join_or_python(as_if_large, sample, plan_of, name):
+    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(JOBS[name](as_if_large, sample)))

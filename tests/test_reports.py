@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import REPORTS
+from tallyhouse.ingest.raw import load_export
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.runs import last_completed_run
 from tallyhouse.sources.feed import Feed
@@ -17,7 +18,9 @@ from tests.support import assert_matches_sql, is_about_first_load, rows_of
 
 @pytest.fixture(scope="module")
 def loaded(spark, messy):
-    release = run_load(Warehouse.temporary(spark), Feed(spark, messy).records, datetime(2026, 6, 30), F.lit(True))
+    warehouse = Warehouse.temporary(spark)
+    load_export(warehouse, Feed(spark, messy))
+    release = run_load(warehouse, clock=datetime(2026, 6, 30), is_new=F.lit(True))
     return release, last_completed_run(release)
 
 

@@ -18,7 +18,7 @@ from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Draft
+from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming import matching, payments
 from tallyhouse.streaming.deliveries import load_delivery
 from tests.business import BUSINESS
@@ -57,12 +57,13 @@ def crash_in_next_batch(after_publishing: bool):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_shuffled_deliveries_and_crashes(spark, warehouse, tmp_path, name):
+def test_a_stream_survives_shuffled_deliveries_and_crashes(as_if_large, tmp_path, name):
     streamed, follow = STREAMED_TABLES[name], STREAMS[name]
     tables, folder = MessyExport(seed=4, back_dating=True).tables(), tmp_path / "export"
     for table in streamed:
         random.Random(name).shuffle(tables[table])
-    feed = Feed(spark, write_export(folder, tables | dict.fromkeys(streamed, ())))
+    warehouse = Warehouse(as_if_large, str(tmp_path / "warehouse"))
+    feed = Feed(as_if_large, write_export(folder, tables | dict.fromkeys(streamed, ())))
 
     def deliver_third(number: int) -> None:
         for table in streamed:

@@ -11,7 +11,7 @@ from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.constraints import Breach, ConstraintViolation
 from tallyhouse.operators.merge import merge
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ConcurrentWrite
+from tallyhouse.sources.warehouse import ConcurrentWrite, Warehouse
 from tests.support import frame, rows_of
 
 SHOPS = Table(
@@ -56,15 +56,22 @@ def test_only_one_of_two_drafts_can_be_published(warehouse):
     assert warehouse.release().progress == {"writer": "winner"}
 
 
-def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+def test_a_grown_table_is_split_and_then_only_touched_partitions_are_rewritten(spark, as_if_large, warehouse):
     shops = [(block * 2**28, "web") for block in range(6)]
     warehouse.replace(SHOPS, frame(spark, SHOPS.schema, shops))
-    batch = [(0, "mall"), (9 * 2**28, "mall")]
-    draft = warehouse.draft()
-    draft.update(SHOPS, frame(spark, SHOPS.schema, batch), partial(merge, key=SHOPS.key))
-
-    assert rows_of(draft.written(SHOPS)) == batch
-    assert rows_of(draft.read(SHOPS)) == sorted(shops[1:] + batch)
+    assert len(warehouse.release().folders[SHOPS.full_name]) == 1
+
+    def rewritten_by(batch: list[tuple]) -> list[tuple]:
+        draft = Warehouse(as_if_large, warehouse.root.location).draft()
+        draft.update(SHOPS, frame(as_if_large, SHOPS.schema, batch), partial(merge, key=SHOPS.key))
+        draft.publish()
+        return rows_of(draft.written(SHOPS))
+
+    malls = [(0, "mall"), (9 * 2**28, "mall")]
+    assert rewritten_by([]) == shops
+    assert rewritten_by([]) == []
+    assert rewritten_by(malls) == malls
+    assert rows_of(warehouse.read(SHOPS)) == sorted(shops[1:] + malls)
 
 
 def test_every_broken_row_constraint_is_named_and_counted(spark, warehouse):
