@@ -18,6 +18,7 @@ from tallyhouse.model.tables import (
     CLEAN_CUSTOMERS,
     CLEAN_PLANS,
     CLEAN_SUBSCRIPTIONS,
+    CLEAN_TABLES,
     CLEAN_TRANSACTIONS,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -27,6 +28,7 @@ from tallyhouse.model.tables import (
     FACT_TRANSACTION,
     LOADED_TABLES,
     SALES_MART,
+    STAR_TABLES,
 )
 from tallyhouse.operators.keys import number_new_rows
 from tallyhouse.operators.merge import differs, merge
@@ -97,21 +99,27 @@ class Load:
         self._is_new = self.run.window if is_new is None else is_new
         self._retry_refused = retry_refused
         self._tables: set[Table] = set()
+        self._is_built = False
         logger.info("run %d covers %s to %s", self.run.run_id, self.run.lower, clock)
 
     def build(self, tables: Collection[Table] = LOADED_TABLES) -> None:
-        """Write the tables and their inputs. Each step reads stored tables, so a lost executor costs little.
+        """Write the tables and their inputs, and raise `ConstraintViolation` if any breaks a constraint.
 
+        Each step reads the stored results of earlier ones, so a lost executor only repeats part of one step.
         All tables share one high-water mark: a warehouse must be loaded with the same `tables` every time.
         """
         self._tables = with_inputs(tables)
         # The quality rules read the raw layer only, so they run while the other layers are being built.
-        side_by_side(self._spark, [self._build_layers, partial(self._write, {DQ_LOG: self._log_raw_issues})])
-        self._write({DQ_LOG: self._verify_facts, SALES_MART: self._refresh_mart})
+        side_by_side(self._spark, [self._build_layers, *self._wanted({DQ_LOG: self._log_raw_issues})])
+        check_layers = partial(self.draft.check_keys, [t for t in (*CLEAN_TABLES, *STAR_TABLES) if t in self._tables])
+        last_steps = self._wanted({DQ_LOG: self._verify_facts, SALES_MART: self._refresh_mart})
+        side_by_side(self._spark, [check_layers, *last_steps])
+        self._is_built = True
 
     def publish(self) -> Release:
-        """Check keys and references, then publish all built tables and the run's completion together."""
-        self.draft.check_keys([table for table in LOADED_TABLES if table in self._tables and table is not SALES_MART])
+        """Publish all built tables and the run's completion together."""
+        if not self._is_built:
+            raise RuntimeError(f"run {self.run.run_id} has not been built successfully")
         complete_run(self.draft, self.run, ended_at=self.run.clock + (utc_now() - self._began))
         release = self.draft.publish()
         logger.info("run %d is published as release %d", self.run.run_id, release.number)
@@ -137,8 +145,11 @@ class Load:
         self._write({FACT_TRANSACTION: self._load_transaction_facts})
 
     def _write(self, steps: Mapping[Table, Callable[[], None]]) -> None:
-        """Run, side by side, the steps whose tables are being built."""
-        side_by_side(self._spark, [step for table, step in steps.items() if table in self._tables])
+        side_by_side(self._spark, self._wanted(steps))
+
+    def _wanted(self, steps: Mapping[Table, Callable[[], None]]) -> list[Callable[[], None]]:
+        """The steps whose tables are being built."""
+        return [step for table, step in steps.items() if table in self._tables]
 
     def _upsert(self, table: Table, rows: DataFrame, ignore_case: Sequence[str] = ()) -> None:
         """Insert new rows and rewrite those that differ; the others keep their audit timestamps."""
@@ -191,3 +202,4 @@ class Load:
         inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION, FACT_TRANSACTION))
         merged = record_findings(stored, fact_findings(*inputs), self.run)
         self.draft.append(DQ_LOG, number_new_rows(merged, "log_id", stored.union(self.draft.read(DQ_LOG))))
+        self.draft.check_keys([DQ_LOG])
