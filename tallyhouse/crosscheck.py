@@ -3,7 +3,8 @@
 Each package keeps its statements in `sql/`, named for what they compute. They are written for clarity,
 not speed, and expect the export's tables as views. Surrogate keys are left out. In a statement,
 `${name}` stands for another one as a subquery, and `${runs CLOCK, CLOCK}` for the common table
-expressions of consecutive loads at those clocks.
+expressions of consecutive loads at those clocks. Names are upper-cased after replacing ß, which
+DuckDB, unlike Spark and Unicode, doesn't turn into SS.
 """
 
 from __future__ import annotations

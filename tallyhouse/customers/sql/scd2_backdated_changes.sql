@@ -5,7 +5,13 @@ WITH openings AS (
     WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at, change_id NULLS FIRST)
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER w
 )
-SELECT o.customer_id, o.change_id, o.effective_date, max(e.effective_date) AS blocking_date,
-       (blocking_date - o.effective_date)::INT AS days_back
-FROM openings o JOIN openings e ON e.customer_id = o.customer_id AND e.arrival < o.arrival AND e.effective_date >= o.effective_date
+SELECT
+    o.customer_id, o.change_id, o.effective_date,
+    max(e.effective_date) AS blocking_date,
+    (blocking_date - o.effective_date)::INT AS days_back
+FROM openings o
+JOIN openings e
+    ON e.customer_id = o.customer_id
+    AND e.arrival < o.arrival
+    AND e.effective_date >= o.effective_date
 GROUP BY o.customer_id, o.change_id, o.effective_date

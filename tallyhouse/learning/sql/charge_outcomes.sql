@@ -1,2 +1,4 @@
 -- The charges from 2026 on, and whether they were declined.
-SELECT tx_id, status = 'Failed' AS failed FROM ${payment_details} WHERE status != 'Refunded' AND year(tx_date) >= 2026
+SELECT tx_id, status = 'Failed' AS failed
+FROM ${payment_details}
+WHERE status != 'Refunded' AND year(tx_date) >= 2026

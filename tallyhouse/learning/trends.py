@@ -53,7 +53,7 @@ def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6,
 
 
 def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) -> DataFrame:
-    """Every day of every feed with its volume and issue rate, what was usual, and how far it was off.
+    """Each day of every feed with its volume and issue rate, what was usual, and how far it was off.
 
     Usual is what the `weeks` before showed: the median volume of the same weekday, corrected for month
     ends, and the pooled issue rate. Scores count standard deviations, estimated robustly from the earlier
@@ -64,7 +64,7 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     same_weekdays = Window.partitionBy("table_name", F.weekday("ingest_date")).orderBy("ingest_date")
     rows, usual_rows, usual_rate = F.col("row_count"), F.col("expected_rows"), F.col("expected_issue_rate")
     recent_flagged, recent_rows = F.sum("flagged_rows").over(earlier_days), F.sum(rows).over(earlier_days)
-    expected = _daily_counts(raw).withColumns(
+    expected = _daily_counts(raw, quiet_days=7 * weeks).withColumns(
         {
             "issue_rate": ratio(F.col("flagged_rows"), rows),
             "expected_rows": F.percentile(rows, 0.5).over(same_weekdays.rowsBetween(-weeks, -1)),
@@ -110,8 +110,11 @@ def _month_end_factor(actual: Column, expected: Column) -> Column:
     return F.coalesce(F.when(kind.isNotNull(), factor), F.lit(1))
 
 
-def _daily_counts(raw: EntityReader) -> DataFrame:
-    """Rows and flagged rows per feed and day, from its first day to its last."""
+def _daily_counts(raw: EntityReader, quiet_days: int) -> DataFrame:
+    """Rows and flagged rows per feed and day, with zeros for the first `quiet_days` of each gap.
+
+    A longer silence is no longer news, and one stray timestamp would otherwise add centuries of empty days.
+    """
     rows = union_all(
         with_issue_count(entity, raw).select(F.lit(entity.raw.name).alias("table_name"), "ingested_at", "issue_count")
         for entity in ENTITIES
@@ -120,9 +123,10 @@ def _daily_counts(raw: EntityReader) -> DataFrame:
         F.count("*").alias("row_count"), F.count_if(F.col("issue_count") > 0).alias("flagged_rows")
     )
     next_busy_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
+    gap = F.least(F.zeroifnull(F.datediff(next_busy_day, "day") - 1), F.lit(quiet_days))
     is_busy = F.col("ingest_date") == F.col("day")
     return (
-        busy_days.withColumn("quiet_until", F.coalesce(F.date_sub(next_busy_day, 1), "day"))
+        busy_days.withColumn("quiet_until", F.date_add("day", gap))
         .withColumn("ingest_date", each_day("day", "quiet_until"))
         .withColumns({count: F.when(is_busy, F.col(count)).otherwise(0) for count in ("row_count", "flagged_rows")})
         .drop("day", "quiet_until")

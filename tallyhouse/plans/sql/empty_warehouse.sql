@@ -6,9 +6,14 @@ plans_0 AS (FROM ${clean_plans}, stamps),
 subscriptions_0 AS (FROM ${clean_subscriptions}, stamps),
 payments_0 AS (FROM ${clean_transactions}, stamps),
 plan_dimension_0 AS (SELECT * EXCLUDE (source_updated_at) FROM plans_0),
-versions_0 AS (SELECT *, signup_date AS valid_from, signup_date AS valid_to, true AS is_current FROM customers_0),
+versions_0 AS (
+    SELECT *, signup_date AS valid_from, signup_date AS valid_to, true AS is_current
+    FROM customers_0
+),
 subscription_facts_0 AS (FROM ${fact_subscription} WHERE false),
 payment_facts_0 AS (FROM ${fact_transaction}, stamps),
 log_0 AS (
-    SELECT *, 0::BIGINT AS run_id, 0::BIGINT AS last_seen_run_id, NULL::TIMESTAMP AS detected_at FROM ${raw_issues} WHERE false
+    SELECT *, 0::BIGINT AS run_id, 0::BIGINT AS last_seen_run_id, NULL::TIMESTAMP AS detected_at
+    FROM ${raw_issues}
+    WHERE false
 )

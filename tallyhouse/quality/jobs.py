@@ -115,7 +115,7 @@ def payment_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each table's rows arrive, month by month, to judge how long a reported month stays provisional."""
+    """How late each table's rows arrive, month by month, to know how long a reported month stays provisional."""
     return arrivals.arrival_delays(Feed(spark, data_dir).records)
 
 
