@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, REPORTS, STREAMS
-from tallyhouse.model.crm import ENTITIES
+from tallyhouse.ingest.batch import insert_batch
+from tallyhouse.model.crm import BATCH_LINES, ENTITIES
 from tallyhouse.model.tables import DQ_LOG, ETL_RUNS, LOADED_TABLES
 from tallyhouse.plans.replay import Outcome, backfill
 from tallyhouse.plans.run_reports import run_figures
@@ -44,10 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(options: argparse.Namespace) -> int:
     """Load what has arrived since the last completed run. Several clocks make a backfill, which can be resumed."""
     spark = _session()
-    warehouse, feed = Warehouse(spark, options.warehouse), Feed(spark, options.export)
+    warehouse, feed = Warehouse(spark, options.warehouse), Feed(spark, options.export) if options.export else None
     return _announce(backfill(warehouse, feed, options.clock or [utc_now()], retry_refused=options.retry_refused))
 
 
+def _insert(options: argparse.Namespace) -> int:
+    """Type-check records given as lists of text and append the good ones to the raw layer, for the next load."""
+    spark = _session()
+    lines = spark.read.schema(BATCH_LINES.schema).parquet(options.lines)
+    verdicts, kind = insert_batch(Warehouse(spark, options.warehouse), lines, utc_now()), ["outcome", "bad_column"]
+    verdicts.groupBy(*kind).count().orderBy(*kind).show(100, truncate=False)
+    return 0
+
+
 def _follow(options: argparse.Namespace) -> int:
     """Load the files that were added to the export since the last call, whatever their rows' timestamps."""
     spark = _session()
@@ -80,7 +90,7 @@ def _sql(options: argparse.Namespace) -> int:
     release = Warehouse(spark, options.warehouse).release(options.release)
     for table in (*(entity.raw for entity in ENTITIES), *LOADED_TABLES, ETL_RUNS):
         release.read(table).createOrReplaceTempView(table.name)
-    return _deliver(spark.sql(options.query), options)
+    return _deliver(spark.sql(options.query), options, keep_order=True)
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -120,17 +130,23 @@ def _announce(outcomes: Sequence[Outcome]) -> int:
     return int(bool(outcomes) and not outcomes[-1].completed)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+def _deliver(result: DataFrame, options: argparse.Namespace, keep_order: bool = False) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=False)
+        (result if keep_order else result.orderBy(*result.columns)).show(options.rows, truncate=False)
     return 0
 
 
 def _clock(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not an ISO date or timestamp") from None
+    clock = moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    if clock > utc_now():
+        raise argparse.ArgumentTypeError(f"{text} is in the future; rows that arrive until then would never be loaded")
+    return clock
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,9 +164,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    load = add("load", _load, export, warehouse)
+    load = add("load", _load, warehouse)
+    load.add_argument("--export", help="folder with the CRM's Parquet tables (default: only the raw layer's rows)")
     load.add_argument("--clock", nargs="+", type=_clock, help="load up to these UTC instants (default: now)")
     load.add_argument("--retry-refused", action="store_true", help="also load rows whose parents arrived too late")
+    add("insert", _insert, warehouse).add_argument("lines", help="Parquet file or folder of text records")
     add("follow", _follow, export, warehouse)
     add("stream", _stream, export, warehouse, result).add_argument("name", choices=sorted(STREAMS), metavar="STREAM")
     add("status", _status, warehouse)

@@ -36,14 +36,17 @@ class Outcome:
 
 def start_at(
     warehouse: Warehouse,
-    feed: Feed,
+    feed: Feed | None,
     clock: datetime,
     tables: Collection[Table] = LOADED_TABLES,
     retry_refused: bool = False,
 ) -> Load:
-    """Bring the raw tables that `tables` depend on to their state at `clock`, and start a run on them."""
-    needed = with_inputs(tables)
-    release = ingest(warehouse, feed, clock, [entity for entity in ENTITIES if entity.clean in needed])
+    """Bring the raw tables that `tables` depend on to their state at `clock`, and start a run on them.
+
+    Without a feed, the run takes the raw layer as it is.
+    """
+    needed = [entity for entity in ENTITIES if entity.clean in with_inputs(tables)]
+    release = ingest(warehouse, feed, clock, needed) if feed else warehouse.release()
     return Load(warehouse, release.raw, clock, retry_refused=retry_refused)
 
 
@@ -59,7 +62,7 @@ def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
 
 def backfill(
     warehouse: Warehouse,
-    feed: Feed,
+    feed: Feed | None,
     clocks: Iterable[datetime],
     tables: Collection[Table] = LOADED_TABLES,
     retry_refused: bool = False,

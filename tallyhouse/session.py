@@ -32,7 +32,7 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without `master`, spark-submit decides where it runs."""
+    """A session with the recommended settings, then `settings`; without `master`, spark-submit says where it runs."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

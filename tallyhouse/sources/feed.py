@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model.crm import Entity
 from tallyhouse.model.table import Table
 from tallyhouse.operators.frames import union_all
+from tallyhouse.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class Feed:
         return union_all([self.records(entity), self.edits(entity)])
 
     def stream(self, table: Table) -> DataFrame:
-        """The table's files as they arrive."""
+        """The table's files as they arrive. The table may be missing so far, but not the export's folder."""
+        if not Folder(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"{self.folder} does not exist")
         reader = self.spark.readStream.schema(table.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

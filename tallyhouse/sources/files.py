@@ -24,10 +24,12 @@ class Folder:
     def create(self, relative: str = "") -> None:
         self._files.mkdirs(self._path(relative))
 
+    def exists(self, relative: str = "") -> bool:
+        return self._files.exists(self._path(relative))
+
     def names(self, relative: str = "") -> list[str]:
         """The names of the entries in a subfolder; none if it doesn't exist."""
-        path = self._path(relative)
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        entries = self._files.listStatus(self._path(relative)) if self.exists(relative) else []
         return [entry.getPath().getName() for entry in entries]
 
     def size(self, relative: str) -> int:
@@ -35,10 +37,9 @@ class Folder:
         return self._files.getContentSummary(self._path(relative)).getLength()
 
     def read_text(self, relative: str) -> str:
-        path = self._path(relative)
-        if not self._files.exists(path):
+        if not self.exists(relative):
             raise FileNotFoundError(f"{self / relative} does not exist")
-        stream = self._files.open(path)
+        stream = self._files.open(self._path(relative))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

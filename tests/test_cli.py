@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.cli import main
-from tallyhouse.model.crm import CUSTOMERS
+from tallyhouse.model.crm import BATCH_LINES, CUSTOMERS
 from tests.business import BUSINESS
 from tests.support import deliver, rows_of, write_export
 
 
 @pytest.fixture
-def call(spark, capsys):
+def call(spark, capsys, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.utc_now", lambda: datetime(2026, 7, 1))
+
     def call(*arguments) -> tuple[int, str]:
         return main([str(argument) for argument in arguments]), "".join(capsys.readouterr())
 
@@ -42,6 +45,28 @@ def test_loading_inspecting_and_being_refused(call, tmp_path):
     assert call("sql", *warehouse, "--release", 99, "SELECT 1")[0] == 1
 
 
+def test_inserted_text_records_reach_the_mart(call, tmp_path):
+    records = [
+        ("raw_customers", ["Alder Mills", "Norland", "Retail", "2025-01-01"]),
+        ("raw_plans", ["Solo", "Monthly", "1", "Starter", "10"]),
+        ("raw_subscriptions", ["1", "1", "2025-01-01", None, "10"]),
+        ("raw_transactions", ["1", "2025-01-02", "Success", "12.345"]),
+        ("raw_transactions", ["1", "soon", "Success", "1"]),
+    ]
+    deliver(tmp_path, BATCH_LINES, [(line_id, *record, "2026-06-30") for line_id, record in enumerate(records)])
+    warehouse = ["--warehouse", tmp_path / "store"]
+    assert "BAD_VALUE" in call("insert", tmp_path / "crm_batch_lines.parquet", *warehouse)[1]
+    assert call("load", *warehouse)[0] == 0
+    assert "12.35" in call("sql", *warehouse, "SELECT total_collected FROM dm_sales_performance")[1]
+
+
+def test_mistakes_that_would_lose_rows_silently_are_refused(call, tmp_path):
+    status, said = call("follow", "--export", tmp_path / "mistyped", "--warehouse", tmp_path)
+    assert status == 1 and "does not exist" in said
+    with pytest.raises(SystemExit):
+        call("load", "--warehouse", tmp_path, "--clock", "2026-07-02")
+
+
 def test_a_job_writes_its_whole_result(spark, call, tmp_path):
     call("run", "clean_plans", "--export", write_export(tmp_path / "export", BUSINESS), "--output", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "plan_name") == [("Solo",), ("Team",)]

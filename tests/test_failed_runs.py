@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import tables
 from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
-from tallyhouse.operators.constraints import Breach
+from tallyhouse.operators.constraints import Breach, ConstraintViolation
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.plans.jobs import fact_subscription
 from tallyhouse.plans.replay import backfill, finish, start_at
 from tallyhouse.quality.checks import fact_findings
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import ConcurrentWrite
+from tests.business import BUSINESS
 from tests.support import frame, rows_of, write_export
 
 JANUARY, FEBRUARY, MARCH = (datetime(2026, month, 28) for month in (1, 2, 3))
@@ -60,6 +61,18 @@ def test_of_two_overlapping_runs_only_the_later_one_publishes(spark, warehouse,
     assert finish(later, ONLY_CUSTOMERS).completed
 
 
+def test_a_subscription_that_two_versions_cover_fails_the_run(spark, warehouse, tmp_path):
+    feed, at = Feed(spark, write_export(tmp_path / "export", BUSINESS)), "2025-01-01"
+    stray_version = (1, 1, "Alder Mills", "Eastland", "Retail", at, at, at, "2025-12-31", False, at, at)
+    warehouse.replace(tables.DIM_CUSTOMER, frame(spark, tables.DIM_CUSTOMER.schema, [stray_version]))
+
+    load = start_at(warehouse, feed, JANUARY)
+    with pytest.raises(ConstraintViolation, match=r"UNIQUE on dimensional.fact_subscription\(sub_id\)"):
+        load.build([tables.FACT_SUBSCRIPTION])
+    with pytest.raises(RuntimeError, match="not been built"):
+        load.publish()
+
+
 def test_a_payment_total_beyond_its_column_fails_instead_of_turning_null(spark, tmp_path):
     at = "2026-01-01"
     first_day = date(2025, 1, 1).toordinal()

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.catalog import STREAMS
 from tallyhouse.model.crm import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.policy import NEVER_LOADED
-from tallyhouse.model.tables import SALES_MART
+from tallyhouse.model.tables import DIM_CUSTOMER, SALES_MART
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
@@ -133,3 +133,20 @@ def test_deliveries_load_like_time_windows_even_if_a_run_dies(spark, warehouse,
 
     assert load_delivery(warehouse, feed, SECOND_CLOCK) is None
     assert warehouse.release().number == published.number
+
+
+def test_a_refused_delivery_waits_for_a_correction_and_loses_nothing(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    feed = Feed(spark, str(folder))
+
+    def load_edits(month: int, *edits: tuple[int, str, str]):
+        at = datetime(2026, month, 1)
+        rows = [(month * 10 + i, i, name, "Norland", "Retail", "2025-01-01", day, at) for i, name, day in edits]
+        deliver(folder, CUSTOMERS.changes, rows)
+        return load_delivery(warehouse, feed, at)
+
+    assert load_edits(1, (1, "Ash", "2025-01-01")).completed
+    assert not load_edits(2, (1, "Ash & Co", "2024-01-01"), (2, "Beech", "2025-01-01")).completed
+    assert load_delivery(warehouse, feed, datetime(2026, 2, 2)) is None
+    assert load_edits(3, (1, "Ash & Co", "2026-02-01")).completed
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "company_name") == [("Ash",), ("Ash & Co",), ("Beech",)]
