@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import drift, losses
+from tallyhouse.ingest.raw import ingest
+from tallyhouse.model.table import Table
 from tallyhouse.model.tables import CLEAN_TABLES, SALES_MART
-from tallyhouse.plans.replay import FIRST_CLOCK, two_runs
+from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, two_runs
 from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.warehouse import Release
 
 
 def silent_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +38,12 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_parent_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the first run dropped for good, although their parent arrived or was repaired later."""
-    return drift.late_parent_losses(two_runs(Feed(spark, data_dir), CLEAN_TABLES)[-1].release, FIRST_CLOCK)
+    return drift.late_parent_losses(_with_raw_layer(Feed(spark, data_dir), CLEAN_TABLES), FIRST_CLOCK)
 
 
 def stale_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean values that no longer match the source, because a later edit was refused or ignored."""
-    return drift.stale_clean_rows(two_runs(Feed(spark, data_dir), CLEAN_TABLES)[-1].release)
+    return drift.stale_clean_rows(_with_raw_layer(Feed(spark, data_dir), CLEAN_TABLES))
 
 
 def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +57,9 @@ def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_vs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the incrementally maintained mart has drifted from a full rebuild, to decide when one is due."""
-    return drift.incremental_vs_rebuild(two_runs(Feed(spark, data_dir), [SALES_MART])[-1].release)
+    return drift.incremental_vs_rebuild(_with_raw_layer(Feed(spark, data_dir), [SALES_MART]))
+
+
+def _with_raw_layer(feed: Feed, tables: Collection[Table]) -> Release:
+    """The tables after two runs, beside the raw state that the second one saw."""
+    return ingest(two_runs(feed, tables)[-1].release.warehouse, feed, SECOND_CLOCK)

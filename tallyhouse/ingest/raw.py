@@ -62,11 +62,7 @@ def ingest(
     def catch_up(entity: Entity) -> None:
         mark = f"{entity.raw.name} ingested until"
         after = datetime.fromisoformat(draft.progress[mark]) if mark in draft.progress else None
-        is_new = ingested_between(after, until)
-        # Records are unique already, so only the much smaller table of edits has to be reduced.
-        records = with_raw_columns(feed.records(entity).where(is_new), entity)
-        edits = _latest_images(feed.edits(entity).where(is_new), entity)
-        draft.update(entity.raw, _overlay(records, edits, entity), partial(_overlay, entity=entity))
+        draft.update(entity.raw, latest_arrivals(feed, entity, after, until), partial(_overlay, entity=entity))
         if until:
             draft.progress[mark] = max(until, after or until).isoformat()
 
@@ -86,10 +82,12 @@ def with_raw_columns(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in missing})
 
 
-def last_arrivals(feed: Feed, entity: Entity, until: datetime) -> DataFrame:
-    """Each id known at `until` with the `ingested_at` of its image at that time."""
-    images = feed.images(entity).where(ingested_between(None, until))
-    return images.groupBy(entity.id).agg(F.max("ingested_at").alias("ingested_at"))
+def latest_arrivals(feed: Feed, entity: Entity, after: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows of the raw state at `until` that arrived after `after`. No earlier image has to be read for that."""
+    is_new = ingested_between(after, until)
+    # Records are unique already, so only the much smaller table of edits has to be reduced.
+    records = with_raw_columns(feed.records(entity).where(is_new), entity)
+    return _overlay(records, _latest_images(feed.edits(entity).where(is_new), entity), entity)
 
 
 def image_counts(feed: Feed, entity: Entity) -> DataFrame:

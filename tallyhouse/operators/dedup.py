@@ -49,8 +49,9 @@ def with_first_id(
     """Add `first_id`: the lowest id among the rows with this row's `key`.
 
     It is null unless the key is free of nulls and shared with another id. The join back to the rows is
-    salted by id, so a huge group spreads over many tasks; a group is copied only to the salts that its
-    rows really use. `origin` may give the same rows from before costly joins, to find the groups in.
+    salted by id, so a huge group spreads over many tasks, which adaptive execution can split further; a
+    group is copied only to the salts that its rows really use. `origin` may give the same rows from before
+    costly joins, to find the groups in.
     """
     parts = [part if isinstance(part, str) else f"_key{position}" for position, part in enumerate(key)]
     added = {name: part for name, part in zip(parts, key, strict=True) if isinstance(part, Column)}

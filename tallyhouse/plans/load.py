@@ -78,7 +78,7 @@ def with_inputs(tables: Collection[Table]) -> set[Table]:
 class Load:
     """A run that has been logged as RUNNING. Nothing that it builds is visible until `publish`.
 
-    `raw` gives the whole raw state. The rows to merge are those in the run's window, unless
+    `raw` gives the raw state. The rows to merge are those in the run's window, unless
     `is_new`, a condition on raw rows, says otherwise. With `retry_refused`, subscriptions and payments
     that earlier runs refused are tried again; that reads all of them, so it is for occasional repairs.
     """

@@ -6,13 +6,16 @@ import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from tallyhouse.ingest.raw import ingest
-from tallyhouse.model.crm import ENTITIES
+from pyspark.sql import DataFrame
+
+from tallyhouse.ingest.raw import ingest, latest_arrivals
+from tallyhouse.model.crm import PLANS, Entity
 from tallyhouse.model.table import Table
-from tallyhouse.model.tables import LOADED_TABLES
+from tallyhouse.model.tables import DQ_LOG, LOADED_TABLES
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.load import Load, with_inputs
+from tallyhouse.plans.load import Load
 from tallyhouse.plans.runs import Run, next_run
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Release, Warehouse
@@ -41,13 +44,18 @@ def start_at(
     tables: Collection[Table] = LOADED_TABLES,
     retry_refused: bool = False,
 ) -> Load:
-    """Bring the raw tables that `tables` depend on to their state at `clock`, and start a run on them.
+    """Start a run of `tables` on the feed's state at `clock`, or without a feed on the raw layer as it is.
 
-    Without a feed, the run takes the raw layer as it is.
+    Only the issue log and a retry look at rows outside the run's window. Without them there is no
+    need to keep a raw layer, and the run reads its window straight from the feed.
     """
-    needed = [entity for entity in ENTITIES if entity.clean in with_inputs(tables)]
-    release = ingest(warehouse, feed, clock, needed) if feed else warehouse.release()
-    return Load(warehouse, release.raw, clock, retry_refused=retry_refused)
+    if feed is None:
+        raw = warehouse.release().raw
+    elif DQ_LOG in tables or retry_refused:
+        raw = ingest(warehouse, feed, clock).raw
+    else:
+        raw = partial(_rows_to_load, feed, next_run(warehouse.release(), clock))
+    return Load(warehouse, raw, clock, retry_refused=retry_refused)
 
 
 def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
@@ -80,3 +88,7 @@ def backfill(
 def two_runs(feed: Feed, tables: Collection[Table] = LOADED_TABLES) -> list[Outcome]:
     """A first and an incremental run into a temporary warehouse."""
     return backfill(Warehouse.temporary(feed.spark), feed, [FIRST_CLOCK, SECOND_CLOCK], tables)
+
+
+def _rows_to_load(feed: Feed, run: Run, entity: Entity) -> DataFrame:
+    return latest_arrivals(feed, entity, None if entity is PLANS else run.lower, run.clock)
