@@ -85,7 +85,7 @@ def price_realisation(clean: CleanLayer) -> DataFrame:
     amounts = subscriptions.groupBy("plan_id", "amount").count().withColumn("chunk", F.floor(F.col("amount") / 1000))
     ranked = with_sum_before(amounts, "cheaper", F.col("count"), key=["plan_id"], order=["amount"])
     holds_middle = (2 * F.col("cheaper") < size) & (2 * (F.col("cheaper") + F.col("count")) >= size)
-    medians = ranked.join(totals, "plan_id").where(holds_middle)
+    medians = salted_join(ranked, totals, ["plan_id"], "inner", ["amount"], origin=subscriptions).where(holds_middle)
     return clean.plans.join(medians, "plan_id", "left").select(
         F.col("plan_id").alias("source_plan_id"),
         "category",

@@ -151,6 +151,7 @@ ENTITIES = (CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS)
 # A change in one of these opens a new customer version.
 TRACKED_CUSTOMER_COLUMNS = ("company_name", "country", "industry")
 
+# Records that are not typed yet: the business values of the table `target`, in order, as text.
 BATCH_LINES = Table(
     "feed",
     "crm_batch_lines",

@@ -37,9 +37,10 @@ class Field:
 class Table:
     """A table of one layer.
 
-    `key` identifies a row and is what merges match on. `surrogate` names the generated key, if there
-    is one. `partition` builds an integer expression over columns of the key: as a row never moves,
-    an update only has to rewrite the partitions that its batch touches.
+    `key` identifies a row and is what merges match on; in a table that is partitioned or has its keys
+    checked, it starts with an integer id. `surrogate` names the generated key, if there is one.
+    `partition` builds an integer expression over columns of the key: as a row never moves, an update
+    only has to rewrite the partitions that its batch touches.
     """
 
     layer: str

@@ -47,6 +47,7 @@ _PLAN = (
     Field("base_price", PRICE, positive=True),
 )
 
+# One row per attempt to load, with the window of `ingested_at` that it covers.
 ETL_RUNS = Table(
     "etl",
     "etl_runs",
@@ -62,6 +63,7 @@ ETL_RUNS = Table(
     key=("run_id",),
 )
 
+# One row per issue ever found. `detail_key` tells two issues of one type on one record apart.
 DQ_LOG = Table(
     "etl",
     "dq_log",
@@ -80,6 +82,7 @@ DQ_LOG = Table(
     surrogate="log_id",
 )
 
+# Each clean table has one row per accepted CRM id, with its last valid values.
 CLEAN_CUSTOMERS = Table(
     "clean", "clean_customers", (*_CUSTOMER, *_AUDIT), key=("source_customer_id",), surrogate="customer_id"
 )
@@ -126,6 +129,7 @@ CLEAN_TRANSACTIONS = Table(
     partition=by_id_block("source_tx_id"),
 )
 
+# One row per day of the accepted range; the key is the date as yyyyMMdd.
 DIM_DATE = Table(
     "dimensional",
     "dim_date",
@@ -145,6 +149,7 @@ DIM_DATE = Table(
     key=("date_key",),
 )
 
+# One row per version of a customer, valid from one day through another (SCD type 2).
 DIM_CUSTOMER = Table(
     "dimensional",
     "dim_customer",
@@ -159,6 +164,7 @@ DIM_CUSTOMER = Table(
     surrogate="customer_id",
 )
 
+# One row per plan, always with its current values (SCD type 1).
 DIM_PLAN = Table("dimensional", "dim_plan", (*_PLAN, *_AUDIT), key=("source_plan_id",), surrogate="plan_id")
 
 _DIMENSION_KEYS = (
@@ -169,6 +175,7 @@ _DIMENSION_KEYS = (
     Field("source_plan_id", BIGINT),
 )
 
+# One row per subscription, under the CRM's id, with the customer version of its start date.
 FACT_SUBSCRIPTION = Table(
     "dimensional",
     "fact_subscription",
@@ -188,6 +195,7 @@ FACT_SUBSCRIPTION = Table(
     key=("sub_id",),
 )
 
+# One row per payment, under the CRM's id, with its subscription's dimension keys.
 FACT_TRANSACTION = Table(
     "dimensional",
     "fact_transaction",
@@ -206,6 +214,7 @@ FACT_TRANSACTION = Table(
     partition=by_id_block("tx_id"),
 )
 
+# One row per month, plan category and country in which a subscription is active.
 SALES_MART = Table(
     "mart",
     "dm_sales_performance",

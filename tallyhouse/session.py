@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark only keeps average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Joins skip both sorts where every partition of one side has been measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates several hundred classes; the default cache of 100 recompiles them every run.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording call sites and describing every re-planned stage would slow down plans of this size.
