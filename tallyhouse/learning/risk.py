@@ -7,15 +7,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.billing import billing_period, is_charge, is_failure, is_success, ratio
+from tallyhouse.functions.billing import billing_period, is_charge, is_failure, is_success
 from tallyhouse.functions.columns import is_true
 from tallyhouse.learning.classifier import log_odds, score_risk
 from tallyhouse.plans.clean import CleanLayer
 
-# Only a starting point for subscriptions with few charges; the models fit their own intercepts.
+# Only a starting point for subscriptions with few charges; the model fits its own intercept.
 _USUAL_FAILURE_RATE = 0.1
 # A charge this soon after a declined one is a retry.
 _RETRY_DAYS = 10
+# Declined charges warn of a cancellation for about this long.
+_RECENT_DAYS = 60
 
 
 def churn_risk(clean: CleanLayer, as_of: date, horizon_days: int = 180, past_periods: int = 3) -> DataFrame:
@@ -24,34 +26,32 @@ def churn_risk(clean: CleanLayer, as_of: date, horizon_days: int = 180, past_per
     The model learns from the subscriptions that were live one, two, ... horizons earlier, as they
     looked then. All those outcomes were known on `as_of`.
     """
-    clean = clean.reusing_subscriptions("category", "plan_type", "billing_cycle_months", "base_price", "industry")
+    clean = clean.reusing_subscriptions("category", "plan_type", "billing_cycle_months", "industry")
     days, day = [as_of - timedelta(horizon_days * back) for back in range(past_periods + 1)], F.col("day")
 
     def while_live(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("day", F.explode(F.lit(days)))
         return dated.where((F.col("start_date") <= day) & ~is_true(F.col("end_date") <= day))
 
-    charges = (
-        while_live(clean.payments.where(is_charge() & (F.col("tx_date") <= as_of)))
-        .where(F.col("tx_date") <= day)
+    failures = (
+        while_live(clean.payments.where(is_failure() & (F.col("tx_date") <= as_of)))
+        .where(F.datediff(day, "tx_date").between(0, _RECENT_DAYS - 1))
         .groupBy("sub_id", "day")
-        .agg(F.count("*").alias("charges"), F.count_if(is_failure()).alias("failures"))
+        .agg(F.count("*").alias("failures"))
     )
     examples = (
         while_live(clean.subscriptions)
-        .join(charges, ["sub_id", "day"], "left")
+        .join(failures, ["sub_id", "day"], "left")
         .withColumn("churned", is_true(F.datediff("end_date", day) <= horizon_days))
     )
-    period = billing_period(F.date_add(day, 1))
+    is_due = billing_period(F.date_add(day, horizon_days + 1)) > billing_period(F.date_add(day, 1))
     features = {
         # Customers leave when a billing cycle ends, so an annual plan is only at risk near its anniversary.
-        "renewal_due": F.concat_ws(" ", "plan_type", billing_period(F.date_add(day, horizon_days + 1)) > period),
-        "cycles_done": F.concat_ws(" ", "plan_type", F.least(period, F.lit(3))),
+        "renewal_due": F.concat_ws(" ", "plan_type", is_due),
         "tenure": F.log1p(F.datediff(day, "start_date") / 90),
         "tier": F.col("category"),
         "sector": F.col("industry"),
-        "price_level": F.least(ratio(F.col("amount"), F.col("base_price")), F.lit(2)) * 5,
-        "failure_odds": log_odds("failures", "charges", _USUAL_FAILURE_RATE),
+        "recent_failures": F.least(F.zeroifnull("failures"), F.lit(3)),
     }
     return score_risk(examples, "sub_id", "churned", features, is_past=day < as_of)
 
