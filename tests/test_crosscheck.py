@@ -54,6 +54,16 @@ def test_job_matches_sql_when_tables_are_treated_as_large(as_if_large, messy, na
     assert_matches_sql(JOBS[name](as_if_large, messy), name, messy)
 
 
+def test_a_repair_run_recovers_exactly_the_lost_subscriptions(spark, messy):
+    counts = f"SELECT table_name, count(*) FROM ({sql_for('late_parent_losses')}) GROUP BY table_name"
+    lost = dict(duck(messy).sql(counts).fetchall())
+    report = {row.table_name: row for row in JOBS["etl_retry_late_children"](spark, messy).collect()}
+    assert report["clean_subscriptions"].inserted_rows == lost["raw_subscriptions"]
+    # The payments of the recovered subscriptions come on top of those that were lost by themselves.
+    assert report["clean_transactions"].inserted_rows >= lost["raw_transactions"]
+    assert not any(row.changed_rows for row in report.values())
+
+
 def test_the_exports_cover_a_completed_and_a_refused_increment(messy, backdated):
     status = f"SELECT run_status FROM ({sql_for('report_run_summary')})"
     assert duck(messy).sql(status).fetchall() == [("COMPLETED",)]
