@@ -57,10 +57,14 @@ def test_job_matches_sql_when_tables_are_treated_as_large(as_if_large, messy, na
 def test_a_repair_run_recovers_exactly_the_lost_subscriptions(spark, messy):
     counts = f"SELECT table_name, count(*) FROM ({sql_for('late_parent_losses')}) GROUP BY table_name"
     lost = dict(duck(messy).sql(counts).fetchall())
+    # The repair run also has a window of its own, like any third run.
+    third_run = f"SELECT table_name, inserted_rows FROM ({sql_for('etl_rerun_no_new_data')}) WHERE run_id = 3"
+    new = dict(duck(messy).sql(third_run).fetchall())
+
     report = {row.table_name: row for row in JOBS["etl_retry_late_children"](spark, messy).collect()}
-    assert report["clean_subscriptions"].inserted_rows == lost["raw_subscriptions"]
+    assert report["clean_subscriptions"].inserted_rows == new["clean_subscriptions"] + lost["raw_subscriptions"]
     # The payments of the recovered subscriptions come on top of those that were lost by themselves.
-    assert report["clean_transactions"].inserted_rows >= lost["raw_transactions"]
+    assert report["clean_transactions"].inserted_rows >= new["clean_transactions"] + lost["raw_transactions"]
     assert not any(row.changed_rows for row in report.values())
 
 
