@@ -65,7 +65,8 @@ def test_a_repair_run_recovers_exactly_the_lost_subscriptions(spark, messy):
     assert report["clean_subscriptions"].inserted_rows == new["clean_subscriptions"] + lost["raw_subscriptions"]
     # The payments of the recovered subscriptions come on top of those that were lost by themselves.
     assert report["clean_transactions"].inserted_rows >= new["clean_transactions"] + lost["raw_transactions"]
-    assert not any(row.changed_rows for row in report.values())
+    changed = {name: row.changed_rows for name, row in report.items() if row.changed_rows}
+    assert changed == {"fact_subscription": len(duck(messy).sql(sql_for("facts_changed_by_repair")).fetchall())}
 
 
 def test_the_exports_cover_a_completed_and_a_refused_increment(messy, backdated):
