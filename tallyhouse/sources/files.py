@@ -21,6 +21,10 @@ class Folder:
     def _path(self, relative: str):
         return self._new_path(self / relative)
 
+    def uri(self) -> str:
+        """The location with its scheme, for libraries that don't know Spark's default file system."""
+        return self._files.makeQualified(self._path("")).toUri().toASCIIString()
+
     def create(self, relative: str = "") -> None:
         self._files.mkdirs(self._path(relative))
 
