@@ -36,15 +36,24 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def sliding(values: Column, length: int, reduce: Callable[[Column], Column]) -> Column:
-    """`reduce` of every `length` consecutive elements of an array."""
+def stretch(values: Column, first: Column, length: int) -> list[Column]:
+    """The `length` elements of an array from index `first` on; those beyond either end are null."""
+    return [F.get(values, first + step if step else first) for step in range(length)]
+
+
+def sliding(values: Column, length: int, combine: Callable[..., Column]) -> Column:
+    """`combine` of every `length` consecutive elements of an array, which it gets as so many arguments."""
 
     def over(bound: Column) -> Column:
-        return F.transform(indexes(F.size(bound) - (length - 1)), lambda at: reduce(F.slice(bound, at + 1, length)))
+        return F.transform(indexes(F.size(bound) - (length - 1)), lambda at: combine(*stretch(bound, at, length)))
 
     return let(values, over)
 
 
+def phrase(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
 def merged_spans(spans: Column) -> Column:
     """The maximal spans that an array of (start, end) structs covers, in order; ends are exclusive.
 
@@ -60,6 +69,20 @@ def merged_spans(spans: Column) -> Column:
     return let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), merge)
 
 
+def replace_spans(pieces: Column, spans: Column, marker: str) -> Column:
+    """Join an array of strings, with `marker` in place of each of the ordered, separate `spans` of it."""
+
+    def edits(bound: Column) -> Column:
+        def through(one: Column, at: Column) -> Column:
+            untouched = one["start"] - F.zeroifnull(F.get(bound, at - 1)["end"])
+            dropped = F.array_repeat(F.lit(""), one["end"] - one["start"] - 1)
+            return F.concat(F.array_repeat(F.lit(None).cast("string"), untouched), F.array(F.lit(marker)), dropped)
+
+        return F.flatten(F.transform(bound, through))
+
+    return F.concat_ws("", F.zip_with(let(spans, edits), pieces, lambda edit, piece: F.coalesce(edit, piece)))
+
+
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
