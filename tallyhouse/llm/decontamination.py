@@ -8,6 +8,8 @@ it, and these are compared word for word: a hash can cost time, but never change
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ from tallyhouse.llm.text import (
     phrase,
     sliding,
     span,
-    stretch,
     words_of,
 )
+from tallyhouse.operators.frames import union_all
 
 # Anything but ASCII punctuation, white space and control characters.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# The low bits of a k-gram's rank hold its position, so that the least rank also says where it is.
-_POSITION_MASK = 2**31 - 1
+_WORD = r"[a-zA-Z0-9\P{ASCII}]+"
+# Texts are winnowed in overlapping pieces of this many windows, so that no row grows with the length of a text.
+_PIECE = 256
+# The low bits of a k-gram's rank hold its position in the piece, so that the least rank also says where it is.
+_POSITION_MASK = 2**16 - 1
 # Up to this many 8-byte fingerprints are broadcast; more are joined by a shuffle.
 _MAX_BROADCAST_FINGERPRINTS = 10_000_000
 
@@ -54,44 +58,58 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     return with_findings(identified(docs, F.struct("*").alias("row")), contaminated, "anti").select("row.*")
 
 
-def winnow(words: Column, window: int, gram: int) -> Column:
-    """The fingerprints of an array of words, each with the `context` in which the windows that contain it lie.
+def winnow(texts: DataFrame, words: Column, lengths: Sequence[int], gram: int, key: Sequence[str] = ()) -> DataFrame:
+    """The `key` of `texts` with each `fingerprint` of their `words`, for windows of each `length`.
 
-    `start` is the position of the context, which has nulls where it reaches beyond the text.
+    The windows that a fingerprint stands for lie within its `context`, the words from position `start` on.
     """
-    gram = min(gram, window)
-    reach = window - gram
-
-    def select(hashes: Column) -> Column:
-        def describe(at: Column) -> Column:
-            context = F.array(*stretch(words, at - reach, window + reach)).alias("context")
-            placed = (at - reach).alias("start"), F.lit(window).alias("length")
-            return F.struct(F.get(hashes, at).alias("fingerprint"), *placed, context)
-
-        if not reach:
-            return F.transform(indexes(F.size(hashes)), describe)
+    pieces = let(words, lambda bound: F.concat(*(_pieces(bound, length, gram) for length in lengths)))
+    length, first = F.col("length"), F.col("first")
+    reach = F.greatest(length - gram, F.lit(0))
+
+    def least_from(first: Column) -> Column:
+        steps = range(max(max(lengths) - gram, 1) + 1)
+        return F.least(*(F.when(reach >= step, F.get("ranks", first + step)) for step in steps))
+
+    windows = texts.select(*key, F.inline(pieces)).withColumn("first", F.explode(indexes(F.size("ranks") - reach)))
+    chosen = windows.where((first == 0) | (least_from(first) != least_from(first - 1)))
+    position = least_from(first).bitwiseAND(_POSITION_MASK).cast("int")
+    start = F.greatest(position - reach, F.lit(0))
+    return chosen.select(
+        *key,
+        least_from(first).bitwiseAND(~_POSITION_MASK).alias("fingerprint"),
+        length,
+        (F.col("offset") + start).alias("start"),
+        F.slice("words", start + 1, position + length - start).alias("context"),
+    )
+
+
+def _pieces(words: Column, length: int, gram: int) -> Column:
+    def ranked(offset: Column, part: Column) -> Column:
+        hashes = sliding(part, min(gram, length), F.xxhash64)
         ranks = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
-        least = F.array_distinct(sliding(ranks, reach + 1, F.least))
-        return F.transform(F.transform(least, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int")), describe)
+        return F.struct(offset.alias("offset"), F.lit(length).alias("length"), part.alias("words"), ranks.alias("ranks"))
+
+    def piece(number: Column) -> Column:
+        return let(F.slice(words, number * _PIECE + 1, _PIECE + length - 1), lambda part: ranked(number * _PIECE, part))
 
-    return let(sliding(words, gram, F.xxhash64), select)
+    return F.transform(indexes(F.ceil((F.size(words) - length + 1) / _PIECE).cast("int")), piece)
 
 
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """`spans` and `items` of the documents that have any."""
-    if min(window, gram) < 1:
-        raise ValueError("window and gram must be at least one word")
+    if min(window, gram) < 1 or window + _PIECE > _POSITION_MASK:
+        raise ValueError(f"window and gram must be from 1 to {_POSITION_MASK - _PIECE} words")
     words = words_of(ascii_lower("text"), _WORD)
     items = staged(benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0))
     own_length = F.least(F.size("words"), F.lit(window))
     lengths = sorted(length for (length,) in items.select(own_length).distinct().collect()) or [window]
 
-    by_own_length = F.coalesce(*(F.when(own_length == n, winnow(F.col("words"), n, gram)) for n in lengths))
-    known = staged(items.select(F.inline(by_own_length)).select("fingerprint").distinct())
+    of_items = (winnow(items.where(own_length == n), F.col("words"), [n], gram) for n in lengths)
+    known = staged(union_all(of_items).select("fingerprint").distinct())
     if known.count() <= _MAX_BROADCAST_FINGERPRINTS:
         known = F.broadcast(known)
-    by_every_length = let(words, lambda bound: F.concat(*(winnow(bound, n, gram) for n in lengths)))
-    hits = identified(docs, "text").select(*ROW_KEY, F.inline(by_every_length)).join(known, "fingerprint", "semi")
+    hits = winnow(identified(docs, "text"), words, lengths, gram, ROW_KEY).join(known, "fingerprint", "semi")
 
     occurrences = _extend(hits).join(staged(_item_windows(items, window)), "window")
     found = occurrences.groupBy(*ROW_KEY).agg(*(F.collect_set(column).alias(column) for column in ("spans", "items")))
@@ -100,10 +118,10 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
 
 
 def _extend(hits: DataFrame) -> DataFrame:
-    """Every window around a hit. Missing words leave a stray blank, so such a window equals none of an item."""
+    """Every window around a hit."""
     context, length, start = F.col("context"), F.col("length"), F.col("start") + F.col("shift")
     shifted = hits.withColumn("shift", F.explode(indexes(F.size(context) - length + 1)))
-    window = F.array_join(F.slice(context, F.col("shift") + 1, length), " ", null_replacement="")
+    window = phrase(F.slice(context, F.col("shift") + 1, length))
     return shifted.select(*ROW_KEY, window.alias("window"), span(start, start + length).alias("spans"))
 
 

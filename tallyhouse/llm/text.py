@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is just the blank and the ASCII characters from tab to carriage return.
+SPACE = r"\s"
+WORD = r"\S+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,21 +32,32 @@ def words_of(text: Column | str, word: str = WORD) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text with one blank between them. This is several times faster than taking it apart."""
+    return F.trim(F.regexp_replace(or_empty(text), r"\s(?:\s+|(?<! ))", " "))
+
+
+def word_count(text: Column | str) -> Column:
+    def count(spaced: Column) -> Column:
+        blanks = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        return F.when(spaced != "", blanks + 1).otherwise(0)
+
+    return let(single_spaced(text), count).cast("long")
+
+
 def indexes(count: Column) -> Column:
     """0 to `count - 1`; empty if `count` is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def stretch(values: Column, first: Column, length: int) -> list[Column]:
-    """The `length` elements of an array from index `first` on; those beyond either end are null."""
-    return [F.get(values, first + step if step else first) for step in range(length)]
-
-
 def sliding(values: Column, length: int, combine: Callable[..., Column]) -> Column:
     """`combine` of every `length` consecutive elements of an array, which it gets as so many arguments."""
 
     def over(bound: Column) -> Column:
-        return F.transform(indexes(F.size(bound) - (length - 1)), lambda at: combine(*stretch(bound, at, length)))
+        def from_index(first: Column) -> Column:
+            return combine(F.get(bound, first), *(F.get(bound, first + step) for step in range(1, length)))
+
+        return F.transform(indexes(F.size(bound) - (length - 1)), from_index)
 
     return let(values, over)
 
