@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.jobs import read_table, severity_grades
+from tallyhouse.llm.jobs import read_table, toxicity_model
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.steps import staged
-from tallyhouse.llm.toxicity import drop_toxic, train_toxicity
+from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.session import get_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Each row is judged by its text alone."""
-    grades = severity_grades(read_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), grades))
+    model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.llm.quality import BASE_POLICY, apply_policy, quality_ledger
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.text import phrase, words_of
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tallyhouse.llm.urls import UrlRule, filter_urls, quality_outcomes
 from tallyhouse.llm.warc import Archive
 from tallyhouse.sources.scratch import scratch_folder
@@ -37,10 +37,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from yes-or-no labels: 0 if not toxic, 1 if toxic, and 2 if toxic and of no other worth."""
-    toxic = F.when(F.col("quality") == 0, 2).otherwise(1)
-    return labels.select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, toxic).alias("grade"))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of four grades from yes-or-no labels: harmless, and three thirds of the toxic texts by intensity."""
+    return train_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("grade")), split_highest=3)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,4 +133,4 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of every document, learned from the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    return score_toxicity(docs, train_toxicity(docs, severity_grades(read_table(spark, folder, "labels"))))
+    return score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))

@@ -38,7 +38,7 @@ def fit_ordinal(
         by_weight = penalty * weights - np.bincount(features, values * (by_below + by_above)[examples], n_features)
         by_threshold = np.bincount(levels, by_below)[1:] + np.bincount(levels, by_above)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * slopes
-        return surprise.sum() + penalty / 2 * weights @ weights, np.concatenate([by_weight, by_step])
+        return surprise.sum() + penalty / 2 * _dot(weights, weights), np.concatenate([by_weight, by_step])
 
     with np.errstate(all="ignore"):
         best = _minimise(loss, np.zeros(n_features + n_thresholds))
@@ -55,6 +55,11 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Without BLAS, whose threads cost far more than they save on a machine that Spark keeps busy."""
+    return float((one * other).sum())
+
+
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """L-BFGS with a backtracking line search, which also backs away from steps that overflow."""
     value, gradient = loss(point)
@@ -62,12 +67,12 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     for _ in range(_ITERATIONS):
         step = -_inverse_curvature(gradient, history)
         next_value, next_gradient = loss(point + step)
-        while not next_value <= value + 1e-4 * (gradient @ step) and np.abs(step).max() > _TOLERANCE:
+        while not next_value <= value + 1e-4 * _dot(gradient, step) and np.abs(step).max() > _TOLERANCE:
             step /= 2
             next_value, next_gradient = loss(point + step)
         if not value - next_value > _TOLERANCE * value:
             break
-        if step @ (next_gradient - gradient) > 0:
+        if _dot(step, next_gradient - gradient) > 0:
             history.append((step, next_gradient - gradient))
         point, value, gradient = point + step, next_value, next_gradient
     return point
@@ -75,13 +80,13 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
 
 def _inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1.0)
+        return gradient / max(_dot(gradient, gradient) ** 0.5, 1.0)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += step * (share - change @ direction / (step @ change))
+        direction += step * (share - _dot(change, direction) / _dot(step, change))
     return direction

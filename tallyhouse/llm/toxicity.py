@@ -25,6 +25,8 @@ _PADDING_WORDS = 50
 # A term's odds are pulled towards even by this many imaginary documents, and it must occur in some real ones.
 _SMOOTHING_DOCS = 5
 _MIN_DOCS = 3
+# A term is used if toxic texts have it this many standard deviations more often than chance would give.
+_MIN_EVIDENCE = 3.0
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,21 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 30_000, max_terms: int = 20_000, penalty: float = 1.0
+    docs: DataFrame,
+    grades: DataFrame,
+    split_highest: int = 1,
+    max_examples: int = 30_000,
+    max_terms: int = 20_000,
+    penalty: float = 30.0,
 ) -> ToxicityModel:
     """Fit the model to `grades`: a `doc_id` and an integer `grade`, 0 for harmless and higher for worse.
 
     It learns from the whole texts of at most `max_examples` labelled documents, chosen by a hash of the id, and
-    keeps the `max_terms` terms that best tell harmless texts from others. Labels with a null in them or without
-    a document are ignored; of several for one id, the highest counts. If all examples have one grade, the model
-    gives every text that grade, and with no examples grade 0.
+    keeps the `max_terms` terms that are most typical of toxic ones. For labels that only say yes or no,
+    `split_highest` cuts the highest grade into so many of equal size, by how thick such terms are in a text.
+
+    Labels with a null in them or without a document are ignored; of several for one id, the highest counts. If all
+    examples have one grade, the model gives every text that grade, and with no examples grade 0.
     """
     labelled = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -61,9 +70,12 @@ def train_toxicity(
     features = rows["features"].combine_chunks()
     owners, columns = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
     values = rows["values"].combine_chunks().flatten().to_numpy() * scales[columns]
-    levels = np.searchsorted(sorted(seen), rows["grade"].to_numpy())
+    given, intensity = rows["grade"].to_numpy(), np.bincount(owners, values, len(rows))
+    is_highest = given == max(seen)
+    cuts = np.quantile(intensity[is_highest], np.arange(1, split_highest) / split_highest)
+    known, levels = np.unique(given + is_highest * np.searchsorted(cuts, intensity), return_inverse=True)
     weights, thresholds = fit_ordinal(owners, columns, values, len(terms), levels, penalty)
-    return ToxicityModel(terms, weights * scales, tuple(sorted(seen)), tuple(thresholds.tolist()))
+    return ToxicityModel(terms, weights * scales, tuple(known.tolist()), tuple(thresholds.tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_probability: float = 0.5) -> DataFrame:
@@ -114,7 +126,7 @@ def _latent_score(model: ToxicityModel) -> Column:
 
 
 def _telling_terms(examples: DataFrame, lowest: int, share: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that depend most on the grade, and a scale for each; `share` of the examples are above `lowest`.
+    """The terms most typical of toxic texts, and a scale for each; `share` of the examples are above `lowest`.
 
     Scaling by the log odds (Wang and Manning, 2012) lets the penalty spare the terms that are clearly telling.
     """
@@ -123,7 +135,8 @@ def _telling_terms(examples: DataFrame, lowest: int, share: float, limit: int) -
     docs, toxic = F.col("docs"), F.col("toxic")
     own_share = (toxic + _SMOOTHING_DOCS * share) / (docs + _SMOOTHING_DOCS)
     log_odds = F.log(own_share / (1 - own_share) * (1 - share) / share)
-    ranked = counts.where(docs >= _MIN_DOCS).orderBy(F.desc(F.abs(toxic - docs * share) / F.sqrt(docs)), "term")
+    evidence = (toxic - docs * share) / F.sqrt(docs * share * (1 - share))
+    ranked = counts.where((docs >= _MIN_DOCS) & (evidence > _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
     chosen = ranked.select("term", (log_odds * log_odds).alias("scale")).limit(limit).toArrow()
     return chosen["term"].to_numpy(), chosen["scale"].to_numpy()
 
