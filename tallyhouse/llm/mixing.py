@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.steps import never_broadcast, staged
-from tallyhouse.llm.text import indexes, words_of
+from tallyhouse.llm.text import indexes, word_count
 from tallyhouse.operators.ordered import up_to_row, with_sum_before
 from tallyhouse.operators.skew import salted_join
 
@@ -81,7 +81,7 @@ def mix_sources(
         F.xxhash64("source").alias("source"),
         F.pmod(draw, F.lit(n_blocks)).alias("block"),
         draw.alias("draw"),
-        F.size(words_of("text")).cast("long").alias("n_tokens"),
+        word_count("text").alias("n_tokens"),
     )
     blocks = staged(placed.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
     sources = staged(blocks.groupBy("source").agg(F.sum("tokens").alias("size")))
