@@ -83,6 +83,7 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: Col
         upwards.append((level, parent, strength))
         level = staged(_evidence_for(parent, level, strength))
 
+    # Before any label is seen, one page in ten is taken to be bad.
     overall = level.first()
     above = None
     for level, parent, strength in reversed(upwards):
@@ -90,13 +91,14 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: Col
             priors = above.select(*parent, F.col("bad_share").alias("prior"))
             level = salted_join(level, priors, parent, "inner", spread_by=[_LEVELS[len(parent)]])
         else:
-            level = level.withColumn("prior", F.lit((overall.bad + 0.5) / (overall.n + 1)))
-        above = level.withColumn("bad_share", (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength))
+            level = level.withColumn("prior", F.lit((overall.bad + 1) / (overall.n + _USUAL_PRIOR)))
+        posterior = (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)
+        above = staged(level.withColumn("bad_share", posterior))
 
     share = F.col("bad_share")
     margin = NormalDist().inv_cdf(confidence) * F.sqrt(share * (1 - share) / (F.col("n") + strength + 1))
     bound = F.greatest(share - margin, F.lit(0.0)).alias("bad_bound")
-    return staged(above.select(*reversed(_LEVELS), F.col("n").cast("long").alias("n_labelled"), share, bound))
+    return above.select(*reversed(_LEVELS), F.col("n").cast("long").alias("n_labelled"), share, bound)
 
 
 def quality_outcomes(pages: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
