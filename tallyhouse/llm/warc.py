@@ -70,6 +70,7 @@ class Archive:
         stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write_files = partial(_write_files, folder=self._uri(), date=stamp, file_bytes=file_bytes)
         index = map_records(records, write_files, f"file string, offset long, length long, {_DESCRIPTION}")
+        Folder(self.spark, self.folder).create()
         with freeing_shuffles(self.spark):
             index.write.parquet(f"{self.folder}/index")
 
