@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.billing import is_success, money, ratio
-from tallyhouse.functions.dates import each_day, month_gap, month_label
+from tallyhouse.functions.dates import each_day, in_calendar, month_gap, month_label
 from tallyhouse.model.crm import ENTITIES, EntityReader
-from tallyhouse.model.policy import PLAN_CATEGORIES
+from tallyhouse.model.policy import FIRST_DAY, PLAN_CATEGORIES
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import before_row
 from tallyhouse.plans.clean import CleanLayer
@@ -20,28 +21,41 @@ from tallyhouse.quality.checks import with_issue_count
 _MAD_TO_SIGMA = 1.4826
 # No day is judged before its feed has this much history.
 _MIN_HISTORY_DAYS = 28
+# A feed is sparse if it brings rows on less than this share of its days, and is judged after so many deliveries.
+_SPARSE_SHARE = 0.5
+_MIN_DELIVERIES = 4
 
 
-def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6, history_months: int = 18) -> DataFrame:
+def collections_forecast(clean: CleanLayer, first_month: date, months: int = 6, half_life: float = 4.0) -> DataFrame:
     """Collections per category for `months` months from `first_month`: forecast from earlier ones, and actual.
 
-    The trend is a straight line through the square roots. Revenue builds up from sign-ups, so it
-    grows with the square of time when they grow steadily; it is also never negative.
+    The trend is a straight line through the square roots. Revenue builds up from sign-ups, so it grows with the
+    square of time when they grow steadily; it is also never negative. The line is fitted to all months since the
+    category's first payment, whose weights halve every `half_life` months back. Without such months it is 0.
     """
     origin, step = F.lit(first_month), F.col("step")
     successes = clean.payments.where(is_success()).withColumn("step", month_gap(origin, "tx_date"))
-    every_month = successes.sparkSession.range(-history_months, months, numPartitions=1).select(
+    calendar_start = min((FIRST_DAY.year - first_month.year) * 12 + FIRST_DAY.month - first_month.month, 0)
+    every_month = successes.sparkSession.range(calendar_start, months, numPartitions=1).select(
         F.col("id").cast("int").alias("step"), F.explode(F.lit(list(PLAN_CATEGORIES))).alias("category")
     )
     totals = (
-        union_all([successes.where(step.between(-history_months, months - 1)), every_month])
+        union_all([successes.where(step < months), every_month])
         .groupBy("category", "step")
-        .agg(money(F.sum("amount")).alias("actual_collected"))
+        .agg(money(F.sum("amount")).alias("actual_collected"), F.count("amount").alias("payments"))
     )
-    known, per_category = F.when(step < 0, F.sqrt("actual_collected")), Window.partitionBy("category")
-    trend = F.regr_intercept(known, step).over(per_category) + step * F.regr_slope(known, step).over(per_category)
+    per_category, root = Window.partitionBy("category"), F.sqrt("actual_collected")
+    is_history = step.between(F.min(F.when(F.col("payments") > 0, step)).over(per_category), -1)
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value).over(per_category) / F.sum("weight").over(per_category)
+
+    lag = F.col("lag")
+    slope = F.when(F.count("weight").over(per_category) > 1, ratio(mean(lag * root), mean(lag * lag)))
     return (
-        totals.withColumn("forecast_collected", F.greatest(trend, F.lit(0)) ** 2)
+        totals.withColumn("weight", F.when(is_history, F.pow(2.0, step / half_life)))
+        .withColumn("lag", step - mean(step))
+        .withColumn("forecast_collected", F.greatest(mean(root) + F.zeroifnull(slope) * lag, F.lit(0)) ** 2)
         .where(step >= 0)
         .select(
             month_label(F.add_months(origin, step)).alias("calendar_month"),
@@ -57,26 +71,37 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
 
     Usual is what the `weeks` before showed: the median volume of the same weekday, corrected for month
     ends, and the pooled issue rate. Scores count standard deviations, estimated robustly from the earlier
-    misses and never below what chance alone gives. Days without rows are included, since an outage is an
-    anomaly too. `anomaly` is null on ordinary days and during a feed's first four weeks.
+    misses and never below what chance alone gives. `anomaly` is null on ordinary days, during a feed's first
+    four weeks, and on stray days outside the calendar.
+
+    Every feed has each day up to the latest of all feeds. A silence teaches nothing after its first week, so an
+    outage is flagged for as long as it lasts. A sparse feed is never expected, and its deliveries are compared
+    with one another.
     """
-    earlier_days = Window.partitionBy("table_name").orderBy("ingest_date").rowsBetween(-7 * weeks, -1)
-    same_weekdays = Window.partitionBy("table_name", F.weekday("ingest_date")).orderBy("ingest_date")
     rows, usual_rows, usual_rate = F.col("row_count"), F.col("expected_rows"), F.col("expected_issue_rate")
-    recent_flagged, recent_rows = F.sum("flagged_rows").over(earlier_days), F.sum(rows).over(earlier_days)
-    expected = _daily_counts(raw, quiet_days=7 * weeks).withColumns(
-        {
-            "issue_rate": ratio(F.col("flagged_rows"), rows),
-            "expected_rows": F.percentile(rows, 0.5).over(same_weekdays.rowsBetween(-weeks, -1)),
-            "expected_issue_rate": (recent_flagged + 1) / (recent_rows + 2),
-            "has_history": F.count("*").over(earlier_days) >= _MIN_HISTORY_DAYS,
-        }
-    )
-    expected = expected.withColumn("expected_rows", usual_rows * _month_end_factor(rows, usual_rows))
-
-    def score(miss: Column, chance: Column) -> Column:
-        spread = _MAD_TO_SIGMA * F.percentile(F.abs(miss), 0.5).over(earlier_days)
-        return F.when(F.col("has_history"), miss / F.greatest(spread, chance))
+    is_delivery, is_live, recent = (rows > 0) & in_calendar("ingest_date"), F.col("is_live"), 7 * weeks
+
+    def issue_rate(days: WindowSpec) -> Column:
+        return (F.sum("flagged_rows").over(days) + 1) / (F.sum(rows).over(days) + 2)
+
+    def usual_delivery(days: WindowSpec) -> Column:
+        return F.when(F.count("*").over(days) >= _MIN_DELIVERIES, F.percentile(rows, 0.5).over(days))
+
+    expected = _daily_counts(raw).withColumn("issue_rate", ratio(F.col("flagged_rows"), rows))
+    expected = _learned(expected, is_live, weeks, F.weekday("ingest_date"), of_weekday=F.percentile(rows, 0.5).over)
+    expected = _learned(expected, is_delivery, 2 * weeks, of_delivery=usual_delivery)
+    activity = {"history": F.count("*").over, "busy_share": F.avg(is_delivery.cast("int")).over}
+    expected = _learned(expected, is_live, recent, expected_issue_rate=issue_rate, **activity)
+    dense = F.col("of_weekday") * _month_end_factor(rows, F.col("of_weekday"))
+    sparse = F.when(rows > 0, F.col("of_delivery")).otherwise(0)
+    expected = expected.withColumn("expected_rows", F.when(F.col("busy_share") < _SPARSE_SHARE, sparse).otherwise(dense))
+    misses = {"volume": rows - usual_rows, "issues": F.col("issue_rate") - usual_rate}
+    spreads = {name: F.percentile(F.abs(miss), 0.5).over for name, miss in misses.items()}
+    expected = _learned(expected, is_live, recent, **spreads)
+
+    def score(name: str, chance: Column) -> Column:
+        can_tell = (F.col("history") >= _MIN_HISTORY_DAYS) & in_calendar("ingest_date")
+        return F.when(can_tell, misses[name] / F.greatest(_MAD_TO_SIGMA * F.col(name), chance))
 
     rate_by_chance = ratio(F.sqrt(rows * usual_rate * (1 - usual_rate) + 1), rows)
     scored = expected.select(
@@ -84,10 +109,10 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
         "ingest_date",
         rows,
         usual_rows,
-        score(rows - usual_rows, F.sqrt(usual_rows + 1)).alias("volume_score"),
+        score("volume", F.sqrt(usual_rows + 1)).alias("volume_score"),
         "issue_rate",
         usual_rate,
-        score(F.col("issue_rate") - usual_rate, rate_by_chance).alias("issue_score"),
+        score("issues", rate_by_chance).alias("issue_score"),
     )
     anomaly = (
         F.when(F.col("volume_score") > threshold, "VOLUME_SPIKE")
@@ -97,23 +122,33 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     return scored.withColumn("anomaly", anomaly)
 
 
+def _learned(
+    days: DataFrame, among: Column, count: int, *alike: Column, **statistics: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Add statistics of the feed's last `count` earlier days that are `among` those to go by and agree in `alike`."""
+    latest = Window.partitionBy("table_name", among, *alike).orderBy("ingest_date").rowsBetween(1 - count, 0)
+    earlier = before_row(Window.partitionBy("table_name", *alike).orderBy("ingest_date"))
+    through_day = days.withColumns({name: F.when(among, over(latest)) for name, over in statistics.items()})
+    return through_day.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in statistics})
+
+
 def _month_end_factor(actual: Column, expected: Column) -> Column:
     """How far earlier month ends of the same kind were off; 1 on other days.
 
     The last day of a short month also bills the anniversaries on the days that the month lacks.
     """
     day = F.col("ingest_date")
-    kind = F.when(day == F.last_day(day), F.greatest(F.day(day), F.lit(29)))
+    kind = F.when((day == F.last_day(day)) & F.col("is_live"), F.greatest(F.day(day), F.lit(29)))
     earlier = before_row(Window.partitionBy("table_name", kind).orderBy(day))
     # The added rows pull the factor towards 1 while there is little to go by.
     factor = (F.sum(actual).over(earlier) + 10) / (F.sum(expected).over(earlier) + 10)
     return F.coalesce(F.when(kind.isNotNull(), factor), F.lit(1))
 
 
-def _daily_counts(raw: EntityReader, quiet_days: int) -> DataFrame:
-    """Rows and flagged rows per feed and day, with zeros for the first `quiet_days` of each gap.
+def _daily_counts(raw: EntityReader) -> DataFrame:
+    """Rows and flagged rows per feed and day; a day `is_live` if the feed had rows in the week that ends with it.
 
-    A longer silence is no longer news, and one stray timestamp would otherwise add centuries of empty days.
+    Empty days are filled in within the calendar only, or one stray timestamp would add centuries of them.
     """
     rows = union_all(
         with_issue_count(entity, raw).select(F.lit(entity.raw.name).alias("table_name"), "ingested_at", "issue_count")
@@ -122,12 +157,15 @@ def _daily_counts(raw: EntityReader, quiet_days: int) -> DataFrame:
     busy_days = rows.groupBy("table_name", F.to_date("ingested_at").alias("day")).agg(
         F.count("*").alias("row_count"), F.count_if(F.col("issue_count") > 0).alias("flagged_rows")
     )
-    next_busy_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
-    gap = F.least(F.zeroifnull(F.datediff(next_busy_day, "day") - 1), F.lit(quiet_days))
-    is_busy = F.col("ingest_date") == F.col("day")
+    # One row per feed and day is left by now, so all of them fit one task.
+    day, accepted_day = F.col("day"), F.when(in_calendar("day"), F.col("day"))
+    next_busy_day = F.lead(accepted_day).over(Window.partitionBy("table_name").orderBy(day))
+    gap_end = F.coalesce(F.date_sub(next_busy_day, 1), F.max(day).over(Window.partitionBy(in_calendar(day))))
+    is_busy = F.col("ingest_date") == day
     return (
-        busy_days.withColumn("quiet_until", F.date_add("day", gap))
-        .withColumn("ingest_date", each_day("day", "quiet_until"))
+        busy_days.withColumn("quiet_until", F.when(in_calendar(day), gap_end).otherwise(day))
+        .withColumn("ingest_date", each_day(day, "quiet_until"))
         .withColumns({count: F.when(is_busy, F.col(count)).otherwise(0) for count in ("row_count", "flagged_rows")})
+        .withColumn("is_live", in_calendar(day) & (F.datediff("ingest_date", day) < 7))
         .drop("day", "quiet_until")
     )

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import jobs, risk, trends
-from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
+from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.policy import LAST_DAY
 from tallyhouse.model.tables import DIM_DATE
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.star import calendar
 from tallyhouse.sources.feed import Feed
+from tests.business import BUSINESS
 from tests.support import assert_matches_sql, rows_of, write_export
 
 
@@ -57,6 +58,16 @@ def test_the_forecast_is_close_to_held_out_collections(spark, data_root):
     assert error <= 0.15 * sum(float(month.actual_collected) for month in months)
 
 
+@pytest.mark.parametrize("months", [range(7, 13), [12]])
+def test_a_short_flat_history_is_forecast_flat(spark, tmp_path, months):
+    rows = {table: BUSINESS[table] for table in (CUSTOMERS.export, PLANS.export)}
+    rows[SUBSCRIPTIONS.export] = [(1, 1, 1, "2025-07-01", None, 1000, "2025-07-01", "2025-07-01")]
+    rows[TRANSACTIONS.export] = [(month, 1, date(2025, month, 1), "Success", 1000, "2026-01-01") for month in months]
+    forecast = jobs.learn_collections_forecast(spark, write_export(tmp_path, rows))
+    expected = [0] * 12 + [1000] * 6
+    assert [value for _, value in rows_of(forecast, "plan_category", "forecast_collected")] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("export", ["messy", "empty"])
 @pytest.mark.parametrize(
     ("job", "outcomes", "prediction"),
@@ -121,3 +132,23 @@ def test_planted_incidents_are_the_only_anomalies(spark, tmp_path):
         (flood, "VOLUME_SPIKE"),
         (faulty, "ISSUE_SPIKE"),
     ]
+
+
+def test_an_outage_is_flagged_for_as_long_as_it_lasts(spark, tmp_path):
+    days = [datetime(2025, 1, 1) + timedelta(offset) for offset in range(160)]
+    payments = [(n, n % 100, days[n // 100].date(), "Success", 10, days[n // 100]) for n in range(6000)]
+    strays = [(-1, 1, None, None, 1, "1900-01-01"), (-2, 1, None, None, 1, "9999-01-01")]
+    subscriptions = [(n, 1, 1, "2024-01-01", None, 10, day, day) for n, day in enumerate(days)]
+    export = write_export(tmp_path, {TRANSACTIONS.export: payments + strays, SUBSCRIPTIONS.export: subscriptions})
+
+    report = rows_of(jobs.learn_feed_anomalies(spark, export).where("table_name = 'raw_transactions'"))
+    assert [row[1] for row in report] == [date(1900, 1, 1), *(day.date() for day in days), date(9999, 1, 1)]
+    assert [row[-1] for row in report] == [None] * 61 + ["VOLUME_DROP"] * 100 + [None]
+
+
+def test_the_routine_batches_of_a_sparse_feed_raise_no_alert(spark, tmp_path):
+    sizes = [96, 6, 6, 1, 6, 6, 6, 1, 1, 6, 6, 80, 6]
+    arrivals = [datetime(2024, 1, 1) + timedelta(23 * batch) for batch, size in enumerate(sizes) for _ in range(size)]
+    plans = [(n, f"Plan {n}", "Monthly", 1, "Starter", 10, at, at) for n, at in enumerate(arrivals)]
+    flagged = jobs.learn_feed_anomalies(spark, write_export(tmp_path, {PLANS.export: plans})).dropna(subset="anomaly")
+    assert rows_of(flagged, "row_count", "anomaly") == [(80, "VOLUME_SPIKE")]
