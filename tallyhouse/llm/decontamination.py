@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.llm.steps import ROW_KEY, identified, staged, with_findings
 from tallyhouse.llm.text import (
     ascii_lower,
@@ -88,7 +89,7 @@ def _pieces(words: Column, length: int, gram: int) -> Column:
     def ranked(offset: Column, part: Column) -> Column:
         hashes = sliding(part, min(gram, length), F.xxhash64)
         ranks = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
-        return F.struct(offset.alias("offset"), F.lit(length).alias("length"), part.alias("words"), ranks.alias("ranks"))
+        return F.struct(*named({"offset": offset, "length": F.lit(length), "words": part, "ranks": ranks}))
 
     def piece(number: Column) -> Column:
         return let(F.slice(words, number * _PIECE + 1, _PIECE + length - 1), lambda part: ranked(number * _PIECE, part))

@@ -70,7 +70,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, common_passages: int = 512
     removed = staged(found.agg(merged_spans(F.collect_set("span")).alias("spans")))
 
     text, spans = F.col("text"), F.coalesce("spans", no_spans())
-    rest = F.concat(F.regexp_extract(text, f"^{SPACE}*", 0), replace_spans(words_of(text, f"{WORD}{SPACE}*"), spans, ""))
+    indent, spaced_words = F.regexp_extract(text, f"^{SPACE}*", 0), words_of(text, f"{WORD}{SPACE}*")
+    rest = F.concat(indent, replace_spans(spaced_words, spans, ""))
     return with_findings(texts, never_broadcast(removed)).select(
         "doc_id",
         F.when(F.size(spans) > 0, rest).otherwise(text).alias("text"),

@@ -65,7 +65,8 @@ def test_scores_average_the_predictions_of_the_stored_seatings(spark, model):
 
     def predict(prior: PitmanYor, customers: Counter, tables: Counter, word: str, parent: float) -> float:
         own = customers[word] - prior.discount * tables[word]
-        return (own + (prior.strength + prior.discount * tables.total()) * parent) / (prior.strength + customers.total())
+        from_parent = (prior.strength + prior.discount * tables.total()) * parent
+        return (own + from_parent) / (prior.strength + customers.total())
 
     def probability(context: str, word: str, tables: Counter, root_tables: Counter) -> float:
         sent = Counter(dish for (_, dish) in tables.elements())
@@ -76,7 +77,8 @@ def test_scores_average_the_predictions_of_the_stored_seatings(spark, model):
     texts = [*sentences(1, 3), "again again unheard again w1", "never seen", "ÜNï", "", None]
     scores = dict(rows_of(score_texts(documents(spark, list(enumerate(texts, start=-2))), model), "doc_id", "score"))
     for doc_id, text in enumerate(texts, start=-2):
-        means = (np.mean([probability(*pair, *each) for each in seatings]) for pair in pairwise([END, *tokens_of(text)]))
+        asked = pairwise([END, *tokens_of(text)])
+        means = (np.mean([probability(*pair, *each) for each in seatings]) for pair in asked)
         assert scores[doc_id] == pytest.approx(sum(map(math.log10, means)), abs=1e-7)
 
 
@@ -102,7 +104,8 @@ def test_the_job_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(sp
 
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = train_language_model(documents(spark, []), Sampler(burn_in=0, samples=1))
-    assert rows_of(score_texts(documents(spark, [(1, "any text")]), model), "n_tokens", "n_known", "score") == [(3, 0, 0)]
+    scores = score_texts(documents(spark, [(1, "any text")]), model)
+    assert rows_of(scores, "n_tokens", "n_known", "score") == [(3, 0, 0)]
     assert score_texts(documents(spark, []), model).isEmpty()
 
 

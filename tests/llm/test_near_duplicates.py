@@ -39,7 +39,8 @@ def classes_of_all_pairs(rows: list[tuple]) -> list[tuple]:
 def test_signatures_agree_as_often_as_the_weights_overlap(ones, others):
     elements = np.tile(np.arange(len(ones), dtype=np.uint64), 2)
     one, other = signatures(Bags(2, np.repeat([0, 1], len(ones)), elements, np.array(ones + others)), 20_000)
-    assert np.mean(one == other) == pytest.approx(np.minimum(ones, others).sum() / np.maximum(ones, others).sum(), abs=0.012)
+    similarity = np.minimum(ones, others).sum() / np.maximum(ones, others).sum()
+    assert np.mean(one == other) == pytest.approx(similarity, abs=0.012)
 
 
 def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
@@ -59,7 +60,8 @@ def test_overlaps_count_each_shingle_as_often_as_both_texts_have_it():
 @pytest.mark.parametrize("crowd", [2, 32])
 def test_classes_are_those_of_comparing_all_pairs(spark, crowd):
     prose = Prose(3)
-    original, boilerplate, chain, edge, long = prose.words(120), prose(60), prose.words(200), prose.words(54), prose(30_000)
+    original, chain, edge = map(prose.words, (120, 200, 54))
+    boilerplate, long = prose(60), prose(30_000)
 
     def edited(count: int) -> str:
         places = prose.random.sample(range(len(original)), count)
@@ -69,7 +71,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, crowd):
     texts += [f"{boilerplate} {prose(length)}" for length in range(2, 50)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 8)]
     texts += [" ".join(edge), " ".join(edge[:44]), " ".join(edge[11:])]
-    texts += ["la " * 100, "la " * 85, "la " * 40, long, f"{long} end", "Two  Words", "two\nwords", "two", "", " ", None, None]
+    texts += ["la " * 100, "la " * 85, "la " * 40, long, f"{long} end"]
+    texts += ["Two  Words", "two\nwords", "two", "", " ", None, None]
     prose.random.shuffle(texts)
     rows = [*enumerate(texts, start=-5), (None, long), (500, "twice over"), (500, "twice over")]
     assert rows_of(near_duplicate_classes(documents(spark, rows), Likeness(crowd=crowd))) == classes_of_all_pairs(rows)
@@ -77,7 +80,12 @@ def test_classes_are_those_of_comparing_all_pairs(spark, crowd):
 
 def test_large_groups_are_settled_without_comparing_all_their_pairs(spark, monkeypatch):
     prose, compared, verify = Prose(4), [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs) or verify(pairs, *rest))
+
+    def spy(pairs, *rest):
+        compared.append(pairs)
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", spy)
     original, boilerplate = prose(100), prose(100)
     texts = [f"{original} {prose(2)}" for _ in range(1000)] + [f"{boilerplate} {n} {prose(19)}" for n in range(1000)]
     classes = Counter(rows_of(near_duplicate_classes(documents(spark, list(enumerate(texts)))), "class_id"))

@@ -32,7 +32,8 @@ def ledger(spark):
 def measured(text: str | None) -> tuple:
     words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
     windows = Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
-    repeated = len({at + step for at in range(len(words)) if windows[tuple(words[at : at + 5])] > 1 for step in range(5)})
+    starts = [at for at in range(len(words)) if windows[tuple(words[at : at + 5])] > 1]
+    repeated = len({at + step for at in starts for step in range(5)})
     symbols, failed = len(re.findall("[#*$%&|<>]", text or "")), len(words) < 10 or 5 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
@@ -59,7 +60,8 @@ def test_one_soft_failure_is_tolerated_and_two_are_not(ledger):
 
 def test_policies_are_compared_without_the_texts(ledger):
     moves = compare_policies(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY)
-    assert rows_of(moves, "kept_before", "kept_after", "n_docs") == [(False, False, 1), (True, False, 3), (True, True, 2)]
+    expected = [(False, False, 1), (True, False, 3), (True, True, 2)]
+    assert rows_of(moves, "kept_before", "kept_after", "n_docs") == expected
 
 
 def test_an_ablation_rescues_what_only_its_rule_rejects(ledger):

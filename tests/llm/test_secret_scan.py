@@ -23,7 +23,8 @@ TEXTS = [
     "token=token: abcdefg",
     "ſecret=abcdefg to\u212aen=abcdefg pas ass ssw swo wor ord",
     f"{HEX[:23]} {HEX[:24]} {HEX.upper()}",
-    f"ghp_{'x' * 36} xoxb-{'0' * 12} Bearer {'z' * 30} ftp://user:letmein@host.test eyJ{'g' * 9}.eyJ{'h' * 9}.{'i' * 9}",
+    f"ghp_{'x' * 36} xoxb-{'0' * 12} Bearer {'z' * 30}",
+    f"ftp://user:letmein@host.test eyJ{'g' * 9}.eyJ{'h' * 9}.{'i' * 9}",
     "-----BEGIN TEST PRIVATE KEY-----\nbm90IGEga2V5\n-----END TEST PRIVATE KEY----- after",
     f"{Prose()(50_000)} {f'{HEX} ' * 5000} secret=abcdef",
     "ab",

@@ -54,7 +54,9 @@ def test_odd_rows_are_judged_by_their_texts(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], (0, False)), ([(1, 2)], (2, True)), ([(1, 0), (2, 1)], (0, False))])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], (0, False)), ([(1, 2)], (2, True)), ([(1, 0), (2, 1)], (0, False))]
+)
 def test_with_nothing_to_tell_grades_by_all_texts_get_the_same(spark, labels, expected):
     docs = documents(spark, [(1, "some text"), (2, None)])
     scores = score_toxicity(docs, train_toxicity(docs, frame(spark, GRADES, labels)))
@@ -66,6 +68,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     is_held_out = F.col("doc_id") % 4 == 0
     model = toxicity_model(docs, labels.where(~is_held_out))
     assert model.grades == (0, 1, 2, 3)
-    verdicts = score_toxicity(docs.where(is_held_out), model).select("doc_id", F.col("toxic").cast("int").alias("flagged"))
+    scores = score_toxicity(docs.where(is_held_out), model)
+    verdicts = scores.select("doc_id", F.col("toxic").cast("int").alias("flagged"))
     flagged = dict(verdicts.join(labels, "doc_id").groupBy("toxic").avg("flagged").collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.005

@@ -38,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path):
 
 
 def test_reputation_is_shrunk_towards_the_domain(spark):
-    outcomes = [row for n in range(8) for row in labelled(f"h{n}.spam.test", 18, 2) + labelled(f"h{n}.news.test", 1, 19)]
+    outcomes = [row for n in range(8) for row in labelled(f"h{n}.spam.test", 18, 2)]
+    outcomes += [row for n in range(8) for row in labelled(f"h{n}.news.test", 1, 19)]
     outcomes += labelled("unlucky.news.test", 1, 0) + labelled("hacked.news.test", 5000, 10)
     expected = {
         "h0.spam.test": "block",
@@ -75,7 +76,8 @@ def test_hosts_are_traced_to_their_registered_domains(spark):
 
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = Prose()(30)
-    pages = [(1, "shown", f"<style>{'#*' * 99}</style><p>{text}&amp;</p>"), (2, "hidden", f"<script>{text}"), (3, "", None)]
+    shown = f"<style>{'#*' * 99}</style><p>{text}&amp;</p>"
+    pages = [(1, "shown", shown), (2, "hidden", f"<script>{text}"), (3, "", None)]
     assert rows_of(quality_outcomes(documents(spark, pages, PAGES))) == [("hidden", True), ("shown", False)]
 
 

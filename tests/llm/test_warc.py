@@ -61,7 +61,8 @@ def test_the_files_are_plain_warc_that_the_index_points_into(archive):
 
 
 def test_near_ranges_are_read_together_up_to_a_size():
-    entries = [{"offset": offset, "length": length} for offset, length in [(0, 10), (15, 5), (26, 4), (30, 200), (230, 1)]]
+    ranges = [(0, 10), (15, 5), (26, 4), (30, 200), (230, 1)]
+    entries = [{"offset": offset, "length": length} for offset, length in ranges]
     reads = coalesce_ranges(entries, max_gap=5, max_read=100)
     assert [[entry["offset"] for entry in read] for read in reads] == [[0, 15], [26], [30], [230]]
 
