@@ -16,13 +16,14 @@ from tallyhouse.catalog import JOBS, REPORTS, STREAMS
 from tallyhouse.ingest.batch import insert_batch
 from tallyhouse.model.crm import BATCH_LINES, ENTITIES
 from tallyhouse.model.tables import DQ_LOG, ETL_RUNS, LOADED_TABLES
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.replay import Outcome, backfill
 from tallyhouse.plans.run_reports import run_figures
-from tallyhouse.plans.runs import Run, last_completed_run, utc_now
+from tallyhouse.plans.runs import Run, audit_run_log, import_run_log, last_completed_run, utc_now
 from tallyhouse.quality.log import issues_by_type
 from tallyhouse.session import get_session
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import ConcurrentWrite, Release, Warehouse
+from tallyhouse.sources.warehouse import ConcurrentWrite, MixedUse, Release, Warehouse
 from tallyhouse.streaming.deliveries import load_delivery
 
 
@@ -30,6 +31,9 @@ class NothingPublished(Exception):
     """A command needs the tables of a completed run, and the warehouse has none."""
 
 
+_REFUSALS = (AnalysisException, ConcurrentWrite, ConstraintViolation, FileNotFoundError, MixedUse, NothingPublished)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status, which is 1 if it failed or its last run was refused."""
     options = _parser().parse_args(arguments)
@@ -37,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (AnalysisException, ConcurrentWrite, FileNotFoundError, NothingPublished) as error:
+    except _REFUSALS as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
 
@@ -46,7 +50,8 @@ def _load(options: argparse.Namespace) -> int:
     """Load what has arrived since the last completed run. Several clocks make a backfill, which can be resumed."""
     spark = _session()
     warehouse, feed = Warehouse(spark, options.warehouse), Feed(spark, options.export) if options.export else None
-    return _announce(backfill(warehouse, feed, options.clock or [utc_now()], retry_refused=options.retry_refused))
+    clocks = options.clock or [utc_now()]
+    return _announce(backfill(warehouse, feed, clocks, retry_refused=options.retry_refused, strict=options.strict))
 
 
 def _insert(options: argparse.Namespace) -> int:
@@ -58,10 +63,19 @@ def _insert(options: argparse.Namespace) -> int:
     return 0
 
 
+def _import_runs(options: argparse.Namespace) -> int:
+    """Start a warehouse from another system's run log, and show the runs that something is wrong with."""
+    spark = _session()
+    log = spark.read.schema(ETL_RUNS.schema).parquet(options.log)
+    _deliver(audit_run_log(log).where("finding != 'OK'"), options)
+    import_run_log(Warehouse(spark, options.warehouse), log, options.strict)
+    return 0
+
+
 def _follow(options: argparse.Namespace) -> int:
     """Load the files that were added to the export since the last call, whatever their rows' timestamps."""
     spark = _session()
-    outcome = load_delivery(Warehouse(spark, options.warehouse), Feed(spark, options.export), utc_now())
+    outcome = load_delivery(Warehouse(spark, options.warehouse), Feed(spark, options.export), utc_now(), options.strict)
     return _announce([outcome] if outcome else [])
 
 
@@ -150,11 +164,12 @@ def _clock(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    export, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    export, warehouse, result, strict = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     export.add_argument("--export", required=True, help="folder with the CRM's Parquet tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output (default: 20)")
+    strict.add_argument("--strict", action="store_true", help="refuse over-long text and unknown run statuses")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -164,12 +179,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    load = add("load", _load, warehouse)
+    load = add("load", _load, warehouse, strict)
     load.add_argument("--export", help="folder with the CRM's Parquet tables (default: only the raw layer's rows)")
     load.add_argument("--clock", nargs="+", type=_clock, help="load up to these UTC instants (default: now)")
     load.add_argument("--retry-refused", action="store_true", help="also load rows whose parents arrived too late")
     add("insert", _insert, warehouse).add_argument("lines", help="Parquet file or folder of text records")
-    add("follow", _follow, export, warehouse)
+    add("import-runs", _import_runs, warehouse, result, strict).add_argument("log", help="Parquet file of runs")
+    add("follow", _follow, export, warehouse, strict)
     add("stream", _stream, export, warehouse, result).add_argument("name", choices=sorted(STREAMS), metavar="STREAM")
     add("status", _status, warehouse)
     add("report", _report, warehouse, result).add_argument("name", choices=sorted(REPORTS), metavar="REPORT")

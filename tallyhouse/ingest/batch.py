@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_label, is_true, named
 from tallyhouse.functions.dates import instant
 from tallyhouse.functions.parsing import parse_strictly
-from tallyhouse.ingest.raw import with_raw_columns
-from tallyhouse.model.crm import BATCH_LINES, ENTITIES, Entity
+from tallyhouse.ingest.raw import FOLLOWS_EXPORT, with_raw_columns
+from tallyhouse.model.crm import BATCH_LINES, ENTITIES, HANDLED_LINES, Entity
 from tallyhouse.model.table import PRICE, TEXT, Field, Table
+from tallyhouse.operators.dedup import keep_earliest
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import in_ordered_chunks, with_sum_before
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Release, Warehouse
+from tallyhouse.sources.warehouse import MixedUse, Release, Warehouse
 
 REFUSED_LINES = Table(
     "raw",
@@ -29,33 +29,42 @@ REFUSED_LINES = Table(
 )
 
 
-def insert_batch(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime) -> DataFrame:
+def insert_batch(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime, any_length: bool = False) -> DataFrame:
     """Append the lines that fit to their raw tables and the others to `REFUSED_LINES`, in one release.
 
-    Returns the lines with their `outcome`, `bad_column`, stored `amount` and `new_id`.
+    Returns the lines' `outcome`, `bad_column`, stored `amount` and `new_id`. It is safe to retry: a `line_id` that
+    has been handled is skipped and reported as before. With `any_length`, over-long text is left for the load to
+    judge. A warehouse that follows an export raises `MixedUse`, since the export would reuse the new ids.
     """
     draft = warehouse.draft()
-    checked = in_ordered_chunks(check_lines(lines), ["line_id"])
+    if FOLLOWS_EXPORT in draft.progress:
+        raise MixedUse("this warehouse follows an export, which would reuse the ids of inserted records")
+    unseen = lines.join(draft.read_around(HANDLED_LINES, lines).select("line_id"), "line_id", "left_anti")
+    once_each = keep_earliest(unseen, ["line_id"], ["received_at", "target", "literals"])
+    checked = in_ordered_chunks(check_lines(once_each, any_length), ["line_id"])
     refused = checked.where(F.col("outcome") != "LOADED")
-    loaded = materialize(_with_new_ids(checked.where(F.col("outcome") == "LOADED"), draft))
 
     def append(entity: Entity) -> None:
         records = loaded.where(F.col("target") == entity.export.name).select(
             F.col("new_id").alias(entity.id),
-            *named(_typed_values(entity)),
+            *named(_typed_values(entity, any_length)),
             *(instant(loaded_at).alias(field.name) for field in entity.timestamps),
+            F.lit(draft.number).alias("delivery_id"),
         )
         draft.append(entity.raw, with_raw_columns(records, entity))
 
-    quarantine = partial(draft.append, REFUSED_LINES, refused)
-    side_by_side(warehouse.spark, [quarantine, *(partial(append, entity) for entity in ENTITIES)])
-    draft.publish()
-    return union_all([loaded, refused]).drop("chunk")
+    if not checked.isEmpty():
+        loaded = draft.scratch.store(_with_new_ids(checked.where(F.col("outcome") == "LOADED"), draft))
+        verdicts = {REFUSED_LINES: refused, HANDLED_LINES: union_all([loaded, refused])}
+        writes = [partial(draft.append, table, rows) for table, rows in verdicts.items()]
+        side_by_side(warehouse.spark, [*writes, *(partial(append, entity) for entity in ENTITIES)])
+        draft.publish()
+    return draft.read_around(HANDLED_LINES, lines).join(lines.select("line_id"), "line_id", "left_semi")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, any_length: bool = False) -> DataFrame:
     """Add each line's `outcome`, its first column that doesn't fit, and the `amount` that would be stored."""
-    typed = {entity: _typed_values(entity) for entity in ENTITIES}
+    typed = {entity: _typed_values(entity, any_length) for entity in ENTITIES}
 
     def first_misfit(entity: Entity) -> Column:
         values = enumerate(typed[entity].items())
@@ -77,9 +86,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_values(entity: Entity) -> dict[str, Column]:
+def _typed_values(entity: Entity, any_length: bool) -> dict[str, Column]:
     return {
-        field.name: parse_strictly(F.get("literals", position), field.type, field.max_length)
+        field.name: parse_strictly(F.get("literals", position), field.type, None if any_length else field.max_length)
         for position, field in enumerate(entity.values)
     }
 

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import one_row_each
 from tallyhouse.functions.dates import instant
-from tallyhouse.model.crm import ENTITIES, Entity
+from tallyhouse.model.crm import ENTITIES, HANDLED_LINES, Entity
 from tallyhouse.model.table import TEXT
 from tallyhouse.operators.dedup import keep_latest
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.merge import merge, new, old
+from tallyhouse.operators.merge import merge, merge_changes, new, old
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Draft, Release, Warehouse
+from tallyhouse.sources.warehouse import Draft, MixedUse, Release, Warehouse
 
 # Later images win. At the same instant an edit beats the first delivery, whose change_id is null.
 IMAGE_ORDER = ("ingested_at", "change_id")
+# The mark of a warehouse that is kept up to date from an export, which may bring any id at any time.
+FOLLOWS_EXPORT = "follows an export"
 
 
 def ingested_between(after: datetime | None, until: datetime | None) -> Column:
@@ -40,10 +42,11 @@ def load_export(warehouse: Warehouse, feed: Feed, entities: Sequence[Entity] = E
     """
     warehouse.create_layers()
     draft = warehouse.draft()
+    require_no_own_ids(draft)
 
     def load(entity: Entity) -> None:
         records = with_raw_columns(feed.records(entity), entity)
-        draft.update(entity.raw, records, partial(merge, key=[entity.id], replace_when=False))
+        draft.upsert(entity.raw, records, partial(merge_changes, key=[entity.id], replace_when=False))
 
     side_by_side(warehouse.spark, (partial(load, entity) for entity in entities))
     draft.check_keys([entity.raw for entity in entities])
@@ -58,11 +61,13 @@ def ingest(
     Only images that arrived after the previous call's `until` are read.
     """
     draft = warehouse.draft()
+    require_no_own_ids(draft)
+    draft.progress[FOLLOWS_EXPORT] = True
 
     def catch_up(entity: Entity) -> None:
         mark = f"{entity.raw.name} ingested until"
         after = datetime.fromisoformat(draft.progress[mark]) if mark in draft.progress else None
-        draft.update(entity.raw, latest_arrivals(feed, entity, after, until), partial(_overlay, entity=entity))
+        _store_later(draft, entity, latest_arrivals(feed, entity, after, until))
         if until:
             draft.progress[mark] = max(until, after or until).isoformat()
 
@@ -72,7 +77,13 @@ def ingest(
 
 def apply_images(draft: Draft, entity: Entity, images: DataFrame) -> None:
     """Let each image replace its stored record if it is later. Order and repetition don't matter."""
-    draft.update(entity.raw, _latest_images(images, entity), partial(_overlay, entity=entity))
+    _store_later(draft, entity, _latest_images(images, entity))
+
+
+def require_no_own_ids(release: Release) -> None:
+    """Raise `MixedUse` if the warehouse has numbered inserted records, which an export's own ids would overwrite."""
+    if release.has(HANDLED_LINES):
+        raise MixedUse("records were inserted into this warehouse; an export would reuse their ids")
 
 
 def with_raw_columns(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -87,7 +98,8 @@ def latest_arrivals(feed: Feed, entity: Entity, after: datetime | None, until: d
     is_new = ingested_between(after, until)
     # Records are unique already, so only the much smaller table of edits has to be reduced.
     records = with_raw_columns(feed.records(entity).where(is_new), entity)
-    return _overlay(records, _latest_images(feed.edits(entity).where(is_new), entity), entity)
+    edits = _latest_images(feed.edits(entity).where(is_new), entity)
+    return merge(records, edits, [entity.id], _is_later()).drop("action")
 
 
 def image_counts(feed: Feed, entity: Entity) -> DataFrame:
@@ -118,7 +130,10 @@ def _latest_images(images: DataFrame, entity: Entity) -> DataFrame:
     return keep_latest(with_raw_columns(images, entity), [entity.id], IMAGE_ORDER)
 
 
-def _overlay(state: DataFrame, images: DataFrame, entity: Entity) -> DataFrame:
-    """Per id the later of two images. One that is delivered again leaves the row alone, so it doesn't look new."""
-    is_later = F.struct(*map(new, IMAGE_ORDER)) > F.struct(*map(old, IMAGE_ORDER))
-    return merge(state, images, [entity.id], is_later).drop("action")
+def _store_later(draft: Draft, entity: Entity, images: DataFrame) -> None:
+    draft.upsert(entity.raw, images, partial(merge_changes, key=[entity.id], replace_when=_is_later()))
+
+
+def _is_later() -> Column:
+    """An image that is delivered again leaves the row alone, so it doesn't look new."""
+    return F.struct(*map(new, IMAGE_ORDER)) > F.struct(*map(old, IMAGE_ORDER))

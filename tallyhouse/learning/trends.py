@@ -94,7 +94,8 @@ def feed_anomalies(raw: EntityReader, weeks: int = 8, threshold: float = 5.0) ->
     expected = _learned(expected, is_live, recent, expected_issue_rate=issue_rate, **activity)
     dense = F.col("of_weekday") * _month_end_factor(rows, F.col("of_weekday"))
     sparse = F.when(rows > 0, F.col("of_delivery")).otherwise(0)
-    expected = expected.withColumn("expected_rows", F.when(F.col("busy_share") < _SPARSE_SHARE, sparse).otherwise(dense))
+    is_sparse = F.col("busy_share") < _SPARSE_SHARE
+    expected = expected.withColumn("expected_rows", F.when(is_sparse, sparse).otherwise(dense))
     misses = {"volume": rows - usual_rows, "issues": F.col("issue_rate") - usual_rate}
     spreads = {name: F.percentile(F.abs(miss), 0.5).over for name, miss in misses.items()}
     expected = _learned(expected, is_live, recent, **spreads)

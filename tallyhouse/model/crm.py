@@ -72,7 +72,7 @@ class Entity:
 
     @cached_property
     def raw(self) -> Table:
-        """The latest image per id, with the edit and the streamed delivery that brought it, if any."""
+        """The latest image per id, with the edit and the delivery of files or lines that brought it, if any."""
         origin = (Field("change_id", BIGINT, required=False), Field("delivery_id", BIGINT, required=False))
         fields = (*self.export.fields, *origin)
         return Table("raw", self.export.name, fields, (self.id,), partition=by_id_block(self.id))
@@ -163,3 +163,19 @@ BATCH_LINES = Table(
     ),
     key=("line_id",),
 )
+
+# What became of every line that a warehouse was ever given, so that one delivered again is not loaded twice.
+HANDLED_LINES = Table(
+    "etl",
+    "handled_lines",
+    (
+        Field("line_id", BIGINT),
+        Field("target", TEXT, required=False),
+        Field("outcome", TEXT),
+        Field("bad_column", TEXT, required=False),
+        Field("amount", PRICE, required=False),
+        Field("new_id", BIGINT, required=False),
+    ),
+    key=("line_id",),
+    partition=by_id_block("line_id"),
+)

@@ -11,6 +11,11 @@ FAILED = "Failed"
 REFUNDED = "Refunded"
 PAYMENT_STATUSES = (SUCCESS, FAILED, REFUNDED)
 
+# A run that stops stays RUNNING; only an operator marks it FAILED.
+RUNNING = "RUNNING"
+COMPLETED = "COMPLETED"
+RUN_STATUSES = (RUNNING, COMPLETED, "FAILED")
+
 # The kinds of issue that the quality log records.
 ISSUE_TYPES = (
     "NULL_VALUE",

@@ -21,13 +21,14 @@ PRICE = T.DecimalType(12, 2)
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its type and the rules that its values obey."""
+    """A column with its type and the rules that its values obey; `max_length` and `expected` are only advisory."""
 
     name: str
     type: T.DataType
     required: bool = True
     max_length: int | None = None
     allowed: tuple[str, ...] = ()
+    expected: tuple[str, ...] = ()
     positive: bool = False
     not_before: str | None = None
     references: Table | None = None
@@ -81,7 +82,7 @@ def by_id_block(column: str) -> Callable[[], Column]:
     Ids rise with arrival, so a load touches mostly the newest blocks. Block numbers wrap around to
     bound the number of folders whatever the ids look like.
     """
-    return lambda: F.pmod(F.shiftright(column, 28), F.lit(4096))
+    return lambda: F.pmod(F.shiftright(F.zeroifnull(column), 28), F.lit(4096))
 
 
 def by_month(column: str) -> Callable[[], Column]:

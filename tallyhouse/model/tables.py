@@ -6,7 +6,7 @@ join back to the parent, which for payments would be a shuffle of the largest ta
 
 from pyspark.sql.types import DecimalType
 
-from tallyhouse.model.policy import ISSUE_TYPES, PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
+from tallyhouse.model.policy import ISSUE_TYPES, PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES, RUN_STATUSES
 from tallyhouse.model.table import (
     BIGINT,
     BOOLEAN,
@@ -55,7 +55,7 @@ ETL_RUNS = Table(
         Field("run_id", BIGINT),
         Field("started_at", TIMESTAMP),
         Field("ended_at", TIMESTAMP, required=False),
-        Field("status", TEXT),
+        Field("status", TEXT, expected=RUN_STATUSES),
         Field("batch_effective_date", DATE),
         Field("watermark_lower_bound", TIMESTAMP, required=False),
         Field("watermark_upper_bound", TIMESTAMP, required=False),
@@ -84,7 +84,12 @@ DQ_LOG = Table(
 
 # Each clean table has one row per accepted CRM id, with its last valid values.
 CLEAN_CUSTOMERS = Table(
-    "clean", "clean_customers", (*_CUSTOMER, *_AUDIT), key=("source_customer_id",), surrogate="customer_id"
+    "clean",
+    "clean_customers",
+    (*_CUSTOMER, *_AUDIT),
+    key=("source_customer_id",),
+    surrogate="customer_id",
+    partition=by_id_block("source_customer_id"),
 )
 
 CLEAN_PLANS = Table(
@@ -109,6 +114,7 @@ CLEAN_SUBSCRIPTIONS = Table(
     ),
     key=("source_sub_id",),
     surrogate="sub_id",
+    partition=by_id_block("source_sub_id"),
 )
 
 CLEAN_TRANSACTIONS = Table(
@@ -162,6 +168,7 @@ DIM_CUSTOMER = Table(
     ),
     key=("source_customer_id", "valid_from"),
     surrogate="customer_id",
+    partition=by_id_block("source_customer_id"),
 )
 
 # One row per plan, always with its current values (SCD type 1).
@@ -193,6 +200,7 @@ FACT_SUBSCRIPTION = Table(
         Field("sum_successful_payments", PRICE),
     ),
     key=("sub_id",),
+    partition=by_id_block("sub_id"),
 )
 
 # One row per payment, under the CRM's id, with its subscription's dimension keys.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,13 +28,24 @@ class Breach(NamedTuple):
     column: str
     kind: str
 
+    def describe(self, violations: int) -> str:
+        return f"{self.kind} on {self.table}({self.column}) is broken {violations} times"
+
+
+class Finding(NamedTuple):
+    """How often a write broke a row constraint; for an advisory one also the lowest id and the longest text."""
+
+    violations: int
+    first_id: Any
+    max_length: int | None
+    is_advisory: bool
+
 
 class ConstraintViolation(Exception):
     """Declared constraints are broken. `counts` says how often each one is."""
 
     def __init__(self, counts: Mapping[Breach, int]) -> None:
-        described = (f"{kind} on {table}({column}) is broken {n} times" for (table, column, kind), n in counts.items())
-        super().__init__("; ".join(described))
+        super().__init__("; ".join(breach.describe(violations) for breach, violations in counts.items()))
         self.counts = dict(counts)
 
 
@@ -53,12 +64,20 @@ def row_constraints(fields: Iterable[Field]) -> Iterator[Constraint]:
 
 
 def length_constraints(fields: Iterable[Field]) -> Iterator[Constraint]:
-    """The declared text lengths. They are reported but stop no load, as Parquet stores text of any length."""
+    """The declared text lengths."""
     for field in fields:
         if field.max_length:
             yield Constraint(field.name, "LENGTH", F.length(field.name) > field.max_length)
 
 
+def advisory_constraints(fields: Sequence[Field]) -> Iterator[Constraint]:
+    """Text lengths and expected values. No job depends on them, so they only stop a write that is strict."""
+    yield from length_constraints(fields)
+    for field in fields:
+        if field.expected:
+            yield Constraint(field.name, "DOMAIN", ~F.col(field.name).isin(*field.expected))
+
+
 def count_violations(rows: DataFrame, constraints: Iterable[Constraint], id_column: str) -> DataFrame:
     """One row per constraint, with its `violations` and the lowest violating id, from a single scan."""
     return rows.select(
@@ -74,18 +93,24 @@ def count_violations(rows: DataFrame, constraints: Iterable[Constraint], id_colu
     )
 
 
-def write_checked(rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> None:
-    """Call `write` on the rows, then raise `ConstraintViolation` if any broke one of the table's row constraints.
+def write_checked(rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> dict[Breach, Finding]:
+    """Call `write` on the rows, and return which of the table's row constraints they break.
 
     Violations are counted while the rows are written, so the check costs no scan of its own.
     """
-    constraints, observation = list(row_constraints(table.fields)), Observation()
-    counters = F.array(*(F.count_if(constraint.broken) for constraint in constraints))
-    write(rows.observe(observation, counters.alias("violations")))
-    counted = zip(constraints, observation.get["violations"], strict=True)
-    broken = {Breach(table.full_name, constraint.column, constraint.kind): n for constraint, n in counted if n}
-    if broken:
-        raise ConstraintViolation(broken)
+
+    def finding(constraint: Constraint) -> Column:
+        first_id = F.min(F.when(constraint.broken, F.col(table.key[0])))
+        length = F.length(constraint.column) if constraint.kind == "LENGTH" else F.lit(None).cast("int")
+        return F.struct(F.count_if(constraint.broken), first_id, F.max(length))
+
+    binding, advisory = list(row_constraints(table.fields)), list(advisory_constraints(table.fields))
+    observation, counters = Observation(), F.array(*(F.count_if(constraint.broken) for constraint in binding))
+    write(rows.observe(observation, counters.alias("binding"), F.array(*map(finding, advisory)).alias("advisory")))
+    findings = [Finding(count, None, None, False) for count in observation.get["binding"]]
+    findings += [Finding(*measured, True) for measured in observation.get["advisory"]]
+    checked = zip([*binding, *advisory], findings, strict=True)
+    return {Breach(table.full_name, rule.column, rule.kind): found for rule, found in checked if found.violations}
 
 
 def check_unique_keys(tables: Mapping[Table, DataFrame]) -> None:

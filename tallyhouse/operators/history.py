@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, one_row_each
+from tallyhouse.functions.columns import ColumnOrName, named, one_row_each
 from tallyhouse.model.policy import OPEN_END
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import new, old
 
 
-def advance_versions(
+def changed_versions(
     dimension: DataFrame,
     source: DataFrame,
     key: str,
@@ -22,7 +22,7 @@ def advance_versions(
     change_day: Column,
     now: Column,
 ) -> DataFrame:
-    """The dimension after comparing its current versions with `source`, which has one row per key.
+    """The versions that close and open when the current ones are compared with `source`, one row per key.
 
     A new key opens a version on `first_day`. Where a `tracked` value differs, the current version
     closes the day before `change_day` and the next opens on that day. Other differences change
@@ -32,25 +32,18 @@ def advance_versions(
     compared = {"_tracked": F.struct(*tracked)}
     current = dimension.where("is_current").withColumns(compared).alias("old")
     offered = source.withColumns({**compared, "_first_day": first_day, "_change_day": change_day}).alias("new")
-    is_known, has_changed = old("_tracked").isNotNull(), old("_tracked") != new("_tracked")
 
-    closing = {"valid_to": F.date_sub(new("_change_day"), 1), "is_current": F.lit(False), "updated_at": now}
-    carried = {column: old(column) for column in dimension.columns}
-    carried |= {column: F.when(has_changed, value).otherwise(old(column)) for column, value in closing.items()}
+    def opened(day: str) -> dict[str, Column]:
+        values = {column: new(column) if column in source.columns else F.lit(None) for column in dimension.columns}
+        term = {"valid_from": new(day), "valid_to": F.lit(OPEN_END), "is_current": F.lit(True)}
+        return values | term | {"created_at": now, "updated_at": now}
 
-    opened = {column: new(column) if column in source.columns else F.lit(None) for column in dimension.columns}
-    opened |= {
-        "valid_from": F.when(is_known, new("_change_day")).otherwise(new("_first_day")),
-        "valid_to": F.lit(OPEN_END),
-        "is_current": F.lit(True),
-        "created_at": now,
-        "updated_at": now,
-    }
-
-    # One join serves both steps: each key yields its old version, its new one, or both.
-    versions = one_row_each([{**carried, "_exists": is_known}, {**opened, "_exists": ~is_known | has_changed}])
-    advanced = current.join(offered, old(key) == new(key), "full").select(versions).where("_exists").drop("_exists")
-    return union_all([dimension.where(~F.col("is_current")), advanced])
+    closed = {column: old(column) for column in dimension.columns}
+    closed |= {"valid_to": F.date_sub(new("_change_day"), 1), "is_current": F.lit(False), "updated_at": now}
+    changed = current.join(offered, old(key) == new(key)).where(old("_tracked") != new("_tracked"))
+    unknown = offered.join(current, old(key) == new(key), "left_anti")
+    firsts = unknown.select(*named(opened("_first_day")))
+    return union_all([changed.select(one_row_each([closed, opened("_change_day")])), firsts])
 
 
 def versions_from_days(

@@ -1,4 +1,8 @@
-"""Upserts on plain DataFrames."""
+"""Upserts on plain DataFrames.
+
+None uses a full outer join, which Spark can only do by shuffling both sides. If the source is small enough to be
+broadcast, only the key columns of the target are shuffled, to find the source's new keys.
+"""
 
 from __future__ import annotations
 
@@ -56,23 +60,34 @@ def merge(
     Both sides must have unique keys, so the join cannot be skewed. Nothing is picked silently if they
     don't: the key then comes out more than once. `require_unique` refuses such a source beforehand.
     """
-    stored = target.withColumn("_present", F.lit(True)).alias("old")
-    offered = source.withColumn("_present", F.lit(True)).alias("new")
-    action = (
-        F.when(old("_present").isNull(), "INSERTED")
-        .when(new("_present").isNull(), "UNTOUCHED")
-        .when(F.lit(replace_when), "UPDATED")
-        .otherwise("UNCHANGED")
-    )
-    is_inserted, is_written = F.col("action") == "INSERTED", F.col("action").isin("INSERTED", "UPDATED")
+    is_offered = new("_offered").isNotNull()
+    action = F.when(~is_offered, "UNTOUCHED").when(F.lit(replace_when), "UPDATED").otherwise("UNCHANGED")
 
-    def value(column: str) -> Column | str:
-        if column in key:
-            return column
-        return F.when(is_inserted if column in keep else is_written, new(column)).otherwise(old(column)).alias(column)
+    def value(column: str) -> Column:
+        if column in key or column in keep:
+            return old(column)
+        return F.when(F.col("action") == "UPDATED", new(column)).otherwise(old(column)).alias(column)
 
-    paired = stored.join(offered, list(key), "full").withColumn("action", action)
-    return paired.select(*map(value, target.columns), "action")
+    paired = target.alias("old").join(source.withColumn("_offered", F.lit(True)).alias("new"), list(key), "left")
+    known = paired.withColumn("action", action).select(*map(value, target.columns), "action")
+    return known.unionByName(_inserted(target, source, key).withColumn("action", F.lit("INSERTED")))
+
+
+def merge_changes(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    replace_when: Column | bool = True,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Just the rows that `merge` would insert or update. Replacing always or never takes no look at stored values."""
+    if replace_when is False:
+        return _inserted(target, source, key)
+    if replace_when is True and not keep:
+        return source.select(*target.columns)
+    replaced = target.alias("old").join(source.alias("new"), list(key)).where(F.lit(replace_when))
+    updated = replaced.select(*(old(name) if name in key or name in keep else new(name) for name in target.columns))
+    return updated.unionByName(_inserted(target, source, key))
 
 
 def require_unique(source: DataFrame, key: Sequence[str]) -> None:
@@ -80,3 +95,7 @@ def require_unique(source: DataFrame, key: Sequence[str]) -> None:
     repeated = repeated_keys(source, key)
     if not repeated.isEmpty():
         raise AmbiguousSource(key, repeated)
+
+
+def _inserted(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    return source.join(target.select(*key), list(key), "left_anti").select(*target.columns)

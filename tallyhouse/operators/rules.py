@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, any_of, is_true, one_row_each
 from tallyhouse.operators.dedup import repeated_keys, with_first_id
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,6 +42,7 @@ class Parent:
     key: str
     attributes: Sequence[str] = ()
     detail_key: str = ""
+    hot: HotKeys | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -191,5 +192,5 @@ def _with_parents(rows: DataFrame, parents: Iterable[Parent], spread_by: Sequenc
         known = parent.rows.select(
             F.col(parent.key).alias(parent.column), F.lit(True).alias(f"_found_{parent.column}"), *parent.attributes
         )
-        joined = salted_join(joined, known, [parent.column], "left", spread_by, origin=rows)
+        joined = salted_join(joined, known, [parent.column], "left", spread_by, origin=parent.hot or rows)
     return joined

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -16,25 +17,46 @@ _COUNTERS = 1000
 _MIN_SALTS = 64
 
 
+class HotKeys:
+    """The dominant values of a key, sketched when first needed and then shared by all joins on such a key.
+
+    They are collected, not left as a subquery: a sketch depends on row order, and both sides of a join must agree.
+    """
+
+    def __init__(self, rows: Callable[[], DataFrame], key: Sequence[str]) -> None:
+        self._rows, self._key = rows, key
+        self._hashes: list[int] | None = None
+        self._lock = Lock()
+
+    def hashes(self) -> list[int]:
+        with self._lock:
+            if self._hashes is None:
+                sketch = frequent_values(F.xxhash64(*self._key), _HOT_SHARE, _COUNTERS)
+                [(self._hashes,)] = self._rows().select(sketch["item"]).collect()
+        return self._hashes
+
+
 def salted_join(
     rows: DataFrame,
     parents: DataFrame,
     key: Sequence[str],
     how: Literal["inner", "left"],
     spread_by: Sequence[str],
-    origin: DataFrame | None = None,
+    origin: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """A join on `key` in which no task receives all rows of a dominant key, or all rows without a key.
 
     A sketch over just the key columns finds the hot keys. Their rows are spread over the whole shuffle by
     a hash of the `spread_by` columns, and only their parents are copied to meet them. Keys below the
     threshold are left to adaptive execution. The result is the same whichever keys count as hot, so where
-    `rows` are costly to compute twice, name the table that they come from as `origin` to be sketched instead.
+    `rows` are costly to compute twice, name the table that they come from as `origin` to be sketched instead,
+    or give the `HotKeys` of an earlier join.
     """
     if any(rows.schema[column].dataType != parents.schema[column].dataType for column in key):
         # Equal values of different types hash differently, so the two sides would disagree on what is hot.
         raise TypeError(f"both sides must have the same types for {', '.join(key)}")
-    hot = _hot_hashes(rows if origin is None else origin, key)
+    sketched = rows if origin is None else origin
+    hot = (sketched if isinstance(sketched, HotKeys) else HotKeys(lambda: sketched, key)).hashes()
     if not hot:
         return rows.join(parents, list(key), how)
     salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
@@ -42,9 +64,3 @@ def salted_join(
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
     copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
-
-
-def _hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Collected, not left as a subquery: a sketch depends on row order, and both sides must use the same answer."""
-    [(hashes,)] = rows.select(frequent_values(F.xxhash64(*key), _HOT_SHARE, _COUNTERS)["item"]).collect()
-    return hashes

@@ -14,7 +14,7 @@ from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPE
 from tallyhouse.model.tables import AUDIT_COLUMNS
 from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.keys import surrogate_of
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release
@@ -45,7 +45,12 @@ def fits_parents(entity: Entity) -> Column:
     return F.lit(True)
 
 
-def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
+def resellers_in(raw: EntityReader) -> HotKeys:
+    """The customers that hold so many subscriptions that every join of the two has to be salted for them."""
+    return HotKeys(lambda: raw(SUBSCRIPTIONS), [CUSTOMERS.id])
+
+
+def accept(entity: Entity, records: DataFrame, clean: EntityReader, resellers: HotKeys | None = None) -> DataFrame:
     """The valid records with the lowest id per natural key, with surrogate keys and their parents' columns.
 
     Whether a record fits its parents depends on its natural key alone, so copies can be dropped
@@ -55,7 +60,8 @@ def accept(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame
     kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
     source_ids = {each.id: each.source_id for each in (entity, *entity.parents)}
     keyed = kept.withColumnsRenamed(source_ids).withColumn(entity.id, surrogate_of(entity.source_id))
-    return with_parents(entity, keyed, clean, origin=valid.withColumnsRenamed(source_ids)).where(fits_parents(entity))
+    origin = resellers or valid.withColumnsRenamed(source_ids)
+    return with_parents(entity, keyed, clean, origin).where(fits_parents(entity))
 
 
 def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
@@ -67,7 +73,9 @@ def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -
     return accept(entity, missing, clean).join(stored, natural_key, "left_anti")
 
 
-def with_parents(entity: Entity, rows: DataFrame, clean: EntityReader, origin: DataFrame | None = None) -> DataFrame:
+def with_parents(
+    entity: Entity, rows: DataFrame, clean: EntityReader, origin: DataFrame | HotKeys | None = None
+) -> DataFrame:
     """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix.
 
     Only the join to customers is salted, for resellers. Without copies a subscription has at most one
@@ -96,14 +104,16 @@ class CleanLayer:
     report joins a parent again that was already joined to validate the row.
     """
 
-    def __init__(self, build: Callable[[Entity, EntityReader], DataFrame]) -> None:
+    def __init__(self, build: Callable[[Entity, EntityReader], DataFrame], resellers: HotKeys | None = None) -> None:
+        self.resellers = resellers
         self._build = build
         self._tables: dict[Entity, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, raw: EntityReader) -> CleanLayer:
         """What a first load of these raw records would accept, without storing anything."""
-        return cls(lambda entity, clean: accept(entity, raw(entity), clean))
+        resellers = resellers_in(raw)
+        return cls(lambda entity, clean: accept(entity, raw(entity), clean, resellers), resellers)
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str) -> CleanLayer:
@@ -118,7 +128,7 @@ class CleanLayer:
     def reusing_subscriptions(self, *inherited: str) -> CleanLayer:
         """The same layer with its subscriptions computed once, keeping just these columns of their parents."""
         own = SUBSCRIPTIONS.clean.columns_except(*_TIMESTAMPS)
-        layer = CleanLayer(self._build)
+        layer = CleanLayer(self._build, self.resellers)
         layer._tables[SUBSCRIPTIONS] = materialize(self.table(SUBSCRIPTIONS).select(*own, *inherited))
         return layer
 

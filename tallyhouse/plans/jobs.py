@@ -7,26 +7,33 @@ that show how runs rerun, stop and abort.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant
+from tallyhouse.ingest.batch import insert_batch
+from tallyhouse.ingest.raw import load_export
 from tallyhouse.model import tables
-from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity
+from tallyhouse.model.crm import BATCH_LINES, CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from tallyhouse.model.table import Table
-from tallyhouse.operators.constraints import Breach
-from tallyhouse.operators.frames import no_rows
-from tallyhouse.plans import mart, run_reports, star
+from tallyhouse.operators.constraints import Breach, ConstraintViolation
+from tallyhouse.operators.frames import no_rows, union_all
+from tallyhouse.plans import intake_reports, mart, run_reports, star
 from tallyhouse.plans.clean import CleanLayer
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import Load, run_load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, Outcome, backfill, finish, start_at, two_runs
-from tallyhouse.plans.runs import start_run, utc_now
+from tallyhouse.plans.runs import audit_run_log, import_run_log, start_run, utc_now
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Release, Warehouse
 
+logger = logging.getLogger(__name__)
+
 _DAY_AFTER = SECOND_CLOCK + timedelta(days=1)
 _RUN_COLUMNS = ("run_id", "status", "watermark_lower_bound", "watermark_upper_bound")
 
@@ -220,6 +227,51 @@ def etl_backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.run_figures(_releases(outcomes), figures).select(*_RUN_COLUMNS, *figures)
 
 
+def etl_load_delivered_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a batch of text records through an incremental run to the mart, and tell what became of each line.
+
+    The batch arrives twice, as it would after a timeout; the second delivery must add nothing.
+    """
+    feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
+    load_export(warehouse, feed)
+    run_load(warehouse, is_new=F.lit(True))
+    for _ in range(2):
+        insert_batch(warehouse, feed.read(BATCH_LINES), utc_now())
+    return intake_reports.line_outcomes(run_load(warehouse, is_new=F.isnotnull("delivery_id")))
+
+
+def etl_strict_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and its text records as usual and strictly; report over-long text and what each run published.
+
+    It shows what turning on the strict option would refuse, before a system with fixed column widths reads the tables.
+    """
+    feed, intake = Feed(spark, data_dir), Warehouse.temporary(spark)
+    load_export(intake, feed)
+    insert_batch(intake, feed.read(BATCH_LINES), utc_now(), any_length=True)
+
+    def report(mode: str) -> DataFrame:
+        load = Load(Warehouse.temporary(spark), intake.release().raw, utc_now(), F.lit(True), strict=mode == "STRICT")
+        lengths = intake_reports.text_lengths(finish(load), dict(load.draft.notices))
+        return lengths.select(F.lit(mode).alias("mode"), "*")
+
+    return union_all(side_by_side(spark, (partial(report, mode) for mode in ("WARN", "STRICT"))))
+
+
+def etl_import_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a run log as usual and strictly; report unknown statuses, stale runs and breaks between windows."""
+    log = Feed(spark, data_dir).read(tables.ETL_RUNS)
+    report = audit_run_log(log)
+    for column, strict in (("in_default_store", False), ("in_strict_store", True)):
+        warehouse = Warehouse.temporary(spark)
+        try:
+            import_run_log(warehouse, log, strict)
+        except ConstraintViolation as violation:
+            logger.warning("the run log was not imported: %s", violation)
+        stored = warehouse.read(tables.ETL_RUNS).select("run_id", F.lit(True).alias(column))
+        report = report.join(stored, "run_id", "left").fillna({column: False})
+    return report
+
+
 def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the incremental run: its status, the size of every layer, and its new and persisting issues."""
     summary = run_reports.run_figures(_releases(two_runs(Feed(spark, data_dir))[-1:]))
@@ -230,7 +282,7 @@ def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_window(spark: SparkSession, data_dir: str, clock: datetime = datetime(2026, 7, 1)) -> DataFrame:
     """Start the next run on a copy of an existing run log; report its window and the rows waiting in it."""
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.replace(tables.ETL_RUNS, feed.read(tables.ETL_RUNS))
+    import_run_log(warehouse, feed.read(tables.ETL_RUNS))
     run, _ = start_run(warehouse, clock)
     return run_reports.pending_rows(feed, run)
 
@@ -260,8 +312,9 @@ def _first_clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
 
 def _first_subscription_facts(spark: SparkSession, clean: CleanLayer) -> DataFrame:
     no_versions = no_rows(spark, tables.DIM_CUSTOMER.schema)
-    versions = star.customer_versions(no_versions, clean.table(CUSTOMERS), instant(utc_now()))
-    return star.subscription_facts(clean.table(SUBSCRIPTIONS), clean.table(TRANSACTIONS), versions, clean.table(PLANS))
+    versions = star.customer_versions(no_versions, clean.table(CUSTOMERS), instant(utc_now()), no_versions)
+    subscriptions, payments, plans = map(clean.table, (SUBSCRIPTIONS, TRANSACTIONS, PLANS))
+    return star.subscription_facts(subscriptions, payments, versions, plans, clean.resellers)
 
 
 def _after_two_runs(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

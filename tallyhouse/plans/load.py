@@ -31,16 +31,19 @@ from tallyhouse.model.tables import (
     STAR_TABLES,
 )
 from tallyhouse.operators.keys import number_new_rows
-from tallyhouse.operators.merge import differs, merge
+from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.plans import clean, mart, star
 from tallyhouse.plans.runs import complete_run, start_run, utc_now
 from tallyhouse.quality.checks import fact_findings, raw_findings
 from tallyhouse.quality.log import is_raw_issue, record_findings
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.warehouse import Draft, Release, Warehouse
+from tallyhouse.sources.warehouse import Draft, MixedUse, Release, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The mark under which a release lists the tables that its runs load.
+_LOADED = "loaded tables"
+
 # The tables that have to be loaded before each table.
 _INPUTS = {
     CLEAN_SUBSCRIPTIONS: (CLEAN_CUSTOMERS, CLEAN_PLANS),
@@ -59,13 +62,14 @@ def run_load(
     raw: EntityReader | None = None,
     clock: datetime | None = None,
     is_new: Column | None = None,
+    strict: bool = False,
 ) -> Release:
     """Merge what has arrived since the last completed run into every layer; the first run is no different.
 
     Reads the warehouse's own raw layer unless given `raw`. A broken constraint raises
     `ConstraintViolation`: the run then stays RUNNING, publishes nothing, and the next one covers its window.
     """
-    load = Load(warehouse, raw or warehouse.release().raw, clock or utc_now(), is_new)
+    load = Load(warehouse, raw or warehouse.release().raw, clock or utc_now(), is_new, strict=strict)
     load.build()
     return load.publish()
 
@@ -75,12 +79,24 @@ def with_inputs(tables: Collection[Table]) -> set[Table]:
     return set(tables).union(*(with_inputs(_INPUTS.get(table, ())) for table in tables))
 
 
+def require_same_tables(release: Release, tables: Collection[Table]) -> list[str]:
+    """The names of the tables and their inputs; raises `MixedUse` if earlier runs have loaded others.
+
+    All tables share one high-water mark, so a table that sat out a run would never get the rows of its window.
+    """
+    names = sorted(table.full_name for table in with_inputs(tables))
+    if differing := set(names) ^ set(release.progress.get(_LOADED, names)):
+        raise MixedUse(f"every run must load the same tables; this one differs in {', '.join(sorted(differing))}")
+    return names
+
+
 class Load:
     """A run that has been logged as RUNNING. Nothing that it builds is visible until `publish`.
 
     `raw` gives the raw state. The rows to merge are those in the run's window, unless
     `is_new`, a condition on raw rows, says otherwise. With `retry_refused`, subscriptions and payments
     that earlier runs refused are tried again; that reads all of them, so it is for occasional repairs.
+    Over-long text is stored uncut with a warning, unless the run is `strict`, which it then stops.
     """
 
     def __init__(
@@ -90,12 +106,14 @@ class Load:
         clock: datetime,
         is_new: Column | None = None,
         retry_refused: bool = False,
+        strict: bool = False,
     ) -> None:
         self._began = utc_now()
         self.run, started = start_run(warehouse, clock)
-        self.draft = Draft(started)
+        self.draft = Draft(started, strict)
         self._spark = warehouse.spark
         self._raw = raw
+        self._resellers = clean.resellers_in(raw)
         self._is_new = self.run.window if is_new is None else is_new
         self._retry_refused = retry_refused
         self._tables: set[Table] = set()
@@ -106,7 +124,7 @@ class Load:
         """Write the tables and their inputs, and raise `ConstraintViolation` if any breaks a constraint.
 
         Each step reads the stored results of earlier ones, so a lost executor only repeats part of one step.
-        All tables share one high-water mark: a warehouse must be loaded with the same `tables` every time.
+        It works on what they changed, and is left out if that is nothing.
         """
         self._tables = with_inputs(tables)
         # The quality rules read the raw layer only, so they run while the other layers are being built.
@@ -120,6 +138,7 @@ class Load:
         """Publish all built tables and the run's completion together."""
         if not self._is_built:
             raise RuntimeError(f"run {self.run.run_id} has not been built successfully")
+        self.draft.progress[_LOADED] = require_same_tables(self.draft, self._tables)
         complete_run(self.draft, self.run, ended_at=self.run.clock + (utc_now() - self._began))
         release = self.draft.publish()
         logger.info("run %d is published as release %d", self.run.run_id, release.number)
@@ -155,51 +174,67 @@ class Load:
         """Insert new rows and rewrite those that differ; the others keep their audit timestamps."""
         has_changed = differs(table.columns_except(*table.key, table.surrogate, *AUDIT_COLUMNS), ignore_case)
         stamped = rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, self.run.now)).to(table.schema)
-        self.draft.update(table, stamped, partial(merge, key=table.key, replace_when=has_changed, keep=["created_at"]))
+        find_changes = partial(merge_changes, key=table.key, replace_when=has_changed, keep=["created_at"])
+        self.draft.upsert(table, stamped, find_changes)
+
+    def _is_due(self, table: Table, *inputs: Table) -> bool:
+        return self.draft.has_changed(*inputs) or not self.draft.has(table)
 
     def _load_clean(self, entity: Entity, ignore_case: Sequence[str] = ()) -> None:
         # The plan catalogue is reconciled as a whole; the others are deduplicated within the new rows only.
         records = self._raw(entity) if entity is PLANS else self._raw(entity).where(self._is_new)
-        self._upsert(entity.clean, clean.accept(entity, records, self.draft.clean), ignore_case)
+        self._upsert(entity.clean, clean.accept(entity, records, self.draft.clean, self._resellers), ignore_case)
         if self._retry_refused and entity.parents:
             earlier = self._raw(entity).where(ingested_between(NEVER_LOADED, self.run.lower))
             self._upsert(entity.clean, clean.accept_overlooked(entity, earlier, self.draft.clean))
 
     def _load_calendar(self) -> None:
-        self.draft.update(DIM_DATE, star.calendar(self._spark), partial(merge, key=DIM_DATE.key, replace_when=False))
+        missing_days = partial(merge_changes, key=DIM_DATE.key, replace_when=False)
+        self.draft.upsert(DIM_DATE, star.calendar(self._spark), missing_days)
 
     def _load_plan_dimension(self) -> None:
-        self._upsert(DIM_PLAN, self.draft.read(CLEAN_PLANS))
+        if self._is_due(DIM_PLAN, CLEAN_PLANS):
+            self._upsert(DIM_PLAN, self.draft.changes(CLEAN_PLANS))
 
     def _load_customer_versions(self) -> None:
-        customers = self.draft.read(CLEAN_CUSTOMERS)
-        self.draft.update(DIM_CUSTOMER, customers, partial(star.customer_versions, now=self.run.now))
+        if self._is_due(DIM_CUSTOMER, CLEAN_CUSTOMERS):
+            versions = partial(star.customer_versions, now=self.run.now, dimension=self.draft.read(DIM_CUSTOMER))
+            self.draft.upsert(DIM_CUSTOMER, self.draft.changes(CLEAN_CUSTOMERS), versions)
 
     def _load_subscription_facts(self) -> None:
-        inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER, DIM_PLAN))
-        facts = star.subscription_facts(*inputs)
-        self.draft.update(FACT_SUBSCRIPTION, facts, partial(merge, key=FACT_SUBSCRIPTION.key))
+        if not self._is_due(FACT_SUBSCRIPTION, CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER):
+            return
+        inputs = [self.draft.read(CLEAN_SUBSCRIPTIONS), self.draft.read(CLEAN_TRANSACTIONS)]
+        if self.draft.has(FACT_SUBSCRIPTION):
+            concerned = self.draft.scratch.store(star.subscriptions_to_refresh(self.draft))
+            inputs = [rows.join(concerned, "source_sub_id", "left_semi") for rows in inputs]
+        dimensions = map(self.draft.read, (DIM_CUSTOMER, DIM_PLAN))
+        self.draft.upsert(FACT_SUBSCRIPTION, star.subscription_facts(*inputs, *dimensions, self._resellers))
 
     def _load_transaction_facts(self) -> None:
-        payments, subscriptions = self.draft.read(CLEAN_TRANSACTIONS), self.draft.read(FACT_SUBSCRIPTION)
-        before = self.draft.base
-        if before.has(FACT_TRANSACTION):
-            payments = star.payments_to_refresh(payments, subscriptions, before.read(FACT_SUBSCRIPTION), self.run.now)
-        self._upsert(FACT_TRANSACTION, star.transaction_facts(payments, subscriptions))
+        if self._is_due(FACT_TRANSACTION, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION):
+            is_first = not self.draft.has(FACT_TRANSACTION)
+            payments = self.draft.read(CLEAN_TRANSACTIONS) if is_first else star.payments_to_refresh(self.draft)
+            self._upsert(FACT_TRANSACTION, star.transaction_facts(payments, self.draft.read(FACT_SUBSCRIPTION)))
 
     def _refresh_mart(self) -> None:
         inputs = map(self.draft.read, (FACT_SUBSCRIPTION, FACT_TRANSACTION, DIM_CUSTOMER, DIM_PLAN))
-        self.draft.replace(SALES_MART, mart.mart_from_star(*inputs))
+        self.draft.replace(SALES_MART, mart.mart_from_star(*inputs, self._resellers))
 
     def _log_raw_issues(self) -> None:
         """Write the part of the log that is about raw records; `_verify_facts` adds the rest."""
         stored = self.draft.base.read(DQ_LOG)
-        merged = record_findings(stored.where(is_raw_issue()), raw_findings(self._raw), self.run)
+        merged = self._record(stored.where(is_raw_issue()), raw_findings(self._raw, self._resellers))
         self.draft.replace(DQ_LOG, number_new_rows(merged, "log_id", stored))
 
     def _verify_facts(self) -> None:
         stored = self.draft.base.read(DQ_LOG).where(~is_raw_issue())
         inputs = map(self.draft.read, (CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION, FACT_TRANSACTION))
-        merged = record_findings(stored, fact_findings(*inputs), self.run)
+        merged = self._record(stored, fact_findings(*inputs))
         self.draft.append(DQ_LOG, number_new_rows(merged, "log_id", stored.union(self.draft.read(DQ_LOG))))
         self.draft.check_keys([DQ_LOG])
+
+    def _record(self, log: DataFrame, findings: DataFrame) -> DataFrame:
+        """A merge reads its source twice unless the target is empty, and findings are costly to compute."""
+        is_first = not self.draft.base.has(DQ_LOG)
+        return record_findings(log, findings if is_first else self.draft.scratch.store(findings), self.run)

@@ -15,7 +15,7 @@ from tallyhouse.functions.billing import is_success, money
 from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import each_month, key_date, month_label, month_start
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.plans.clean import CleanLayer
 
 
@@ -113,14 +113,36 @@ def mart_from_clean(clean: CleanLayer) -> DataFrame:
 
 
 def mart_from_star(
-    subscription_facts: DataFrame, transaction_facts: DataFrame, dim_customer: DataFrame, dim_plan: DataFrame
+    subscription_facts: DataFrame,
+    transaction_facts: DataFrame,
+    dim_customer: DataFrame,
+    dim_plan: DataFrame,
+    resellers: HotKeys | None = None,
 ) -> DataFrame:
     """The mart by the country of each subscription's pinned customer version and its plan's current category."""
-    dated = subscription_facts.withColumns({day: key_date(f"{day}_key") for day in ("start_date", "end_date")})
-    located = salted_join(dated, dim_customer.select("customer_id", "country"), ["customer_id"], "inner", ["sub_id"])
-    subscriptions = located.join(dim_plan.select("plan_id", "category"), "plan_id")
-    successes = transaction_facts.where("is_success").select("sub_id", "amount", key_date("date_key").alias("tx_date"))
-    return sales_performance(subscriptions, successes.join(subscriptions.drop("amount"), "sub_id"), cap(dated))
+    dated = _with_dates(subscription_facts)
+    versions = dim_customer.select("source_customer_id", F.col("customer_id").alias("version_id"), "country")
+    subscriptions = (
+        salted_join(dated, versions, ["source_customer_id"], "inner", ["sub_id"], resellers)
+        .where(F.col("customer_id") == F.col("version_id"))
+        .join(dim_plan.select("plan_id", "category"), "plan_id")
+    )
+    return sales_performance(subscriptions, _successes(transaction_facts, subscriptions), cap(dated))
+
+
+def payments_in_mart(subscription_facts: DataFrame, transaction_facts: DataFrame) -> DataFrame:
+    """`tx_id` and `amount` of those of the payment facts that the mart counts as collected."""
+    dated = _with_dates(subscription_facts)
+    return _successes(transaction_facts, dated).where(is_in_mart(cap(dated))).select("tx_id", "amount")
+
+
+def _with_dates(subscription_facts: DataFrame) -> DataFrame:
+    return subscription_facts.withColumns({day: key_date(f"{day}_key") for day in ("start_date", "end_date")})
+
+
+def _successes(transaction_facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    payments = transaction_facts.where("is_success").withColumn("tx_date", key_date("date_key"))
+    return payments.select("tx_id", "sub_id", "amount", "tx_date").join(subscriptions.drop("amount"), "sub_id")
 
 
 def _in_term_months() -> Column:

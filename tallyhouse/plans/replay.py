@@ -15,7 +15,7 @@ from tallyhouse.model.crm import PLANS, Entity
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import DQ_LOG, LOADED_TABLES
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.load import Load
+from tallyhouse.plans.load import Load, require_same_tables
 from tallyhouse.plans.runs import Run, next_run
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Release, Warehouse
@@ -43,19 +43,21 @@ def start_at(
     clock: datetime,
     tables: Collection[Table] = LOADED_TABLES,
     retry_refused: bool = False,
+    strict: bool = False,
 ) -> Load:
     """Start a run of `tables` on the feed's state at `clock`, or without a feed on the raw layer as it is.
 
     Only the issue log and a retry look at rows outside the run's window. Without them there is no
     need to keep a raw layer, and the run reads its window straight from the feed.
     """
+    require_same_tables(warehouse.release(), tables)
     if feed is None:
         raw = warehouse.release().raw
     elif DQ_LOG in tables or retry_refused:
         raw = ingest(warehouse, feed, clock).raw
     else:
         raw = partial(_rows_to_load, feed, next_run(warehouse.release(), clock))
-    return Load(warehouse, raw, clock, retry_refused=retry_refused)
+    return Load(warehouse, raw, clock, retry_refused=retry_refused, strict=strict)
 
 
 def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
@@ -64,6 +66,7 @@ def finish(load: Load, tables: Collection[Table] = LOADED_TABLES) -> Outcome:
         load.build(tables)
         return Outcome(load.run, load.publish(), completed=True)
     except ConstraintViolation as violation:
+        load.draft.scratch.discard()
         logger.warning("run %d published nothing: %s", load.run.run_id, violation)
         return Outcome(load.run, load.draft.base, completed=False, violation=violation)
 
@@ -74,6 +77,7 @@ def backfill(
     clocks: Iterable[datetime],
     tables: Collection[Table] = LOADED_TABLES,
     retry_refused: bool = False,
+    strict: bool = False,
 ) -> list[Outcome]:
     """Run once per clock, skipping the clocks that completed runs already cover, so it can be resumed.
 
@@ -82,7 +86,7 @@ def backfill(
     clocks = sorted(clocks)
     loaded_until = next_run(warehouse.release(), clocks[0]).lower
     due = [clock for clock in clocks if clock > loaded_until]
-    return [finish(start_at(warehouse, feed, clock, tables, retry_refused), tables) for clock in due]
+    return [finish(start_at(warehouse, feed, clock, tables, retry_refused, strict), tables) for clock in due]
 
 
 def two_runs(feed: Feed, tables: Collection[Table] = LOADED_TABLES) -> list[Outcome]:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import first_label, is_true
 from tallyhouse.functions.dates import instant
 from tallyhouse.ingest.raw import ingested_between
-from tallyhouse.model.policy import NEVER_LOADED
+from tallyhouse.model.policy import COMPLETED, NEVER_LOADED, RUN_STATUSES, RUNNING
 from tallyhouse.model.tables import ETL_RUNS
 from tallyhouse.operators.frames import constants
-from tallyhouse.sources.warehouse import Draft, Release, Warehouse
-
-RUNNING = "RUNNING"
-COMPLETED = "COMPLETED"
+from tallyhouse.operators.ordered import with_max_before
+from tallyhouse.sources.warehouse import Draft, MixedUse, Release, Warehouse
 
 
 @dataclass(frozen=True)
@@ -88,3 +87,34 @@ def complete_run(draft: Draft, run: Run, ended_at: datetime) -> None:
     )
     # With one row per run, the log fits a single file.
     draft.replace(ETL_RUNS, log.coalesce(1))
+
+
+def import_run_log(warehouse: Warehouse, log: DataFrame, strict: bool = False) -> Release:
+    """Take over the run log of another system unchanged, so that the next run continues its windows.
+
+    An unknown status is warned of; with `strict` it raises `ConstraintViolation`, and nothing is stored.
+    """
+    draft = warehouse.draft(strict)
+    if draft.has(ETL_RUNS):
+        raise MixedUse("the warehouse has a run log of its own already")
+    draft.replace(ETL_RUNS, log)
+    draft.check_keys([ETL_RUNS])
+    return draft.publish()
+
+
+def audit_run_log(log: DataFrame) -> DataFrame:
+    """Each run with the `expected_lower_bound` that the completed runs before it set, and its gravest `finding`."""
+    status, lower, upper = F.col("status"), F.col("watermark_lower_bound"), F.col("watermark_upper_bound")
+    expected, is_completed = F.coalesce("loaded_until", instant(NEVER_LOADED)), status == COMPLETED
+    findings = {
+        "UNKNOWN_STATUS": ~is_true(status.isin(*RUN_STATUSES)),
+        "STALE": (status == RUNNING) & (F.col("run_id") < log.select(F.max("run_id")).scalar()),
+        "BAD_WINDOW": is_completed & ~is_true(lower <= upper),
+        "GAP": is_completed & (lower > expected),
+        "OVERLAP": is_completed & (lower < expected),
+        "OK": F.lit(True),
+    }
+    chunked = log.withColumn("chunk", F.shiftright("run_id", 16))
+    return with_max_before(chunked, "loaded_until", F.when(is_completed, upper), [], ["run_id"]).select(
+        "run_id", status, expected.alias("expected_lower_bound"), first_label(findings).alias("finding")
+    )

@@ -12,11 +12,12 @@ from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.dates import date_key
 from tallyhouse.model.crm import CUSTOMERS, TRACKED_CUSTOMER_COLUMNS
 from tallyhouse.model.policy import FIRST_DAY, LAST_DAY
-from tallyhouse.model.tables import FACT_SUBSCRIPTION
+from tallyhouse.model.tables import CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER, FACT_SUBSCRIPTION
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.history import advance_versions
+from tallyhouse.operators.history import changed_versions
 from tallyhouse.operators.keys import number_new_rows
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.sources.warehouse import Draft
 
 # What a payment fact inherits from its subscription's.
 _DIMENSION_KEYS = ("customer_id", "plan_id", "source_customer_id", "customer_valid_from", "source_plan_id")
@@ -40,13 +41,14 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     )
 
 
-def customer_versions(dimension: DataFrame, customers: DataFrame, now: Column) -> DataFrame:
-    """The customer dimension after a run. Versions are dated by the business, never by the load.
+def customer_versions(stored: DataFrame, customers: DataFrame, now: Column, dimension: DataFrame) -> DataFrame:
+    """The versions that a run closes and opens, given those `stored` for its `customers` and the whole `dimension`.
 
-    The first version reaches back to the signup, so that subscriptions from before the first load find one.
+    Versions are dated by the business, never by the load. The first one reaches back to the signup, so that
+    subscriptions from before the first load find one.
     """
-    versions = advance_versions(
-        dimension,
+    versions = changed_versions(
+        stored,
         customers.drop("customer_id"),
         key="source_customer_id",
         tracked=CUSTOMERS.comparable(TRACKED_CUSTOMER_COLUMNS),
@@ -58,7 +60,11 @@ def customer_versions(dimension: DataFrame, customers: DataFrame, now: Column) -
 
 
 def subscription_facts(
-    subscriptions: DataFrame, transactions: DataFrame, dim_customer: DataFrame, dim_plan: DataFrame
+    subscriptions: DataFrame,
+    transactions: DataFrame,
+    dim_customer: DataFrame,
+    dim_plan: DataFrame,
+    resellers: HotKeys | None = None,
 ) -> DataFrame:
     """One row per clean subscription, pinned to the customer version of its start date, with its payment totals.
 
@@ -75,7 +81,7 @@ def subscription_facts(
     )
     terms = subscriptions.drop("customer_id", "plan_id")
     return (
-        salted_join(terms, versions, ["source_customer_id"], "inner", spread_by=["source_sub_id"])
+        salted_join(terms, versions, ["source_customer_id"], "inner", ["source_sub_id"], resellers)
         .where(F.col("start_date").between(F.col("valid_from"), F.col("valid_to")))
         .join(dim_plan.select("source_plan_id", "plan_id"), "source_plan_id")
         .join(totals, "source_sub_id", "left")
@@ -111,16 +117,29 @@ def transaction_facts(transactions: DataFrame, subscription_facts: DataFrame) ->
     return payments.join(subscription_facts.select("sub_id", *_DIMENSION_KEYS), "sub_id")
 
 
-def payments_to_refresh(
-    transactions: DataFrame, facts_now: DataFrame, facts_before: DataFrame, now: Column
-) -> DataFrame:
-    """The clean payments whose fact row a run can change.
+def subscriptions_to_refresh(draft: Draft) -> DataFrame:
+    """The ids of the subscriptions whose own row, payments or customer versions the draft has changed.
+
+    A payment that moves counts for the subscription that it leaves too.
+    """
+    customers = draft.changes(DIM_CUSTOMER).select("source_customer_id")
+    concerned = [
+        draft.changes(CLEAN_SUBSCRIPTIONS),
+        draft.changes(CLEAN_TRANSACTIONS),
+        draft.superseded(CLEAN_TRANSACTIONS),
+        draft.read(CLEAN_SUBSCRIPTIONS).join(customers, "source_customer_id", "left_semi"),
+    ]
+    return union_all(rows.select("source_sub_id") for rows in concerned).distinct()
+
+
+def payments_to_refresh(draft: Draft) -> DataFrame:
+    """The clean payments whose fact row the draft can change.
 
-    Those are the ones that the run wrote, and older ones whose subscription fact is new or now has
+    Those are the ones that it wrote, and older ones whose subscription fact is new or now has
     another customer version or plan. All others are already right, and stay out of the merge.
     """
-    rekeyed = facts_now.join(facts_before, ["sub_id", "customer_id", "plan_id"], "left_anti")
-    rekeyed_ids = rekeyed.select(F.col("sub_id").alias("source_sub_id"))
-    was_written = F.col("updated_at") == now
-    older = transactions.where(~was_written).join(rekeyed_ids, "source_sub_id", "left_semi")
-    return union_all([transactions.where(was_written), older])
+    inherited, written = ["sub_id", "customer_id", "plan_id"], draft.changes(CLEAN_TRANSACTIONS)
+    rekeyed = draft.changes(FACT_SUBSCRIPTION).join(draft.superseded(FACT_SUBSCRIPTION), inherited, "left_anti")
+    rekeyed_ids = draft.scratch.store(rekeyed.select(F.col("sub_id").alias("source_sub_id")))
+    theirs = draft.read(CLEAN_TRANSACTIONS).join(rekeyed_ids, "source_sub_id", "left_semi")
+    return union_all([written, theirs.join(written.select("source_tx_id"), "source_tx_id", "left_anti")])

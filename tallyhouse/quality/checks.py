@@ -5,6 +5,8 @@ The wording of an issue is stable: people search the log for it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,14 @@ from tallyhouse.model.tables import FACT_SUBSCRIPTION, FACT_TRANSACTION
 from tallyhouse.operators import rules
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.rules import Parent, Rule, RuleSet, wording
+from tallyhouse.operators.skew import HotKeys
 
 
-def raw_issues(entity: Entity, raw: EntityReader) -> DataFrame:
+def raw_issues(entity: Entity, raw: EntityReader, resellers: HotKeys | None = None) -> DataFrame:
     """The issues of all raw records of one entity, judged against raw parents, valid or not."""
-    return rules.find_issues(raw(entity), entity.id, _CHECKS[entity](raw))
+    checks = _CHECKS[entity](raw)
+    parents = [replace(each, hot=resellers) if each.column == CUSTOMERS.id else each for each in checks.parents]
+    return rules.find_issues(raw(entity), entity.id, replace(checks, parents=parents))
 
 
 def with_issue_count(entity: Entity, raw: EntityReader) -> DataFrame:
@@ -27,10 +32,11 @@ def with_issue_count(entity: Entity, raw: EntityReader) -> DataFrame:
     return rules.with_issue_count(raw(entity), entity.id, _CHECKS[entity](raw))
 
 
-def raw_findings(raw: EntityReader) -> DataFrame:
+def raw_findings(raw: EntityReader, resellers: HotKeys | None = None) -> DataFrame:
     """The issues of all four raw tables, with their `table_name`."""
     return union_all(
-        raw_issues(entity, raw).select(F.lit(entity.raw.full_name).alias("table_name"), "*") for entity in ENTITIES
+        raw_issues(entity, raw, resellers).select(F.lit(entity.raw.full_name).alias("table_name"), "*")
+        for entity in ENTITIES
     )
 
 

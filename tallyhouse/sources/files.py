@@ -36,10 +36,6 @@ class Folder:
         entries = self._files.listStatus(self._path(relative)) if self.exists(relative) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def size(self, relative: str) -> int:
-        """The bytes in all files under a subfolder."""
-        return self._files.getContentSummary(self._path(relative)).getLength()
-
     def read_text(self, relative: str) -> str:
         if not self.exists(relative):
             raise FileNotFoundError(f"{self / relative} does not exist")
@@ -60,9 +56,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(self / relative)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the Spark application ends, and return its location."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.create(name)
-        self._files.deleteOnExit(self._path(name))
-        return self / name
+
+class TemporaryFolder(Folder):
+    """A new subfolder of `parent`, which is removed when the Spark application ends unless `remove` comes first."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._path(""), True)
+        self._files.cancelDeleteOnExit(self._path(""))

@@ -6,25 +6,44 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import TemporaryFolder
+
+
+class Scratch:
+    """Intermediate results that can be discarded together, so that a long-running job doesn't pile them up."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[TemporaryFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows`, which may belong to another session, once and read them back from Parquet.
+
+        Unlike a checkpoint, the result tells the planner its true size and lets each reader prune columns.
+        """
+        folder = TemporaryFolder(self._spark, _shared_folder(self._spark))
+        self._folders.append(folder)
+        rows.write.parquet(folder / "rows")
+        return self._spark.read.schema(rows.schema).parquet(folder / "rows")
+
+    def discard(self) -> None:
+        """Remove what was stored; the frames that read it must not be used any more."""
+        while self._folders:
+            self._folders.pop().remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store `rows` in a `Scratch` that lasts as long as the application."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    return TemporaryFolder(spark, _shared_folder(spark)).location
+
+
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary("tallyhouse")
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet, in their own session or in `spark`.
-
-    Unlike a checkpoint, the result tells the planner its true size and lets each reader prune columns.
-    """
-    spark = spark or rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return shared or tempfile.gettempdir()

@@ -4,31 +4,40 @@ Data is only ever written to new folders. A release, one small JSON file, lists
 make up each table, and readers follow the newest release. So a writer that fails or stops leaves
 nothing but unlisted folders, and any earlier release can still be read.
 
-A small table is one folder, which an update rewrites as a whole. Once a table that declares a
-partitioning has grown large, it is split, and updates rewrite only the partitions that they touch.
+A table that grows declares a partitioning and has it from its first write. An update rewrites only the
+partitions in which a row changes. Any other table is rewritten as a whole, if a row of it changes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+import logging
+from collections.abc import Callable, Collection, Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.crm import Entity
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import LAYERS
-from tallyhouse.operators.constraints import check_references, check_unique_keys, write_checked
-from tallyhouse.operators.frames import no_rows
+from tallyhouse.operators.constraints import (
+    Breach,
+    ConstraintViolation,
+    Finding,
+    check_references,
+    check_unique_keys,
+    write_checked,
+)
+from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import Scratch, scratch_folder
 
-# The setting for the stored size from which tables are partitioned; 0 partitions them from their first write.
-PARTITION_FROM_BYTES = "spark.tallyhouse.partitionFromBytes"
-_DEFAULT_PARTITION_FROM_BYTES = 16 * 2**30
+logger = logging.getLogger(__name__)
+
+# Takes the stored rows that a batch may concern, and the batch.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _RELEASES = "releases"
 _PARTITION = "part"
@@ -42,6 +51,10 @@ class ConcurrentWrite(RuntimeError):
     """Another writer published first; the draft was built on tables that are no longer the newest."""
 
 
+class MixedUse(ValueError):
+    """The warehouse has been loaded in another way so far, and going on like this would lose rows unnoticed."""
+
+
 class Warehouse:
     """The tables under one root folder."""
 
@@ -72,9 +85,9 @@ class Warehouse:
         """The table as last published. Use one `release()` to read several tables consistently."""
         return self.release().read(table)
 
-    def draft(self) -> Draft:
+    def draft(self, strict: bool = False) -> Draft:
         """Begin a set of changes on top of the newest release."""
-        return Draft(self.release())
+        return Draft(self.release(), strict)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table and return the stored copy."""
@@ -105,7 +118,11 @@ class Release:
 
     def read_around(self, table: Table, batch: DataFrame) -> DataFrame:
         """As little of the table as is sure to include every row with one of the keys in `batch`."""
-        return self._scan(table, self._folders_touched(table, batch))
+        if not table.partition or not self._folders_of(table):
+            return self.read(table)
+        # A table has a few thousand partitions at most.
+        partitions = [number for (number,) in batch.select(table.partition()).distinct().collect()]
+        return self._scan(table, self._folders_in(table, partitions))
 
     def raw(self, entity: Entity) -> DataFrame:
         return self.read(entity.raw)
@@ -116,15 +133,11 @@ class Release:
     def _folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.full_name, [])
 
-    def _is_partitioned(self, table: Table) -> bool:
-        return any(f"/{_PARTITION}=" in folder for folder in self._folders_of(table))
-
-    def _folders_touched(self, table: Table, batch: DataFrame) -> list[str]:
-        if not self._is_partitioned(table):
-            return self._folders_of(table)
-        # A table has a few thousand partitions at most.
-        touched = {f"{_PARTITION}={number}" for (number,) in batch.select(table.partition()).distinct().collect()}
-        return [folder for folder in self._folders_of(table) if folder.rpartition("/")[2] in touched]
+    def _folders_in(self, table: Table, partitions: Iterable[int]) -> set[str]:
+        """The folders of these partitions, and those that are not partitioned and so may hold any row."""
+        wanted = {f"{_PARTITION}={number}" for number in partitions}
+        names = {folder: folder.rpartition("/")[2] for folder in self._folders_of(table)}
+        return {folder for folder, name in names.items() if name in wanted or not name.startswith(f"{_PARTITION}=")}
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         spark = self.warehouse.spark
@@ -136,31 +149,62 @@ class Release:
 class Draft(Release):
     """The next release in the making: it reads its own writes, and nobody else does until `publish`.
 
-    Every write checks the table's row constraints and raises `ConstraintViolation` if one is broken.
-    Different tables may be written from different threads.
+    Every write checks the table's row constraints and raises `ConstraintViolation` if one is broken. Broken
+    advisory ones are only logged, unless the draft is `strict`; either way they are listed in `notices`.
+    Different tables may be written from different threads. What is in `scratch` goes when the draft is published.
     """
 
-    def __init__(self, base: Release) -> None:
+    def __init__(self, base: Release, strict: bool = False) -> None:
         super().__init__(base.warehouse, base.number + 1, dict(base.folders), dict(base.progress))
         self.base = base
+        self.scratch = Scratch(base.warehouse.spark)
+        self.notices: list[tuple[Breach, Finding]] = []
+        self._strict = strict
+        self._changes: dict[Table, list[DataFrame]] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
-        self.folders[table.full_name] = self._write(table, rows, self._is_partitioned(table) or self._is_large(table))
+        self._write(table, rows, instead_of=self._folders_of(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` without reading or rewriting the stored ones."""
-        self.folders[table.full_name] = self._folders_of(table) + self._write(table, rows, self._is_partitioned(table))
+        self._write(table, rows, instead_of=())
 
-    def update(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def update(self, table: Table, batch: DataFrame, combine: Combine) -> None:
         """Store `combine(stored, batch)`, reading and rewriting only the partitions that `batch` has rows for."""
-        if not self._is_partitioned(table):
-            self.replace(table, combine(self.read(table), batch))
+        batch, touched = self._stage(table, batch)
+        if touched is not None:
+            self._write(table, combine(self._scan(table, touched), batch), instead_of=touched)
+
+    def upsert(self, table: Table, batch: DataFrame, find_changes: Combine | None = None) -> None:
+        """Store `find_changes(stored, batch)`, or else all of `batch`, in place of the rows with their keys.
+
+        Only partitions in which a row changes are rewritten, and their other rows are copied, not dealt out anew.
+        """
+        if not self._folders_of(table):
+            self.replace(table, find_changes(self.read(table), batch) if find_changes else batch)
+            self._changes[table] = [self.read(table)] if self._folders_of(table) else []
             return
-        batch = materialize(batch)
-        touched = set(self._folders_touched(table, batch))
-        rewritten = self._write(table, combine(self._scan(table, touched), batch), partitioned=True)
-        self.folders[table.full_name] = sorted(set(self._folders_of(table)) - touched) + rewritten
+        changes, touched = self._stage(table, batch)
+        if touched is not None and find_changes:
+            changes, touched = self._stage(table, find_changes(self._scan(table, touched), changes))
+        if touched is not None:
+            unchanged = self._scan(table, touched).join(changes.select(*table.key), list(table.key), "left_anti")
+            self._write(table, changes, instead_of=touched, copied=unchanged)
+            self._changes.setdefault(table, []).append(changes.to(table.schema))
+
+    def has_changed(self, *tables: Table) -> bool:
+        """Whether `upsert` has stored a row in any of the tables."""
+        return any(self._changes.get(table) for table in tables)
+
+    def changes(self, table: Table) -> DataFrame:
+        """The rows that `upsert` has stored."""
+        return union_all(self._changes.get(table) or [self._scan(table, ())])
+
+    def superseded(self, table: Table) -> DataFrame:
+        """The published rows in whose place `upsert` has stored others."""
+        rewritten = self._scan(table, set(self.base._folders_of(table)) - set(self._folders_of(table)))
+        return rewritten.join(self.changes(table).select(*table.key), list(table.key), "left_semi")
 
     def written(self, table: Table) -> DataFrame:
         """The rows in the folders that this draft has written; the others are as they were."""
@@ -168,9 +212,10 @@ class Draft(Release):
 
     def check_keys(self, tables: Collection[Table]) -> None:
         """Raise `ConstraintViolation` unless what was written has unique keys and intact references."""
-        written = {table: self.written(table) for table in tables}
-        checks = [lambda: check_unique_keys(written), lambda: check_references(written, self.read)]
-        side_by_side(self.warehouse.spark, checks)
+        written = {t: self.written(t) for t in tables if self._folders_of(t) != self.base._folders_of(t)}
+        if written:
+            checks = [lambda: check_unique_keys(written), lambda: check_references(written, self.read)]
+            side_by_side(self.warehouse.spark, checks)
 
     def publish(self) -> Release:
         """Make all writes visible at once; raise `ConcurrentWrite` if another writer has published meanwhile."""
@@ -179,25 +224,44 @@ class Draft(Release):
             self.warehouse.root.create_text(_release_file(self.number), content)
         except FileExistsError as taken:
             raise ConcurrentWrite(f"release {self.number} was published by another writer") from taken
+        self.scratch.discard()
         return Release(self.warehouse, self.number, dict(self.folders), dict(self.progress))
 
-    def _is_large(self, table: Table) -> bool:
-        """Whether the table declares a partitioning and has reached the size at which that pays off."""
-        if not table.partition:
-            return False
-        threshold = int(self.warehouse.spark.conf.get(PARTITION_FROM_BYTES, str(_DEFAULT_PARTITION_FROM_BYTES)))
-        return sum(map(self.warehouse.root.size, self._folders_of(table))) >= threshold
+    def _stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str] | None]:
+        """Compute `rows` once, noting on the way which stored folders they concern; None if there are no rows."""
+        seen = Observation()
+        stored = self.scratch.store(rows.observe(seen, F.collect_set(_partition_of(table)).alias("partitions")))
+        return stored, self._folders_in(table, seen.get["partitions"]) if seen.get["partitions"] else None
 
-    def _write(self, table: Table, rows: DataFrame, partitioned: bool) -> list[str]:
-        """Write the table's columns of `rows` to a new folder; return it, or its partitions' folders."""
+    def _write(
+        self, table: Table, rows: DataFrame, instead_of: Collection[str], copied: DataFrame | None = None
+    ) -> None:
+        """Check `rows` and write them, with the `copied` ones, to a new folder that takes the place of others."""
         root, folder = self.warehouse.root, f"{table.layer}/{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
+        partition = {_PARTITION: table.partition()} if table.partition else {}
+
+        def write(checked: DataFrame) -> None:
+            everything = checked if copied is None else checked.unionByName(copied.withColumns(partition))
+            everything.write.partitionBy(*partition).parquet(root / folder)
+
         typed = rows.to(table.schema)
-        if not partitioned:
-            write_checked(typed, table, lambda checked: checked.write.parquet(root / folder))
-            return [folder]
-        clustered = _by_partition(typed, table)
-        write_checked(clustered, table, lambda checked: checked.write.partitionBy(_PARTITION).parquet(root / folder))
-        return [f"{folder}/{name}" for name in sorted(root.names(folder)) if name.startswith(f"{_PARTITION}=")]
+        self._judge(write_checked(_by_partition(typed, table) if partition else typed, table, write))
+        parts = [f"{folder}/{name}" for name in sorted(root.names(folder)) if name.startswith(f"{_PARTITION}=")]
+        kept = [other for other in self._folders_of(table) if other not in instead_of]
+        self.folders[table.full_name] = kept + (parts if partition else [folder])
+
+    def _judge(self, findings: dict[Breach, Finding]) -> None:
+        for breach, finding in findings.items():
+            if finding.is_advisory:
+                logger.warning("%s, first by id %s", breach.describe(finding.violations), finding.first_id)
+                self.notices.append((breach, finding))
+        fatal = {name: found.violations for name, found in findings.items() if self._strict or not found.is_advisory}
+        if fatal:
+            raise ConstraintViolation(fatal)
+
+
+def _partition_of(table: Table) -> Column:
+    return table.partition() if table.partition else F.lit(0)
 
 
 def _by_partition(rows: DataFrame, table: Table) -> DataFrame:

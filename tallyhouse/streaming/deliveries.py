@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.raw import apply_images
+from tallyhouse.ingest.raw import FOLLOWS_EXPORT, apply_images, require_no_own_ids
 from tallyhouse.model.crm import ENTITIES, Entity
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.replay import Outcome, finish
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import bundle, drain, unbundle
 
@@ -22,19 +21,20 @@ from tallyhouse.streaming.runner import bundle, drain, unbundle
 _RECEIVED, _LOADED, _REFUSED = "deliveries", "deliveries loaded", "deliveries refused"
 
 
-def load_delivery(warehouse: Warehouse, feed: Feed, clock: datetime) -> Outcome | None:
+def load_delivery(warehouse: Warehouse, feed: Feed, clock: datetime, strict: bool = False) -> Outcome | None:
     """Take all new files into the raw layer and load them as one run; None if there was nothing to do.
 
     Raw rows remember the batch that brought them, so a run that stops or is refused loses nothing: the
     next one takes every row after the last loaded batch. A refused run is not retried without new files.
     """
+    require_no_own_ids(warehouse.release())
     streams = bundle({entity.name: feed.stream_images(entity) for entity in ENTITIES})
     release = drain(warehouse, _RECEIVED, streams, _receive)
     received, loaded, refused = (release.progress.get(mark, -1) for mark in (_RECEIVED, _LOADED, _REFUSED))
     if received <= max(loaded, refused):
         return None
 
-    load = Load(warehouse, release.raw, clock, is_new=F.col("delivery_id") > loaded)
+    load = Load(warehouse, release.raw, clock, is_new=F.col("delivery_id") > loaded, strict=strict)
     load.draft.progress[_LOADED] = received
     outcome = finish(load)
     if not outcome.completed:
@@ -46,11 +46,11 @@ def load_delivery(warehouse: Warehouse, feed: Feed, clock: datetime) -> Outcome
 
 def _receive(draft: Draft, batch: DataFrame) -> None:
     # A micro-batch can only be read whole. From a stored copy, each entity reads just its own columns.
-    spark = draft.warehouse.spark
-    delivered = materialize(batch, spark)
+    delivered = draft.scratch.store(batch)
+    draft.progress[FOLLOWS_EXPORT] = True
 
     def store(entity: Entity) -> None:
         images = unbundle(delivered, entity.name).withColumn("delivery_id", F.lit(draft.progress[_RECEIVED]))
         apply_images(draft, entity, images)
 
-    side_by_side(spark, (partial(store, entity) for entity in ENTITIES))
+    side_by_side(draft.warehouse.spark, (partial(store, entity) for entity in ENTITIES))

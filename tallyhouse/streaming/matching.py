@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
-from tallyhouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table
+from tallyhouse.model.table import BIGINT, TEXT, TIMESTAMP, Field, Table, by_id_block
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import bundle, drain, unbundle
 
@@ -22,7 +21,11 @@ _PARENT = (Field("customer_id", BIGINT, required=False), Field("plan_id", BIGINT
 _PAYMENT = (Field("tx_id", BIGINT), Field("sub_id", BIGINT, required=False), Field("ingested_at", TIMESTAMP))
 
 SEEN_SUBSCRIPTIONS = Table(
-    "raw", "seen_subscriptions", (Field("sub_id", BIGINT), *_PARENT, Field("arrived_at", TIMESTAMP)), key=("sub_id",)
+    "raw",
+    "seen_subscriptions",
+    (Field("sub_id", BIGINT), *_PARENT, Field("arrived_at", TIMESTAMP)),
+    key=("sub_id",),
+    partition=by_id_block("sub_id"),
 )
 MATCHED_PAYMENTS = Table(
     "clean",
@@ -30,22 +33,33 @@ MATCHED_PAYMENTS = Table(
     (Field("tx_id", BIGINT), Field("outcome", TEXT), *_PARENT, Field("wait_seconds", BIGINT)),
     key=("tx_id",),
 )
-EXPIRED_PAYMENTS = Table("raw", "expired_payments", _PAYMENT, key=("tx_id",))
+EXPIRED_PAYMENTS = Table("raw", "expired_payments", _PAYMENT, key=("tx_id", "sub_id"), partition=by_id_block("sub_id"))
 WAITING_PAYMENTS = Table("raw", "waiting_payments", _PAYMENT, key=("tx_id",))
 
 
 def match_payments(warehouse: Warehouse, feed: Feed, patience: timedelta = timedelta(days=7)) -> DataFrame:
     """One row per payment so far: READY, WAITED if its subscription came within `patience`, else EXPIRED.
 
-    Times are the rows' own `ingested_at`, and files may come in any order. So a payment is held until
-    its subscription has been read, and counts as EXPIRED meanwhile. Settled payments are only appended.
-    A stream-stream join would keep every payment of a subscription in one partition of its state.
+    Times are the rows' own `ingested_at`. A payment waits until a row more than `patience` later has been read,
+    and counts as EXPIRED meanwhile. Files may come in any order, so an expired payment is looked at again if,
+    and only if, its subscription turns up. A stream-stream join would keep every payment of a subscription
+    in one partition of its state.
     """
 
+    def without(stored: DataFrame, reopened: DataFrame) -> DataFrame:
+        return stored.join(reopened.select("tx_id"), "tx_id", "left_anti")
+
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(SEEN_SUBSCRIPTIONS, unbundle(batch, "subscription"))
-        unsettled = union_all([draft.read(WAITING_PAYMENTS), unbundle(batch, "payment")])
-        judged, outcome = materialize(_judge(unsettled, draft.read(SEEN_SUBSCRIPTIONS), patience)), F.col("outcome")
+        batch = draft.scratch.store(batch)
+        arrived = unbundle(batch, "subscription")
+        draft.append(SEEN_SUBSCRIPTIONS, arrived)
+        reopened = draft.read_around(EXPIRED_PAYMENTS, arrived).join(arrived.select("sub_id"), "sub_id", "left_semi")
+        draft.update(EXPIRED_PAYMENTS, reopened, without)
+
+        unsettled = union_all([draft.read(WAITING_PAYMENTS), reopened, unbundle(batch, "payment")])
+        times = union_all([unsettled.select("ingested_at"), arrived.select(F.col("arrived_at").alias("ingested_at"))])
+        known, now = draft.read_around(SEEN_SUBSCRIPTIONS, unsettled), times.select(F.max("ingested_at")).scalar()
+        judged, outcome = draft.scratch.store(_judge(unsettled, known, patience, now)), F.col("outcome")
         writes = [
             partial(draft.append, MATCHED_PAYMENTS, judged.where(outcome.isin("READY", "WAITED"))),
             partial(draft.append, EXPIRED_PAYMENTS, judged.where(outcome == "EXPIRED")),
@@ -63,11 +77,11 @@ def match_payments(warehouse: Warehouse, feed: Feed, patience: timedelta = timed
     return union_all([release.read(MATCHED_PAYMENTS), unmatched.select("tx_id", F.lit("EXPIRED").alias("outcome"))])
 
 
-def _judge(payments: DataFrame, subscriptions: DataFrame, patience: timedelta) -> DataFrame:
+def _judge(payments: DataFrame, subscriptions: DataFrame, patience: timedelta, now: Column) -> DataFrame:
     paid_at, arrived_at = F.col("ingested_at"), F.col("arrived_at")
     outcome = (
         F.when(F.isnull("sub_id"), "EXPIRED")
-        .when(arrived_at.isNull(), "WAITING")
+        .when(arrived_at.isNull() & (now - paid_at <= F.lit(patience)), "WAITING")
         .when(arrived_at <= paid_at, "READY")
         .when(arrived_at - paid_at <= F.lit(patience), "WAITED")
         .otherwise("EXPIRED")

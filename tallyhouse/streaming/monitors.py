@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.billing import is_charge, is_failure, is_success
+from tallyhouse.functions.billing import is_charge, is_success
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.dates import in_calendar
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.policy import PAYMENT_STATUSES
-from tallyhouse.model.table import BIGINT, DATE, INT, Field, Table, by_id_block
+from tallyhouse.model.table import BIGINT, BOOLEAN, DATE, INT, Field, Table, by_id_block
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.merge import merge_changes, new, old
 from tallyhouse.operators.ordered import up_to_row
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.streaming.runner import drain
 
@@ -39,6 +41,15 @@ FEED_HEALTH = Table(
     key=("ingest_date",),
 )
 
+# One row per subscription and day with a charge, however many charges there were.
+PAYMENT_DAYS = Table(
+    "clean",
+    "payment_days",
+    (Field("sub_id", BIGINT), Field("day", DATE), Field("is_paid", BOOLEAN)),
+    key=("sub_id", "day"),
+    partition=by_id_block("sub_id"),
+)
+
 FAILURE_STREAKS = Table(
     "mart",
     "failure_streaks",
@@ -57,8 +68,8 @@ FAILURE_STREAKS = Table(
 def feed_health(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Add arriving payments to the daily counts of volume, late rows and rule violations; return the counts."""
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return union_all([stored, new]).groupBy("ingest_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return union_all([stored, added]).groupBy("ingest_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def apply(draft: Draft, payments: DataFrame) -> None:
         draft.update(FEED_HEALTH, _daily_health(payments, feed.records(SUBSCRIPTIONS)), add_up)
@@ -69,27 +80,22 @@ def feed_health(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def failure_streaks(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep one alert per run of payment days without a success; return the alerts.
 
-    Spark's state holds each subscription's payment days, at most one entry per calendar day, and hands
-    on only the subscriptions that a batch touched. Their alerts are rebuilt, so a late success splits a streak.
+    Payment days are kept in a table, not in the executors' memory. A batch rebuilds the alerts of just the
+    subscriptions for which it adds a day or turns one into a paid one, so a late success splits a streak.
     """
-    payment_days = (
-        feed.stream(TRANSACTIONS.export)
-        .where(F.isnotnull("sub_id") & in_calendar("tx_date") & is_charge())
-        .groupBy("sub_id")
-        .agg(
-            F.collect_set(F.when(is_success(), F.col("tx_date"))).alias("paid"),
-            F.collect_set(F.when(is_failure(), F.col("tx_date"))).alias("declined"),
-        )
-    )
+    newly_paid = partial(merge_changes, key=PAYMENT_DAYS.key, replace_when=new("is_paid") & ~old("is_paid"))
 
-    def rebuild(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        return union_all([stored.join(touched, "sub_id", "left_anti"), _streaks(touched)])
+    def apply(draft: Draft, payments: DataFrame) -> None:
+        def rebuild(stored: DataFrame, touched: DataFrame) -> DataFrame:
+            rebuilt = _streaks(draft.written(PAYMENT_DAYS).join(touched, "sub_id", "left_semi"))
+            return union_all([stored.join(touched, "sub_id", "left_anti"), rebuilt])
 
-    def apply(draft: Draft, touched: DataFrame) -> None:
-        # Every read of a stateful batch would load and save the state again.
-        draft.update(FAILURE_STREAKS, materialize(touched, warehouse.spark), rebuild)
+        charges = payments.where(F.isnotnull("sub_id") & in_calendar("tx_date") & is_charge())
+        days = charges.groupBy("sub_id", F.col("tx_date").alias("day")).agg(F.bool_or(is_success()).alias("is_paid"))
+        draft.upsert(PAYMENT_DAYS, days, newly_paid)
+        draft.update(FAILURE_STREAKS, draft.changes(PAYMENT_DAYS).select("sub_id").distinct(), rebuild)
 
-    return drain(warehouse, FAILURE_STREAKS.name, payment_days, apply, output_mode="update").read(FAILURE_STREAKS)
+    return drain(warehouse, FAILURE_STREAKS.name, feed.stream(TRANSACTIONS.export), apply).read(FAILURE_STREAKS)
 
 
 def _daily_health(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -110,18 +116,12 @@ def _daily_health(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _streaks(subscriptions: DataFrame) -> DataFrame:
+def _streaks(days: DataFrame) -> DataFrame:
     """Failed days belong to the same streak exactly if the same success follows them."""
-    failing = subscriptions.withColumn("failed", F.array_except("declined", "paid")).where(
-        F.size("failed") >= ALERT_AFTER_DAYS
-    )
-    failed_days = failing.select("sub_id", F.explode("failed").alias("day"))
-    paid_days = failing.select("sub_id", F.explode("paid").alias("day")).withColumn("paid_on", F.col("day"))
     backwards = up_to_row(Window.partitionBy("sub_id").orderBy(F.desc("day")))
     return (
-        union_all([failed_days, paid_days])
-        .withColumn("recovered_date", F.min("paid_on").over(backwards))
-        .where(F.isnull("paid_on"))
+        days.withColumn("recovered_date", F.min(F.when(F.col("is_paid"), F.col("day"))).over(backwards))
+        .where(~F.col("is_paid"))
         .groupBy("sub_id", "recovered_date")
         .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count("*").alias("failed_days"))
         .where(F.col("failed_days") >= ALERT_AFTER_DAYS)

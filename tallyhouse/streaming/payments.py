@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.billing import is_success
-from tallyhouse.functions.columns import is_true
-from tallyhouse.functions.dates import in_calendar, month_label, month_start
+from tallyhouse.functions.columns import is_true, sum_if
+from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model.crm import TRANSACTIONS
-from tallyhouse.model.table import BIGINT, DATE, PAYMENT_AMOUNT, TEXT, Field, Table, by_month
+from tallyhouse.model.table import BIGINT, DATE, INT, PAYMENT_AMOUNT, TEXT, Field, Table, by_month
 from tallyhouse.operators.dedup import keep_lowest_id
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import salted_join
@@ -43,6 +42,21 @@ QUARANTINED_PAYMENTS = Table(
     "raw", "quarantined_transactions", (*TRANSACTIONS.export.fields, Field("reason", TEXT)), key=("tx_id",)
 )
 
+# Every successful image with the sign +1, and again with -1 once a later image has replaced it. It is only appended to.
+SUCCESS_LEDGER = Table(
+    "clean",
+    "success_ledger",
+    (
+        Field("sub_id", BIGINT),
+        Field("tx_date", DATE),
+        Field("tx_id", BIGINT),
+        Field("amount", PAYMENT_AMOUNT),
+        Field("sign", INT),
+    ),
+    key=("sub_id", "tx_date"),
+    partition=by_month("tx_date"),
+)
+
 MONTHLY_COLLECTIONS = Table(
     "mart",
     "monthly_collections",
@@ -81,18 +95,23 @@ def monthly_collections(warehouse: Warehouse, feed: Feed, clean: CleanLayer) ->
     """Keep collections per month and category current from payments and their edits; return them.
 
     An edit can take money out of one month, add it to another, and promote a duplicate in either.
-    So each batch updates the latest images and recounts the months that it enters or leaves.
+    So a batch takes the days of subscriptions that its images enter or leave, compares the payment that
+    counted on each before with the one that counts now, and adds the differences to the stored totals.
     """
-    clean = clean.reusing_subscriptions("category")
+    subscriptions = clean.reusing_subscriptions("category").subscriptions
+
+    def add_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in ("payment_count", "total_collected"))
+        return union_all([stored, differences]).groupBy(*MONTHLY_COLLECTIONS.key).agg(*sums).where("payment_count > 0")
 
     def apply(draft: Draft, images: DataFrame) -> None:
-        months = _affected_months(draft, images)
         apply_images(draft, TRANSACTIONS, images)
-        if months:
-            recounted = _collections(draft.raw(TRANSACTIONS), clean, months)
-            is_recounted = F.col("calendar_month").isin([f"{month:%Y-%m}" for month in months])
-            others = draft.read(MONTHLY_COLLECTIONS).where(~is_recounted)
-            draft.replace(MONTHLY_COLLECTIONS, union_all([others, recounted]))
+        signed = {1: draft.changes(TRANSACTIONS.raw), -1: draft.superseded(TRANSACTIONS.raw)}
+        moves = union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in signed.items())
+        draft.append(SUCCESS_LEDGER, moves.where(is_success() & is_valid(TRANSACTIONS)))
+        added, key = draft.written(SUCCESS_LEDGER), list(SUCCESS_LEDGER.key)
+        earlier = draft.base.read_around(SUCCESS_LEDGER, added).join(added.select(*key).distinct(), key, "left_semi")
+        draft.update(MONTHLY_COLLECTIONS, _differences(earlier, added, subscriptions), add_up)
 
     return drain(warehouse, MONTHLY_COLLECTIONS.name, feed.stream_images(TRANSACTIONS), apply).read(MONTHLY_COLLECTIONS)
 
@@ -108,22 +127,27 @@ def _refused(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return with_terms.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def _affected_months(draft: Draft, images: DataFrame) -> list[date]:
-    """The calendar's months in which the images, or those that they replace, are successful payments."""
-    involved = [images]
-    if draft.has(TRANSACTIONS.raw):
-        stored = draft.read_around(TRANSACTIONS.raw, images)
-        involved.append(stored.join(images.select("tx_id").distinct(), "tx_id"))
-    successes = union_all(involved).where(is_success() & in_calendar("tx_date"))
-    return [month for (month,) in successes.select(month_start("tx_date")).distinct().collect()]
+def _differences(earlier: DataFrame, added: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What the `added` entries of the ledger do to the totals, given the `earlier` entries of the same days."""
 
+    def counted(balance: str) -> Column:
+        """Of a day's payments, the one with the lowest id counts."""
+        return F.min_by("amount", F.when(F.col(balance) > 0, F.col("tx_id"))).alias(balance)
 
-def _collections(payments: DataFrame, clean: CleanLayer, months: list[date]) -> DataFrame:
-    # The plain lower bound is what lets Parquet skip the files of earlier months.
-    in_months = (F.col("tx_date") >= min(months)) & month_start("tx_date").isin(months)
+    before, after = F.col("before"), F.col("after")
     return (
-        accept(TRANSACTIONS, payments.where(is_success() & in_months), clean.table)
+        union_all([earlier.withColumn("is_earlier", F.lit(True)), added])
+        .groupBy("sub_id", "tx_date", "tx_id", "amount")
+        .agg(sum_if(F.col("is_earlier"), "sign").alias("before"), F.sum("sign").alias("after"))
+        .groupBy("sub_id", "tx_date")
+        .agg(counted("before"), counted("after"))
+        .where(~before.eqNullSafe(after))
+        .join(subscriptions, "sub_id")
+        .where(fits_parents(TRANSACTIONS))
         .groupBy(month_start("tx_date").alias("calendar_month"), F.col("category").alias("plan_category"))
-        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_collected"))
+        .agg(
+            (F.count(after) - F.count(before)).alias("payment_count"),
+            F.sum(F.zeroifnull(after) - F.zeroifnull(before)).alias("total_collected"),
+        )
         .withColumn("calendar_month", month_label("calendar_month"))
     )

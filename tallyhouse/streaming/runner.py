@@ -11,31 +11,23 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.warehouse import Draft, Release, Warehouse
 
 
-def drain(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Draft, DataFrame], None],
-    output_mode: str = "append",
-) -> Release:
+def drain(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> Release:
     """Call `apply` on every batch of what has arrived since the last call, then stop.
 
     A batch's tables are published together with its number, in `progress[name]`. After a crash Spark
     repeats the last batch: it is skipped if it was published, and otherwise left no trace. The
     checkpoint lives inside the warehouse, so that the two are kept, copied and lost together.
+    `stream` must keep no state of its own: what a batch needs of earlier ones belongs in a table.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        if number <= draft.progress.get(name, -1):
-            # A stateful stream only saves its state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        draft.progress[name] = number
-        apply(draft, batch)
-        draft.publish()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(availableNow=True)
+        if number > draft.progress.get(name, -1):
+            draft.progress[name] = number
+            apply(draft, batch)
+            draft.publish()
+
+    writer = stream.writeStream.foreachBatch(commit).trigger(availableNow=True)
     writer.start(checkpointLocation=warehouse.root / f"checkpoints/{name}").awaitTermination()
     return warehouse.release()
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import get_session
-from tallyhouse.sources.warehouse import PARTITION_FROM_BYTES, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tests.messy import MessyExport
 from tests.support import write_export
 
@@ -22,16 +22,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session that treats small tables as it would large ones: none is broadcast, and all are partitioned."""
+    """A session that treats small tables as it would large ones: none is broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(PARTITION_FROM_BYTES, "0")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

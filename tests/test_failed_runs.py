@@ -14,9 +14,10 @@ from tallyhouse.operators.constraints import Breach, ConstraintViolation
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.plans.jobs import fact_subscription
 from tallyhouse.plans.replay import backfill, finish, start_at
+from tallyhouse.plans.runs import import_run_log
 from tallyhouse.quality.checks import fact_findings
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import ConcurrentWrite
+from tallyhouse.sources.warehouse import ConcurrentWrite, MixedUse
 from tests.business import BUSINESS
 from tests.support import frame, rows_of, write_export
 
@@ -61,6 +62,39 @@ def test_of_two_overlapping_runs_only_the_later_one_publishes(spark, warehouse,
     assert finish(later, ONLY_CUSTOMERS).completed
 
 
+def test_a_run_of_other_tables_than_before_is_refused(spark, warehouse, tmp_path):
+    feed = feed_with_moves(spark, tmp_path)
+    backfill(warehouse, feed, [JANUARY], ONLY_CUSTOMERS)
+    with pytest.raises(MixedUse, match="clean_transactions"):
+        backfill(warehouse, feed, [FEBRUARY], [tables.CLEAN_TRANSACTIONS])
+    with pytest.raises(MixedUse, match="dim_customer"):
+        finish(start_at(warehouse, feed, FEBRUARY, ONLY_CUSTOMERS), [tables.CLEAN_CUSTOMERS])
+    assert rows_of(warehouse.read(tables.ETL_RUNS), "run_id", "status") == [(1, "COMPLETED"), (2, "RUNNING")]
+
+
+def test_over_long_text_stops_a_strict_run_and_is_otherwise_stored_with_a_warning(spark, warehouse, tmp_path, caplog):
+    feed = Feed(spark, write_export(tmp_path / "export", {CUSTOMERS.export: [(1, "x" * 400, *CUSTOMER[2:])]}))
+    [refused] = backfill(warehouse, feed, [JANUARY], ONLY_CUSTOMERS, strict=True)
+    assert refused.violation.counts == {Breach("clean.clean_customers", "company_name", "LENGTH"): 1}
+
+    caplog.clear()
+    backfill(warehouse, feed, [JANUARY], ONLY_CUSTOMERS)
+    assert "LENGTH on clean.clean_customers(company_name)" in caplog.text
+    assert rows_of(warehouse.read(tables.DIM_CUSTOMER), "company_name") == [("x" * 400,)]
+
+
+def test_an_unknown_run_status_stops_a_strict_import_only(spark, warehouse, caplog):
+    log = frame(spark, tables.ETL_RUNS.schema, [(1, JANUARY, None, "DONE", "2026-01-28", None, None)])
+    with pytest.raises(ConstraintViolation, match=r"DOMAIN on etl.etl_runs\(status\)"):
+        import_run_log(warehouse, log, strict=True)
+    assert warehouse.release().number == 0
+
+    caplog.clear()
+    assert rows_of(import_run_log(warehouse, log).read(tables.ETL_RUNS)) == rows_of(log) and "DOMAIN" in caplog.text
+    with pytest.raises(MixedUse):
+        import_run_log(warehouse, log)
+
+
 def test_a_subscription_that_two_versions_cover_fails_the_run(spark, warehouse, tmp_path):
     feed, at = Feed(spark, write_export(tmp_path / "export", BUSINESS)), "2025-01-01"
     stray_version = (1, 1, "Alder Mills", "Eastland", "Retail", at, at, at, "2025-12-31", False, at, at)

@@ -8,14 +8,17 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.ingest.batch import REFUSED_LINES, insert_batch
+from tallyhouse.ingest.jobs import merge_source_conflicts
 from tallyhouse.ingest.raw import ingest, load_export
-from tallyhouse.model.crm import BATCH_LINES, TRANSACTIONS
+from tallyhouse.model.crm import BATCH_LINES, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.tables import LAYERS
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.warehouse import MixedUse, Warehouse
 from tests.support import frame, rows_of, write_export
 
 PAYMENT = (7, 1, "2025-01-01", "Pending", 10, "2025-01-02")
+LINE = ("raw_transactions", ["1", "2026-06-02", "Success", "1"], "2026-07-01")
 
 
 def payment_feed(spark, folder, records, edits=()) -> Feed:
@@ -77,3 +80,34 @@ def test_a_batch_is_typed_numbered_and_split_from_its_bad_lines(spark, warehouse
         (2, "WRONG_COUNT", None),
         (3, "UNKNOWN_TARGET", None),
     ]
+
+
+def test_a_line_that_comes_again_is_skipped_but_equal_content_is_not(spark, warehouse):
+    def insert(*line_ids: int) -> list[tuple]:
+        lines = frame(spark, BATCH_LINES.schema, [*((n, *LINE) for n in line_ids), (9, None, None, "2026-07-01")])
+        return rows_of(insert_batch(warehouse, lines, datetime(2026, 7, 1)), "line_id", "new_id")
+
+    assert insert(5, 5) == insert(5) == [(5, 1), (9, None)]
+    assert insert(4, 5) == [(4, 2), (5, 1), (9, None)]
+    assert (warehouse.read(TRANSACTIONS.raw).count(), warehouse.read(REFUSED_LINES).count()) == (2, 1)
+
+
+def test_inserted_records_and_a_followed_export_never_share_a_warehouse(spark, tmp_path):
+    feed, lines = payment_feed(spark, tmp_path, [PAYMENT]), frame(spark, BATCH_LINES.schema, [(1, *LINE)])
+    ways = [
+        lambda warehouse: ingest(warehouse, feed, entities=[TRANSACTIONS]),
+        lambda warehouse: insert_batch(warehouse, lines, datetime(2026, 7, 1)),
+    ]
+    for first, second in (ways, ways[::-1]):
+        first(warehouse := Warehouse.temporary(spark))
+        with pytest.raises(MixedUse, match="reuse"):
+            second(warehouse)
+
+
+def test_a_refused_merge_leaves_the_stored_target_as_it_was(spark, warehouse, tmp_path, monkeypatch):
+    stored = (1, 1, 1, "2025-01-01", None, 10, "2025-01-01", "2025-01-01")
+    edits = [(amount, *stored[:5], amount, *stored[6:]) for amount in (20, 30)]
+    export = write_export(tmp_path / "export", {SUBSCRIPTIONS.export: [stored], SUBSCRIPTIONS.changes: edits})
+    monkeypatch.setattr(Warehouse, "temporary", lambda spark: warehouse)
+    assert rows_of(merge_source_conflicts(spark, export)) == [(1, 2, 2, 2, True)]
+    assert rows_of(warehouse.read(SUBSCRIPTIONS.raw), "sub_id", "amount") == [(1, 10)]

@@ -10,15 +10,15 @@ from tallyhouse.audits import drift
 from tallyhouse.audits.losses import silent_rejects
 from tallyhouse.catalog import REPORTS
 from tallyhouse.model import tables
-from tallyhouse.model.crm import CUSTOMERS, PLANS, TRANSACTIONS
+from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.policy import NEVER_LOADED, OPEN_END
 from tallyhouse.plans.clean import CleanLayer
 from tallyhouse.plans.jobs import etl_retry_late_children
-from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, backfill
+from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, backfill, start_at
 from tallyhouse.plans.runs import last_completed_run
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Warehouse
-from tests.business import BUSINESS
+from tests.business import BUSINESS, EARLY, LATE
 from tests.support import rows_of, write_export
 
 THIRD_CLOCK = SECOND_CLOCK + timedelta(days=1)
@@ -212,6 +212,23 @@ def test_a_run_without_new_rows_changes_nothing(releases, table):
     assert rows_of(releases[2].read(table)) == rows_of(releases[1].read(table))
 
 
+def test_a_run_without_new_rows_writes_only_the_logs_and_the_mart(releases):
+    written = {name for name, folders in releases[2].folders.items() if folders != releases[1].folders[name]}
+    assert written == {table.full_name for table in (tables.DQ_LOG, tables.ETL_RUNS, tables.SALES_MART)}
+
+
+def test_a_payment_that_moves_refreshes_the_facts_of_both_subscriptions_and_no_others(spark, warehouse, tmp_path):
+    rows = {table: BUSINESS[table] for table in (CUSTOMERS.export, PLANS.export)}
+    rows[SUBSCRIPTIONS.export] = [(n, n, 1, "2025-01-01", None, 10, EARLY, EARLY) for n in (1, 2, 3)]
+    rows[TRANSACTIONS.export] = [(7, 1, "2025-01-01", "Success", 12, EARLY)]
+    rows[TRANSACTIONS.changes] = [(1, 7, 2, "2025-01-01", "Success", 12, LATE)]
+    feed, facts = Feed(spark, write_export(tmp_path / "export", rows)), tables.FACT_SUBSCRIPTION
+    backfill(warehouse, feed, [FIRST_CLOCK], [facts])
+    load = start_at(warehouse, feed, SECOND_CLOCK, [facts])
+    load.build([facts])
+    assert rows_of(load.draft.changes(facts), "sub_id", "sum_successful_payments") == [(1, 0), (2, 12)]
+
+
 def test_reports_can_read_the_stored_clean_layer(first):
     columns = ["tx_id", "sub_id", "customer_id", "country", "category", "amount", "subscription_amount"]
     stored, computed = CleanLayer.from_release(first), CleanLayer.from_raw(first.raw)

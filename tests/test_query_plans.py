@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.model.crm import TRANSACTIONS
+from tallyhouse.operators.merge import differs, merge, merge_changes
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.plans.runs import Run
 from tallyhouse.sources.feed import Feed
@@ -33,6 +34,18 @@ def test_reports_do_not_read_the_columns_that_they_leave_unused(spark, sample, p
     assert not any("ingested_at" in schema or "source_updated_at" in schema for schema in schemas)
 
 
+@pytest.mark.parametrize("upsert", [merge, merge_changes])
+def test_a_small_source_is_merged_without_moving_the_values_of_the_target(spark, data_root, capsys, upsert):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512k")
+    feed = Feed(session, str(data_root / "sf0.1"))
+    upsert(feed.records(TRANSACTIONS), feed.edits(TRANSACTIONS), ["tx_id"], differs(["amount"])).explain()
+    plan = capsys.readouterr().out
+    moved_scans = re.findall(r"Exchange .*\n(?:.*(?:Filter|Project) .*\n)*.*FileScan parquet (.*)", plan)
+    of_target = [scan.split()[0] for scan in moved_scans if "raw_transactions" in scan]
+    assert of_target and all(re.fullmatch(r"\[tx_id#\w+\]", columns) for columns in of_target)
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(JOBS["top_customers_by_country"](spark, sample)))
 

@@ -108,6 +108,41 @@ def test_a_payment_waits_exactly_seven_days(spark, warehouse, tmp_path):
     ]
 
 
+def test_an_overdue_orphan_expires_and_is_matched_if_its_subscription_turns_up(spark, warehouse, tmp_path):
+    folder = tmp_path / "export"
+    stored = matching.WAITING_PAYMENTS, matching.EXPIRED_PAYMENTS, matching.MATCHED_PAYMENTS
+    arrivals = {1: "2026-01-01", 2: "2026-01-01", 3: "2026-01-09"}
+    orphans = [(n, n, None, None, None, at) for n, at in arrivals.items()]
+    feed = Feed(spark, write_export(folder, {TRANSACTIONS.export: orphans}))
+
+    def ids_by_table() -> list[list[tuple]]:
+        matching.match_payments(warehouse, feed)
+        return [rows_of(warehouse.read(table), "tx_id") for table in stored]
+
+    assert ids_by_table() == [[(3,)], [(1,), (2,)], []]
+    deliver(folder, SUBSCRIPTIONS.export, [(1, 5, 6, None, None, None, "2026-01-02", "2026-01-02")])
+    assert ids_by_table() == [[(3,)], [(2,)], [(1,)]]
+
+
+def test_an_edit_recounts_only_its_own_day_and_promotes_the_duplicate_there(spark, warehouse, tmp_path, monkeypatch):
+    feed, compared, compare = Feed(spark, write_export(tmp_path / "export", BUSINESS)), [], payments._differences
+    deliver(tmp_path / "export", TRANSACTIONS.export, [(99, 10, "2025-01-15", "Success", 5, "2026-01-01")])
+
+    def january() -> list[tuple]:
+        totals = payments.monthly_collections(warehouse, feed, CleanLayer.from_raw(feed.records))
+        return rows_of(totals.where("calendar_month = '2025-01'").drop("calendar_month"))
+
+    def spy(earlier, *others):
+        compared.extend(rows_of(earlier, "tx_id"))
+        return compare(earlier, *others)
+
+    assert january() == [("Enterprise", 1, 120), ("Starter", 1, 5)]
+    deliver(tmp_path / "export", TRANSACTIONS.changes, [(1, 99, 10, "2025-01-15", "Refunded", 5, "2026-02-01")])
+    monkeypatch.setattr(payments, "_differences", spy)
+    assert january() == [("Enterprise", 1, 120), ("Starter", 1, 12)]
+    assert compared == [(99,), (100,), (103,)]
+
+
 def deliver_window(folder: Path, tables: dict, after: datetime, until: datetime) -> None:
     for table in CRM_TABLES:
         deliver(folder, table, [row for row in tables[table] if after < row[-1] <= until])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -9,9 +10,9 @@ import pytest
 
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.constraints import Breach, ConstraintViolation
-from tallyhouse.operators.merge import merge
+from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ConcurrentWrite, Warehouse
+from tallyhouse.sources.warehouse import ConcurrentWrite
 from tests.support import frame, rows_of
 
 SHOPS = Table(
@@ -56,22 +57,36 @@ def test_only_one_of_two_drafts_can_be_published(warehouse):
     assert warehouse.release().progress == {"writer": "winner"}
 
 
-def test_a_grown_table_is_split_and_then_only_touched_partitions_are_rewritten(spark, as_if_large, warehouse):
-    shops = [(block * 2**28, "web") for block in range(6)]
-    warehouse.replace(SHOPS, frame(spark, SHOPS.schema, shops))
-    assert len(warehouse.release().folders[SHOPS.full_name]) == 1
+def test_a_table_is_partitioned_from_the_start_and_a_change_rewrites_one_partition(spark, warehouse):
+    shops, mall = [(block * 2**28 + n, "web") for block in range(3) for n in range(2)], (0, "mall")
 
-    def rewritten_by(batch: list[tuple]) -> list[tuple]:
-        draft = Warehouse(as_if_large, warehouse.root.location).draft()
-        draft.update(SHOPS, frame(as_if_large, SHOPS.schema, batch), partial(merge, key=SHOPS.key))
+    def upsert(batch: list[tuple]) -> list[list[tuple]]:
+        draft, differing = warehouse.draft(), partial(merge_changes, key=SHOPS.key, replace_when=differs(["kind"]))
+        draft.upsert(SHOPS, frame(spark, SHOPS.schema, batch), differing)
+        seen = [rows_of(rows(SHOPS)) for rows in (draft.written, draft.changes, draft.superseded)]
         draft.publish()
-        return rows_of(draft.written(SHOPS))
+        return seen
 
-    malls = [(0, "mall"), (9 * 2**28, "mall")]
-    assert rewritten_by([]) == shops
-    assert rewritten_by([]) == []
-    assert rewritten_by(malls) == malls
-    assert rows_of(warehouse.read(SHOPS)) == sorted(shops[1:] + malls)
+    assert upsert(shops) == [shops, shops, []]
+    assert len(warehouse.release().folders[SHOPS.full_name]) == 3
+    assert upsert([]) == upsert(shops) == [[], [], []]
+    assert upsert([mall, *shops[1:]]) == [[mall, shops[1]], [mall], shops[:1]]
+    assert rows_of(warehouse.read(SHOPS)) == [mall, *shops[1:]]
+
+
+def test_a_table_that_was_stored_without_partitions_gets_them_with_its_next_change(spark, warehouse):
+    warehouse.replace(replace(SHOPS, partition=None), frame(spark, SHOPS.schema, [(1, "web"), (2**28, "web")]))
+    draft = warehouse.draft()
+    draft.upsert(SHOPS, frame(spark, SHOPS.schema, [(1, "mall")]))
+    assert rows_of(draft.read(SHOPS)) == [(1, "mall"), (2**28, "web")] and len(draft.folders[SHOPS.full_name]) == 2
+
+
+def test_publishing_removes_the_drafts_intermediate_results(spark, warehouse):
+    draft = warehouse.draft()
+    [file] = draft.scratch.store(spark.range(1, numPartitions=1)).inputFiles()
+    assert Path(file.removeprefix("file://")).exists()
+    draft.publish()
+    assert not Path(file.removeprefix("file://")).exists()
 
 
 def test_every_broken_row_constraint_is_named_and_counted(spark, warehouse):
