@@ -6,13 +6,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import drift, losses
+from tallyhouse.audits import drift, losses, recovery
 from tallyhouse.ingest.raw import ingest
 from tallyhouse.model.table import Table
 from tallyhouse.model.tables import CLEAN_TABLES, SALES_MART
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK, two_runs
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.warehouse import Release
+from tallyhouse.sources.warehouse import Release, Warehouse
 
 
 def silent_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.payment_reconciliation(Feed(spark, data_dir).records)
 
 
+def duplicate_parent_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the subscriptions of duplicate customers and plans to the kept records; report the payments won back."""
+    return recovery.recover_from_duplicates(Warehouse.temporary(spark), Feed(spark, data_dir).records)
+
+
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates that entered the clean layer because a run only compares the rows of its own window."""
     return drift.cross_batch_duplicates(two_runs(Feed(spark, data_dir), CLEAN_TABLES)[-1].release)
