@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import trigrams
 from tallyhouse.llm.steps import never_broadcast, staged
-from tallyhouse.llm.text import let, merged_spans, no_spans, or_empty, replace_spans, span
+from tallyhouse.llm.text import let, merged_spans, no_spans, or_empty, span
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,12 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns of `docs`, with `marker` in place of every stretch of text that secrets cover."""
     text, secrets = F.col("row.text"), F.col("secrets")
-    redacted = replace_spans(F.regexp_extract_all(text, F.lit("(?s)."), 0), merged_spans(secrets), marker)
+
+    def between(spans: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+
+    redacted = F.concat_ws(marker, let(merged_spans(secrets), between))
     row = F.col("row").withField("text", F.when(F.size(secrets) > 0, redacted).otherwise(text))
     return _scan(docs, rules, index).select(F.inline(F.array(row)))
 
