@@ -38,7 +38,7 @@ from tallyhouse.llm.bigrams import (
 )
 from tallyhouse.llm.packing import pack_numbers, unpack_numbers, unpack_words
 from tallyhouse.llm.restaurants import PitmanYor
-from tallyhouse.llm.steps import Record, map_groups, map_records, staged
+from tallyhouse.llm.steps import Record, map_groups, map_records, staged, task_count
 from tallyhouse.operators.frames import union_all
 
 # Logarithms are added as multiples of 2^-32, so that a score doesn't depend on the order of its terms.
@@ -114,7 +114,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     counts, side = model.counts, model.counts.side
-    tasks = max(math.ceil(text_bytes(texts) / model.cell_bytes), 1)
+    buckets = max(math.ceil(text_bytes(texts) / model.cell_bytes), 1)
+    tasks = task_count(docs.sparkSession, buckets)
 
     # A cell that is in for more than its share of the tokens is copied, and its parcels are dealt among the copies.
     # There are fewer such cells than tasks.
@@ -136,7 +137,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     parcels = map_blocks(texts.withColumn("origin", F.spark_partition_id()), tokens_in, schema)
     roots = [seating.root for seating in model.seatings]
     base_total = counts.n_tokens + (counts.n_types + 1) / 2
-    score = partial(_score_cell, sampler=model.sampler, roots=roots, base_total=base_total, buckets=tasks)
+    score = partial(_score_cell, sampler=model.sampler, roots=roots, base_total=base_total, buckets=buckets)
     schema = ", ".join(["bucket long", "size long", *(f"{name} binary" for name in ("ids", *_SUMS))])
     shares = map_groups(union_all([copies, parcels]), [*CELL, "lane"], score, schema, order=["size"], tasks=tasks)
     schema = ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))

@@ -24,6 +24,7 @@ ROW_KEY = ("doc_id", "text_hash")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = 2**22
 _DECODED_ROWS = 64
+_TASKS_PER_PARTITION = 4
 
 
 @contextmanager
@@ -64,8 +65,10 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, groups: int | None = None) -> int:
+    """A task for each of so many heavy `groups`, up to a few per shuffle partition; by default one per partition."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(groups or partitions, _TASKS_PER_PARTITION * partitions)
 
 
 def map_records(rows: DataFrame, step: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
@@ -95,15 +98,15 @@ def map_groups(
 ) -> DataFrame:
     """Like `map_records`, with one call of `step` per value of `key`, whose rows stream by in `order`.
 
-    Columns of the key that `schema` names are filled in. The number of `tasks` is fixed, by default at the
-    session's shuffle partitions, because the bytes of such rows say little about the work that they cause.
+    Columns of the key that `schema` names are filled in. The number of tasks is fixed by `task_count`,
+    because the bytes of such rows say little about the work that they cause.
     """
 
     def each_group(records: Iterator[Record]) -> Iterator[Record]:
         for values, group in groupby(records, lambda record: {column: record[column] for column in key}):
             yield from (values | result for result in step(group))
 
-    dealt = rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *key)
+    dealt = rows.repartition(task_count(rows.sparkSession, tasks), *key)
     return map_records(dealt.sortWithinPartitions(*key, *order), each_group, schema)
 
 
