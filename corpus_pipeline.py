@@ -16,9 +16,10 @@ from tallyhouse.llm.jobs import read_table, toxicity_model
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.secret_scan import redact_secrets
-from tallyhouse.llm.steps import staged
+from tallyhouse.llm.steps import freeing_shuffles
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.session import get_session
+from tallyhouse.sources.scratch import Scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is kept as Parquet until the next one is written."""
+    docs, stored = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        before, stored = stored, Scratch(spark)
+        with freeing_shuffles(spark):
+            docs = stored.store(stage(spark, docs, sf_dir))
+        before.discard()
     return docs
 
 
