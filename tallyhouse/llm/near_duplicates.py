@@ -13,22 +13,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bagminhash import overlaps, shingle_bags, signatures
-from tallyhouse.llm.batches import mix, small_batches
-from tallyhouse.llm.steps import never_broadcast, staged
+from tallyhouse.llm.batches import mix, ranks, small_batches
+from tallyhouse.llm.steps import freeing_shuffles, never_broadcast, staged
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import with_first_id
 
 # Allowance for rounding, so that a similarity of exactly the threshold counts.
 _ROUNDING = 1e-6
 # Each pass over the open buckets takes this many times the leaders of the one before.
-_MORE_LEADERS = 31
+_MORE_LEADERS = 64
+# At most this many of the most frequent shingles are broadcast, at 16 bytes each.
+_COMMON_SHINGLES = 2**19
 
 
 @dataclass(frozen=True)
@@ -68,10 +72,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with all its columns: of the lowest id, then the first text. Rows with null ids stay."""
     doc_id = F.col("doc_id")
-    rows = docs.select(F.struct("*").alias("row"), doc_id.cast("long"))
+    rows = docs.where(doc_id.isNotNull()).select(F.struct("*").alias("row"), doc_id.cast("long"))
     firsts = rows.join(never_broadcast(_classes(docs, likeness)), doc_id == F.col("node"), "anti")
     ranked = firsts.withColumn("rank", F.row_number().over(Window.partitionBy(doc_id).orderBy("row.text")))
-    return ranked.where((F.col("rank") == 1) | doc_id.isNull()).select("row.*")
+    return ranked.where("rank = 1").select("row.*").union(docs.where(doc_id.isNull()))
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -79,27 +83,28 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     sketches = staged(_sketch(texts, likeness))
     copies = with_first_id(sketches.select("doc_id", "bag", "signature"), ["bag", "signature"], "doc_id")
-    classes = connected_components(copies.dropna(), "doc_id", "first_id")
+    classes = copies.dropna().select("doc_id", "first_id")
 
     banded = staged(_shared_bands(sketches))
     texts = staged(texts.join(never_broadcast(banded.select("doc_id").distinct()), "doc_id", "semi"))
     is_crowded = F.col("size") > likeness.crowd
     small = banded.where(~is_crowded).select("bucket", "doc_id", "weight", likeness.heaviest_partner(F.col("weight")))
     crowd = texts.join(never_broadcast(banded.where(is_crowded).select("doc_id").distinct()), "doc_id", "semi")
-    members = small.unionByName(_rare_shingle_buckets(crowd, likeness))
+    members = small.unionByName(_rare_shingle_buckets(crowd, likeness)).withColumn("class_id", F.col("doc_id"))
 
     n_leaders = 1
     while True:
-        members = staged(_with_class(members, classes))
-        buckets = staged(_open_buckets(members))
-        if buckets.isEmpty():
+        members = _in_open_buckets(staged(members))
+        outsiders = staged(_first_outsiders(members, n_leaders + 1))
+        leaders, unfinished = outsiders.where(F.col("rank") <= n_leaders), outsiders.where(F.col("rank") > n_leaders)
+        links = _verified(_meetings(leaders, members), texts, likeness)
+        with freeing_shuffles(docs.sparkSession):
+            classes = connected_components(links.union(classes), "one", "other")
+        if unfinished.isEmpty():
             return classes
-        members = members.join(never_broadcast(buckets), "bucket").where("heaviest >= least AND weight <= most")
-        leaders = staged(_leaders(members, n_leaders))
-        links = _verified(staged(_meetings(leaders, members)), texts, likeness)
-        classes = connected_components(staged(links).union(classes), "one", "other")
+        members = members.join(never_broadcast(unfinished), "bucket", "semi")
         followers = members.join(never_broadcast(leaders), ["bucket", "doc_id"], "anti")
-        members, n_leaders = followers.select(*small.columns), n_leaders * _MORE_LEADERS
+        members, n_leaders = _with_class(followers.select(*small.columns), classes), n_leaders * _MORE_LEADERS
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -141,26 +146,55 @@ def _shared_bands(sketches: DataFrame) -> DataFrame:
 def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Put each text into the buckets of the shingles that could be the rarest it shares with a similar one.
 
-    Two texts share at most their rarest common shingle and what each has of more frequent ones.
+    Two texts share at most their rarest common shingle and what each has of more frequent ones. The most frequent
+    shingles, which are the hot keys, are ranked within each task. Only the others are joined to their counts.
     """
 
-    def list_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            bags = shingle_bags(batch["text"], likeness.shingle)
-            owners, units = bags.units()
-            ids = batch["doc_id"].take(owners)
-            yield pa.record_batch({"bucket": units.view(np.int64), "doc_id": ids, "weight": bags.totals()[owners]})
-
-    units = staged(texts.mapInArrow(list_units, "bucket long, doc_id long, weight long"))
-    sizes = staged(units.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    most_shared = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
-    shared = units.join(never_broadcast(sizes), "bucket").withColumn("most_shared", most_shared)
-    enough = shared.where(F.col("most_shared") + _ROUNDING >= likeness.threshold * F.col("weight"))
-    return enough.select("bucket", "doc_id", "weight", likeness.heaviest_partner(F.col("most_shared")))
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that may still hold a link between classes, with their `main` class and bounds on weights.
+            units, counts = np.unique(shingle_bags(batch["text"], likeness.shingle).units()[1], return_counts=True)
+            yield pa.record_batch({"bucket": units.view(np.int64), "size": counts})
+
+    counted = texts.mapInArrow(count, "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    sizes = staged(counted.where("size > 1"))
+    by_frequency = sizes.where(F.col("size") > likeness.crowd).orderBy(F.desc("size"), "bucket")
+    frequent = by_frequency.limit(_COMMON_SHINGLES).toArrow()["bucket"].to_numpy()
+    common = texts.sparkSession.sparkContext.broadcast((np.sort(frequent), np.argsort(frequent)))
+    schema = "bucket long, doc_id long, weight long, is_common boolean, most_shared long"
+    units = staged(texts.mapInArrow(partial(_rank_units, likeness=likeness, common=common), schema))
+    common.destroy()
+
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
+    rarer = units.where("NOT is_common").join(never_broadcast(sizes), "bucket")
+    ranked = rarer.withColumn("most_shared", F.col("most_shared") + rank).drop("size")
+    enough = ranked.where(F.col("most_shared") + _ROUNDING >= likeness.threshold * F.col("weight"))
+    prefixes = units.where("is_common").unionByName(enough)
+    return prefixes.select("bucket", "doc_id", "weight", likeness.heaviest_partner(F.col("most_shared")))
+
+
+def _rank_units(batches: Iterable[pa.RecordBatch], likeness: Likeness, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles with the number of its `common` ones that are at least as frequent.
+
+    A common shingle is left out if those are too few to make the text similar to another.
+    """
+    known, places = common.value
+    for batch in small_batches(batches):
+        bags = shingle_bags(batch["text"], likeness.shingle)
+        owners, units = bags.units()
+        units, weights = units.view(np.int64), bags.totals()
+        first, end = (np.searchsorted(known, units, side) for side in ("left", "right"))
+        place = np.full(len(units), len(known))
+        place[first < end] = places[first[first < end]]
+        order = np.lexsort((place, owners))
+        is_common = place[order] < len(known)
+        most_shared = np.minimum(ranks(weights) + 1, np.bincount(owners[is_common], minlength=len(batch))[owners])
+        columns = {"bucket": units[order], "doc_id": batch["doc_id"].take(owners), "weight": weights[owners]}
+        rows = pa.record_batch(columns | {"is_common": is_common, "most_shared": most_shared})
+        yield rows.filter(~is_common | (most_shared + _ROUNDING >= likeness.threshold * weights[owners]))
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members that may still be linked to another class in their bucket, with the bucket's `main` class.
 
     The lighter text of a similar pair could also be similar to one of its own weight: it has `room`.
     """
@@ -176,10 +210,11 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         F.max("most").alias("most"),
         ((F.count("*") > 1) & (F.max("room") >= 0)).alias("is_open"),
     )
-    return buckets.where("is_open").drop("is_open")
+    still_open = staged(buckets.where("is_open").drop("is_open"))
+    return staged(members.join(never_broadcast(still_open), "bucket").where("heaviest >= least AND weight <= most"))
 
 
-def _leaders(members: DataFrame, count: int) -> DataFrame:
+def _first_outsiders(members: DataFrame, count: int) -> DataFrame:
     """Per bucket, the members outside its main class that have the most room. Each task picks its own best first."""
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("weight") - F.col("heaviest"), "doc_id"))
     outsiders = members.where(~F.col("class_id").eqNullSafe(F.col("main")))
