@@ -64,9 +64,12 @@ class Archive:
         """
         payload = F.col("payload")
         rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))
-        content = F.when(F.length(payload) >= min_revisit_bytes, F.sha2(payload, 256))
-        refers_to = F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("refers_to")
-        records = with_first_id(rows, [content], "page_id").select(*rows.columns, refers_to)
+        rows = rows.withColumn("version", F.xxhash64(payload))
+        large = rows.where(F.length(payload) >= min_revisit_bytes)
+        digests = large.select("page_id", "version", F.sha2(payload, 256).alias("digest"))
+        later = with_first_id(digests, ["digest"], "page_id").where(F.col("first_id") < F.col("page_id"))
+        revisits = staged(later.select("page_id", "version", F.col("first_id").alias("refers_to")).distinct())
+        records = rows.join(revisits, ["page_id", "version"], "left").drop("version")
         stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write_files = partial(_write_files, folder=self._uri(), date=stamp, file_bytes=file_bytes)
         index = map_records(records, write_files, f"file string, offset long, length long, {_DESCRIPTION}")
