@@ -134,7 +134,11 @@ def in_chunks(parcels: Iterable[Record]) -> Iterator[dict[str, list]]:
 
 def numbers_in(group: pa.Array, packs: Iterable[bytes]) -> np.ndarray:
     """The numbers of packed words in their group of the vocabulary. Unknown words get the one after the last."""
-    return pc.index_in(unpack_words(*packs), group).fill_null(len(group)).to_numpy()
+    # The distinct words asked for are far fewer than the group's, so the hash table is made of them.
+    asked = unpack_words(*packs).dictionary_encode()
+    numbers = np.full(len(asked.dictionary) + 1, len(group), np.int32)
+    numbers[pc.index_in(group, asked.dictionary).fill_null(-1).to_numpy()] = np.arange(len(group))
+    return numbers[asked.indices.to_numpy()]
 
 
 def pair_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -239,8 +239,9 @@ class _Cell:
 
     def predict(self, contexts: Sequence[bytes], words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For packed tokens and their contexts: their counts in training, and their average probabilities."""
-        context, word = numbers_in(self._row, contexts), numbers_in(self._column, words)
-        asked = pair_of(context, word)
+        tokens = pair_of(numbers_in(self._row, contexts), numbers_in(self._column, words))
+        asked, places = np.unique(tokens, return_inverse=True)
+        context, word = halves_of(asked)
         pair = np.searchsorted(self._pairs, asked)
         pair[np.append(self._pairs, -1)[pair] != asked] = len(self._pairs)
         customers, all_customers = self._counts[pair], self._row_counts[context].astype(float)
@@ -248,7 +249,7 @@ class _Cell:
             self._contexts.predict(customers, tables[pair], all_customers, all_tables[context], parent[word])
             for tables, all_tables, parent in self._seatings
         )
-        return self._column_counts[word], total / len(self._seatings)
+        return self._column_counts[word][places], total[places] / len(self._seatings)
 
 
 def _score_cell(
