@@ -30,7 +30,8 @@ def changed_versions(
     constraints are expected to refuse. Columns that the source lacks are null in new versions.
     """
     compared = {"_tracked": F.struct(*tracked)}
-    current = dimension.where("is_current").withColumns(compared).alias("old")
+    concerned = dimension.where("is_current").join(source.select(key), key, "left_semi")
+    current = concerned.withColumns(compared).alias("old")
     offered = source.withColumns({**compared, "_first_day": first_day, "_change_day": change_day}).alias("new")
 
     def opened(day: str) -> dict[str, Column]:

@@ -80,14 +80,22 @@ def merge_changes(
     replace_when: Column | bool = True,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Just the rows that `merge` would insert or update. Replacing always or never takes no look at stored values."""
-    if replace_when is False:
-        return _inserted(target, source, key)
+    """Just the rows that `merge` would insert or update. Replacing always or never takes no look at stored values.
+
+    The target is read once and first cut down to the source's keys, so with a small source no other row of it moves.
+    """
     if replace_when is True and not keep:
         return source.select(*target.columns)
-    replaced = target.alias("old").join(source.alias("new"), list(key)).where(F.lit(replace_when))
-    updated = replaced.select(*(old(name) if name in key or name in keep else new(name) for name in target.columns))
-    return updated.unionByName(_inserted(target, source, key))
+    stored = target.join(source.select(*key), list(key), "left_semi").select(*target.columns)
+    if replace_when is False:
+        return _inserted(stored, source, key)
+    is_new = old("_stored").isNull()
+
+    def value(column: str) -> Column:
+        return F.when(is_new, new(column)).otherwise(old(column)).alias(column) if column in keep else new(column)
+
+    paired = source.alias("new").join(stored.withColumn("_stored", F.lit(True)).alias("old"), list(key), "left")
+    return paired.where(is_new | F.lit(replace_when)).select(*map(value, target.columns))
 
 
 def require_unique(source: DataFrame, key: Sequence[str]) -> None:

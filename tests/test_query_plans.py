@@ -34,16 +34,32 @@ def test_reports_do_not_read_the_columns_that_they_leave_unused(spark, sample, p
     assert not any("ingested_at" in schema or "source_updated_at" in schema for schema in schemas)
 
 
-@pytest.mark.parametrize("upsert", [merge, merge_changes])
-def test_a_small_source_is_merged_without_moving_the_values_of_the_target(spark, data_root, capsys, upsert):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512k")
-    feed = Feed(session, str(data_root / "sf0.1"))
-    upsert(feed.records(TRANSACTIONS), feed.edits(TRANSACTIONS), ["tx_id"], differs(["amount"])).explain()
-    plan = capsys.readouterr().out
+@pytest.fixture
+def plan_of_small_upsert(spark, data_root, capsys):
+    def explain(upsert) -> str:
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512k")
+        feed = Feed(session, str(data_root / "sf0.1"))
+        upsert(feed.records(TRANSACTIONS), feed.edits(TRANSACTIONS), ["tx_id"], differs(["amount"])).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def moved_of_target(plan: str) -> list[str]:
+    """The columns of each scan of the payments that goes into an exchange before any join has thinned it out."""
     moved_scans = re.findall(r"Exchange .*\n(?:.*(?:Filter|Project) .*\n)*.*FileScan parquet (.*)", plan)
-    of_target = [scan.split()[0] for scan in moved_scans if "raw_transactions" in scan]
-    assert of_target and all(re.fullmatch(r"\[tx_id#\w+\]", columns) for columns in of_target)
+    return [scan.split()[0] for scan in moved_scans if "raw_transactions" in scan]
+
+
+def test_a_small_source_is_merged_without_moving_the_values_of_the_target(plan_of_small_upsert):
+    moved = moved_of_target(plan_of_small_upsert(merge))
+    assert moved and all(re.fullmatch(r"\[tx_id#\w+\]", columns) for columns in moved)
+
+
+def test_the_changes_of_a_small_source_are_found_in_one_scan_that_stays_in_place(plan_of_small_upsert):
+    plan = plan_of_small_upsert(merge_changes)
+    assert plan.count("raw_transactions") == 1 and not moved_of_target(plan)
 
 
 def test_top_customers_are_cut_before_the_shuffle(spark, sample, plan_of):
