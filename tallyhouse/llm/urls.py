@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.beta import beta_quantile
 from tallyhouse.llm.quality import CURRENT_POLICY, Policy, apply_policy, quality_ledger
 from tallyhouse.llm.steps import staged
 from tallyhouse.llm.text import ascii_lower, or_empty
@@ -54,7 +54,7 @@ def filter_urls(
     """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, and the host's `bad_share` and `bad_bound`.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is blocked if its
-    host's share of bad pages exceeds `max_bad_share` with the given `confidence`. `outcomes` has a `url` and a
+    host's bound in `host_reputation`, at the given `confidence`, exceeds `max_bad_share`. `outcomes` has a `url` and a
     boolean `bad` per labelled page; with none, only rules block. A null URL, or one without `://`, has the empty
     host and path. Repeated rows and null ids come out as they went in.
     """
@@ -71,8 +71,9 @@ def filter_urls(
 def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Per host in `outcomes`: `domain`, `suffix`, `n_labelled`, and the posterior `bad_share` and `bad_bound`.
 
-    The bound is the lower one at `confidence`, by the normal approximation of the beta posterior. Rows whose
-    `bad` is null name a host but say nothing about it; repeated rows count each time.
+    The bound is the quantile of the beta posterior that the share exceeds with the given `confidence`. A host whose
+    own pages, if it has any, are no better than its domain gets at least the domain's bound, and a domain likewise
+    that of its suffix. Rows whose `bad` is null name a host but say nothing about it; repeated rows count each time.
     """
     counts = F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad")
     level = staged(_with_ancestors(outcomes.groupBy(host_of("url").alias("host")).agg(*counts), suffixes))
@@ -88,17 +89,13 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: Col
     above = None
     for level, parent, strength in reversed(upwards):
         if parent:
-            priors = above.select(*parent, F.col("bad_share").alias("prior"))
+            priors = above.select(*parent, F.col("bad_share").alias("prior"), F.col("bad_bound").alias("inherited"))
             level = salted_join(level, priors, parent, "inner", spread_by=[_LEVELS[len(parent)]])
         else:
-            level = level.withColumn("prior", F.lit((overall.bad + 1) / (overall.n + _USUAL_PRIOR)))
-        posterior = (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)
-        above = staged(level.withColumn("bad_share", posterior))
-
-    share = F.col("bad_share")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(share * (1 - share) / (F.col("n") + strength + 1))
-    bound = F.greatest(share - margin, F.lit(0.0)).alias("bad_bound")
-    return above.select(*reversed(_LEVELS), F.col("n").cast("long").alias("n_labelled"), share, bound)
+            prior = F.lit((overall.bad + 1) / (overall.n + _USUAL_PRIOR))
+            level = level.withColumns({"prior": prior, "inherited": F.lit(0.0)})
+        above = staged(_with_posterior(level, strength, confidence))
+    return above.select(*reversed(_LEVELS), F.col("n").cast("long").alias("n_labelled"), "bad_share", "bad_bound")
 
 
 def quality_outcomes(pages: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -166,6 +163,14 @@ def _evidence_for(parent: Sequence[str], children: DataFrame, strength: float) -
     return children.groupBy(*parent).agg(*(F.zeroifnull(F.sum(F.col(c) * worth)).alias(c) for c in ("n", "bad")))
 
 
+def _with_posterior(level: DataFrame, strength: float, confidence: float) -> DataFrame:
+    """Add `bad_share` and `bad_bound`, given the parent's as `prior` and `inherited`."""
+    n, bad, prior = F.col("n"), F.col("bad"), F.col("prior")
+    alpha, beta = bad + strength * prior, n - bad + strength * (1 - prior)
+    bound = F.greatest(beta_quantile(alpha, beta, 1 - confidence), F.when(bad >= n * prior, F.col("inherited")))
+    return level.withColumns({"bad_share": alpha / (n + strength), "bad_bound": bound})
+
+
 def _visible_text(html: Column) -> Column:
     shown = F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))", " ")
     in_lines = F.regexp_replace(shown, r"(?i)</?(?:p|br|div|li|tr|h[1-6]|title)\b[^<>]*>", "\n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -54,6 +55,15 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     assert dict(rows_of(filter_urls(pages, frame(spark, OUTCOMES, outcomes)), "host", "verdict")) == expected
 
 
+def test_a_bad_page_never_helps_a_host_and_a_good_one_never_harms_it(spark):
+    outcomes = [row for n in range(8) for row in labelled(f"h{n}.spam.test", 18, 2)]
+    hosts = {(bad, good): f"b{bad}g{good}.spam.test" for bad in range(4) for good in range(4)}
+    outcomes += [row for own, host in hosts.items() for row in [*labelled(host, *own), (f"http://{host}/", None)]]
+    bounds = dict(rows_of(host_reputation(frame(spark, OUTCOMES, outcomes)), "host", "bad_bound"))
+    for bad, good in product(range(3), repeat=2):
+        assert bounds[hosts[bad, good + 1]] < bounds[hosts[bad, good]] <= bounds[hosts[bad + 1, good]]
+
+
 def test_the_estimated_prior_beats_raw_shares(spark):
     choose = random.Random(0)
     truth = {f"h{n}.site.test": choose.betavariate(6, 14) for n in range(400)}
