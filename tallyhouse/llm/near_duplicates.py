@@ -29,8 +29,9 @@ from tallyhouse.operators.dedup import with_first_id
 
 # Allowance for rounding, so that a similarity of exactly the threshold counts.
 _ROUNDING = 1e-6
-# Each pass over the open buckets takes this many times the leaders of the one before.
-_MORE_LEADERS = 64
+# Each pass over the open buckets takes this many times the leaders of the one before, up to a most. That bounds the
+# pairs of a pass, and Spark picks each task's best rows before the shuffle only for ranks of up to 1,000.
+_MORE_LEADERS, _MOST_LEADERS = 64, 512
 # At most this many of the most frequent shingles are broadcast, at 16 bytes each.
 _COMMON_SHINGLES = 2**19
 
@@ -104,7 +105,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
             return classes
         members = members.join(never_broadcast(unfinished), "bucket", "semi")
         followers = members.join(never_broadcast(leaders), ["bucket", "doc_id"], "anti")
-        members, n_leaders = _with_class(followers.select(*small.columns), classes), n_leaders * _MORE_LEADERS
+        members = _with_class(followers.select(*small.columns), classes)
+        n_leaders = min(n_leaders * _MORE_LEADERS, _MOST_LEADERS)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,7 +13,7 @@ import pytest
 from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.bagminhash import Bags, overlaps, shingle_bags, signatures
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import Prose, ascii_lower, documents, words_in
+from tests.llm.corpus import Prose, ascii_lower, documents, plan_of, words_in
 from tests.support import in_order, rows_of
 
 
@@ -93,6 +94,13 @@ def test_large_groups_are_settled_without_comparing_all_their_pairs(spark, monke
     assert sum(pairs.count() for pairs in compared) < 2 * len(texts)
 
 
+def test_even_the_most_leaders_of_a_hot_bucket_are_picked_before_the_shuffle(spark):
+    columns = ["id AS doc_id", "id % 2 AS bucket", "id AS class_id", "id % 5 AS main", "id AS weight", "9 AS heaviest"]
+    members = spark.range(10**6).selectExpr(*columns)
+    leaders = near_duplicates._first_outsiders(members, near_duplicates._MOST_LEADERS + 1)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(leaders))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = Prose()(50)
     docs = documents(spark, [(2, text), (1, f"{text} more"), (1, f"{text} more"), (None, text), (3, None), (4, None)])
