@@ -14,7 +14,17 @@ def corpus(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.warc_round_trip, jobs.benchmark_contamination])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.repeated_passages,
+        jobs.warc_round_trip,
+        jobs.secret_findings,
+        jobs.quality_verdicts,
+        jobs.benchmark_contamination,
+        jobs.url_verdicts,
+    ],
+)
 def test_job_equals_its_sql(spark, corpus, job):
     assert_matches_sql(job(spark, corpus), job.__name__, corpus)
 
