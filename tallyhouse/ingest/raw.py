@@ -47,7 +47,8 @@ def load_export(warehouse: Warehouse, feed: Feed, entities: Sequence[Entity] = E
 
     def load(entity: Entity) -> None:
         records = with_raw_columns(feed.records(entity), entity)
-        draft.upsert(entity.raw, records, partial(merge_changes, key=[entity.id], replace_when=False))
+        unknown = partial(merge_changes, key=[entity.id], replace_when=False)
+        draft.upsert(entity.raw, records, unknown, records.select(entity.id))
 
     side_by_side(warehouse.spark, (partial(load, entity) for entity in entities))
     draft.check_keys([entity.raw for entity in entities])
@@ -68,7 +69,7 @@ def ingest(
     def catch_up(entity: Entity) -> None:
         mark = f"{entity.raw.name} ingested until"
         after = datetime.fromisoformat(draft.progress[mark]) if mark in draft.progress else None
-        _store_later(draft, entity, latest_arrivals(feed, entity, after, until))
+        _store_later(draft, entity, latest_arrivals(feed, entity, after, until), feed.images(entity))
         if until:
             draft.progress[mark] = max(until, after or until).isoformat()
 
@@ -135,8 +136,9 @@ def _latest_images(images: DataFrame, entity: Entity) -> DataFrame:
     return keep_latest(with_raw_columns(images, entity), [entity.id], IMAGE_ORDER)
 
 
-def _store_later(draft: Draft, entity: Entity, images: DataFrame) -> None:
-    draft.upsert(entity.raw, images, partial(merge_changes, key=[entity.id], replace_when=_is_later()))
+def _store_later(draft: Draft, entity: Entity, images: DataFrame, origin: DataFrame | None = None) -> None:
+    ids = None if origin is None else origin.select(entity.id)
+    draft.upsert(entity.raw, images, partial(merge_changes, key=[entity.id], replace_when=_is_later()), ids)
 
 
 def _is_later() -> Column:

@@ -171,12 +171,14 @@ class Load:
         """The steps whose tables are being built."""
         return [step for table, step in steps.items() if table in self._tables]
 
-    def _upsert(self, table: Table, rows: DataFrame, ignore_case: Sequence[str] = ()) -> None:
+    def _upsert(
+        self, table: Table, rows: DataFrame, ignore_case: Sequence[str] = (), ids: DataFrame | None = None
+    ) -> None:
         """Insert new rows and rewrite those that differ; the others keep their audit timestamps."""
         has_changed = differs(table.columns_except(*table.key, table.surrogate, *AUDIT_COLUMNS), ignore_case)
         stamped = rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, self.run.now)).to(table.schema)
         find_changes = partial(merge_changes, key=table.key, replace_when=has_changed, keep=["created_at"])
-        self.draft.upsert(table, stamped, find_changes)
+        self.draft.upsert(table, stamped, find_changes, ids)
 
     def _is_due(self, table: Table, *inputs: Table) -> bool:
         return self.draft.has_changed(*inputs) or not self.draft.has(table)
@@ -184,7 +186,8 @@ class Load:
     def _load_clean(self, entity: Entity, ignore_case: Sequence[str] = ()) -> None:
         # The plan catalogue is reconciled as a whole; the others are deduplicated within the new rows only.
         records = self._raw(entity) if entity is PLANS else self._raw(entity).where(self._is_new)
-        self._upsert(entity.clean, clean.accept(entity, records, self.draft.clean, self._resellers), ignore_case)
+        accepted = clean.accept(entity, records, self.draft.clean, self._resellers)
+        self._upsert(entity.clean, accepted, ignore_case, records.select(entity.id))
         if self._retry_refused and entity.parents:
             earlier = self._raw(entity).where(ingested_between(NEVER_LOADED, self.run.lower))
             self._upsert(entity.clean, clean.accept_overlooked(entity, earlier, self.draft.clean))
@@ -210,13 +213,15 @@ class Load:
             concerned = KeySet.of(self.draft.scratch.store(star.subscriptions_to_refresh(self.draft)), "source_sub_id")
             inputs = [concerned.keep(rows) for rows in inputs]
         dimensions = map(self.draft.read, (DIM_CUSTOMER, DIM_PLAN))
-        self.draft.upsert(FACT_SUBSCRIPTION, star.subscription_facts(*inputs, *dimensions, self._resellers))
+        facts = star.subscription_facts(*inputs, *dimensions, self._resellers)
+        self.draft.upsert(FACT_SUBSCRIPTION, facts, ids=inputs[0].select("source_sub_id"))
 
     def _load_transaction_facts(self) -> None:
         if self._is_due(FACT_TRANSACTION, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION):
             is_first = not self.draft.has(FACT_TRANSACTION)
             payments = self.draft.read(CLEAN_TRANSACTIONS) if is_first else star.payments_to_refresh(self.draft)
-            self._upsert(FACT_TRANSACTION, star.transaction_facts(payments, self.draft.read(FACT_SUBSCRIPTION)))
+            facts = star.transaction_facts(payments, self.draft.read(FACT_SUBSCRIPTION))
+            self._upsert(FACT_TRANSACTION, facts, ids=payments.select("source_tx_id"))
 
     def _refresh_mart(self) -> None:
         inputs = map(self.draft.read, (FACT_SUBSCRIPTION, FACT_TRANSACTION, DIM_CUSTOMER, DIM_PLAN))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +11,14 @@ from tallyhouse.sources.files import TemporaryFolder
 
 
 class Scratch:
-    """Intermediate results that can be discarded together, so that a long-running job doesn't pile them up."""
+    """Intermediate results that can be discarded together, so that a long-running job doesn't pile them up.
 
-    def __init__(self, spark: SparkSession) -> None:
+    `options` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> None:
         self._spark = spark
+        self._options = options or {}
         self._folders: list[TemporaryFolder] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -23,7 +28,7 @@ class Scratch:
         """
         folder = TemporaryFolder(self._spark, _shared_folder(self._spark))
         self._folders.append(folder)
-        rows.write.parquet(folder / "rows")
+        rows.write.options(**self._options).parquet(folder / "rows")
         return self._spark.read.schema(rows.schema).parquet(folder / "rows")
 
     def discard(self) -> None:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -60,3 +61,14 @@ def test_an_upsert_copies_unchanged_rows_without_shuffling_them(as_if_large, lar
     assert "Exchange hashpartitioning(id#" not in written_plans[-1]
     assert rows_of(draft.changes(NOTES)) == [(3, "x"), (4, "d")]
     assert rows_of(draft.read(NOTES)) == [(1, "a"), (2, "b"), (3, "x"), (4, "d")]
+
+
+@pytest.mark.parametrize(("blocks", "is_shuffled"), [(2, False), (9, True)])
+def test_only_rows_of_many_partitions_are_shuffled_to_be_written(spark, warehouse, written_plans, blocks, is_shuffled):
+    draft, notes = warehouse.draft(), [(block * 2**28, "a") for block in range(blocks)]
+    rows = frame(spark, NOTES.schema, notes)
+    draft.upsert(NOTES, rows, ids=rows.select("id"))
+    assert ("Exchange" in written_plans[-1]) == is_shuffled
+    assert rows_of(draft.read(NOTES)) == notes and len(draft.folders[NOTES.full_name]) == blocks
+    file = draft.read(NOTES).inputFiles()[0].removeprefix("file://")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
