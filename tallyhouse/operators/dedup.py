@@ -1,6 +1,6 @@
 """Choosing one row per key, and finding the rows that repeat a key.
 
-Everything here aggregates instead of ranking in a window. Each map task reduces its own copies
+Keys that may dominate are aggregated instead of ranked in a window. Each map task reduces its own copies
 first, so a key with billions of rows reaches its reducer as one row per map task.
 """
 
@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, all_present, single_bit
+from tallyhouse.operators.skew import HotKeys
 
 # The salts in use by a key are kept as the bits of one BIGINT.
 _SALTS = 64
@@ -28,6 +29,17 @@ def keep_lowest_id(rows: DataFrame, key: Sequence[ColumnOrName], id_column: str)
     return rows.groupBy(*key).agg(F.min(row_id).alias(id_column), *picked).select(*rows.columns)
 
 
+def keep_lowest_id_by_parent(rows: DataFrame, key: Sequence[ColumnOrName], id_column: str, parent: str) -> DataFrame:
+    """`keep_lowest_id`, shuffled by `parent`, a column of the key, so that a join on it needs no further shuffle.
+
+    The rows of dominant parents, which a sketch finds, lose their copies before they are sent to one task.
+    """
+    is_hot = HotKeys(lambda: rows, [parent]).contain(parent)
+    thinned = rows.where(~is_hot).unionByName(keep_lowest_id(rows.where(is_hot), key, id_column))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last(id_column)))
+    return thinned.repartition(parent).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per value of the `key` columns, the row that sorts last by `order`; nulls sort first."""
     return _keep(rows, key, order, F.max_by)

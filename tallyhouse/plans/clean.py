@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import in_calendar
 from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
 from tallyhouse.model.tables import AUDIT_COLUMNS
-from tallyhouse.operators.dedup import keep_lowest_id
+from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.keys import surrogate_of
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.sources.feed import Feed
@@ -50,14 +50,19 @@ def resellers_in(raw: EntityReader) -> HotKeys:
     return HotKeys(lambda: raw(SUBSCRIPTIONS), [CUSTOMERS.id])
 
 
-def accept(entity: Entity, records: DataFrame, clean: EntityReader, resellers: HotKeys | None = None) -> DataFrame:
+def accept(
+    entity: Entity, records: DataFrame, clean: EntityReader, resellers: HotKeys | None = None, by_parent: bool = False
+) -> DataFrame:
     """The valid records with the lowest id per natural key, with surrogate keys and their parents' columns.
 
     Whether a record fits its parents depends on its natural key alone, so copies can be dropped
-    before the parents are joined.
+    before the parents are joined. `by_parent` does both in one shuffle, for two more scans of the records.
     """
     valid = records.select(*entity.export.columns).where(is_valid(entity))
-    kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
+    if by_parent:
+        kept = keep_lowest_id_by_parent(valid, entity.natural_key(), entity.id, entity.parents[0].id)
+    else:
+        kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
     source_ids = {each.id: each.source_id for each in (entity, *entity.parents)}
     keyed = kept.withColumnsRenamed(source_ids).withColumn(entity.id, surrogate_of(entity.source_id))
     origin = resellers or valid.withColumnsRenamed(source_ids)

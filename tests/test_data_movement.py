@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
+from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
@@ -95,3 +96,10 @@ def test_duplicates_are_found_in_the_shuffle_that_joins_their_parent(as_if_large
             expected.append((row_id, "parent = 299 not found in parents"))
     assert rows_of(issues(children(1500)), "record_id", "detail") == expected
     assert plan_of(issues(children(1200))).count("Exchange") == 2
+
+
+def test_copies_are_dropped_in_the_shuffle_that_joins_their_parent(as_if_large):
+    even, skewed = (frame(as_if_large, "id long, parent long, day long", children(count)) for count in (1200, 1500))
+    key, parents = ["parent", "day"], frame(as_if_large, "parent long", [(1,)])
+    assert rows_of(keep_lowest_id_by_parent(skewed, key, "id", "parent")) == rows_of(keep_lowest_id(skewed, key, "id"))
+    assert plan_of(keep_lowest_id_by_parent(even, key, "id", "parent").join(parents, "parent")).count("Exchange") == 2
