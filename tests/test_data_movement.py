@@ -16,6 +16,7 @@ from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
+from tallyhouse.plans.run_reports import table_changes
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -103,3 +104,12 @@ def test_copies_are_dropped_in_the_shuffle_that_joins_their_parent(as_if_large):
     key, parents = ["parent", "day"], frame(as_if_large, "parent long", [(1,)])
     assert rows_of(keep_lowest_id_by_parent(skewed, key, "id", "parent")) == rows_of(keep_lowest_id(skewed, key, "id"))
     assert plan_of(keep_lowest_id_by_parent(even, key, "id", "parent").join(parents, "parent")).count("Exchange") == 2
+
+
+def test_a_table_that_a_run_left_alone_is_counted_but_not_compared(spark, warehouse):
+    warehouse.replace(NOTES, frame(spark, NOTES.schema, [(1, "a"), (2, "b")]))
+    warehouse.draft().publish()
+    warehouse.replace(NOTES, frame(spark, NOTES.schema, [(1, "a"), (2, "x"), (3, "c")]))
+    report = table_changes({number: warehouse.release(number) for number in (1, 2, 3)}, [NOTES])
+    assert plan_of(report).count("ReadSchema: struct<id:bigint,note:string>") == 2
+    assert rows_of(report) == [(1, "notes", 2, 0, 2), (2, "notes", 0, 0, 2), (3, "notes", 1, 1, 3)]
