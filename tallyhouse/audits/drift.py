@@ -45,7 +45,7 @@ def late_parent_losses(release: Release, ingested_until: datetime) -> DataFrame:
 
     def losses(entity: Entity) -> DataFrame:
         earlier = release.raw(entity).where(ingested_between(NEVER_LOADED, ingested_until))
-        return by_source_ids(accept_overlooked(entity, earlier, release.clean)).select(
+        return by_source_ids(accept_overlooked(entity, earlier, release.clean, is_stored=True)).select(
             F.lit(entity.raw.name).alias("table_name"),
             F.col(entity.id).alias("record_id"),
             F.col(entity.parents[0].id).alias("parent_id"),

@@ -14,6 +14,7 @@ from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPE
 from tallyhouse.model.tables import AUDIT_COLUMNS
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.keys import surrogate_of
+from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.scratch import materialize
@@ -69,11 +70,19 @@ def accept(
     return with_parents(entity, keyed, clean, origin).where(fits_parents(entity))
 
 
-def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader) -> DataFrame:
-    """Those of a child entity's records that the clean table lacks, by id and by natural key, but would accept now."""
+def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader, is_stored: bool = False) -> DataFrame:
+    """Those of a child entity's records that the clean table lacks, by id and by natural key, but would accept now.
+
+    `is_stored` says that both are cheap to read again. Then only the missing records and their siblings are shuffled.
+    """
     stored = clean(entity)
-    missing = records.join(stored.select(F.col(entity.source_id).alias(entity.id)), entity.id, "left_anti")
+    ids = stored.select(F.col(entity.source_id).alias(entity.id))
     source_ids = {parent.id: parent.source_id for parent in entity.parents}
+    if is_stored:
+        missing = KeySet.of(ids, entity.id).drop(records)
+        stored = KeySet.of(missing.withColumnsRenamed(source_ids), entity.parents[0].source_id).keep(stored)
+    else:
+        missing = records.join(ids, entity.id, "left_anti")
     natural_key = [source_ids.get(column, column) for column in entity.identified_by]
     return accept(entity, missing, clean).join(stored, natural_key, "left_anti")
 

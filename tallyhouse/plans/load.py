@@ -190,7 +190,7 @@ class Load:
         self._upsert(entity.clean, accepted, ignore_case, records.select(entity.id))
         if self._retry_refused and entity.parents:
             earlier = self._raw(entity).where(ingested_between(NEVER_LOADED, self.run.lower))
-            self._upsert(entity.clean, clean.accept_overlooked(entity, earlier, self.draft.clean))
+            self._upsert(entity.clean, clean.accept_overlooked(entity, earlier, self.draft.clean, is_stored=True))
 
     def _load_calendar(self) -> None:
         missing_days = partial(merge_changes, key=DIM_DATE.key, replace_when=False)

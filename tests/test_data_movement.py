@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
+from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.run_reports import table_changes
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
@@ -113,3 +115,22 @@ def test_a_table_that_a_run_left_alone_is_counted_but_not_compared(spark, wareho
     report = table_changes({number: warehouse.release(number) for number in (1, 2, 3)}, [NOTES])
     assert plan_of(report).count("ReadSchema: struct<id:bigint,note:string>") == 2
     assert rows_of(report) == [(1, "notes", 2, 0, 2), (2, "notes", 0, 0, 2), (3, "notes", 1, 1, 3)]
+
+
+def payment(tx_id: int, sub_id: int, day: str) -> tuple:
+    return tx_id, sub_id, day, "Success", 5, day
+
+
+def test_refused_rows_are_found_without_shuffling_the_loaded_ids(as_if_large):
+    days = "2025-02-01", "2025-03-01"
+    payments = [payment(1, 1, days[0]), payment(2, 1, days[0]), payment(3, 1, days[1]), payment(4, 2, days[1])]
+    terms = "source_sub_id long, start_date date, end_date date"
+    loaded = "source_tx_id long, source_sub_id long, tx_date date, status string"
+    clean = {
+        SUBSCRIPTIONS: frame(as_if_large, terms, [(1, days[0], None)]),
+        TRANSACTIONS: frame(as_if_large, loaded, [payments[0][:4]]),
+    }
+    records = frame(as_if_large, TRANSACTIONS.export.schema, payments)
+    overlooked = accept_overlooked(TRANSACTIONS, records, clean.get, is_stored=True)
+    assert "Exchange hashpartitioning(tx_id#" not in plan_of(overlooked)
+    assert rows_of(overlooked, "source_tx_id") == [(3,)]
