@@ -79,7 +79,7 @@ def ingest(
 
 def apply_images(draft: Draft, entity: Entity, images: DataFrame) -> None:
     """Let each image replace its stored record if it is later. Order and repetition don't matter."""
-    _store_later(draft, entity, _latest_images(images, entity))
+    _store_later(draft, entity, _latest_images(images, entity), images)
 
 
 def require_no_own_ids(release: Release) -> None:
@@ -136,8 +136,8 @@ def _latest_images(images: DataFrame, entity: Entity) -> DataFrame:
     return keep_latest(with_raw_columns(images, entity), [entity.id], IMAGE_ORDER)
 
 
-def _store_later(draft: Draft, entity: Entity, images: DataFrame, origin: DataFrame | None = None) -> None:
-    ids = None if origin is None else origin.select(entity.id)
+def _store_later(draft: Draft, entity: Entity, images: DataFrame, origin: DataFrame) -> None:
+    ids = origin.select(entity.id)
     draft.upsert(entity.raw, images, partial(merge_changes, key=[entity.id], replace_when=_is_later()), ids)
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
@@ -134,3 +135,11 @@ def test_refused_rows_are_found_without_shuffling_the_loaded_ids(as_if_large):
     overlooked = accept_overlooked(TRANSACTIONS, records, clean.get, is_stored=True)
     assert "Exchange hashpartitioning(tx_id#" not in plan_of(overlooked)
     assert rows_of(overlooked, "source_tx_id") == [(3,)]
+
+
+def test_a_first_delivery_of_images_is_shuffled_once(spark, warehouse, written_plans):
+    images = [(1, *payment(1, 1, "2025-02-01")), (2, *payment(1, 2, "2025-03-01"))]
+    draft = warehouse.draft()
+    apply_images(draft, TRANSACTIONS, frame(spark, TRANSACTIONS.changes.schema, images))
+    assert written_plans[-1].count("Exchange") == 1
+    assert rows_of(draft.raw(TRANSACTIONS), "tx_id", "sub_id") == [(1, 2)]
