@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import single_bit
 from tallyhouse.llm.bagminhash import overlaps, shingle_bags, signatures
 from tallyhouse.llm.batches import mix, ranks, small_batches
 from tallyhouse.llm.steps import freeing_shuffles, never_broadcast, staged
@@ -34,6 +35,8 @@ _ROUNDING = 1e-6
 _MORE_LEADERS, _MOST_LEADERS = 64, 512
 # At most this many of the most frequent shingles are broadcast, at 16 bytes each.
 _COMMON_SHINGLES = 2**19
+# The 64-bit words of the Bloom filter of shared shingles. A full filter costs work, but loses nothing.
+_FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -149,7 +152,8 @@ def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Put each text into the buckets of the shingles that could be the rarest it shares with a similar one.
 
     Two texts share at most their rarest common shingle and what each has of more frequent ones. The most frequent
-    shingles, which are the hot keys, are ranked within each task. Only the others are joined to their counts.
+    shingles, which are the hot keys, are ranked within each task, and those that a Bloom filter shows to be in
+    one text only never leave it. Just the rest are joined to their counts.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +165,7 @@ def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sizes = staged(counted.where("size > 1"))
     by_frequency = sizes.where(F.col("size") > likeness.crowd).orderBy(F.desc("size"), "bucket")
     frequent = by_frequency.limit(_COMMON_SHINGLES).toArrow()["bucket"].to_numpy()
-    common = texts.sparkSession.sparkContext.broadcast((np.sort(frequent), np.argsort(frequent)))
+    common = texts.sparkSession.sparkContext.broadcast((np.sort(frequent), np.argsort(frequent), _bloom_filter(sizes)))
     schema = "bucket long, doc_id long, weight long, is_common boolean, most_shared long"
     units = staged(texts.mapInArrow(partial(_rank_units, likeness=likeness, common=common), schema))
     common.destroy()
@@ -174,12 +178,21 @@ def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return prefixes.select("bucket", "doc_id", "weight", likeness.heaviest_partner(F.col("most_shared")))
 
 
+def _bloom_filter(shingles: DataFrame) -> np.ndarray:
+    """Words in which the lowest bits of each `bucket` have set one bit."""
+    word, bit = F.shiftright("bucket", 6).bitwiseAND(_FILTER_WORDS - 1), single_bit(F.col("bucket").bitwiseAND(63))
+    used = shingles.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return words
+
+
 def _rank_units(batches: Iterable[pa.RecordBatch], likeness: Likeness, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles with the number of its `common` ones that are at least as frequent.
+    """The shingles that each text may share, with the number of its `common` ones that are at least as frequent.
 
     A common shingle is left out if those are too few to make the text similar to another.
     """
-    known, places = common.value
+    known, places, shared = common.value
     for batch in small_batches(batches):
         bags = shingle_bags(batch["text"], likeness.shingle)
         owners, units = bags.units()
@@ -192,7 +205,9 @@ def _rank_units(batches: Iterable[pa.RecordBatch], likeness: Likeness, common: B
         most_shared = np.minimum(ranks(weights) + 1, np.bincount(owners[is_common], minlength=len(batch))[owners])
         columns = {"bucket": units[order], "doc_id": batch["doc_id"].take(owners), "weight": weights[owners]}
         rows = pa.record_batch(columns | {"is_common": is_common, "most_shared": most_shared})
-        yield rows.filter(~is_common | (most_shared + _ROUNDING >= likeness.threshold * weights[owners]))
+        may_be_shared = ((shared[(units >> 6) & (len(shared) - 1)] >> (units & 63)) & 1).astype(bool)[order]
+        is_enough = most_shared + _ROUNDING >= likeness.threshold * weights[owners]
+        yield rows.filter(np.where(is_common, is_enough, may_be_shared))
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:

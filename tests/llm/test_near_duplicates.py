@@ -94,6 +94,26 @@ def test_large_groups_are_settled_without_comparing_all_their_pairs(spark, monke
     assert sum(pairs.count() for pairs in compared) < 2 * len(texts)
 
 
+def test_shingles_of_a_single_text_stay_in_their_task(spark, monkeypatch):
+    prose, sent, stage = Prose(5), [], near_duplicates.staged
+
+    def spy(rows):
+        stored = stage(rows)
+        if "is_common" in rows.columns:
+            sent.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "staged", spy)
+    boilerplate, twice = prose(60), prose(100)
+    texts = [f"{boilerplate} {n} {prose(100)}" for n in range(100)] + [f"{boilerplate} {twice} {n}" for n in range(2)]
+    crowd = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    buckets = rows_of(near_duplicates._rare_shingle_buckets(crowd, Likeness()))
+    assert buckets and sent[0] < 500
+
+    monkeypatch.setattr(near_duplicates, "_bloom_filter", lambda shingles: np.full(1, -1))
+    assert rows_of(near_duplicates._rare_shingle_buckets(crowd, Likeness())) == buckets and sent[1] > 10_000
+
+
 def test_even_the_most_leaders_of_a_hot_bucket_are_picked_before_the_shuffle(spark):
     columns = ["id AS doc_id", "id % 2 AS bucket", "id AS class_id", "id % 5 AS main", "id AS weight", "9 AS heaviest"]
     members = spark.range(10**6).selectExpr(*columns)
