@@ -16,6 +16,7 @@ from tallyhouse.model.table import Table
 from tallyhouse.model.tables import FACT_SUBSCRIPTION, FACT_TRANSACTION
 from tallyhouse.operators import rules
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.rules import Parent, Rule, RuleSet, wording
 from tallyhouse.operators.skew import HotKeys
 
@@ -64,7 +65,7 @@ def fact_findings(
             wording("is_active = ", F.col("is_active"), ", end_date_key = ", end_date_key),
         ),
         _finding(
-            transactions.join(loaded_transactions, "source_tx_id", "left_anti"),
+            KeySet.of(loaded_transactions, "source_tx_id").drop(transactions),
             FACT_TRANSACTION,
             "source_tx_id",
             "MISSING_FK",

@@ -12,14 +12,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.ingest.raw import apply_images
+from tallyhouse.model import tables
 from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
+from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.run_reports import table_changes
+from tallyhouse.quality.checks import fact_findings
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -143,3 +146,14 @@ def test_a_first_delivery_of_images_is_shuffled_once(spark, warehouse, written_p
     apply_images(draft, TRANSACTIONS, frame(spark, TRANSACTIONS.changes.schema, images))
     assert written_plans[-1].count("Exchange") == 1
     assert rows_of(draft.raw(TRANSACTIONS), "tx_id", "sub_id") == [(1, 2)]
+
+
+def test_payments_without_a_fact_are_found_without_shuffling_the_payments(as_if_large):
+    findings = fact_findings(
+        no_rows(as_if_large, tables.CLEAN_SUBSCRIPTIONS.schema),
+        frame(as_if_large, "source_tx_id long", [(1,), (2,)]),
+        no_rows(as_if_large, tables.FACT_SUBSCRIPTION.schema),
+        frame(as_if_large, "tx_id long", [(1,)]),
+    )
+    assert "Exchange hashpartitioning(source_tx_id#" not in plan_of(findings)
+    assert rows_of(findings, "record_id", "issue_type") == [(2, "MISSING_FK")]
