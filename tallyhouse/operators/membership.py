@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from tallyhouse.functions.columns import single_bit
 _BITMAP_BITS, _WORDS = 9, 8
 # At most about this many bitmaps are broadcast, at some 110 bytes each.
 _MOST_BITMAPS = 600_000
+# The schema of packed ids.
+BITMAPS = "_bitmap BIGINT, _words ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class KeySet:
 
     @property
     def is_packed(self) -> bool:
-        return self.bitmaps is not None and self.bitmaps <= _MOST_BITMAPS
+        return self.bitmaps is not None and can_broadcast(self.bitmaps)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -52,13 +55,26 @@ class KeySet:
         if not self.is_packed:
             return rows.join(self.keys, self.keys.columns, how).select(*rows.columns)
         [column] = self.keys.columns
-        bitmap, bit = F.shiftright(column, _BITMAP_BITS), single_bit(F.col(column).bitwiseAND(63))
-        word = F.shiftright(column, 6).bitwiseAND(_WORDS - 1).cast("int")
-        places = self.keys.select(bitmap.alias("_bitmap"), word.alias("word"), bit.alias("bit"))
-        words = ", ".join(f"bit_or(IF(word = {number}, bit, 0))" for number in range(_WORDS))
-        bitmaps = places.groupBy("_bitmap").agg(F.expr(f"array({words})").alias("_words"))
-        is_set = F.get("_words", word).bitwiseAND(bit) != 0
-        return rows.join(F.broadcast(bitmaps), (bitmap == F.col("_bitmap")) & is_set, how)
+        return join_bitmaps(rows, column, pack(self.keys, column), how)
+
+
+def pack(rows: DataFrame, column: str, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> DataFrame:
+    """Per value of `by`, the BIGINT ids in `column` as `BITMAPS`, with aggregates over the rows in each."""
+    bitmap, word, bit = _place_of(column)
+    places = rows.select(*by, bitmap.alias("_bitmap"), word.alias("word"), bit.alias("bit"))
+    words = ", ".join(f"bit_or(IF(word = {number}, bit, 0))" for number in range(_WORDS))
+    return places.groupBy(*by, "_bitmap").agg(F.expr(f"array({words})").alias("_words"), *measures)
+
+
+def join_bitmaps(rows: DataFrame, column: str, bitmaps: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of the rows with the ids that `pack` has put into `bitmaps`, which are broadcast."""
+    bitmap, word, bit = _place_of(column)
+    is_set = F.get("_words", word).bitwiseAND(bit) != 0
+    return rows.join(F.broadcast(bitmaps), (bitmap == F.col("_bitmap")) & is_set, how)
+
+
+def can_broadcast(bitmaps: int) -> bool:
+    return bitmaps <= _MOST_BITMAPS
 
 
 def bitmaps_needed(keys: DataFrame) -> Column:
@@ -68,5 +84,11 @@ def bitmaps_needed(keys: DataFrame) -> Column:
     return F.approx_count_distinct(F.shiftright(keys.columns[0], _BITMAP_BITS))
 
 
+def _place_of(column: str) -> tuple[Column, Column, Column]:
+    """An id's bitmap, its word in that bitmap, and its bit in that word."""
+    word = F.shiftright(column, 6).bitwiseAND(_WORDS - 1).cast("int")
+    return F.shiftright(column, _BITMAP_BITS), word, single_bit(F.col(column).bitwiseAND(63))
+
+
 def _is_id(keys: DataFrame) -> bool:
     return [kind for _, kind in keys.dtypes] == ["bigint"]

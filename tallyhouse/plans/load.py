@@ -128,8 +128,10 @@ class Load:
         It works on what they changed, and is left out if that is nothing.
         """
         self._tables = with_inputs(tables)
-        # The quality rules read the raw layer only, so they run while the other layers are being built.
-        side_by_side(self._spark, [self._build_layers, *self._wanted({DQ_LOG: self._log_raw_issues})])
+        # The dimensions are small and hold the usual reasons to refuse a run, so the costly steps wait for them.
+        self._build_dimensions()
+        # The quality rules read the raw layer only, so they run while the facts are being built.
+        side_by_side(self._spark, [self._build_facts, *self._wanted({DQ_LOG: self._log_raw_issues})])
         check_layers = partial(self.draft.check_keys, [t for t in (*CLEAN_TABLES, *STAR_TABLES) if t in self._tables])
         last_steps = self._wanted({DQ_LOG: self._verify_facts, SALES_MART: self._refresh_mart})
         side_by_side(self._spark, [check_layers, *last_steps])
@@ -145,7 +147,7 @@ class Load:
         logger.info("run %d is published as release %d", self.run.run_id, release.number)
         return release
 
-    def _build_layers(self) -> None:
+    def _build_dimensions(self) -> None:
         self._write(
             {
                 CLEAN_CUSTOMERS: partial(self._load_clean, CUSTOMERS, ignore_case=CUSTOMERS.caseless),
@@ -153,13 +155,10 @@ class Load:
                 DIM_DATE: self._load_calendar,
             }
         )
-        self._write(
-            {
-                CLEAN_SUBSCRIPTIONS: partial(self._load_clean, SUBSCRIPTIONS),
-                DIM_CUSTOMER: self._load_customer_versions,
-                DIM_PLAN: self._load_plan_dimension,
-            }
-        )
+        self._write({DIM_CUSTOMER: self._load_customer_versions, DIM_PLAN: self._load_plan_dimension})
+
+    def _build_facts(self) -> None:
+        self._write({CLEAN_SUBSCRIPTIONS: partial(self._load_clean, SUBSCRIPTIONS)})
         self._write({CLEAN_TRANSACTIONS: partial(self._load_clean, TRANSACTIONS)})
         self._write({FACT_SUBSCRIPTION: self._load_subscription_facts})
         self._write({FACT_TRANSACTION: self._load_transaction_facts})

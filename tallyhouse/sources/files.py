@@ -36,6 +36,10 @@ class Folder:
         entries = self._files.listStatus(self._path(relative)) if self.exists(relative) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, relative: str) -> int:
+        """The bytes in all files of a subfolder."""
+        return self._files.getContentSummary(self._path(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         if not self.exists(relative):
             raise FileNotFoundError(f"{self / relative} does not exist")

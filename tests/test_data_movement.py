@@ -10,21 +10,27 @@ from io import StringIO
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model import tables
-from tallyhouse.model.crm import SUBSCRIPTIONS, TRANSACTIONS
+from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
 from tallyhouse.plans.clean import accept_overlooked
+from tallyhouse.plans.load import run_load
+from tallyhouse.plans.replay import FIRST_CLOCK
 from tallyhouse.plans.run_reports import table_changes
 from tallyhouse.quality.checks import fact_findings
-from tallyhouse.sources.warehouse import Warehouse
-from tests.support import frame, rows_of
+from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.warehouse import Draft, Warehouse
+from tests.business import BUSINESS
+from tests.support import frame, rows_of, write_export
 
 NOTES = Table("clean", "notes", (Field("id", BIGINT), Field("note", TEXT)), key=("id",), partition=by_id_block("id"))
 
@@ -157,3 +163,56 @@ def test_payments_without_a_fact_are_found_without_shuffling_the_payments(as_if_
     )
     assert "Exchange hashpartitioning(source_tx_id#" not in plan_of(findings)
     assert rows_of(findings, "record_id", "issue_type") == [(2, "MISSING_FK")]
+
+
+@pytest.fixture
+def many_notes(spark, warehouse) -> Warehouse:
+    """A warehouse with 50,000 notes that hardly compress in one block of ids, and one note in the next block."""
+    ids = spark.range(50_000).union(spark.range(2**28, 2**28 + 1))
+    warehouse.replace(NOTES, ids.withColumn("note", F.expr("IF(id < 9, 'first', sha2(string(id), 256))")))
+    return warehouse
+
+
+def upserted(warehouse: Warehouse, *notes: tuple) -> Draft:
+    draft, differing = warehouse.draft(), partial(merge_changes, key=["id"], replace_when=differs(["note"]))
+    draft.upsert(NOTES, frame(warehouse.spark, NOTES.schema, notes), differing)
+    return draft
+
+
+def test_an_upsert_into_a_large_partition_writes_only_the_changed_rows(many_notes):
+    assert not upserted(many_notes, (0, "first")).has_changed(NOTES)
+    draft = upserted(many_notes, (0, "first"), (1, "edited"), (50_000, "new"))
+    assert draft.written(NOTES).count() == 2
+    assert rows_of(draft.changes(NOTES)) == [(1, "edited"), (50_000, "new")]
+    assert rows_of(draft.superseded(NOTES)) == [(1, "first")]
+    draft.publish()
+    assert rows_of(many_notes.read(NOTES).where("id < 3")) == [(0, "first"), (1, "edited"), (2, "first")]
+    assert rows_of(many_notes.release(1).read(NOTES).where("id = 1")) == [(1, "first")]
+    report = table_changes({number: many_notes.release(number) for number in (1, 2)}, [NOTES])
+    assert rows_of(report) == [(1, "notes", 50_001, 0, 50_001), (2, "notes", 1, 1, 50_002)]
+
+
+def test_masks_pile_up_to_a_bound_and_are_then_resolved(many_notes):
+    for number in range(1, 5):
+        draft = upserted(many_notes, (0, f"edit {number}"), (number, "once"))
+        previous = f"edit {number - 1}" if number > 1 else "first"
+        assert rows_of(draft.superseded(NOTES)) == [(0, previous), (number, "first")]
+        assert draft.publish().masks
+    assert not upserted(many_notes, (2**28, "elsewhere")).publish().masks
+    for notes in (many_notes.release(number).read(NOTES) for number in (5, 6)):
+        assert rows_of(notes.where("id < 6")) == [(0, "edit 4"), *((n, "once") for n in range(1, 5)), (5, "first")]
+        assert notes.count() == 50_001
+
+
+def test_a_run_with_a_bad_customer_version_stops_before_it_reads_payments(spark, warehouse, tmp_path):
+    feed, day, asked = Feed(spark, write_export(tmp_path / "export", BUSINESS)), "2025-12-01", set()
+    later_version = (1, 1, "Alder Mills", "Eastland", "Retail", day, day, day, "9999-12-31", True, day, day)
+    warehouse.replace(tables.DIM_CUSTOMER, frame(spark, tables.DIM_CUSTOMER.schema, [later_version]))
+
+    def raw(entity):
+        asked.add(entity)
+        return feed.records(entity)
+
+    with pytest.raises(ConstraintViolation, match="valid_to"):
+        run_load(warehouse, raw, FIRST_CLOCK)
+    assert asked == {CUSTOMERS, PLANS}
