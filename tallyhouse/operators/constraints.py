@@ -8,9 +8,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, one_row_each, single_bit
+from tallyhouse.functions.columns import is_true, named, one_row_each
 from tallyhouse.model.table import Field, Table
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.keys import surrogate_of
+from tallyhouse.operators.membership import pack
 
 
 class Constraint(NamedTuple):
@@ -116,7 +118,7 @@ def write_checked(rows: DataFrame, table: Table, write: Callable[[DataFrame], No
 def check_unique_keys(tables: Mapping[Table, DataFrame]) -> None:
     """Raise `ConstraintViolation` if one of the tables, whose keys start with an id, repeats a key.
 
-    Each 64 consecutive ids share a bitmap, which has fewer bits than rows exactly if an id repeats.
+    Consecutive ids share a bitmap, which has fewer bits than rows exactly if an id repeats.
     Neighbouring ids are stored together, so this shuffles a small fraction of the rows.
     """
     checks, keys = [], []
@@ -128,20 +130,21 @@ def check_unique_keys(tables: Mapping[Table, DataFrame]) -> None:
             keys.append(rows.select(F.lit(len(checks)).alias("check"), row_id.alias("id"), rest.alias("rest")))
             checks.append(Breach(table.full_name, ", ".join([id_column, *others]), "UNIQUE"))
 
-    distinct_ids = F.bit_count(F.bit_or(single_bit(F.col("id").bitwiseAND(63))))
-    bitmaps = union_all(keys).groupBy("check", "rest", F.shiftright("id", 6))
-    _raise_if_any(bitmaps.agg((F.count("*") - distinct_ids).alias("violations")), checks)
+    bitmaps = pack(union_all(keys).where(F.isnotnull("id")), "id", ["check", "rest"], [F.count("*").alias("rows")])
+    distinct_ids = F.aggregate("_words", F.lit(0), lambda total, word: total + F.bit_count(word))
+    _raise_if_any(bitmaps.withColumn("violations", F.col("rows") - distinct_ids), checks)
 
 
 def check_references(tables: Mapping[Table, DataFrame], read: Callable[[Table], DataFrame]) -> None:
     """Raise `ConstraintViolation` if the tables refer to keys that the parents, as given by `read`, don't have.
 
-    All references are checked in one join, of their distinct values: a popular parent is asked for once.
+    Both sides are compared as bitmaps. Only if those differ are the missing keys counted, in one join of the
+    distinct values of all references.
     """
     references = [(table, field) for table in tables for field in table.fields if field.references]
-    if not references:
-        return
     parents = list(dict.fromkeys(field.references for _, field in references))
+    if not parents or _are_all_known(tables, {parent: read(parent) for parent in parents}):
+        return
 
     def key_of(parent: Table, column: str) -> dict[str, Column]:
         return {"parent": F.lit(parents.index(parent)), "key": F.col(column).cast("long")}
@@ -157,6 +160,36 @@ def check_references(tables: Mapping[Table, DataFrame], read: Callable[[Table],
     _raise_if_any(missing.withColumn("violations", F.lit(1)), checks)
 
 
+def _are_all_known(tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]) -> bool:
+    """Whether bitmaps prove that the parents have every key that the tables refer to.
+
+    Hashed surrogates lie too far apart to share bitmaps. So on both sides, a key that is the surrogate of the
+    source id in the same row is represented by that id: equal ids then imply equal keys.
+    """
+
+    def id_of(rows: DataFrame, column: str, parent: Table) -> dict[str, Column]:
+        key, source_id, is_hashed = F.col(column).cast("long"), parent.key[0], F.lit(False)
+        if parent.surrogate and (source_id, "bigint") in rows.dtypes:
+            is_hashed = F.isnotnull(source_id) & is_true(key == surrogate_of(source_id))
+            key = F.when(is_hashed, F.col(source_id)).otherwise(key)
+        return {"parent": F.lit(list(parents).index(parent)), "is_hashed": is_hashed, "id": key}
+
+    def packed(ids: Iterable[DataFrame], name: str) -> DataFrame:
+        bitmaps = pack(union_all(ids).where(F.isnotnull("id")), "id", ["parent", "is_hashed"])
+        return bitmaps.withColumnRenamed("_words", name)
+
+    asked = [
+        rows.select(one_row_each(ids))
+        for table, rows in tables.items()
+        if (ids := [id_of(rows, field.name, field.references) for field in table.fields if field.references])
+    ]
+    stored = [rows.select(*named(id_of(rows, parent.primary_key, parent))) for parent, rows in parents.items()]
+    paired = packed(asked, "wanted").join(packed(stored, "known"), ["parent", "is_hashed", "_bitmap"], "left")
+    found = F.zip_with("wanted", "known", lambda wanted, known: wanted.bitwiseAND(known))
+    [(differing,)] = paired.select(F.count_if(~found.eqNullSafe(F.col("wanted")))).collect()
+    return not differing
+
+
 def _raise_if_any(findings: DataFrame, checks: Sequence[Breach]) -> None:
     """`findings` have `violations` and `check`, a position in `checks`; at most one row per check is collected."""
     broken = findings.where(F.col("violations") > 0).groupBy("check").sum("violations").collect()

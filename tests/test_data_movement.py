@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import redirect_stdout
 from dataclasses import replace
 from functools import partial
@@ -16,7 +17,7 @@ from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model import tables
 from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
-from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.constraints import ConstraintViolation, check_references, check_unique_keys
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
@@ -35,9 +36,9 @@ from tests.support import frame, rows_of, write_export
 NOTES = Table("clean", "notes", (Field("id", BIGINT), Field("note", TEXT)), key=("id",), partition=by_id_block("id"))
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as plan:
-        rows.explain()
+        rows.explain(mode)
     return plan.getvalue()
 
 
@@ -216,3 +217,35 @@ def test_a_run_with_a_bad_customer_version_stops_before_it_reads_payments(spark,
     with pytest.raises(ConstraintViolation, match="valid_to"):
         run_load(warehouse, raw, FIRST_CLOCK)
     assert asked == {CUSTOMERS, PLANS}
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list[float]:
+    """The rows in each shuffle of the frames that are collected."""
+    sizes, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def spy(rows):
+        collected = collect(rows)
+        sizes.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(rows, "formatted"))))
+        return collected
+
+    monkeypatch.setattr(frame_type, "collect", spy)
+    return sizes
+
+
+def test_keys_and_references_are_checked_as_bitmaps(as_if_large, shuffled):
+    own = (Field("shop", BIGINT), Field("source_shop", BIGINT))
+    shops = Table("clean", "shops", own, key=("source_shop",), surrogate="shop")
+    sales = Table("clean", "sales", (Field("id", BIGINT), replace(own[0], references=shops), own[1]), key=("id",))
+    rows = as_if_large.range(20_000, numPartitions=2).selectExpr("id", "xxhash64(id) AS shop", "id AS source_shop")
+    check_unique_keys({sales: rows})
+    check_references({sales: rows}, {shops: rows}.get)
+    assert max(shuffled) < 50
+
+    # Only the surrogate decides, whatever source id stands beside it.
+    check_references({sales: rows.withColumn("source_shop", -F.col("id"))}, {shops: rows}.get)
+    stray = rows.withColumn("shop", F.expr("IF(id = 7, 7, shop)"))
+    for sold, known in ((stray, rows), (rows, rows.where("id != 7"))):
+        with pytest.raises(ConstraintViolation, match=r"REFERENCE on clean.sales\(shop\) is broken 1 times"):
+            check_references({sales: sold}, {shops: known}.get)
