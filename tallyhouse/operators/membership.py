@@ -47,6 +47,10 @@ class KeySet:
         """The other rows, among them those with a null in their key."""
         return self._join(rows, "left_anti")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join on the keys: `keep` where that takes no shuffle, and otherwise all rows."""
+        return self.keep(rows) if self.is_packed else rows
+
     def found_in(self, rows: DataFrame) -> KeySet:
         """Those of the keys that `rows` have too."""
         return KeySet(self.keep(rows.select(*self.keys.columns)), self.bitmaps)

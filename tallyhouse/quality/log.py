@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.model.crm import ENTITIES
 from tallyhouse.model.tables import DQ_LOG
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans.runs import Run
 from tallyhouse.sources.warehouse import Release
@@ -67,7 +68,7 @@ def resolved_issues(release: Release, run: Run) -> DataFrame:
         marks.append(marked(release.raw(entity).where(run.window), table_name, entity.id, "edited"))
         marks.append(marked(release.clean(entity), table_name, entity.source_id, "loaded"))
     return (
-        resolved.join(union_all(marks), ["table_name", "record_id"], "left")
+        resolved.join(KeySet.of(resolved, "record_id").narrow(union_all(marks)), ["table_name", "record_id"], "left")
         .groupBy(*resolved.columns)
         .agg(
             (F.count_if(F.col("mark") == "edited") > 0).alias("was_edited"),

@@ -25,9 +25,11 @@ from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.load import run_load
-from tallyhouse.plans.replay import FIRST_CLOCK
+from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.plans.run_reports import table_changes
+from tallyhouse.plans.runs import Run
 from tallyhouse.quality.checks import fact_findings
+from tallyhouse.quality.log import resolved_issues
 from tallyhouse.sources.feed import Feed
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tests.business import BUSINESS
@@ -249,3 +251,19 @@ def test_keys_and_references_are_checked_as_bitmaps(as_if_large, shuffled):
     for sold, known in ((stray, rows), (rows, rows.where("id != 7"))):
         with pytest.raises(ConstraintViolation, match=r"REFERENCE on clean.sales\(shop\) is broken 1 times"):
             check_references({sales: sold}, {shops: known}.get)
+
+
+def fill(warehouse: Warehouse, table: Table, count: int, **values: str) -> None:
+    """Publish `count` rows whose columns are SQL expressions over a running `id`, or else null."""
+    columns = (F.expr(values.get(field.name, "NULL")).cast(field.type).alias(field.name) for field in table.fields)
+    fields = tuple(Field(field.name, field.type, required=field.name in values) for field in table.fields)
+    warehouse.replace(replace(table, fields=fields), warehouse.spark.range(count).select(*columns))
+
+
+def test_only_the_records_of_resolved_issues_are_shuffled(large_warehouse, shuffled):
+    issue = {"table_name": "'raw.raw_transactions'", "record_id": "7", "detail_key": "''", "last_seen_run_id": "id + 1"}
+    fill(large_warehouse, tables.DQ_LOG, 2, issue_type="IF(id = 0, 'MISSING_FK', 'DUPLICATE')", **issue)
+    fill(large_warehouse, tables.CLEAN_TRANSACTIONS, 5000, source_tx_id="id")
+    resolved = resolved_issues(large_warehouse.release(), Run(2, FIRST_CLOCK, SECOND_CLOCK))
+    assert rows_of(resolved) == [("raw.raw_transactions", 7, "MISSING_FK", "", False, 1, True)]
+    assert max(shuffled) < 50
