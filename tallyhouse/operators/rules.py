@@ -25,12 +25,16 @@ from tallyhouse.operators.skew import HotKeys, salted_join
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A row has the issue where `broken` is true; `detail` words it."""
+    """A row has the issue where `broken` is true; `detail` words it.
+
+    A rule that names all columns that it `reads` is judged before any shuffle, if none of them is a parent's.
+    """
 
     issue_type: str
     broken: Column
     detail: Column
     detail_key: str = ""
+    reads: Sequence[str] = ()
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,40 +71,40 @@ def wording(*parts: str | Column) -> Column:
 def listing(*rules: Rule) -> Rule:
     """Rules of one type as a single issue that lists every broken one."""
     details = F.concat_ws(", ", *(F.when(rule.broken, rule.detail) for rule in rules))
-    return Rule(rules[0].issue_type, any_of(rule.broken for rule in rules), details)
+    return Rule(rules[0].issue_type, any_of(rule.broken for rule in rules), details, reads=_read_by(*rules))
 
 
 def not_null(*columns: str) -> Rule:
-    return listing(*(Rule("NULL_VALUE", F.isnull(column), F.lit(f"{column} IS NULL")) for column in columns))
+    return listing(*(Rule("NULL_VALUE", F.isnull(name), F.lit(f"{name} IS NULL"), reads=[name]) for name in columns))
 
 
 def one_of(column: str, allowed: Sequence[str]) -> Rule:
-    return Rule("INVALID_CATEGORY", ~F.col(column).isin(*allowed), _shown(column))
+    return Rule("INVALID_CATEGORY", ~F.col(column).isin(*allowed), _shown(column), reads=[column])
 
 
 def in_range(column: str, first: date, last: date) -> Rule:
-    return Rule("DATE_OUT_OF_RANGE", ~F.col(column).between(first, last), _shown(column))
+    return Rule("DATE_OUT_OF_RANGE", ~F.col(column).between(first, last), _shown(column), reads=[column])
 
 
 def not_negative(column: str) -> Rule:
-    return Rule("NEGATIVE_NUMBER", F.col(column) < 0, _shown(column))
+    return Rule("NEGATIVE_NUMBER", F.col(column) < 0, _shown(column), reads=[column])
 
 
 def positive(column: str) -> Rule:
-    return Rule("NEGATIVE_NUMBER", F.col(column) <= 0, _shown(column))
+    return Rule("NEGATIVE_NUMBER", F.col(column) <= 0, _shown(column), reads=[column])
 
 
 def not_before(column: str, other: str, issue_type: str = "DATE_LOGIC_ERROR_DATES") -> Rule:
-    return Rule(issue_type, F.col(column) < F.col(other), _compared(column, "<", other))
+    return Rule(issue_type, F.col(column) < F.col(other), _compared(column, "<", other), reads=[column, other])
 
 
 def not_after(column: str, other: str, issue_type: str = "DATE_LOGIC_ERROR_DATES") -> Rule:
-    return Rule(issue_type, F.col(column) > F.col(other), _compared(column, ">", other))
+    return Rule(issue_type, F.col(column) > F.col(other), _compared(column, ">", other), reads=[column, other])
 
 
 def find_issues(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame:
     """One row per issue: `record_id`, `issue_type`, `detail_key` and `detail`."""
-    rules = [*_one_rule_per_issue(checks), _duplicate(id_column)]
+    rows, rules = _judge_early(rows, [*_one_rule_per_issue(checks), _duplicate(id_column)])
     issues = one_row_each(
         {
             "issue_type": F.lit(rule.issue_type),
@@ -179,7 +183,29 @@ def _one_rule_per_issue(checks: RuleSet) -> list[Rule]:
 
 def _first_broken(rule: Rule, fallback: Rule) -> Rule:
     detail = F.when(rule.broken, rule.detail).otherwise(fallback.detail)
-    return Rule(rule.issue_type, rule.broken | fallback.broken, detail, rule.detail_key)
+    return Rule(rule.issue_type, rule.broken | fallback.broken, detail, rule.detail_key, _read_by(rule, fallback))
+
+
+def _read_by(*rules: Rule) -> list[str]:
+    """The columns that the rules read together; none unless each of them names its own."""
+    return [column for rule in rules for column in rule.reads] if all(rule.reads for rule in rules) else []
+
+
+def _judge_early(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Sequence[Rule]]:
+    """The rows with the details of the issues that they show by themselves, and rules that look those up.
+
+    A sound row then carries a single null through the shuffles, instead of the columns that only such rules read.
+    """
+    own = [rule for rule in rules if rule.reads and set(rule.reads) <= set(rows.columns)]
+    if not own:
+        return rows, rules
+
+    def looked_up(rule: Rule) -> Rule:
+        detail = F.get("_details", own.index(rule))
+        return Rule(rule.issue_type, detail.isNotNull(), detail, rule.detail_key)
+
+    details = F.when(any_of(rule.broken for rule in own), F.array(*(F.when(rule.broken, rule.detail) for rule in own)))
+    return rows.withColumn("_details", details), [looked_up(rule) if rule in own else rule for rule in rules]
 
 
 def _with_context(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame:

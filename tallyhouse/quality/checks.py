@@ -103,7 +103,7 @@ def _subscription_checks(raw: EntityReader) -> RuleSet:
             rules.not_after("signup_date", "start_date", "DATE_LOGIC_ERROR_SIGNUP"),
             rules.listing(_in_calendar("start_date"), _in_calendar("end_date")),
             rules.not_negative("amount"),
-            Rule("NEGATIVE_NUMBER", F.col("amount") == 0, free_of_charge),
+            Rule("NEGATIVE_NUMBER", F.col("amount") == 0, free_of_charge, reads=["amount"]),
         ],
         natural_key=SUBSCRIPTIONS.natural_key(),
         parents=[

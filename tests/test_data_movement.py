@@ -22,7 +22,7 @@ from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
-from tallyhouse.operators.rules import Parent, RuleSet, find_issues
+from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
@@ -31,6 +31,7 @@ from tallyhouse.plans.runs import Run
 from tallyhouse.quality.checks import fact_findings
 from tallyhouse.quality.log import resolved_issues
 from tallyhouse.sources.feed import Feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tests.business import BUSINESS
 from tests.support import frame, rows_of, write_export
@@ -267,3 +268,14 @@ def test_only_the_records_of_resolved_issues_are_shuffled(large_warehouse, shuff
     resolved = resolved_issues(large_warehouse.release(), Run(2, FIRST_CLOCK, SECOND_CLOCK))
     assert rows_of(resolved) == [("raw.raw_transactions", 7, "MISSING_FK", "", False, 1, True)]
     assert max(shuffled) < 50
+
+
+def test_a_column_that_is_judged_by_itself_is_not_shuffled(as_if_large):
+    parents = frame(as_if_large, "id long, opened long", [(n, 2 if n == 5 else 0) for n in range(300)])
+    rules = [not_negative("price"), not_before("day", "opened")]
+    checks = RuleSet(rules, ["parent", "day"], [Parent("parent", "parents", parents, "id", ["opened"])])
+    rows = as_if_large.range(300).selectExpr("id", "id AS parent", "id % 2 AS day", "id - 1 AS price")
+    issues = find_issues(materialize(rows), "id", checks)
+    moved = re.findall(r"\) Exchange\nInput .*", plan_of(issues, "formatted"))
+    assert moved and not any("price#" in columns for columns in moved)
+    assert rows_of(issues, "record_id", "detail") == [(0, "price = -1"), (5, "day (1) < opened (2)")]
