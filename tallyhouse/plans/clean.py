@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,10 +124,10 @@ class CleanLayer:
         self._tables: dict[Entity, DataFrame] = {}
 
     @classmethod
-    def from_raw(cls, raw: EntityReader) -> CleanLayer:
-        """What a first load of these raw records would accept, without storing anything."""
+    def from_raw(cls, raw: EntityReader, by_parent: Collection[Entity] = ()) -> CleanLayer:
+        """What a first load of these raw records would accept, without storing anything; `by_parent` as in `accept`."""
         resellers = resellers_in(raw)
-        return cls(lambda entity, clean: accept(entity, raw(entity), clean, resellers), resellers)
+        return cls(lambda entity, clean: accept(entity, raw(entity), clean, resellers, entity in by_parent), resellers)
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str) -> CleanLayer:

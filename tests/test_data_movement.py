@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.audits import drift
 from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model import tables
 from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
@@ -279,3 +280,17 @@ def test_a_column_that_is_judged_by_itself_is_not_shuffled(as_if_large):
     moved = re.findall(r"\) Exchange\nInput .*", plan_of(issues, "formatted"))
     assert moved and not any("price#" in columns for columns in moved)
     assert rows_of(issues, "record_id", "detail") == [(0, "price = -1"), (5, "day (1) < opened (2)")]
+
+
+def test_a_rebuild_shuffles_the_payments_once(large_warehouse, shuffled):
+    day, plan = "'2025-01-01'", {"plan_name": "'Solo'", "plan_type": "'Monthly'", "category": "'Starter'"}
+    customer = {"company_name": "'Alder Mills'", "country": "'Norland'", "industry": "'Retail'", "signup_date": day}
+    fill(large_warehouse, CUSTOMERS.raw, 1, customer_id="id", **customer)
+    fill(large_warehouse, PLANS.raw, 1, plan_id="id", billing_cycle_months="1", base_price="1", **plan)
+    term = {"customer_id": "0", "plan_id": "0", "start_date": f"date_add({day}, int(id))", "amount": "1"}
+    fill(large_warehouse, SUBSCRIPTIONS.raw, 200, sub_id="id", end_date="'2025-12-31'", **term)
+    paid = {"tx_date": "date_add('2025-12-01', int(id DIV 200))", "status": "'Success'", "amount": "1"}
+    fill(large_warehouse, TRANSACTIONS.raw, 5000, tx_id="id", sub_id="id % 200", **paid)
+    report = drift.incremental_vs_rebuild(large_warehouse.release())
+    assert rows_of(report, "calendar_month", "rebuild_collected")[-1] == ("2025-12", 5000)
+    assert shuffled.count(5000) == 1
