@@ -224,7 +224,7 @@ class Load:
 
     def _refresh_mart(self) -> None:
         inputs = map(self.draft.read, (FACT_SUBSCRIPTION, FACT_TRANSACTION, DIM_CUSTOMER, DIM_PLAN))
-        self.draft.replace(SALES_MART, mart.mart_from_star(*inputs, self._resellers))
+        self.draft.replace(SALES_MART, mart.mart_from_star(*inputs, self._resellers, self.draft.scratch))
 
     def _log_raw_issues(self) -> None:
         """Write the part of the log that is about raw records; `_verify_facts` adds the rest."""

@@ -17,6 +17,7 @@ from tallyhouse.functions.dates import each_month, key_date, month_label, month_
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.plans.clean import CleanLayer
+from tallyhouse.sources.scratch import Scratch
 
 
 def cap(subscriptions: DataFrame) -> Column:
@@ -118,8 +119,12 @@ def mart_from_star(
     dim_customer: DataFrame,
     dim_plan: DataFrame,
     resellers: HotKeys | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """The mart by the country of each subscription's pinned customer version and its plan's current category."""
+    """The mart by the country of each subscription's pinned customer version and its plan's current category.
+
+    Both the counts and the collections need those segments; with a `scratch` they are looked up only once.
+    """
     dated = _with_dates(subscription_facts)
     versions = dim_customer.select("source_customer_id", F.col("customer_id").alias("version_id"), "country")
     subscriptions = (
@@ -127,6 +132,9 @@ def mart_from_star(
         .where(F.col("customer_id") == F.col("version_id"))
         .join(dim_plan.select("plan_id", "category"), "plan_id")
     )
+    if scratch:
+        terms = subscriptions.select("sub_id", "category", "country", "start_date", "end_date", "amount")
+        subscriptions = scratch.store(terms)
     return sales_performance(subscriptions, _successes(transaction_facts, subscriptions), cap(dated))
 
 

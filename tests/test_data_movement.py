@@ -26,13 +26,14 @@ from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.load import run_load
+from tallyhouse.plans.mart import mart_from_star
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.plans.run_reports import table_changes
 from tallyhouse.plans.runs import Run
 from tallyhouse.quality.checks import fact_findings
 from tallyhouse.quality.log import resolved_issues
 from tallyhouse.sources.feed import Feed
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tests.business import BUSINESS
 from tests.support import frame, rows_of, write_export
@@ -294,3 +295,17 @@ def test_a_rebuild_shuffles_the_payments_once(large_warehouse, shuffled):
     report = drift.incremental_vs_rebuild(large_warehouse.release())
     assert rows_of(report, "calendar_month", "rebuild_collected")[-1] == ("2025-12", 5000)
     assert shuffled.count(5000) == 1
+
+
+def test_the_mart_looks_up_the_segment_of_a_subscription_once(as_if_large, large_warehouse, written_plans):
+    keys = {"customer_id": "id", "source_customer_id": "id"}
+    term = {"plan_id": "0", "start_date_key": "20250101", "amount": "10"}
+    fill(large_warehouse, tables.FACT_SUBSCRIPTION, 3, sub_id="id", **term, **keys)
+    paid = {"date_key": "20250102", "amount": "4", "is_success": "true"}
+    fill(large_warehouse, tables.FACT_TRANSACTION, 2, tx_id="id", sub_id="id", **paid)
+    fill(large_warehouse, tables.DIM_CUSTOMER, 3, country="'Norland'", **keys)
+    fill(large_warehouse, tables.DIM_PLAN, 1, plan_id="id", category="'Starter'")
+    inputs = tables.FACT_SUBSCRIPTION, tables.FACT_TRANSACTION, tables.DIM_CUSTOMER, tables.DIM_PLAN
+    mart = mart_from_star(*map(large_warehouse.read, inputs), scratch=Scratch(as_if_large))
+    assert len(re.findall(r"Join .*source_customer_id#", written_plans[-1] + plan_of(mart))) == 1
+    assert rows_of(mart) == [("2025-01", "Starter", "Norland", 3, 3, 0, 30, 8)]
