@@ -217,9 +217,11 @@ class Load:
 
     def _load_transaction_facts(self) -> None:
         if self._is_due(FACT_TRANSACTION, CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION):
-            is_first = not self.draft.has(FACT_TRANSACTION)
-            payments = self.draft.read(CLEAN_TRANSACTIONS) if is_first else star.payments_to_refresh(self.draft)
-            facts = star.transaction_facts(payments, self.draft.read(FACT_SUBSCRIPTION))
+            payments, subscriptions = map(self.draft.read, (CLEAN_TRANSACTIONS, FACT_SUBSCRIPTION))
+            if self.draft.has(FACT_TRANSACTION):
+                payments = star.payments_to_refresh(self.draft)
+                subscriptions = star.facts_paid_by(payments, subscriptions)
+            facts = star.transaction_facts(payments, subscriptions)
             self._upsert(FACT_TRANSACTION, facts, ids=payments.select("source_tx_id"))
 
     def _refresh_mart(self) -> None:

@@ -118,6 +118,12 @@ def transaction_facts(transactions: DataFrame, subscription_facts: DataFrame) ->
     return payments.join(subscription_facts.select("sub_id", *_DIMENSION_KEYS), "sub_id")
 
 
+def facts_paid_by(transactions: DataFrame, subscription_facts: DataFrame) -> DataFrame:
+    """As few of the subscription facts as `transaction_facts` needs for these payments, found without a shuffle."""
+    paid = transactions.select(F.col("source_sub_id").alias("sub_id"))
+    return KeySet.of(paid, "sub_id").narrow(subscription_facts)
+
+
 def subscriptions_to_refresh(draft: Draft) -> DataFrame:
     """The ids of the subscriptions whose own row, payments or customer versions the draft has changed.
 

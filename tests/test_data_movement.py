@@ -24,6 +24,7 @@ from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
+from tallyhouse.plans import star
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.mart import mart_from_star
@@ -309,3 +310,12 @@ def test_the_mart_looks_up_the_segment_of_a_subscription_once(as_if_large, large
     mart = mart_from_star(*map(large_warehouse.read, inputs), scratch=Scratch(as_if_large))
     assert len(re.findall(r"Join .*source_customer_id#", written_plans[-1] + plan_of(mart))) == 1
     assert rows_of(mart) == [("2025-01", "Starter", "Norland", 3, 3, 0, 30, 8)]
+
+
+def test_new_payments_shuffle_only_the_facts_of_their_subscriptions(large_warehouse, shuffled):
+    fill(large_warehouse, tables.FACT_SUBSCRIPTION, 5000, sub_id="id", plan_id="id + 1")
+    fill(large_warehouse, tables.CLEAN_TRANSACTIONS, 3, source_tx_id="id", source_sub_id="id * 3000")
+    payments, subscriptions = map(large_warehouse.read, (tables.CLEAN_TRANSACTIONS, tables.FACT_SUBSCRIPTION))
+    facts = star.transaction_facts(payments, star.facts_paid_by(payments, subscriptions))
+    assert rows_of(facts, "tx_id", "plan_id") == [(0, 1), (1, 3001)]
+    assert max(shuffled) < 50
