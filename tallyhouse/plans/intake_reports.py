@@ -14,6 +14,7 @@ from tallyhouse.model.table import Table
 from tallyhouse.model.tables import DIM_CUSTOMER, DIM_PLAN, DQ_LOG, FACT_SUBSCRIPTION, FACT_TRANSACTION
 from tallyhouse.operators.constraints import Breach, Finding
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.membership import KeySet
 from tallyhouse.plans.mart import payments_in_mart
 from tallyhouse.plans.replay import Outcome
 from tallyhouse.plans.run_reports import run_figures
@@ -35,7 +36,10 @@ def line_outcomes(release: Release) -> DataFrame:
     def about(rows: DataFrame, target: Column, id_column: str, **facts: Column) -> DataFrame:
         return rows.select(*named({"target": target, "new_id": F.col(id_column), **facts}))
 
-    collected = payments_in_mart(release.read(FACT_SUBSCRIPTION), release.read(FACT_TRANSACTION))
+    lines = release.read(HANDLED_LINES).select("line_id", "target", "new_id")
+    delivered = KeySet.of(lines, "new_id")
+    payments = delivered.narrow(release.read(FACT_TRANSACTION).withColumn("new_id", F.col("tx_id")))
+    collected = payments_in_mart(release.read(FACT_SUBSCRIPTION), payments)
     issues, raw_table = release.read(DQ_LOG).where(is_raw_issue()), F.substring_index("table_name", ".", -1)
     traces = [
         about(collected, F.lit(TRANSACTIONS.raw.name), "tx_id", collected=F.col("amount")),
@@ -45,9 +49,8 @@ def line_outcomes(release: Release) -> DataFrame:
             for entity, (table, id_column) in _DESTINATIONS.items()
         ),
     ]
-    lines = release.read(HANDLED_LINES).select("line_id", "target", "new_id")
     # Quarantined lines stay out of the join, where their null ids would all meet in one task.
-    traced = lines.where(F.isnotnull("new_id")).join(union_all(traces), ["target", "new_id"], "left")
+    traced = lines.where(F.isnotnull("new_id")).join(delivered.narrow(union_all(traces)), ["target", "new_id"], "left")
     outcome = F.when(F.max("new_id").isNull(), "QUARANTINED").when(F.max("published"), "PUBLISHED")
     return (
         union_all([traced, lines.where(F.isnull("new_id"))])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.audits import drift
 from tallyhouse.ingest.raw import apply_images
 from tallyhouse.model import tables
-from tallyhouse.model.crm import CUSTOMERS, PLANS, SUBSCRIPTIONS, TRANSACTIONS
+from tallyhouse.model.crm import CUSTOMERS, HANDLED_LINES, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
 from tallyhouse.operators.constraints import ConstraintViolation, check_references, check_unique_keys
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
@@ -26,6 +26,7 @@ from tallyhouse.operators.merge import differs, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
 from tallyhouse.plans import star
 from tallyhouse.plans.clean import accept_overlooked
+from tallyhouse.plans.intake_reports import line_outcomes
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.mart import mart_from_star
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
@@ -319,3 +320,13 @@ def test_new_payments_shuffle_only_the_facts_of_their_subscriptions(large_wareho
     facts = star.transaction_facts(payments, star.facts_paid_by(payments, subscriptions))
     assert rows_of(facts, "tx_id", "plan_id") == [(0, 1), (1, 3001)]
     assert max(shuffled) < 50
+
+
+def test_only_delivered_records_are_shuffled_to_trace_their_lines(large_warehouse, shuffled):
+    fill(large_warehouse, HANDLED_LINES, 2, line_id="id", target="'raw_transactions'", new_id="id + 4999")
+    fill(large_warehouse, tables.FACT_SUBSCRIPTION, 1, sub_id="id", start_date_key="20250101")
+    paid = {"date_key": "20250102", "amount": "4", "is_success": "true"}
+    fill(large_warehouse, tables.FACT_TRANSACTION, 5000, tx_id="id", sub_id="0", **paid)
+    outcomes = line_outcomes(large_warehouse.release())
+    assert rows_of(outcomes) == [(0, 4999, "PUBLISHED", 0, 4), (1, 5000, "REJECTED", 0, 0)]
+    assert max(shuffled) < 50
