@@ -4,6 +4,7 @@ All rules of a table are evaluated in one pass: the rows are joined once to each
 their duplicate groups, and every rule is then a plain expression. Both kinds of join are salted, since
 unchecked data is where a single parent or a single repeated row may make up much of a table.
 Where copies of a row share their parent, the shuffle that joins an ordinary parent also finds the duplicates.
+Without parents, one shuffle by the natural key does, except for the keys that dominate the table.
 """
 
 from __future__ import annotations
@@ -214,12 +215,15 @@ def _with_context(rows: DataFrame, id_column: str, checks: RuleSet) -> DataFrame
     def spread(some: DataFrame, parents: Sequence[Parent]) -> DataFrame:
         return with_first_id(_with_parents(some, parents, [id_column]), checks.natural_key, id_column, origin=some)
 
-    key_columns = [part for part in checks.natural_key if isinstance(part, str)]
-    if not checks.parents or checks.parents[0].column not in key_columns:
-        return spread(rows, checks.parents)
+    key = checks.natural_key
+    first_id = F.when(all_present(key), F.min(id_column).over(Window.partitionBy(*key)))
+    if not checks.parents:
+        is_hot = HotKeys(lambda: rows, key).contain(*key)
+        return rows.where(~is_hot).withColumn("first_id", first_id).unionByName(spread(rows.where(is_hot), ()))
     shared, *others = checks.parents
+    if shared.column not in [part for part in key if isinstance(part, str)]:
+        return spread(rows, checks.parents)
     hot = shared.hot or HotKeys(lambda: rows, [shared.column])
-    first_id = F.when(all_present(checks.natural_key), F.min(id_column).over(Window.partitionBy(*checks.natural_key)))
     ordinary = rows.where(~hot.contain(shared.column)).join(_known(shared), shared.column, "left")
     crowded = spread(rows.where(hot.contain(shared.column)), [replace(shared, hot=hot)])
     return _with_parents(ordinary.withColumn("first_id", first_id).unionByName(crowded), others, [id_column], rows)

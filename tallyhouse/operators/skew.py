@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.sketches import frequent_values
 
 # Keys with this share of the rows are salted, so there are at most a hundred of them.
@@ -23,7 +24,7 @@ class HotKeys:
     They are collected, not left as a subquery: a sketch depends on row order, and both sides of a join must agree.
     """
 
-    def __init__(self, rows: Callable[[], DataFrame], key: Sequence[str]) -> None:
+    def __init__(self, rows: Callable[[], DataFrame], key: Sequence[ColumnOrName]) -> None:
         self._rows, self._key = rows, key
         self._hashes: list[int] | None = None
         self._lock = Lock()
@@ -35,7 +36,7 @@ class HotKeys:
                 [(self._hashes,)] = self._rows().select(sketch["item"]).collect()
         return self._hashes
 
-    def contain(self, *key: str) -> Column:
+    def contain(self, *key: ColumnOrName) -> Column:
         """Whether a row's value in the `key` columns is one of them; never null."""
         return F.xxhash64(*key).isin(self.hashes()) if self.hashes() else F.lit(False)
 

@@ -51,7 +51,7 @@ def fact_findings(
     end_date_key = F.coalesce(F.col("end_date_key").cast("string"), F.lit("NULL"))
     findings = [
         _finding(
-            subscriptions.join(loaded_subscriptions, "source_sub_id", "left_anti"),
+            KeySet.of(loaded_subscriptions, "source_sub_id").drop(subscriptions),
             FACT_SUBSCRIPTION,
             "source_sub_id",
             "MISSING_FK",

@@ -330,3 +330,22 @@ def test_only_delivered_records_are_shuffled_to_trace_their_lines(large_warehous
     outcomes = line_outcomes(large_warehouse.release())
     assert rows_of(outcomes) == [(0, 4999, "PUBLISHED", 0, 4), (1, 5000, "REJECTED", 0, 0)]
     assert max(shuffled) < 50
+
+
+def test_duplicates_of_a_table_without_parents_are_found_in_one_shuffle(as_if_large):
+    def issues(rows: list[tuple]):
+        return find_issues(frame(as_if_large, "id long, name string", rows), "id", RuleSet([], [F.upper("name")]))
+
+    names = [*((n, f"shop {n}") for n in range(500)), (500, "SHOP 3"), (501, None), (502, None)]
+    crowd = [(n, "Shop 9") for n in range(600, 700)]
+    assert plan_of(issues(names)).count("Exchange") == 1
+    expected = [(500, "duplicate of id = 3"), *((n, "duplicate of id = 9") for n, _ in crowd)]
+    assert rows_of(issues(names + crowd), "record_id", "detail") == expected
+
+
+def test_subscriptions_without_a_fact_are_found_without_shuffling_them(large_warehouse, shuffled):
+    fill(large_warehouse, tables.CLEAN_SUBSCRIPTIONS, 5001, source_sub_id="id")
+    fill(large_warehouse, tables.FACT_SUBSCRIPTION, 5000, sub_id="id", is_active="true")
+    inputs = tables.CLEAN_SUBSCRIPTIONS, tables.CLEAN_TRANSACTIONS, tables.FACT_SUBSCRIPTION, tables.FACT_TRANSACTION
+    assert rows_of(fact_findings(*map(large_warehouse.read, inputs)), "record_id") == [(5000,)]
+    assert max(shuffled) < 50
