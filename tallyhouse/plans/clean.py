@@ -73,18 +73,22 @@ def accept(
 def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader, is_stored: bool = False) -> DataFrame:
     """Those of a child entity's records that the clean table lacks, by id and by natural key, but would accept now.
 
-    `is_stored` says that both are cheap to read again. Then only the missing records and their siblings are shuffled.
+    `is_stored` says that both are cheap to read again. Then only the missing records, their siblings and their
+    first parents are shuffled.
     """
     stored = clean(entity)
     ids = stored.select(F.col(entity.source_id).alias(entity.id))
     source_ids = {parent.id: parent.source_id for parent in entity.parents}
+    parents, first = {parent: clean(parent) for parent in entity.parents}, entity.parents[0]
     if is_stored:
-        missing = KeySet.of(ids, entity.id).drop(records)
-        stored = KeySet.of(missing.withColumnsRenamed(source_ids), entity.parents[0].source_id).keep(stored)
+        known = KeySet.of(parents[first].select(F.col(first.source_id).alias(first.id)), first.id)
+        missing = known.narrow(KeySet.of(ids, entity.id).drop(records.where(is_valid(entity))))
+        families = KeySet.of(missing.withColumnsRenamed(source_ids), first.source_id)
+        stored, parents[first] = families.keep(stored), families.narrow(parents[first])
     else:
         missing = records.join(ids, entity.id, "left_anti")
     natural_key = [source_ids.get(column, column) for column in entity.identified_by]
-    return accept(entity, missing, clean).join(stored, natural_key, "left_anti")
+    return accept(entity, missing, parents.__getitem__).join(stored, natural_key, "left_anti")
 
 
 def with_parents(

@@ -349,3 +349,13 @@ def test_subscriptions_without_a_fact_are_found_without_shuffling_them(large_war
     inputs = tables.CLEAN_SUBSCRIPTIONS, tables.CLEAN_TRANSACTIONS, tables.FACT_SUBSCRIPTION, tables.FACT_TRANSACTION
     assert rows_of(fact_findings(*map(large_warehouse.read, inputs)), "record_id") == [(5000,)]
     assert max(shuffled) < 50
+
+
+def test_refused_rows_are_tried_again_with_just_their_own_parents(large_warehouse, shuffled):
+    fill(large_warehouse, tables.CLEAN_SUBSCRIPTIONS, 5000, source_sub_id="id", start_date="'2025-01-01'")
+    paid = {"tx_date": "'2025-02-01'", "status": "'Success'", "amount": "5"}
+    fill(large_warehouse, TRANSACTIONS.raw, 5000, tx_id="id", sub_id="id + 4998", **paid)
+    release = large_warehouse.release()
+    overlooked = accept_overlooked(TRANSACTIONS, release.raw(TRANSACTIONS), release.clean, is_stored=True)
+    assert rows_of(overlooked, "source_tx_id") == [(0,), (1,)]
+    assert max(shuffled) < 50
