@@ -18,6 +18,7 @@ from tallyhouse.model.policy import NEVER_LOADED
 from tallyhouse.model.tables import SALES_MART
 from tallyhouse.operators.dedup import with_first_id
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, new, old
 from tallyhouse.plans.clean import CleanLayer, accept_overlooked, by_source_ids
 from tallyhouse.plans.mart import mart_from_clean
@@ -64,10 +65,11 @@ def stale_clean_rows(release: Release) -> DataFrame:
             {"column_name": F.lit(name), "clean_value": old(name).cast("string"), "raw_value": new(name).cast("string")}
             for name in entity.value_columns
         )
+        stored = _stored(release, entity)
+        loaded = KeySet.of(stored, entity.id).narrow(release.raw(entity))
         return (
-            _stored(release, entity)
-            .alias("old")
-            .join(release.raw(entity).alias("new"), entity.id)
+            stored.alias("old")
+            .join(loaded.alias("new"), entity.id)
             .where(differs(entity.value_columns))
             .select(F.lit(entity.clean.name).alias("table_name"), F.col(entity.id).alias("record_id"), values)
             .where(~F.col("clean_value").eqNullSafe(F.col("raw_value")))

@@ -359,3 +359,11 @@ def test_refused_rows_are_tried_again_with_just_their_own_parents(large_warehous
     overlooked = accept_overlooked(TRANSACTIONS, release.raw(TRANSACTIONS), release.clean, is_stored=True)
     assert rows_of(overlooked, "source_tx_id") == [(0,), (1,)]
     assert max(shuffled) < 50
+
+
+def test_raw_rows_that_were_never_loaded_are_not_shuffled_to_find_stale_ones(large_warehouse, shuffled):
+    fill(large_warehouse, TRANSACTIONS.raw, 5000, tx_id="id", amount="5")
+    fill(large_warehouse, tables.CLEAN_TRANSACTIONS, 2, source_tx_id="id", amount="5 + id")
+    stale = drift.stale_clean_rows(large_warehouse.release())
+    assert rows_of(stale) == [("clean_transactions", 1, "amount", "6.00", "5.00")]
+    assert max(shuffled) < 50
