@@ -202,7 +202,8 @@ class Load:
     def _load_customer_versions(self) -> None:
         if self._is_due(DIM_CUSTOMER, CLEAN_CUSTOMERS):
             versions = partial(star.customer_versions, now=self.run.now, dimension=self.draft.read(DIM_CUSTOMER))
-            self.draft.upsert(DIM_CUSTOMER, self.draft.changes(CLEAN_CUSTOMERS), versions)
+            customers = self.draft.changes(CLEAN_CUSTOMERS)
+            self.draft.upsert(DIM_CUSTOMER, customers, versions, customers.select(CUSTOMERS.source_id))
 
     def _load_subscription_facts(self) -> None:
         if not self._is_due(FACT_SUBSCRIPTION, CLEAN_SUBSCRIPTIONS, CLEAN_TRANSACTIONS, DIM_CUSTOMER):

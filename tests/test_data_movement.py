@@ -27,7 +27,7 @@ from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before,
 from tallyhouse.plans import star
 from tallyhouse.plans.clean import accept_overlooked
 from tallyhouse.plans.intake_reports import line_outcomes
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import Load, run_load
 from tallyhouse.plans.mart import mart_from_star
 from tallyhouse.plans.replay import FIRST_CLOCK, SECOND_CLOCK
 from tallyhouse.plans.run_reports import table_changes
@@ -367,3 +367,10 @@ def test_raw_rows_that_were_never_loaded_are_not_shuffled_to_find_stale_ones(lar
     stale = drift.stale_clean_rows(large_warehouse.release())
     assert rows_of(stale) == [("clean_transactions", 1, "amount", "6.00", "5.00")]
     assert max(shuffled) < 50
+
+
+def test_first_customer_versions_are_written_where_they_are_made(spark, warehouse, tmp_path, written_plans):
+    load = Load(warehouse, Feed(spark, write_export(tmp_path / "export", BUSINESS)).records, FIRST_CLOCK)
+    load.build([tables.DIM_CUSTOMER])
+    assert "valid_from" in written_plans[-1] and "hashpartitioning" not in written_plans[-1]
+    assert rows_of(load.draft.read(tables.DIM_CUSTOMER), "source_customer_id") == [(n,) for n in (1, 2, 3, 5, 8, 9)]
