@@ -105,7 +105,7 @@ def latest_arrivals(feed: Feed, entity: Entity, after: datetime | None, until: d
     apply_edits = partial(merge, source=_latest_images(edits, entity), key=[entity.id], replace_when=_is_later())
     if not edited.is_packed:
         return apply_edits(records).drop("action")
-    return edited.drop(records).unionByName(apply_edits(edited.keep(records)).drop("action"))
+    return edited.drop(records).unionByName(apply_edits(edited.keep(records), all_offered=True).drop("action"))
 
 
 def image_counts(feed: Feed, entity: Entity) -> DataFrame:

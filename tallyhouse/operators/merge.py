@@ -50,6 +50,7 @@ def merge(
     key: Sequence[str],
     replace_when: Column | bool = True,
     keep: Sequence[str] = (),
+    all_offered: bool = False,
 ) -> DataFrame:
     """The target after upserting the source, with an `action` column that says what happened to each row.
 
@@ -59,7 +60,11 @@ def merge(
 
     Both sides must have unique keys, so the join cannot be skewed. Nothing is picked silently if they
     don't: the key then comes out more than once. `require_unique` refuses such a source beforehand.
+
+    `all_offered` says that the source has every key of the target. Both are then read once instead of twice.
     """
+    if all_offered:
+        return _merge_offered(target, source, key, replace_when, keep)
     is_offered = new("_offered").isNotNull()
     action = F.when(~is_offered, "UNTOUCHED").when(F.lit(replace_when), "UPDATED").otherwise("UNCHANGED")
 
@@ -105,5 +110,20 @@ def require_unique(source: DataFrame, key: Sequence[str]) -> None:
         raise AmbiguousSource(key, repeated)
 
 
+def _merge_offered(
+    target: DataFrame, source: DataFrame, key: Sequence[str], replace_when: Column | bool, keep: Sequence[str]
+) -> DataFrame:
+    action = F.when(old("_stored").isNull(), "INSERTED").when(F.lit(replace_when), "UPDATED").otherwise("UNCHANGED")
+
+    def value(column: str) -> Column:
+        if column in key:
+            return new(column)
+        taken_by = ["INSERTED"] if column in keep else ["INSERTED", "UPDATED"]
+        return F.when(F.col("action").isin(taken_by), new(column)).otherwise(old(column)).alias(column)
+
+    paired = source.alias("new").join(target.withColumn("_stored", F.lit(True)).alias("old"), list(key), "left")
+    return paired.withColumn("action", action).select(*map(value, target.columns), "action")
+
+
 def _inserted(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     return source.join(target.select(*key), list(key), "left_anti").select(*target.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.audits import drift
-from tallyhouse.ingest.raw import apply_images
+from tallyhouse.ingest.raw import apply_images, latest_arrivals
 from tallyhouse.model import tables
 from tallyhouse.model.crm import CUSTOMERS, HANDLED_LINES, PLANS, SUBSCRIPTIONS, TRANSACTIONS
 from tallyhouse.model.table import BIGINT, TEXT, Field, Table, by_id_block
@@ -22,7 +22,7 @@ from tallyhouse.operators.constraints import ConstraintViolation, check_referenc
 from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.membership import KeySet
-from tallyhouse.operators.merge import differs, merge_changes
+from tallyhouse.operators.merge import differs, merge, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
 from tallyhouse.plans import star
 from tallyhouse.plans.clean import accept_overlooked
@@ -162,6 +162,25 @@ def test_a_first_delivery_of_images_is_shuffled_once(spark, warehouse, written_p
     assert rows_of(draft.raw(TRANSACTIONS), "tx_id", "sub_id") == [(1, 2)]
 
 
+def test_edits_are_reduced_once_to_be_applied_to_their_records(as_if_large, tmp_path):
+    records = [payment(tx_id, 1, "2025-02-01") for tx_id in (1, 2, 3)]
+    edits = [(1, *payment(1, 2, "2025-03-01")), (2, *payment(2, 2, "2025-01-01")), (3, *payment(4, 2, "2025-03-01"))]
+    feed = Feed(as_if_large, write_export(tmp_path, {TRANSACTIONS.export: records, TRANSACTIONS.changes: edits * 2}))
+    latest = latest_arrivals(feed, TRANSACTIONS, None, None)
+    assert plan_of(latest).count("partial_max_by") == 1
+    assert rows_of(latest, "tx_id", "sub_id") == [(1, 2), (2, 1), (3, 1), (4, 2)]
+
+
+@pytest.mark.parametrize("keep", [(), ("since",)])
+def test_a_merge_that_is_offered_every_key_gives_the_same_rows_in_one_join(spark, keep):
+    schema = "id long, note string, since long"
+    target = frame(spark, schema, [(1, "a", 1), (2, None, 1), (2, None, 1), (3, "c", 1)])
+    source = frame(spark, schema, [(1, "a", 2), (2, "b", 2), (3, None, 2), (3, "c", 2), (4, "d", 2), (None, "e", 2)])
+    merged = partial(merge, target, source, ["id"], differs(["note"]), keep)
+    assert plan_of(merged(all_offered=True)).count("Join ") == 1
+    assert rows_of(merged(all_offered=True)) == rows_of(merged())
+
+
 def test_payments_without_a_fact_are_found_without_shuffling_the_payments(as_if_large):
     findings = fact_findings(
         no_rows(as_if_large, tables.CLEAN_SUBSCRIPTIONS.schema),
