@@ -101,7 +101,7 @@ def mart_restatement(before: DataFrame, after: DataFrame, first_open_month: str)
 def incremental_vs_rebuild(release: Release) -> DataFrame:
     """Per month and category, the stored mart beside one rebuilt from scratch on the same raw layer."""
     stored = release.read(SALES_MART).withColumn("is_stored", F.lit(True))
-    clean = CleanLayer.from_raw(release.raw, by_parent=[TRANSACTIONS])
+    clean = CleanLayer.from_raw(release.raw, by_parent=[SUBSCRIPTIONS, TRANSACTIONS])
     rebuilt = mart_from_clean(clean).withColumn("is_stored", F.lit(False))
     is_stored = F.col("is_stored")
     same_count = F.col("incremental_active") == F.col("rebuild_active")

@@ -36,8 +36,13 @@ def keep_lowest_id_by_parent(rows: DataFrame, key: Sequence[ColumnOrName], id_co
     """
     is_hot = HotKeys(lambda: rows, [parent]).contain(parent)
     thinned = rows.where(~is_hot).unionByName(keep_lowest_id(rows.where(is_hot), key, id_column))
+    return keep_lowest_sibling(thinned, key, id_column, parent)
+
+
+def keep_lowest_sibling(rows: DataFrame, key: Sequence[ColumnOrName], id_column: str, parent: str) -> DataFrame:
+    """`keep_lowest_id_by_parent` without the sketch, for rows whose dominant parents have been dealt with."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last(id_column)))
-    return thinned.repartition(parent).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.repartition(parent).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import in_calendar
 from tallyhouse.model.crm import CUSTOMERS, ENTITIES, PLANS, SUBSCRIPTIONS, TRANSACTIONS, Entity, EntityReader
 from tallyhouse.model.policy import PAYMENT_STATUSES, PLAN_CATEGORIES, PLAN_TYPES
 from tallyhouse.model.tables import AUDIT_COLUMNS
-from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent
+from tallyhouse.operators.dedup import keep_lowest_id, keep_lowest_id_by_parent, keep_lowest_sibling
 from tallyhouse.operators.keys import surrogate_of
 from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.skew import HotKeys, salted_join
@@ -58,16 +58,24 @@ def accept(
 
     Whether a record fits its parents depends on its natural key alone, so copies can be dropped
     before the parents are joined. `by_parent` does both in one shuffle, for two more scans of the records.
+    The subscriptions of resellers still take two, which spread them over many tasks.
     """
-    valid = records.select(*entity.export.columns).where(is_valid(entity))
-    if by_parent:
-        kept = keep_lowest_id_by_parent(valid, entity.natural_key(), entity.id, entity.parents[0].id)
-    else:
-        kept = keep_lowest_id(valid, entity.natural_key(), entity.id)
+    valid, key = records.select(*entity.export.columns).where(is_valid(entity)), entity.natural_key()
     source_ids = {each.id: each.source_id for each in (entity, *entity.parents)}
-    keyed = kept.withColumnsRenamed(source_ids).withColumn(entity.id, surrogate_of(entity.source_id))
-    origin = resellers or valid.withColumnsRenamed(source_ids)
-    return with_parents(entity, keyed, clean, origin).where(fits_parents(entity))
+    resellers = resellers or HotKeys(lambda: valid, [CUSTOMERS.id])
+
+    def fitting(kept: DataFrame, parents: EntityReader, is_salted: bool = True) -> DataFrame:
+        keyed = kept.withColumnsRenamed(source_ids).withColumn(entity.id, surrogate_of(entity.source_id))
+        return with_parents(entity, keyed, parents, resellers, is_salted).where(fits_parents(entity))
+
+    if not by_parent:
+        return fitting(keep_lowest_id(valid, key, entity.id), clean)
+    if entity is not SUBSCRIPTIONS:
+        return fitting(keep_lowest_id_by_parent(valid, key, entity.id, entity.parents[0].id), clean)
+    is_resold = resellers.contain(CUSTOMERS.id)
+    direct = fitting(keep_lowest_sibling(valid.where(~is_resold), key, entity.id, CUSTOMERS.id), clean, is_salted=False)
+    parents = {CUSTOMERS: clean(CUSTOMERS).where(resellers.contain(CUSTOMERS.source_id)), PLANS: clean(PLANS)}
+    return direct.unionByName(fitting(keep_lowest_id(valid.where(is_resold), key, entity.id), parents.__getitem__))
 
 
 def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader, is_stored: bool = False) -> DataFrame:
@@ -92,18 +100,19 @@ def accept_overlooked(entity: Entity, records: DataFrame, clean: EntityReader, i
 
 
 def with_parents(
-    entity: Entity, rows: DataFrame, clean: EntityReader, origin: DataFrame | HotKeys | None = None
+    entity: Entity, rows: DataFrame, clean: EntityReader, resellers: HotKeys | None = None, is_salted: bool = True
 ) -> DataFrame:
     """The rows that have clean parents, with those parents' columns; a parent's amount gets its name as a prefix.
 
     Only the join to customers is salted, for resellers. Without copies a subscription has at most one
     payment per day and status, and Spark broadcasts the plan catalogue as long as it is small.
+    Rows without resellers can turn `is_salted` off, and so stay where a shuffle by customer has put them.
     """
     for parent in entity.parents:
         known = clean(parent).withColumnRenamed("amount", f"{parent.name}_amount")
         inherited = known.drop(*({*rows.columns, *_TIMESTAMPS} - {parent.source_id}))
-        if parent is CUSTOMERS:
-            rows = salted_join(rows, inherited, [parent.source_id], "inner", [entity.source_id], origin)
+        if parent is CUSTOMERS and is_salted:
+            rows = salted_join(rows, inherited, [parent.source_id], "inner", [entity.source_id], resellers)
         else:
             rows = rows.join(inherited, parent.source_id)
     return rows

@@ -185,7 +185,7 @@ class Load:
     def _load_clean(self, entity: Entity, ignore_case: Sequence[str] = ()) -> None:
         # The plan catalogue is reconciled as a whole; the others are deduplicated within the new rows only.
         records = self._raw(entity) if entity is PLANS else self._raw(entity).where(self._is_new)
-        accepted = clean.accept(entity, records, self.draft.clean, self._resellers, by_parent=entity is TRANSACTIONS)
+        accepted = clean.accept(entity, records, self.draft.clean, self._resellers, by_parent=bool(entity.parents))
         self._upsert(entity.clean, accepted, ignore_case, records.select(entity.id))
         if self._retry_refused and entity.parents:
             earlier = self._raw(entity).where(ingested_between(NEVER_LOADED, self.run.lower))

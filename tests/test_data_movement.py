@@ -25,7 +25,7 @@ from tallyhouse.operators.membership import KeySet
 from tallyhouse.operators.merge import differs, merge, merge_changes
 from tallyhouse.operators.rules import Parent, RuleSet, find_issues, not_before, not_negative
 from tallyhouse.plans import star
-from tallyhouse.plans.clean import accept_overlooked
+from tallyhouse.plans.clean import accept, accept_overlooked
 from tallyhouse.plans.intake_reports import line_outcomes
 from tallyhouse.plans.load import Load, run_load
 from tallyhouse.plans.mart import mart_from_star
@@ -393,3 +393,19 @@ def test_first_customer_versions_are_written_where_they_are_made(spark, warehous
     load.build([tables.DIM_CUSTOMER])
     assert "valid_from" in written_plans[-1] and "hashpartitioning" not in written_plans[-1]
     assert rows_of(load.draft.read(tables.DIM_CUSTOMER), "source_customer_id") == [(n,) for n in (1, 2, 3, 5, 8, 9)]
+
+
+def test_subscriptions_lose_their_copies_in_the_shuffle_that_joins_their_customer(large_warehouse, shuffled):
+    fill(large_warehouse, tables.CLEAN_CUSTOMERS, 999, source_customer_id="id", signup_date="'2024-01-01'")
+    fill(large_warehouse, tables.CLEAN_PLANS, 1, source_plan_id="id")
+    # Each of 1,000 customers has two subscriptions and a copy; customer 0 has another 500 rows on 50 days.
+    start = "date_add('2025-01-01', int(IF(id < 3000, id DIV 2000, id % 50)))"
+    term = {"customer_id": "IF(id < 3000, id % 1000, 0)", "plan_id": "0", "start_date": start, "amount": "id + 1"}
+    fill(large_warehouse, SUBSCRIPTIONS.raw, 3500, sub_id="id", **term)
+    release = large_warehouse.release()
+    parents = {CUSTOMERS: release.clean(CUSTOMERS), PLANS: F.broadcast(release.clean(PLANS))}
+    accepted = accept(SUBSCRIPTIONS, release.raw(SUBSCRIPTIONS), parents.get, by_parent=True)
+    kept = [*range(999), *range(2000, 2999), *range(3002, 3050)]
+    assert rows_of(accepted, "source_sub_id", "amount") == [(n, n + 1) for n in kept]
+    assert sum(rows > 1500 for rows in shuffled) == 1
+    assert "_salt" in plan_of(accepted)
